@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import DIMENSIONS, HISTORY, MESSAGES, MONEY, STAGED_LINES, TableSpec
+from tillstream.session import in_parallel
 
 TABLES = (*DIMENSIONS, HISTORY, MESSAGES, STAGED_LINES)
 NEW_YEAR = datetime.datetime(2002, 1, 1, tzinfo=datetime.UTC)
@@ -74,7 +75,7 @@ def write_bank(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the bank's tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for spec in TABLES:
             path = Path(data_dir) / f"{spec.name}.parquet"
@@ -115,7 +116,19 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the columns, the types and the rows that DuckDB gives for the statement."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert dict(zip(actual.schema.names, actual.schema.types)) == dict(
-        zip(expected.schema.names, expected.schema.types)
-    )
+    got, wanted = ({column.name: column.type for column in table.schema} for table in (actual, expected))
+    assert got == wanted, f"got columns {got}, expected {wanted}"
     assert_rows(rows_of(actual), rows_of(expected, *actual.schema.names))
+
+
+def assert_job_matches_sql(spark: SparkSession, job: Callable, statement: str, data_dirs: Iterable[str]) -> None:
+    """Check a job against a statement on several data folders at once."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), data_dir, statement)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    in_parallel(spark, check, data_dirs)

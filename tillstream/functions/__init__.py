@@ -1 +1,5 @@
-"""Column expressions, all composed of Spark's built-in functions."""
+"""Column expressions, all composed of Spark's built-in functions.
+
+The larger ones take a column's name and are written in SQL, which reaches the JVM in one call
+instead of a dozen per operator. Streams build them anew for every batch.
+"""

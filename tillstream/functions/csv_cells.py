@@ -13,27 +13,31 @@ from pyspark.sql import functions as F
 _BOM = "\N{BYTE ORDER MARK}"
 
 
-def line_content(line: Column | str) -> Column:
+def line_content(line: str) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(line, rf"\A{_BOM}|\r\z", "")
+    return F.expr(
+        rf"""if(startswith({line}, '{_BOM}') OR endswith({line}, '\r'),
+                regexp_replace({line}, r'\A{_BOM}|\r\z', ''), {line})"""
+    )
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str) -> Column:
     """Whether the line has no content."""
-    return line.isin("", "\r", _BOM, f"{_BOM}\r")
+    return F.col(line).isin("", "\r", _BOM, f"{_BOM}\r")
 
 
-def split_cells(content: Column, separator: str) -> Column:
-    """The cells of a line, still in their quotes; null if the line misuses quotes."""
+def split_cells(content: str, separator: str) -> Column:
+    """What the cells of a line say, empty ones being null; null if the line misuses quotes."""
     mark = re.escape(separator)
     cell = rf'("(?:[^"]++|"")*+"|[^"{mark}]*+){mark}'
-    terminated = F.concat(content, F.lit(separator))
-    return F.when(~content.contains('"'), F.split(content, mark)).when(
-        terminated.rlike(rf"\A(?:{cell})++\z"), F.regexp_extract_all(terminated, F.lit(cell))
-    )
-
-
-def cell_text(cell: Column) -> Column:
-    """What a cell from `split_cells` says; null if it is empty."""
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+    terminated = f"({content} || '{separator}')"
+    as_written = rf"""
+        CASE WHEN NOT contains({content}, '"') THEN split({content}, r'{mark}')
+             WHEN {terminated} RLIKE r'\A(?:{cell})++\z' THEN regexp_extract_all({terminated}, r'{cell}')
+        END"""
+    meaning = """
+        CASE WHEN cell IN ('', '""') THEN NULL
+             WHEN startswith(cell, '"') THEN replace(substr(cell, 2, length(cell) - 2), '""', '"')
+             ELSE cell
+        END"""
+    return F.expr(f"transform({as_written}, cell -> {meaning})")

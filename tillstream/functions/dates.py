@@ -21,8 +21,8 @@ def compact_date(column: str, base_year: int = BASE_YEAR) -> Column:
     digits = f"try_cast(`{column}` AS int)"
     year = f"{base_year:d} + pmod(int({digits} div 10000) - {base_year:d}, 100)"
     month = f"int({digits} div 100) % 100"
-    day = F.expr(f"date(try_make_timestamp_ntz({year}, {month}, {digits} % 100, 0, 0, 0))")
-    return F.when(F.col(column).rlike(r"\A[0-9]{1,6}\z"), day)
+    day = f"date(try_make_timestamp_ntz({year}, {month}, {digits} % 100, 0, 0, 0))"
+    return F.expr(rf"CASE WHEN `{column}` RLIKE r'\A[0-9]{{1,6}}\z' THEN {day} END")
 
 
 def month_start(day: Column | str) -> Column:

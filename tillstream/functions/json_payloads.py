@@ -14,15 +14,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"NaN|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"N0-9-]++|{_STRING})*+)({_NUMBER})(?={_SPACE}[,}}\]])'
+_SPACE = r"[ \t\r\n]*"
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_PUNCTUATION = r'[^"N0123456789-]*'
+_NUMBER = r"NaN|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_UP_TO_NEXT_NUMBER = rf"\G((?>{_PUNCTUATION}(?:{_STRING}{_PUNCTUATION})*+))({_NUMBER})(?={_SPACE}[,}}\]])"
 
 
-def payload_text(value: Column) -> Column:
+def payload_text(value: str) -> Column:
     """The bytes as text; null unless they are valid UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
+    return F.expr(f"try_validate_utf8(string({value}))")
 
 
 def quote_numbers(text: Column) -> Column:
@@ -35,26 +36,24 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
-def parse_fields(quoted: Column, fields: Iterable[str]) -> Column:
+def parse_fields(quoted: Column | str, fields: Iterable[str]) -> Column:
     """A struct with the named top-level fields as text, from the result of `quote_numbers`."""
     schema = ", ".join(f"`{name}` string" for name in (*fields, _UNPARSED))
     return F.from_json(quoted, schema, _STRICT)
 
 
-def is_one_object(quoted: Column, parsed: Column) -> Column:
+def is_one_object(quoted: str, parsed: str) -> Column:
     """Whether the text that gave `parsed` is exactly one JSON object.
 
-    `from_json` ignores whatever follows the first value. With a single closing brace, at the end,
-    nothing can follow. With several, the last one closes the first object exactly if the text
-    stops parsing once that brace is taken away.
+    `from_json` ignores whatever follows the first value. Usually nothing but white space follows
+    even the first closing brace. Otherwise the last brace closes the first object exactly if the
+    text stops parsing once that brace is taken away.
     """
-    single_brace = quoted.rlike(rf"\A{_SPACE}\{{[^}}]*+\}}{_SPACE}\z")
+    parses = F.expr(f"{parsed} IS NOT NULL AND {parsed}.{_UNPARSED} IS NULL")
+    after_brace = f"substr(binary({quoted}), octet_length(substring_index({quoted}, '}}', 1)) + 2)"
+    flat = F.expr(rf"btrim(string({after_brace}), ' \t\r\n') = ''")
     cut_short = parse_fields(F.regexp_replace(quoted, rf"\}}{_SPACE}\z", ""), ["any"])
-    return (
-        parsed.isNotNull()
-        & parsed[_UNPARSED].isNull()
-        & (single_brace | cut_short[_UNPARSED].isNotNull())
-    )
+    return parses & (flat | cut_short[_UNPARSED].isNotNull())
 
 
 def to_payload(fields: Iterable[str]) -> Column:

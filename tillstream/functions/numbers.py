@@ -7,35 +7,37 @@ from pyspark.sql import functions as F
 
 from tillstream.schemas import MONEY, MONEY_TOTAL
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?[0-9]++"
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_EXPONENT = r"[eE][+-]?[0-9]+"
 
 
-def _spelled_as(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *+{pattern} *+\z")
+def _spelled_as(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A *{pattern} *\z'"
 
 
-def read_integer(text: Column, kind: str = "bigint") -> Column:
+def read_integer(text: str, kind: str = "bigint") -> Column:
     """Digits with an optional sign; null for anything else and for values beyond `kind`."""
-    return F.when(_spelled_as(text, _INTEGER), text.try_cast(kind))
+    return F.expr(f"CASE WHEN {_spelled_as(text, _INTEGER)} THEN try_cast({text} AS {kind}) END")
 
 
-def read_money(text: Column) -> Column:
+def read_money(text: str) -> Column:
     """A decimal number rounded to cents, halves away from zero; null if unreadable or too large."""
-    exact = text.try_cast(MONEY)
+    exact = f"try_cast({text} AS {MONEY})"
     # Rescaling a decimal such as 1e-99999999 would stall the task, so its size is judged first.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e17, exact)
-    return F.when(_spelled_as(text, _DECIMAL), exact).when(
-        _spelled_as(text, _DECIMAL + _EXPONENT), scientific
+    size = f"abs(try_cast({text} AS double))"
+    return F.expr(
+        f"""CASE WHEN {_spelled_as(text, _DECIMAL)} THEN {exact}
+                 WHEN NOT {_spelled_as(text, _DECIMAL + _EXPONENT)} THEN NULL
+                 WHEN {size} < 1e-3 THEN CAST(0 AS {MONEY})
+                 WHEN {size} < 1e17 THEN {exact} END"""
     )
 
 
-def read_as(text: Column, kind: str) -> Column:
+def read_as(text: str, kind: str) -> Column:
     """Read text as one of the column types of the bank's tables."""
     if kind == "string":
-        return text
+        return F.expr(text)
     return read_money(text) if kind == MONEY else read_integer(text, kind)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(text: str) -> Column:
     """Null for empty text and for `NaN`, which is how senders spell an empty cell."""
-    return F.when(~text.isin("", "NaN"), text)
+    return F.expr(f"CASE WHEN {text} NOT IN ('', 'NaN') THEN {text} END")
 
 
 def tidy_label(text: Column | str) -> Column:

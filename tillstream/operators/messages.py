@@ -27,13 +27,13 @@ def parse(messages: DataFrame) -> DataFrame:
     The reason is `empty`, `bad_encoding` or `not_json_object`. An object is never rejected for
     missing, extra or unreadable fields.
     """
-    value, json = F.col("value"), F.col("json")
-    text = computed_once(messages, json=json_payloads.quote_numbers(json_payloads.payload_text(value)))
-    parsed = computed_once(text, fields=json_payloads.parse_fields(json, FIELDS))
+    json = json_payloads.quote_numbers(json_payloads.payload_text("value"))
+    text = computed_once(messages, json=json)
+    parsed = computed_once(text, fields=json_payloads.parse_fields("json", FIELDS))
     reason = (
-        F.when(value.isNull() | (F.length(value) == 0), "empty")
-        .when(json.isNull(), "bad_encoding")
-        .when(~json_payloads.is_one_object(json, F.col("fields")), "not_json_object")
+        F.when(F.expr("value IS NULL OR length(value) = 0"), "empty")
+        .when(F.isnull("json"), "bad_encoding")
+        .when(~json_payloads.is_one_object("json", "fields"), "not_json_object")
     )
     return computed_once(parsed, reason=reason)
 
@@ -44,12 +44,12 @@ def decode(messages: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     A field that is missing, null, empty, `NaN` or an unreadable number is null, as are all fields
     of a rejected message.
     """
-    typed = []
-    for name, kind in HISTORY.columns.items():
-        text = F.col(f"fields.{name}")
-        typed.append((blank_to_null(text) if kind == "string" else read_as(text, kind)).alias(name))
-    parsed = parse(messages).withColumn("fields", F.when(F.col("reason").isNull(), F.col("fields")))
-    return with_calendar(parsed.select(*messages.columns, "reason", *typed), base_year)
+    typed = {
+        name: blank_to_null(f"fields.{name}") if kind == "string" else read_as(f"fields.{name}", kind)
+        for name, kind in HISTORY.columns.items()
+    }
+    parsed = parse(messages).withColumn("fields", F.when(F.isnull("reason"), F.expr("fields")))
+    return with_calendar(parsed.withColumns(typed).drop("json", "fields"), base_year)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv_cells import cell_text, is_blank, line_content, split_cells
+from tillstream.functions.csv_cells import is_blank, line_content, split_cells
 from tillstream.functions.numbers import read_as
 from tillstream.operators.frames import computed_once
 from tillstream.operators.joins import lookup_join
@@ -17,15 +17,18 @@ LINE_IDENTITY = ("delivery_id", "file_name", "line_no")
 ARRIVAL_ORDER = ("delivered_at", "delivery_id", "line_no")
 MALFORMED, BAD_NUMBER, MISSING_KEY = "malformed", "bad_number", "missing_key"
 
+_FILE = ("delivery_id", "file_name")
+
 
 def columns_of(specs: Sequence[TableSpec]) -> dict[str, str]:
     """The columns of all the tables together. Equal names have equal types."""
     return {name: kind for spec in specs for name, kind in spec.columns.items()}
 
 
-def per_file(specs: Sequence[TableSpec], value: Callable[[TableSpec], Column | str]) -> Column:
-    """The value that belongs to the row's `file_name`."""
-    return F.coalesce(*[F.when(F.col("file_name") == spec.file_name, value(spec)) for spec in specs])
+def per_file(specs: Sequence[TableSpec], value: Callable[[TableSpec], str]) -> str:
+    """SQL that picks, by the row's `file_name`, the SQL that `value` gives for that file's table."""
+    branches = " ".join(f"WHEN '{spec.file_name}' THEN {value(spec)}" for spec in specs)
+    return f"CASE file_name {branches} END"
 
 
 def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -36,43 +39,37 @@ def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     `bad_number` or `missing_key`. Every file is read by its own header.
     """
     columns = columns_of(specs)
-    lines = (
-        staged.where(F.col("file_name").isin([spec.file_name for spec in specs]))
-        .withColumn("content", line_content("line"))
-        .where(~is_blank(F.col("line")))
-    )
-    headers = _with_cells(lines.where(F.col("line_no") == 1), specs).select(
-        "delivery_id",
-        "file_name",
-        F.size("cells").alias("width"),
-        _positions(specs, list(columns)).alias("positions"),
+    wanted = F.col("file_name").isin([spec.file_name for spec in specs]) & ~is_blank("line")
+    lines = staged.where(wanted).withColumn("content", line_content("line"))
+    cells = _cells(specs)
+    headers = computed_once(lines.where("line_no = 1"), cells=cells).selectExpr(
+        *_FILE, "array_size(cells) AS width", f"{_positions(specs, list(columns))} AS positions"
     )
-    data = lookup_join(lines.where(F.col("line_no") > 1), headers, ["delivery_id", "file_name"], "left")
-    in_column_order = F.transform("positions", lambda position: F.get("cells", position))
-    data = computed_once(
-        _with_cells(data, specs), texts=F.when(F.array_size("cells") == F.col("width"), in_column_order)
+    data = lookup_join(computed_once(lines.where("line_no > 1"), cells=cells), headers, _FILE, "left")
+    in_column_order = "if(array_size(cells) = width, transform(positions, at -> get(cells, at)), NULL)"
+    data = computed_once(data, texts=F.expr(in_column_order))
+
+    texts = {name: f"texts[{index}]" for index, name in enumerate(columns)}
+    numbers = {name: read_as(texts[name], kind) for name, kind in columns.items() if kind != "string"}
+    unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in numbers)
+    row_id = per_file(specs, lambda spec: spec.key)
+    return computed_once(data, **numbers).selectExpr(
+        *STAGED_LINES.columns,
+        f"""CASE WHEN texts IS NULL THEN '{MALFORMED}'
+                 WHEN {unreadable} THEN '{BAD_NUMBER}'
+                 WHEN {row_id} IS NULL THEN '{MISSING_KEY}' END AS reason""",
+        f"{row_id} AS row_id",
+        *[name if name in numbers else f"{texts[name]} AS {name}" for name in columns],
     )
 
-    texts = {name: F.col("texts")[index] for index, name in enumerate(columns)}
-    typed = computed_once(data, **{name: read_as(texts[name], columns[name]) for name in columns})
-    numbers = [name for name, kind in columns.items() if kind != "string"]
-    unreadable = F.array(*[texts[name].isNotNull() & F.col(name).isNull() for name in numbers])
-    row_id = per_file(specs, lambda spec: F.col(spec.key))
-    reason = (
-        F.when(F.col("texts").isNull(), MALFORMED)
-        .when(F.array_contains(unreadable, True), BAD_NUMBER)
-        .when(row_id.isNull(), MISSING_KEY)
-    )
-    return typed.select(*STAGED_LINES.columns, reason.alias("reason"), row_id.alias("row_id"), *columns)
-
 
 def usable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
+    return parsed.where("reason IS NULL")
 
 
 def faulty(parsed: DataFrame) -> DataFrame:
     """The lines that have a reason, as rows of a quarantine table."""
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE_IDENTITY, "reason", "row_id", "line")
+    return parsed.where("reason IS NOT NULL").select(*LINE_IDENTITY, "reason", "row_id", "line")
 
 
 def last_delivered(parsed: DataFrame, spec: TableSpec, *also_by: str) -> DataFrame:
@@ -81,20 +78,19 @@ def last_delivered(parsed: DataFrame, spec: TableSpec, *also_by: str) -> DataFra
     return usable(parsed).groupBy("row_id", *also_by).agg(winner).select("winner.*", *also_by)
 
 
-def _with_cells(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def _cells(specs: Sequence[TableSpec]) -> Column:
     splits = []
     for separator in sorted({spec.separator for spec in specs}):
         files = [spec.file_name for spec in specs if spec.separator == separator]
-        splits.append(F.when(F.col("file_name").isin(files), split_cells(F.col("content"), separator)))
-    return computed_once(lines, cells=F.transform(F.coalesce(*splits), cell_text))
+        splits.append(F.when(F.col("file_name").isin(files), split_cells("content", separator)))
+    return F.coalesce(*splits)
 
 
-def _positions(specs: Sequence[TableSpec], columns: Sequence[str]) -> Column:
-    """For each column, the index of its cell in a header; -1 or null where there is none."""
+def _positions(specs: Sequence[TableSpec], columns: Sequence[str]) -> str:
+    """SQL for the index of each column's cell in a header; -1 or null where there is none."""
 
-    def headers(spec: TableSpec) -> Column:
-        return F.lit([spec.header_of(name) if name in spec.columns else None for name in columns])
+    def headers(spec: TableSpec) -> str:
+        names = (f"'{spec.header_of(name)}'" if name in spec.columns else "NULL" for name in columns)
+        return f"array({', '.join(names)})"
 
-    return F.transform(
-        per_file(specs, headers), lambda name: (F.array_position("cells", name) - 1).cast("int")
-    )
+    return f"transform({per_file(specs, headers)}, name -> int(array_position(cells, name)) - 1)"

@@ -14,7 +14,7 @@ TRANSFER = ("payer_id", "payee_id", "amount")
 
 def transfer_legs(transactions: DataFrame) -> DataFrame:
     """The debit and credit rows of internal transfers, each with its `payer_id` and `payee_id`."""
-    is_debit, own, other = F.col("type") == DEBIT, F.col("account_id"), read_integer(F.col("account"))
+    is_debit, own, other = F.col("type") == DEBIT, F.col("account_id"), read_integer("account")
     legs = transactions.where((F.col("bank") == OWN_BANK) & F.col("type").isin(CREDIT, DEBIT))
     parties = {
         "payer_id": F.when(is_debit, own).otherwise(other),

@@ -20,20 +20,20 @@ def message_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload as text; null where it is not valid UTF-8."""
-    return Bank(spark, data_dir).messages.select("msg_offset", payload_text(F.col("value")).alias("text"))
+    return Bank(spark, data_dir).messages.select("msg_offset", payload_text("value").alias("text"))
 
 
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fields of every accepted message as text, numbers digit for digit as they were sent."""
     objects = messages.parse(Bank(spark, data_dir).topic.read()).where(F.col("reason").isNull())
-    fields = [blank_to_null(F.col("fields")[name]).alias(name) for name in messages.FIELDS]
+    fields = [blank_to_null(f"fields.{name}").alias(name) for name in messages.FIELDS]
     return objects.select("msg_offset", "timestamp", *fields)
 
 
 def message_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and money of every accepted message, and how many of them could not be read."""
     kinds = {name: kind for name, kind in HISTORY.columns.items() if kind != "string"}
-    numbers = {name: read_as(F.col(name), kind) for name, kind in kinds.items()}
+    numbers = {name: read_as(name, kind) for name, kind in kinds.items()}
     unreadable = [(F.col(name).isNotNull() & number.isNull()).cast("int") for name, number in numbers.items()]
     return message_fields(spark, data_dir).select(
         "msg_offset",
@@ -71,4 +71,4 @@ def messages_with_residents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the publisher would send for each history row, without sending it."""
-    return messages.encode(Bank(spark, data_dir).history).select(payload_text(F.col("value")).alias("payload"))
+    return messages.encode(Bank(spark, data_dir).history).select(payload_text("value").alias("payload"))

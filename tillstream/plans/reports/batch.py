@@ -70,7 +70,7 @@ def backfill_reports(
 ) -> DataFrame:
     """Compute the four reports from the whole history and replace the stored ones."""
     bank = Bank(spark, data_dir)
-    history = bank.history.withColumn("operation", blank_to_null(F.col("operation")))
+    history = bank.history.withColumn("operation", blank_to_null("operation"))
     summary = Summary(messages.with_calendar(history, base_year), bank)
     return in_one_frame(summary.write_reports(open_target(spark, target)))
 

@@ -21,6 +21,8 @@ def build_session(
         SparkSession.builder.appName("tillstream")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Recording the Python call site of every column operation makes plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     if master:

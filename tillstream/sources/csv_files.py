@@ -25,9 +25,9 @@ def scan_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     typed = []
     for name, kind in spec.columns.items():
         header = spec.header_of(name)
-        text = F.col(f"`{header}`") if header in cells.columns else F.lit(None).cast("string")
-        complaint = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
-        typed.append(F.coalesce(read_as(text, kind), F.when(text.isNotNull(), complaint)).alias(name))
+        text = f"`{header}`" if header in cells.columns else "string(NULL)"
+        complaint = F.expr(f"if({text} IS NULL, NULL, raise_error('unreadable {name}: ' || {text}))")
+        typed.append(F.coalesce(read_as(text, kind), complaint).alias(name))
     return cells.select(*typed)
 
 

@@ -45,7 +45,7 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """One of the bank's tables, with its declared columns."""
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec.name)).select(*spec.columns)
+        return self.spark.read.schema(spec.ddl).parquet(self.path(spec.name)).selectExpr(*spec.columns)
 
     def table(self, name: str) -> DataFrame:
         """Any table, as it is now."""

@@ -103,7 +103,7 @@ def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
     seen = _SeenIds(feed, "caught_up_ids", "trans_id bigint")
     feed.claim(totals.name)
     if not totals.exists():
-        by_operation = history.groupBy(blank_to_null(F.col("operation")).alias("operation"))
+        by_operation = history.groupBy(blank_to_null("operation").alias("operation"))
         starting = by_operation.agg(F.count("*").alias("history_count"), F.sum("amount").alias("total"))
         totals.create(starting.withColumn("new_count", F.lit(0)))
 
