@@ -1,15 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from tests import odd_bank, support
+from tests import odd_bank, small_bank, support
 from tillstream.session import build_session
+from tillstream.sources.warehouse import Warehouse
 
 # Every example is a whole Spark job, so there are few, each holds many values, and none is shrunk.
 settings.register_profile(
@@ -69,3 +70,20 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return support.write_bank(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("small")
+    return support.write_bank(folder, **small_bank.DIMENSION_ROWS, trans_messages=small_bank.MESSAGES)
+
+
+@pytest.fixture
+def make_bank(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes the tables given by keyword to a new folder, and returns the folder."""
+    return lambda **tables: support.write_bank(tmp_path_factory.mktemp("bank"), **tables)
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

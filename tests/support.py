@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -132,3 +134,31 @@ def assert_job_matches_sql(spark: SparkSession, job: Callable, statement: str, d
             raise
 
     in_parallel(spark, check, data_dirs)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Set options that the session otherwise leaves at their defaults."""
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def day_of(text: str | None, base_year: int = 1950) -> datetime.date | None:
+    """What a compact date stands for, worked out in plain Python."""
+    if text is None or not re.fullmatch("[0-9]{1,6}", text):
+        return None
+    digits = text.zfill(6)
+    year = next(year for year in range(base_year, base_year + 100) if year % 100 == int(digits[:2]))
+    try:
+        return datetime.date(year, int(digits[2:4]), int(digits[4:]))
+    except ValueError:
+        return None
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()

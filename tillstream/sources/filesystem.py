@@ -45,6 +45,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._absolute().startswith("file:")
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

@@ -44,9 +44,13 @@ class FolderTopic:
     def _location(self) -> Location:
         return Location(self.spark, f"{self.folder}/{self.name}.parquet")
 
+    def size(self) -> int:
+        """The bytes that the retained messages take up."""
+        return self._location.size()
+
     def spread_if_small(self) -> FolderTopic:
         """Set `min_partitions` if the topic has too few row groups to keep every core decoding."""
-        size, cores = self._location.size(), self.spark.sparkContext.defaultParallelism
+        size, cores = self.size(), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
             return self

@@ -30,7 +30,7 @@ def start_current_balances(feed: Feed) -> RunningJob:
         )
     )
     table = KeyedTable(feed.warehouse, "current_balances", balances.schema, ["account_id"])
-    return RunningJob([feed.for_each_batch(table.name, balances, table.upsert)], table.read)
+    return RunningJob([feed.for_each_update(table.name, balances, table.upsert)], table.read)
 
 
 def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -137,7 +137,7 @@ def start_approx_distinct(feed: Feed) -> RunningJob:
     )
     log = UpdateLog(feed.warehouse, "yearly_distinct", ["transaction_year"])
     log.declare(running.schema)
-    return RunningJob([feed.for_each_batch(log.name, running, log.append, few_groups=True)], log.current)
+    return RunningJob([feed.for_each_update(log.name, running, log.append, few_groups=True)], log.current)
 
 
 def stream_distinct_trend(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:

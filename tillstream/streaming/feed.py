@@ -21,11 +21,21 @@ from tillstream.sources.warehouse import Target, Warehouse, open_target
 Sink = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.2
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-# State that grows with the data is kept off the heap, unless the session has chosen a store.
-_LARGE_STATE = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_TOPIC_BYTES_PER_STATE_PARTITION = 2 << 20
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STREAMING, _CLASSES = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
+
+# Defaults for settings that the session leaves open. State may grow with the data, so it is kept
+# off the heap.
+_DEFAULTS = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A local disk renames atomically and has Hadoop's checksums. Spark's usual precautions would start
+# a dozen shell commands there for every file of progress.
+_LOCAL_DISK_DEFAULTS = {
+    f"{_STREAMING}.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 _starting = threading.Lock()
 
@@ -70,6 +80,8 @@ class Feed:
         drain: process the messages that are waiting and then end, instead of running for ever.
         refresh_seconds: replaces each job's own refresh interval; 0 for as soon as possible.
         base_year: the first of the hundred years that two-digit years stand for.
+        state_partitions: how widely a new query spreads its state, for good; by default over the
+            session's shuffle partitions.
         landed_in: read the decoded messages from this table instead of the topic; see `land`.
     """
 
@@ -78,6 +90,7 @@ class Feed:
     drain: bool = False
     refresh_seconds: float | None = None
     base_year: int = BASE_YEAR
+    state_partitions: int | None = None
     landed_in: str | None = None
 
     @classmethod
@@ -85,7 +98,12 @@ class Feed:
         cls, spark: SparkSession, data_dir: str, target: Target = None, base_year: int = BASE_YEAR
     ) -> Feed:
         """A feed that drains the topic kept with the bank's tables."""
-        return cls(Bank(spark, data_dir).topic, open_target(spark, target), drain=True, base_year=base_year)
+        topic, partitions = Bank(spark, data_dir).topic, None
+        if target is None:
+            # This state ends with the session, so it need not leave room for the topic to grow.
+            needed = 1 + topic.size() // _TOPIC_BYTES_PER_STATE_PARTITION
+            partitions = min(needed, int(spark.conf.get(_STATE_PARTITIONS)))
+        return cls(topic, open_target(spark, target), drain=True, base_year=base_year, state_partitions=partitions)
 
     @property
     def _checkpoints(self) -> Location:
@@ -121,35 +139,37 @@ class Feed:
         """Append a stream without state to a table, each row exactly once."""
         self.warehouse.declare(table, rows.schema)
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
-        return RunningJob([self._start(table, writer, 0, {})], lambda: self.warehouse.table(table))
+        return RunningJob([self._start(table, writer, 0)], lambda: self.warehouse.table(table))
+
+    def for_each_batch(self, table: str, rows: DataFrame, sink: Sink, refresh_seconds: float = 0) -> StreamingQuery:
+        """Hand each batch of a stream without state to a sink, which must tolerate a repeated batch."""
+        return self._start(table, rows.writeStream.foreachBatch(sink), refresh_seconds)
 
-    def for_each_batch(
-        self, table: str, rows: DataFrame, sink: Sink, refresh_seconds: float = 0, few_groups: bool = False
+    def for_each_update(
+        self, table: str, aggregate: DataFrame, sink: Sink, refresh_seconds: float = 0, few_groups: bool = False
     ) -> StreamingQuery:
-        """Hand each batch's new or changed rows to a sink, which must tolerate a repeated batch.
+        """Hand the groups that each batch changes, with their running values, to such a sink.
 
-        With `few_groups` the state of an aggregate is kept in one partition. Tasks reduce their own
-        rows first, so that partition gets one row per task and group, and a batch commits one state
-        file instead of one per shuffle partition.
+        With `few_groups` the state is kept in one partition. Tasks reduce their own rows first, so
+        that partition gets one row per task and group, and a batch commits one state file instead
+        of one per shuffle partition.
         """
-        if few_groups:
-            settings = {"spark.sql.shuffle.partitions": "1"}
-        else:
-            settings = {} if self.warehouse.spark.conf.get(_STATE_PROVIDER, None) else _LARGE_STATE
-        writer = rows.writeStream.outputMode("update").foreachBatch(sink)
-        return self._start(table, writer, refresh_seconds, settings)
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(sink)
+        return self._start(table, writer, refresh_seconds, 1 if few_groups else self.state_partitions)
 
     def _start(
-        self, table: str, writer: DataStreamWriter, refresh_seconds: float, settings: Mapping[str, str]
+        self, table: str, writer: DataStreamWriter, refresh_seconds: float, state_partitions: int | None = None
     ) -> StreamingQuery:
-        checkpoint = self.claim(table)
+        spark, checkpoint = self.warehouse.spark, self.claim(table)
         seconds = refresh_seconds if self.refresh_seconds is None else self.refresh_seconds
         if self.drain:
             writer = writer.trigger(availableNow=True)
         elif seconds:
             writer = writer.trigger(processingTime=f"{seconds} seconds")
         writer = writer.queryName(self.warehouse.path(table)).option("checkpointLocation", str(checkpoint))
-        with _settings_for_new_query(self.warehouse.spark, settings):
+        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if checkpoint.is_local() else {})
+        overrides = {_STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with _settings_for_new_query(spark, defaults, overrides):
             return writer.start()
 
     def claim(self, table: str) -> Location:
@@ -167,9 +187,13 @@ class Feed:
 
 
 @contextmanager
-def _settings_for_new_query(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _settings_for_new_query(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only that long."""
     with _starting:
+        settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        settings |= overrides
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

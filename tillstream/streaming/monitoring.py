@@ -74,7 +74,7 @@ def start_debit_velocity(
     )
     keys, by_hour = ["account_id", "window_start"], slot_number("window_start", HOUR)
     table = KeyedTable(feed.warehouse, "debit_alerts", alerts.schema, keys, by_hour)
-    return RunningJob([feed.for_each_batch(table.name, alerts, table.upsert)], table.read)
+    return RunningJob([feed.for_each_update(table.name, alerts, table.upsert)], table.read)
 
 
 def fit_amount_profiles(history: DataFrame, min_rows: int = 10) -> DataFrame:

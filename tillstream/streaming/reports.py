@@ -51,7 +51,7 @@ def start_report(feed: Feed, report: Report) -> RunningJob:
     running = report.of(as_tallies(feed.transactions()))
     log = UpdateLog(feed.warehouse, report.name, report.keys)
     log.declare(running.schema)
-    query = feed.for_each_batch(report.name, running, log.append, report.refresh_seconds, few_groups=True)
+    query = feed.for_each_update(report.name, running, log.append, report.refresh_seconds, few_groups=True)
     return RunningJob([query], log.current)
 
 
