@@ -70,14 +70,13 @@ def assert_decoded_as_in_python(spark, payloads):
 def test_chosen_payloads(spark):
     assert all(decode_in_python(text.encode())[0] is None for text in PAYLOADS)
     assert all(decode_in_python(text.encode())[0] == "not_json_object" for text in NOT_OBJECTS)
-    long_text = json.dumps({"k_symbol": '1, \\"' * 50_000, "amount": 2.5})
+    long_text = json.dumps({"k_symbol": '1, \\"é😀' * 50_000, "amount": 2.5})
     assert_decoded_as_in_python(spark, [*PAYLOADS, *NOT_OBJECTS, long_text, None, b"", b"{}\xff", b'{"a":"\xc0\x80"}'])
 
 
 def test_payloads_with_one_character_damaged(spark):
     draw, damaged = random.Random(1), []
-    # A damaged surrogate escape has no UTF-8 form to compare.
-    for text in (payload.replace(r"😀", "") for payload in PAYLOADS):
+    for text in PAYLOADS:
         for at in range(len(text)):
             damaged += [text[:at], text[at:], text[:at] + text[at + 1 :]]
             damaged += [text[:at] + extra + text[at:] for extra in draw.sample('"{}[],:\\1-. N', 5)]

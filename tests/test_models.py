@@ -88,6 +88,12 @@ def test_equal_accounts_share_a_segment(spark, make_bank):
     assert_rows(account_segments(spark, make_bank(trans_history=history)), [(n, 1, 0.1, 0.0, 0.0, 0) for n in (1, 2, 3)])
 
 
+def test_fewer_points_than_segments(spark, make_bank):
+    history = [{"account_id": account, "amount": 1 + account % 2} for account in range(4)]
+    segment = dict(rows_of(account_segments(spark, make_bank(trans_history=history)), "account_id", "segment"))
+    assert segment[0] == segment[2] != segment[1] == segment[3]
+
+
 def monthly_counts(data_dir):
     district = {row["account_id"]: row["district_id"] for row in table_rows(data_dir, "accounts")}
     placed = ((district.get(row["account_id"]), day_of(row["date"])) for row in table_rows(data_dir, "trans_history"))

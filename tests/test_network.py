@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import assert_rows, day_of, records, rows_of, table_rows
+from tillstream.operators.page_rank import page_rank
+from tillstream.operators.reachability import earliest_arrivals
 from tillstream.plans.network import money_flow
 from tillstream.plans.network.households import household_groups
 
@@ -63,6 +65,24 @@ def test_funds_follow_a_long_chain_but_never_go_back_in_time(spark, make_bank):
     assert_rows(traced, [(account, day_of(day), account == 0) for account, day in enumerate(["010301", *days])])
 
 
+def test_shortcuts_change_no_arrival(spark):
+    draw = random.Random(5)
+    edges = [(src, src + draw.randrange(-2, 4), src // 8 + draw.randrange(3)) for src in [*range(60)] * 9]
+    arrivals = {0: 0, 1: 0}
+    for _, (src, dst, day) in itertools.product(range(70), edges):
+        if arrivals.get(src, 99) <= day < arrivals.get(dst, 99):
+            arrivals[dst] = day
+    assert len(arrivals) > 30
+    starts = spark.createDataFrame([(0, 0), (1, 0), (1, 3)], "node long, day long")
+    found = earliest_arrivals(starts, spark.createDataFrame(edges, "src long, dst long, day long"), plain_steps=0)
+    assert_rows(found, arrivals.items())
+
+
+def test_cutting_a_hub_into_parts_changes_no_score(spark):
+    edges = spark.range(1, 30).selectExpr("if(id % 3 = 0, id - 1, 0) AS src", "id AS dst", "id AS weight")
+    assert_rows(page_rank(edges, iterations=3, edges_per_task=5), page_rank(edges, iterations=3))
+
+
 def test_circles_are_found_although_everyone_pays_one_account(spark, make_bank):
     circles = [range(start, start + 6) for start in range(10, 90, 10)]
     history = [transfer(*pair) for circle in circles for pair in itertools.combinations(circle, 2)] * 2

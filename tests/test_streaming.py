@@ -19,6 +19,7 @@ from tillstream.sources.warehouse import Warehouse
 from tillstream.sql_definitions import SqlDefinitions
 from tillstream.streaming import accounts, distinct, landing, monitoring, reports, transfers
 from tillstream.streaming.feed import Feed
+from tillstream.streaming.memory import BatchMemory
 
 
 @pytest.fixture
@@ -143,6 +144,14 @@ def test_a_restart_takes_in_what_arrived_after_the_starting_offset(send, new_fee
     assert_rows(landing.start_archive(new_feed(starting_offset)).result(), small_bank.BATCHES[1])
 
 
+def test_folding_the_memory_keeps_the_last_batch_repeatable(spark, new_feed, warehouse):
+    memory = BatchMemory(new_feed(), "ids", spark.range(0).schema, "id", fold_every=3)
+    for batch_id in (0, 1, 2, 3, 3):
+        assert rows_of(memory.add(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
+    assert warehouse.location("ids").entries() == ["batch_id=2", "batch_id=3"]
+    assert_rows(memory.before(3), [(0,), (1,), (2,)])
+
+
 def test_a_late_message_joins_two_sessions(send, new_feed):
     send([message(n, {"account_id": 1, "amount": 1}, seconds) for n, seconds in enumerate([0, 600, 900.000001])])
     assert accounts.start_account_sessions(new_feed()).result().count() == 3

@@ -22,7 +22,18 @@ from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.feed import Feed
 from tillstream.streaming.reports import OPS_PROGRESS
 
-_CONVERTERS = {"str": str, "int": int, "float": float, "datetime.date": datetime.date.fromisoformat}
+
+def _number_or_word(text: str) -> int | str:
+    return int(text) if text.isdigit() else text
+
+
+_CONVERTERS = {
+    "str": str,
+    "int": int,
+    "int | str": _number_or_word,
+    "float": float,
+    "datetime.date": datetime.date.fromisoformat,
+}
 _SINGLE_REPORTS = {report.name: report for report in (MONTHLY_TREND, YEARLY_TREND, OPS_TOTALS, OPS_PROGRESS)}
 _DATA_DIR_HELP = "folder with the bank's tables, each as NAME.parquet"
 
@@ -126,8 +137,7 @@ def _topic(
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
-    start = options.starting_offset
-    topic = _topic(spark, options, int(start) if start.isdigit() else start, options.batch_limit)
+    topic = _topic(spark, options, _number_or_word(options.starting_offset), options.batch_limit)
     return Feed(topic, _target(spark, options), options.drain, options.refresh_seconds, options.base_year)
 
 

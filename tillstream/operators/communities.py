@@ -13,11 +13,10 @@ from tillstream.sources.scratch import Snapshot
 def find_communities(edges: DataFrame, max_steps: int = 20, min_merging: float = 0.005) -> DataFrame:
     """Give each `node` the `label` of its community. Edges have a `weight`; direction is ignored.
 
-    Every node starts as a community. In a step, each community joins the heavier neighbour with
-    which it gains the most modularity (Newman, "Fast algorithm for detecting community structure
-    in networks", 2004), and the graph is contracted. Modularity discounts the links that a hub has
-    by its size alone, so an account that everyone pays does not swallow the network. The search
-    ends when the merges of a step are no more than `min_merging` of the original nodes.
+    Every node starts as a community. In a step, communities join the neighbour with which they gain
+    the most modularity (Newman, "Fast algorithm for detecting community structure in networks",
+    2004), and the graph is contracted. Modularity rises in every step. The search ends when the
+    merges of a step are no more than `min_merging` of the original nodes.
     """
 
     def summed(links: DataFrame) -> Snapshot:
@@ -26,21 +25,42 @@ def find_communities(edges: DataFrame, max_steps: int = 20, min_merging: float =
 
     graph, merges = summed(both_ways(edges)), []
     while True:
-        choices = _best_merges(graph.rows, graph.figures["total"])
-        merges.append(Snapshot(choices, "merges", merging=F.count_if(F.col("node") != F.col("label"))))
+        proposals = Snapshot(_proposals(graph.rows, graph.figures["total"]), "proposals")
+        merges.append(Snapshot(_admitted(proposals.rows), "merges", merging=F.expr("count_if(node != label)")))
+        proposals.discard()
         if len(merges) == max_steps or merges[-1].figures["merging"] <= min_merging * merges[0].count:
             return compose_labels([step.rows for step in merges])
         previous, graph = graph, summed(relabel(graph.rows, merges[-1].rows))
         previous.discard()
 
 
-def _best_merges(graph: DataFrame, total_weight: int | None) -> DataFrame:
-    """The neighbour that each node should join, or the node itself."""
+def _proposals(graph: DataFrame, total_weight: int | None) -> DataFrame:
+    """Each `node` with its `degree`, the `target` that it would best join, if any, and the `room`.
+
+    That is the summed degree of others that may join the target too before the gain is used up.
+    """
     degrees = graph.groupBy("src").agg(F.sum("weight").alias("degree"))
     links = lookup_join(graph, degrees, ["src"])
     links = lookup_join(links, degrees.toDF("dst", "other_degree"), ["dst"])
-    gain = F.col("weight") - F.col("degree") / F.lit(total_weight) * F.col("other_degree")
-    # Merging toward the heavier side only keeps two nodes from swapping places.
-    worthwhile = (gain > 0) & (F.array("other_degree", "dst") > F.array("degree", "src"))
-    best = F.max(F.when(worthwhile, F.struct(gain, "dst")))["dst"]
-    return links.groupBy("src").agg(F.coalesce(best, "src").alias("label")).withColumnRenamed("src", "node")
+    room = F.col("weight") / F.col("degree") * F.lit(total_weight) - F.col("other_degree")
+    # Joining only a heavier neighbour keeps two nodes from swapping places.
+    worthwhile = "room > 0 AND array(other_degree, dst) > array(degree, src)"
+    return (
+        links.withColumn("room", room)
+        .groupBy(F.col("src").alias("node"), "degree")
+        .agg(F.expr(f"max(if({worthwhile}, struct(room, dst AS target), NULL))").alias("best"))
+        .select("node", "degree", "best.*")
+    )
+
+
+def _admitted(proposals: DataFrame) -> DataFrame:
+    """Each node's new `label`. It joins a target that stays put, if that pays even with all who come.
+
+    Many would each gain by joining an account that everyone pays, but together they would lose.
+    """
+    crowds = proposals.groupBy("target").agg(F.sum("degree").alias("crowd"))
+    judged = lookup_join(proposals, crowds, ["target"], "left").withColumn("moves", F.expr("crowd - degree < room"))
+    leaving = judged.where("moves").selectExpr("node AS target", "true AS leaves")
+    return lookup_join(judged, leaving, ["target"], "left").selectExpr(
+        "node", "if(moves AND leaves IS NULL, target, node) AS label"
+    )

@@ -1,4 +1,4 @@
-"""Iterative algorithms on a graph given as edges from `src` to `dst`, with 64-bit node ids.
+"""Contracting a graph, given as edges from `src` to `dst` with 64-bit node ids, step by step.
 
 Each step is written to scratch. That keeps the plans short, lets a lost executor cost one step at
 most, and yields the counts that decide when to stop without another pass.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frames import stack
 from tillstream.operators.joins import lookup_join
-from tillstream.sources.scratch import Snapshot, materialize
+from tillstream.sources.scratch import Snapshot
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -62,56 +62,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph = simplified(relabel(graph.rows, merges[-1]))
         if not graph.count:
             return compose_labels(merges)
-
-
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each `node`'s `score` after exactly that many iterations, from edges with a positive `weight`.
-
-    What is not passed along an edge (the undamped part, and the score of nodes without outgoing
-    edges) is shared evenly. As scores add up to 1, that is 1 minus what the edges delivered.
-    """
-    sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
-    share = F.col("weight").cast("double") / F.col("sent").cast("double") * damping
-    # A loop without weight keeps the nodes that receive nothing in every step.
-    loops = sent.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    shares = lookup_join(edges, sent, ["src"]).select("src", "dst", share.alias("share"))
-    shares = materialize(stack([shares, loops]), "shares")
-
-    nodes = shares.select(F.col("dst").alias("node")).distinct()
-    received = Snapshot(nodes.withColumn("received", F.lit(0.0)), "rank", total=F.sum("received"))
-
-    def scores() -> DataFrame:
-        even_share = (1 - (received.figures["total"] or 0.0)) / max(received.count, 1)
-        return received.rows.select("node", (F.col("received") + even_share).alias("score"))
-
-    for _ in range(iterations):
-        flows = lookup_join(shares, scores().withColumnRenamed("node", "src"), ["src"])
-        inflow = flows.groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("share") * F.col("score")).alias("received")
-        )
-        previous, received = received, Snapshot(inflow, "rank", total=F.sum("received"))
-        previous.discard()
-    return scores()
-
-
-def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The first `day` on which each `node` can be reached from the starts, which are (node, day).
-
-    An edge can be taken on its own `day` if its source was reached by then. Only nodes whose day
-    improved in the last step are followed further.
-    """
-    edges = materialize(edges.select("src", "dst", "day").distinct(), "edges")
-    best = starts.groupBy("node").agg(F.min("day").alias("day"), F.lit(True).alias("improved"))
-    reached = Snapshot(best, "reached", improved=F.count_if("improved"))
-    while reached.figures["improved"]:
-        frontier = reached.rows.where("improved").select(F.col("node").alias("src"), F.col("day").alias("since"))
-        taken = lookup_join(edges, frontier, ["src"]).where("day >= since")
-        known = reached.rows.select("node", "day", F.col("day").alias("known"))
-        best = (
-            stack([known, taken.select(F.col("dst").alias("node"), "day")])
-            .groupBy("node")
-            .agg(F.min("day").alias("day"), (~F.min("known").eqNullSafe(F.min("day"))).alias("improved"))
-        )
-        previous, reached = reached, Snapshot(best, "reached", improved=F.count_if("improved"))
-        previous.discard()
-    return reached.rows.drop("improved")

@@ -46,17 +46,13 @@ def crowded_keys(rows: DataFrame, key: str, min_rows: int = CROWDED_ROWS) -> Col
     return F.expr(f"`{key}` IN ({values})") if values else None
 
 
-def blocks_where(crowded: Column | None, blocks: Sequence[Column]) -> list[Column]:
-    """Cut only the crowded groups into blocks; every other group is one block."""
-    return [] if crowded is None else [F.when(crowded, block) for block in blocks]
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     blocks: Sequence[Column],
     folds: Mapping[str, Fold],
+    cut_where: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group; null for the first.
 
@@ -65,15 +61,16 @@ def with_preceding(
         order: the order within a group. It should leave no ties.
         blocks: expressions, coarsest first, that taken together never fall along that order.
         folds: new column name to (`F.sum`, `F.max` or `F.min`; the value to aggregate).
+        cut_where: a condition on the keys; groups that do not meet it are scanned whole.
     """
-    levels = {f"_block_{level}": block for level, block in enumerate(blocks)}
+    is_cut = F.lit(True) if cut_where is None else cut_where
+    levels = {f"_block_{level}": F.when(is_cut, block) for level, block in enumerate(blocks)}
 
     def scan(frame: DataFrame, group: list[str], ordering: Sequence[Column | str]) -> DataFrame:
         nested = len(group) > len(keys)
         if nested:
-            totals = frame.groupBy(*group).agg(
-                *[fold(name).alias(name) for name, (fold, _) in folds.items()]
-            )
+            sums = [fold(name).alias(name) for name, (fold, _) in folds.items()]
+            totals = frame.where(is_cut).groupBy(*group).agg(*sums)
             carried = scan(totals, group[:-1], group[-1:])
             # The carried total enters its block as an extra first row, which saves a join.
             frame = stack([frame.withColumn("_own", F.lit(True)), carried])

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.ordered import value_blocks, with_row_index
+from tillstream.functions.numbers import ratio
+from tillstream.operators.ordered import with_row_index
 
 _DRAWS_PER_TASK = 10_000_000
+# A block of money holds at most 25,000 different amounts.
+_BLOCK_WIDTH = 250
 
 
 def is_held_out(identifier: str) -> Column:
@@ -62,16 +65,18 @@ def bootstrap_means(
         block = block.sort_values(["value", "copies"])
         values, copies = block["value"].to_numpy(), block["copies"].to_numpy()
         random = np.random.default_rng(int(block["seed"].iloc[0]) % 2**64)
-        drawn = (random.poisson(copies) for _ in range(resamples))
-        sums = [(index, times.sum(), (times * values).sum()) for index, times in enumerate(drawn)]
-        group = {key: block[key].iloc[0] for key in keys}
-        return pd.DataFrame(sums, columns=["resample", "draws", "total"]).assign(**group)
+        times = random.poisson(copies, size=(resamples, len(copies)))
+        sums = {"resample": range(resamples), "draws": times.sum(axis=1), "total": (times * values).sum(axis=1)}
+        return pd.DataFrame({key: block[key].iloc[0] for key in keys} | sums)
 
-    block_seed = F.xxhash64(F.lit(seed), *keys, value_blocks(F.col("value"))[-1])
+    block_seed = F.xxhash64(F.lit(seed), *keys, F.floor(F.col("value") / _BLOCK_WIDTH))
+    # Added as decimals, the blocks' totals give the same sum in any order.
+    total = F.sum(F.col("total").cast("decimal(38,9)"))
     return (
         frequencies.select(*keys, "value", "copies", block_seed.alias("seed"))
+        .repartition(frequencies.sparkSession.sparkContext.defaultParallelism, "seed")
         .groupBy(*keys, "seed")
         .applyInPandas(resample_block, partial)
         .groupBy(*keys, "resample")
-        .agg(F.try_divide(F.sum(F.col("total").cast("decimal(38,9)")).cast("double"), F.sum("draws")).alias("mean"))
+        .agg(ratio(total, F.sum("draws")).alias("mean"))
     )

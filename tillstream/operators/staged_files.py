@@ -12,6 +12,7 @@ from tillstream.functions.numbers import read_as
 from tillstream.operators.frames import computed_once
 from tillstream.operators.joins import lookup_join
 from tillstream.schemas import STAGED_LINES, TableSpec
+from tillstream.sources.scratch import materialize
 
 LINE_IDENTITY = ("delivery_id", "file_name", "line_no")
 ARRIVAL_ORDER = ("delivered_at", "delivery_id", "line_no")
@@ -45,6 +46,8 @@ def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     headers = computed_once(lines.where("line_no = 1"), cells=cells).selectExpr(
         *_FILE, "array_size(cells) AS width", f"{_positions(specs, list(columns))} AS positions"
     )
+    # Written out, the headers have a known size, which spares the lines a shuffle.
+    headers = materialize(headers, "headers")
     data = lookup_join(computed_once(lines.where("line_no > 1"), cells=cells), headers, _FILE, "left")
     in_column_order = "if(array_size(cells) = width, transform(positions, at -> get(cells, at)), NULL)"
     data = computed_once(data, texts=F.expr(in_column_order))

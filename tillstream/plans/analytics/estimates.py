@@ -81,8 +81,8 @@ def approx_frequent_payees(spark: SparkSession, data_dir: str, min_share: float
     """
     debits = Bank(spark, data_dir).history.where(F.col("type") == DEBIT)
     payments = having(debits, "bank", "account").withColumn("payee", F.xxhash64("bank", "account"))
-    # At most 2 / min_share hashes, however many payees there are.
-    short_list = payments.freqItems(["payee"], min_share / 2).first()[0]
+    # One sketch per core, each of at most 2 / min_share hashes, however large the history is.
+    short_list = payments.coalesce(spark.sparkContext.defaultParallelism).freqItems(["payee"], min_share / 2).first()[0]
     listed = F.expr(f"payee IN ({', '.join(f'{payee:d}L' for payee in short_list) or 'NULL'})")
     counts = payments.groupBy(F.when(listed, F.struct("bank", "account")).alias("listed")).count()
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

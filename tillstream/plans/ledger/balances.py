@@ -11,7 +11,7 @@ from tillstream.functions.dates import compact_date, month_start, months_from
 from tillstream.functions.numbers import or_zero, ratio, total_where
 from tillstream.operators.frames import having
 from tillstream.operators.ledger import closing_balances, last_balance
-from tillstream.operators.ordered import CROWDED_ROWS, blocks_where, crowded_keys, id_blocks, with_preceding
+from tillstream.operators.ordered import CROWDED_ROWS, crowded_keys, id_blocks, with_preceding
 from tillstream.schemas import BOOKS_CLOSED, CREDIT, DEBIT, MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.warehouse import Target, open_target
@@ -88,8 +88,9 @@ def balance_breaks(spark: SparkSession, data_dir: str, crowded_rows: int = CROWD
         complete.select("account_id", *order).distinct(),
         ["account_id"],
         order,
-        blocks_where(crowded, [F.col("day"), id_blocks("trans_id")[-1]]),
+        [] if crowded is None else [F.col("day"), *id_blocks("trans_id")],
         {"previous": (F.max, F.struct("day", "trans_id", "balance"))},
+        cut_where=crowded,
     )
     movement = F.when(F.col("type") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
     expected = F.col("previous.balance") + movement

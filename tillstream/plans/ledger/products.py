@@ -13,7 +13,7 @@ from tillstream.operators.enrich import with_account, with_district
 from tillstream.operators.frames import having, stack
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.ledger import spending
-from tillstream.operators.ordered import blocks_where, crowded_keys, id_blocks, with_preceding
+from tillstream.operators.ordered import crowded_keys, id_blocks, with_preceding
 from tillstream.schemas import BAD_LOAN_STATUSES, BOOKS_CLOSED, DEBIT, GOOD_LOAN_STATUSES, MONEY
 from tillstream.sources.bank import Bank
 
@@ -49,8 +49,9 @@ def loan_arrears(
         instalments_due(bank.loans, as_of),
         ["account_id"],
         ["due_day", "loan_id"],
-        blocks_where(crowded, [F.col("due_day"), id_blocks("loan_id")[-1]]),
+        [] if crowded is None else [F.col("due_day"), *id_blocks("loan_id")],
         {"due_before": (F.sum, F.col("amount_due"))},
+        cut_where=crowded,
     )
     # An account's list has one entry per day with a repayment, which the calendar bounds.
     repayments = (

@@ -17,8 +17,12 @@ from tillstream.operators.joins import lookup_join
 from tillstream.operators.sampling import is_held_out
 from tillstream.schemas import OWN_BANK
 from tillstream.sources.bank import Bank
+from tillstream.sources.scratch import materialize
 from tillstream.sources.warehouse import Target, open_target
 
+# How many of the contexts name no account, so that their rules do not grow with the bank.
+_GENERAL_VIEWS = 3
+
 
 def _contexts() -> list[Column]:
     """Hashes of what is known of a transaction, from nothing at all to its exact parties."""
@@ -51,9 +55,12 @@ def fit_purpose_rules(labelled: DataFrame) -> DataFrame:
 def predict_purpose(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `predicted` purpose; it is null only if there are no rules at all."""
     rule = F.struct("confidence", "purpose").alias("rule")
+    # Written apart, the few general rules have a known size and are broadcast.
+    general = materialize(rules.where(F.col("view") < _GENERAL_VIEWS), "rules")
     rows = transactions.withColumn("best", F.lit(None))
     for view, context in enumerate(_contexts()):
-        applicable = rules.where(F.col("view") == view).select("context", rule)
+        source = general if view < _GENERAL_VIEWS else rules
+        applicable = source.where(F.col("view") == view).select("context", rule)
         rows = lookup_join(rows.withColumn("context", context), applicable, ["context"], "left")
         rows = rows.withColumn("best", F.greatest("best", "rule")).drop("rule")
     return rows.select(*transactions.columns, F.col("best.purpose").alias("predicted"))

@@ -12,6 +12,9 @@ from tillstream.operators.frames import having
 from tillstream.sources.bank import Bank
 from tillstream.sources.scratch import Snapshot
 
+# An axis that varies less than this is constant but for floating-point error, and is left out.
+_NO_SPREAD = 1e-12
+
 
 def account_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed: int = 1) -> DataFrame:
     """Cluster accounts with k-means on their number and size of bookings and their use of cash and cards."""
@@ -37,13 +40,13 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed
         means=F.array(*[F.avg(axis) for axis in axes]),
         spreads=F.array(*[F.stddev_pop(axis) for axis in axes]),
     )
-    if not accounts.count:
-        return accounts.rows.withColumn("segment", F.lit(0))
-
     standardised = [
-        (axis - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (axis - mean) / spread
         for axis, mean, spread in zip(axes, accounts.figures["means"], accounts.figures["spreads"])
+        if spread and spread > _NO_SPREAD
     ]
+    if not standardised:
+        return accounts.rows.withColumn("segment", F.lit(0))
     points = accounts.rows.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import compact_date
 from tillstream.functions.numbers import ratio
-from tillstream.operators import graphs
 from tillstream.operators.communities import find_communities
 from tillstream.operators.frames import having
+from tillstream.operators.graphs import both_ways, relabel
 from tillstream.operators.joins import lookup_join
+from tillstream.operators.page_rank import page_rank
+from tillstream.operators.reachability import earliest_arrivals
 from tillstream.operators.transfers import payments
 from tillstream.schemas import BAD_LOAN_STATUSES
 from tillstream.sources.bank import Bank
@@ -28,7 +30,7 @@ def transfer_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damp
     payers = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("payer_count"))
     payees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("payee_count"))
     return (
-        graphs.page_rank(edges, iterations, damping)
+        page_rank(edges, iterations, damping)
         .join(payers, "node", "left")
         .join(payees, "node", "left")
         .fillna(0, ["payer_count", "payee_count"])
@@ -44,7 +46,7 @@ def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = having(granted, "node", "day")
     borrowers = starts.select("node", F.lit(True).alias("has_bad_loan")).distinct()
     return (
-        graphs.earliest_arrivals(starts, having(_transfers(bank), "day"))
+        earliest_arrivals(starts, having(_transfers(bank), "day"))
         .join(borrowers, "node", "left")
         .fillna(False)
         .withColumnsRenamed({"node": "account_id", "day": "reached_on"})
@@ -64,7 +66,7 @@ def transfer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     circles = labels.groupBy("label").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     internal = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
     accounts = (
-        graphs.relabel(graphs.both_ways(edges).withColumn("account_id", F.col("src")), labels)
+        relabel(both_ways(edges).withColumn("account_id", F.col("src")), labels)
         .groupBy("account_id", F.col("src").alias("label"))
         .agg(F.sum("weight").alias("transfer_count"), ratio(internal, F.sum("weight")).alias("internal_share"))
     )

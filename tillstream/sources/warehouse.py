@@ -144,6 +144,13 @@ class Warehouse:
         self.spark.catalog.refreshTable(listed)
 
 
+class ScratchWarehouse(Warehouse):
+    """A new warehouse whose tables last until the session ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, str(scratch.new_folder(spark, "warehouse")))
+
+
 Target = Warehouse | str | None
 
 
@@ -151,4 +158,4 @@ def open_target(spark: SparkSession, target: Target) -> Warehouse:
     """The warehouse that a job writes to. Without one, its tables last until the session ends."""
     if isinstance(target, Warehouse):
         return target
-    return Warehouse(spark, target or str(scratch.new_folder(spark, "warehouse")))
+    return Warehouse(spark, target) if target else ScratchWarehouse(spark)

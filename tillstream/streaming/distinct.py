@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.text import blank_to_null
@@ -17,14 +16,17 @@ from tillstream.operators.joins import lookup_join
 from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.sources.scratch import Snapshot
+from tillstream.sources.scratch import Snapshot, cached
 from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
+from tillstream.streaming.memory import BatchMemory
 
 _PERIOD = ("transaction_year", "transaction_month")
-_PERIOD_TYPES = "transaction_year int, transaction_month int"
-_TREND = f"{_PERIOD_TYPES}, transaction_count bigint, transaction_amount {MONEY_TOTAL}, repeats_dropped bigint"
+_TREND = (
+    "transaction_year int, transaction_month int, transaction_count bigint, "
+    f"transaction_amount {MONEY_TOTAL}, repeats_dropped bigint"
+)
 _TOTALS = f"operation string, history_count bigint, new_count bigint, total {MONEY_TOTAL}"
 
 
@@ -52,55 +54,37 @@ class _Sightings:
         return lookup_join(in_range, self.rows.select("trans_id"), ["trans_id"], "left_semi")
 
 
-class _SeenIds:
-    """The ids counted so far, one partition per batch, so that a repeated batch ignores its own."""
-
-    def __init__(self, feed: Feed, name: str, columns: str):
-        self._warehouse, self._name = feed.warehouse, name
-        feed.claim(name)
-        self._warehouse.declare(name, StructType.fromDDL(f"{columns}, batch_id bigint"), "batch_id")
-
-    def before(self, batch_id: int) -> DataFrame:
-        return self._warehouse.table(self._name).where(F.col("batch_id") < batch_id)
-
-    def added_in(self, batch_id: int) -> DataFrame:
-        return self._warehouse.table(self._name).where(F.col("batch_id") == batch_id)
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        self._warehouse.replace_partition(self._name, "batch_id", batch_id, rows)
-
-
 def start_distinct_trend(feed: Feed) -> RunningJob:
     """Keep a trend by year and month in which only the first message of each trans_id counts.
 
     Later messages add to `repeats_dropped` in the group of the first, even if their date differs.
     """
+    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", *_PERIOD, "amount")
     trend = KeyedTable(feed.warehouse, "distinct_trend", _TREND, _PERIOD, shards=1)
-    seen = _SeenIds(feed, "distinct_trend_ids", f"trans_id bigint, {_PERIOD_TYPES}")
+    seen = BatchMemory(feed, "distinct_trend_ids", rows.select("trans_id", *_PERIOD).schema, "trans_id")
+    period, is_new = F.struct(*_PERIOD), F.col("first").isNull()
+    increments = [
+        *[F.coalesce("first", period)[name].alias(name) for name in _PERIOD],
+        is_new.cast("int").alias("transaction_count"),
+        F.when(is_new, F.col("amount")).alias("transaction_amount"),
+        (F.col("messages") - is_new.cast("int")).alias("repeats_dropped"),
+    ]
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with _Sightings(batch) as sightings:
-            earlier = sightings.among(seen.before(batch_id)).select("trans_id", F.struct(*_PERIOD).alias("first"))
-            ids = sightings.rows.join(earlier, "trans_id", "left")
-            is_new = F.col("first").isNull()
-            seen.add(ids.where(is_new).select("trans_id", *_PERIOD), batch_id)
-            period = F.coalesce("first", F.struct(*_PERIOD))
-            increments = ids.select(
-                *[period[name].alias(name) for name in _PERIOD],
-                is_new.cast("int").alias("transaction_count"),
-                F.when(is_new, F.col("amount")).alias("transaction_amount"),
-                (F.col("messages") - is_new.cast("int")).alias("repeats_dropped"),
-            )
-            trend.add_once(increments, batch_id)
+            earlier = sightings.among(seen.before(batch_id)).select("trans_id", period.alias("first"))
+            with cached(sightings.rows.join(earlier, "trans_id", "left")) as ids:
+                trend.add_once(ids.select(*increments), batch_id)
+                seen.add(ids.where(is_new).select("trans_id", *_PERIOD), batch_id)
 
-    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", *_PERIOD, "amount")
     return RunningJob([feed.for_each_batch(trend.name, rows, add_batch)], trend.read)
 
 
 def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
     """Total the history by operation, once, and then add each transaction that it does not have."""
+    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", "operation", "amount")
     totals = KeyedTable(feed.warehouse, "caught_up_totals", _TOTALS, ["operation"], shards=1)
-    seen = _SeenIds(feed, "caught_up_ids", "trans_id bigint")
+    added = BatchMemory(feed, "caught_up_transactions", rows.drop("msg_offset").schema, "trans_id")
     feed.claim(totals.name)
     if not totals.exists():
         by_operation = history.groupBy(blank_to_null("operation").alias("operation"))
@@ -109,18 +93,12 @@ def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with _Sightings(batch) as sightings:
-            counted = history.select("trans_id").union(seen.before(batch_id).select("trans_id"))
-            known = sightings.among(counted).distinct()
-            seen.add(sightings.rows.select("trans_id").join(known, "trans_id", "left_anti"), batch_id)
-            increments = sightings.rows.join(seen.added_in(batch_id), "trans_id", "left_semi").select(
-                "operation",
-                F.lit(0).alias("history_count"),
-                F.lit(1).alias("new_count"),
-                F.col("amount").alias("total"),
-            )
-            totals.add_once(increments, batch_id)
+            counted = history.select("trans_id").union(added.before(batch_id).select("trans_id"))
+            unknown = sightings.rows.join(sightings.among(counted).distinct(), "trans_id", "left_anti")
+            new = added.add(unknown.drop("messages"), batch_id)
+        increments = new.selectExpr("operation", "0 AS history_count", "1 AS new_count", "amount AS total")
+        totals.add_once(increments, batch_id)
 
-    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", "operation", "amount")
     return RunningJob([feed.for_each_batch(totals.name, rows, add_batch)], totals.read)
 
 

@@ -15,8 +15,8 @@ from tillstream.functions.dates import BASE_YEAR
 from tillstream.operators import messages
 from tillstream.sources.bank import Bank
 from tillstream.sources.filesystem import Location
-from tillstream.sources.topics import Topic
-from tillstream.sources.warehouse import Target, Warehouse, open_target
+from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.sources.warehouse import ScratchWarehouse, Target, Warehouse, open_target
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -58,6 +58,8 @@ class RunningJob:
     def catch_up(self) -> None:
         """Block until the messages that are waiting now have been processed; the job keeps running."""
         for query in self.queries:
+            # The first call may be answered by a look at the topic that began before it.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def stop(self) -> None:
@@ -98,12 +100,7 @@ class Feed:
         cls, spark: SparkSession, data_dir: str, target: Target = None, base_year: int = BASE_YEAR
     ) -> Feed:
         """A feed that drains the topic kept with the bank's tables."""
-        topic, partitions = Bank(spark, data_dir).topic, None
-        if target is None:
-            # This state ends with the session, so it need not leave room for the topic to grow.
-            needed = 1 + topic.size() // _TOPIC_BYTES_PER_STATE_PARTITION
-            partitions = min(needed, int(spark.conf.get(_STATE_PARTITIONS)))
-        return cls(topic, open_target(spark, target), drain=True, base_year=base_year, state_partitions=partitions)
+        return cls(Bank(spark, data_dir).topic, open_target(spark, target), drain=True, base_year=base_year)
 
     @property
     def _checkpoints(self) -> Location:
@@ -150,12 +147,20 @@ class Feed:
     ) -> StreamingQuery:
         """Hand the groups that each batch changes, with their running values, to such a sink.
 
-        With `few_groups` the state is kept in one partition. Tasks reduce their own rows first, so
-        that partition gets one row per task and group, and a batch commits one state file instead
-        of one per shuffle partition.
+        `few_groups` promises a small bound on the groups, such as the months of the year, whose
+        state is then kept in one partition. Tasks reduce their own rows first, so it gets one row
+        per task and group, and a batch commits one state file instead of one per shuffle partition.
         """
         writer = aggregate.writeStream.outputMode("update").foreachBatch(sink)
-        return self._start(table, writer, refresh_seconds, 1 if few_groups else self.state_partitions)
+        return self._start(table, writer, refresh_seconds, 1 if few_groups else self._state_partitions())
+
+    def _state_partitions(self) -> int | None:
+        short_lived = isinstance(self.warehouse, ScratchWarehouse) and isinstance(self.topic, FolderTopic)
+        if self.state_partitions or not short_lived:
+            return self.state_partitions
+        # State that ends with the session need not leave room for the topic to grow.
+        needed = 1 + self.topic.size() // _TOPIC_BYTES_PER_STATE_PARTITION
+        return min(needed, int(self.warehouse.spark.conf.get(_STATE_PARTITIONS)))
 
     def _start(
         self, table: str, writer: DataStreamWriter, refresh_seconds: float, state_partitions: int | None = None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from tillstream.plans.reports.definitions import (
 )
 from tillstream.schemas import ACCOUNTS, CLIENTS
 from tillstream.sources.bank import Bank, Store
+from tillstream.sources.database import Database
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.scratch import cached
+from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.sources.update_log import UpdateLog
-from tillstream.sources.warehouse import Target
+from tillstream.sources.warehouse import Target, open_target
 from tillstream.streaming.feed import Feed, RunningJob
 from tillstream.streaming.landing import start_quarantine
 
@@ -51,7 +54,8 @@ def start_report(feed: Feed, report: Report) -> RunningJob:
     running = report.of(as_tallies(feed.transactions()))
     log = UpdateLog(feed.warehouse, report.name, report.keys)
     log.declare(running.schema)
-    query = feed.for_each_update(report.name, running, log.append, report.refresh_seconds, few_groups=True)
+    by_calendar = report in (MONTHLY_TREND, YEARLY_TREND)
+    query = feed.for_each_update(report.name, running, log.append, report.refresh_seconds, by_calendar)
     return RunningJob([query], log.current)
 
 
@@ -102,9 +106,21 @@ def start_all_reports(feed: Feed, dimensions: Store) -> RunningJob:
     return RunningJob(queries, lambda: in_one_frame({report: job.read() for report, job in jobs.items()}))
 
 
-def stream_all_reports(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
-    """Keep all four running reports at once."""
-    return start_all_reports(Feed.retained(spark, data_dir, target), Bank(spark, data_dir)).result()
+def stream_all_reports(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target = None,
+    topic: Topic | None = None,
+    starting_offset: int | str = EARLIEST,
+    database: Database | None = None,
+) -> DataFrame:
+    """Keep all four running reports at once.
+
+    The messages and the dimensions are those in `data_dir`, unless a topic or a database is given.
+    """
+    bank = Bank(spark, data_dir)
+    source = replace(topic or bank.topic, starting_offset=starting_offset)
+    return start_all_reports(Feed(source, open_target(spark, target), drain=True), database or bank).result()
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:

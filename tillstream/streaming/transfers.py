@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, floor_div, slot_number
 from tillstream.operators.joins import lookup_join
@@ -13,10 +12,10 @@ from tillstream.schemas import DEBIT, MONEY
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
+from tillstream.streaming.memory import BatchMemory
 
 TOLERANCE_SECONDS = 600
 
-_LEGS_TABLE = "transfer_legs"
 _CONFIRMATIONS = (
     "debit_offset bigint, sent_at timestamp, payer_id bigint, payee_id bigint, "
     f"amount {MONEY}, credit_offset bigint"
@@ -65,19 +64,16 @@ def start_transfer_confirmation(feed: Feed, tolerance_seconds: int = TOLERANCE_S
     legs = transfer_legs(feed.transactions()).select("msg_offset", "timestamp", "type", *TRANSFER)
     # As a number, the time gets the Parquet statistics by which old files are skipped.
     legs = legs.withColumn("micros", F.unix_micros("timestamp"))
-    feed.claim(_LEGS_TABLE)
-    warehouse.declare(_LEGS_TABLE, StructType(list(legs.schema)).add("batch_id", "long"), "batch_id")
+    memory = BatchMemory(feed, "transfer_legs", legs.schema, "micros")
     by_hour = slot_number("sent_at", HOUR)
     table = KeyedTable(warehouse, "transfer_confirmations", _CONFIRMATIONS, ["debit_offset"], by_hour)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partition(_LEGS_TABLE, "batch_id", batch_id, batch)
-        stored = warehouse.table(_LEGS_TABLE)
-        arrived = stored.where(F.col("batch_id") == batch_id)
+        arrived = memory.add(batch, batch_id)
         first, last = arrived.agg(F.min("micros"), F.max("micros")).first()
         if first is None:
             return
-        nearby = stored.where(F.col("micros").between(first - 2 * reach, last + 2 * reach))
+        nearby = memory.before(batch_id + 1).where(F.col("micros").between(first - 2 * reach, last + 2 * reach))
         related = lookup_join(nearby, arrived.select(*TRANSFER).distinct(), TRANSFER, "left_semi")
         affected = F.unix_micros("sent_at").between(first - reach, last + reach)
         table.upsert(confirm_debits(related, tolerance_seconds).where(affected), batch_id)
