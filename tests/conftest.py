@@ -12,6 +12,9 @@ from tests import odd_bank, small_bank, support
 from tillstream.session import build_session
 from tillstream.sources.warehouse import Warehouse
 
+# The tests run many tiny jobs, which do not repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 # Every example is a whole Spark job, so there are few, each holds many values, and none is shrunk.
 settings.register_profile(
     "spark",
@@ -36,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Far from UTC and not on a full hour, to expose any dependence on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",

@@ -32,8 +32,8 @@ def test_every_job_explains_itself(capsys, command, offered):
 
 
 def test_a_job_takes_its_parameters_as_options(run, small_dir, tmp_path):
-    output = tmp_path / "result"
-    run("run", "dormant_accounts", "--data-dir", small_dir, "--as-of=1993-02-11", "--max-idle-days=30", "--output", output)
+    output, options = tmp_path / "result", ["--as-of", "1993-02-11", "--max-idle-days", 30]
+    run("run", "dormant_accounts", "--data-dir", small_dir, *options, "--output", output)
     assert rows_of(pq.read_table(output), "account_id", "idle_days") == [(10, 41)]
 
 

@@ -124,7 +124,10 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("files", "complaint"),
-    [({"a.csv": "A1\n12x\n"}, "unreadable district_id"), ({"a.csv": "A2;A3\na;b\n", "b.csv": "A3;A2\nb;a\n"}, "header")],
+    [
+        ({"a.csv": "A1\n12x\n"}, "unreadable district_id"),
+        ({"a.csv": "A2;A3\na;b\n", "b.csv": "A3;A2\nb;a\n"}, "header"),
+    ],
 )
 def test_a_csv_scan_fails_rather_than_guess(spark, tmp_path, files, complaint):
     with pytest.raises((PySparkException, Py4JJavaError), match=complaint):

@@ -27,7 +27,8 @@ PAYLOADS = [
     "{}",
 ]
 NOT_OBJECTS = ["{} {}", "{}]", '{"a": 1}, "b": {"c": 2}', "{'a': 1}", '{"a": Infinity}', '{"a": 01}', '{"a": 1,}']
-NOT_OBJECTS += ["{1: 2}", '{"a": -NaN}', '{"a": "\n"}', "[{}]", "[]", "null", '"{}"', '""', " ", "\N{BYTE ORDER MARK}{}"]
+NOT_OBJECTS += ["{1: 2}", '{"a": -NaN}', '{"a": "\n"}', "[{}]", "[]", "null", '"{}"', '""', " "]
+NOT_OBJECTS += ["\N{BYTE ORDER MARK}{}", '{"a": 1} /* note */', '{"a": [1}']
 
 
 def only_nan(constant: str) -> str:

@@ -84,8 +84,9 @@ def test_segments_are_tight_and_settled(spark, sample_dir):
 
 
 def test_equal_accounts_share_a_segment(spark, make_bank):
-    history = [{"account_id": account, "amount": amount} for account in (1, 2, 3, None) for amount in ("0.10", -1, None)]
-    assert_rows(account_segments(spark, make_bank(trans_history=history)), [(n, 1, 0.1, 0.0, 0.0, 0) for n in (1, 2, 3)])
+    history = [{"account_id": n, "amount": amount} for n in (1, 2, 3, None) for amount in ("0.10", -1, None)]
+    segments = account_segments(spark, make_bank(trans_history=history))
+    assert_rows(segments, [(n, 1, 0.1, 0.0, 0.0, 0) for n in (1, 2, 3)])
 
 
 def test_fewer_points_than_segments(spark, make_bank):
@@ -124,6 +125,8 @@ def test_the_forecast_does_not_see_the_future(spark, odd_dir, make_bank):
     assert all(0 <= forecast < np.inf for *_, forecast in without)
 
 
-@pytest.mark.parametrize("job", [risk.loan_default_model, purpose_classifier, account_segments, district_volume_forecast])
+@pytest.mark.parametrize(
+    "job", [risk.loan_default_model, purpose_classifier, account_segments, district_volume_forecast]
+)
 def test_an_empty_bank_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     named = [column.alias(name) for name, column in columns.items()]
     return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch of a task, without a shuffle.
+
+    On a stream, `dropDuplicates` shuffles every row, so a flood of copies would all reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())

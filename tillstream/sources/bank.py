@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstream import schemas
 from tillstream.functions.dates import compact_date
+from tillstream.operators.frames import computed_once
 from tillstream.operators.messages import accepted, decode
 from tillstream.sources.csv_files import read_deliveries
 from tillstream.sources.database import Database
@@ -50,12 +51,12 @@ class Bank(Warehouse):
     @property
     def bookings(self) -> DataFrame:
         """The history with each row's `day`, which is null where its date is invalid."""
-        return self.history.withColumn("day", compact_date("date"))
+        return computed_once(self.history, day=compact_date("date"))
 
     @property
     def distinct_bookings(self) -> DataFrame:
         """The bookings without exact copies. Filters on them still reach the scan."""
-        return self.history.distinct().withColumn("day", compact_date("date"))
+        return computed_once(self.history.distinct(), day=compact_date("date"))
 
     @property
     def messages(self) -> DataFrame:

@@ -12,15 +12,16 @@ from tillstream.sources.filesystem import Location
 from tillstream.sources.scratch import materialize
 
 
-def scan_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = False) -> DataFrame:
     """Read files that share one header into the table's columns and types.
 
     Columns are found by header name; extra ones are ignored and absent ones are null. A number
     that cannot be read, or a file with another header, fails the job. Use `read_deliveries` for
-    files that must be checked line by line.
+    files that must be checked line by line. With `multi_line`, quoted cells may hold line breaks,
+    but then a file cannot be split between tasks.
     """
     cells = spark.read.csv(
-        path, sep=spec.separator, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+        path, sep=spec.separator, header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
     )
     typed = []
     for name, kind in spec.columns.items():

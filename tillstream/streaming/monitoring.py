@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import DAY, HOUR, MINUTE, slot_number, slot_start
 from tillstream.functions.numbers import or_zero
-from tillstream.operators.frames import having
+from tillstream.operators.frames import having, without_nearby_copies
 from tillstream.operators.joins import lookup_join
 from tillstream.schemas import ACCOUNTS, DEBIT, MONEY, MONEY_TOTAL
 from tillstream.sources.bank import Bank, Store
@@ -50,7 +52,7 @@ def start_traffic_windows(feed: Feed, dimensions: Store) -> RunningJob:
 
 
 def start_debit_velocity(
-    feed: Feed, min_debits: int = 5, window: str = "10 minutes", slide: str = "5 minutes"
+    feed: Feed, min_debits: int = 5, window_minutes: int = 10, slide_minutes: int = 5
 ) -> RunningJob:
     """Keep an alert for each account and sliding window with at least `min_debits` different debits.
 
@@ -62,10 +64,12 @@ def start_debit_velocity(
         F.struct("trans_id", F.lit(None).cast(MONEY).alias("amount")),
         F.struct(F.lit(None).cast("bigint").alias("trans_id"), "amount"),
     )
+    # Messages within one such slot lie in the same windows, so that resent ones become copies.
+    slot = slot_start("timestamp", math.gcd(window_minutes, slide_minutes) * MINUTE).alias("slot")
+    debits = having(feed.transactions(), "account_id", "trans_id").where(F.col("type") == DEBIT)
     alerts = (
-        having(feed.transactions(), "account_id", "trans_id")
-        .where(F.col("type") == DEBIT)
-        .withColumn("window_start", F.window("timestamp", window, slide)["start"])
+        without_nearby_copies(debits.select("account_id", slot, "trans_id", "amount"))
+        .withColumn("window_start", F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"])
         .select("account_id", "window_start", F.inline(facts))
         .dropDuplicates()
         .groupBy("account_id", "window_start")
