@@ -37,9 +37,10 @@ def test_a_job_takes_its_parameters_as_options(run, small_dir, tmp_path):
     assert rows_of(pq.read_table(output), "account_id", "idle_days") == [(10, 41)]
 
 
-def test_following_a_topic(run, small_dir, warehouse):
+def test_following_a_topic(run, small_dir, warehouse, capsys):
     topic = ["--topic-folder", small_dir, "--topic", "trans_messages", "--starting-offset", 6]
-    run("follow", "report", "ops_totals", *topic, "--target", warehouse.root, "--drain")
+    run("follow", "report", "ops_totals", *topic, "--target", warehouse.root, "--drain", "--show-batches")
+    assert "batch_id" in capsys.readouterr().out
     assert rows_of(warehouse.table("ops_totals"), "operation", "total", "batch_id") == [("deposit", 3.0, 0)]
 
 

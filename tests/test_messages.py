@@ -17,6 +17,7 @@ from tests.support import assert_rows, message, rows_of
 from tillstream.operators import messages
 from tillstream.plans.quality import inspection
 from tillstream.schemas import HISTORY, MESSAGES, MONEY
+from tillstream.sources.bank import Bank
 
 PAYLOADS = [
     '{"trans_id": 1, "amount": 1234567890123456.78, "balance": -0.005, "date": 229, "account": 123456789012345678901}',
@@ -75,6 +76,11 @@ def test_chosen_payloads(spark):
     assert_decoded_as_in_python(spark, [*PAYLOADS, *NOT_OBJECTS, long_text, None, b"", b"{}\xff", b'{"a":"\xc0\x80"}'])
 
 
+def test_the_sample_topic(spark, sample_dir):
+    decoded = rows_of(messages.decode(Bank(spark, sample_dir).messages), "value", "reason", *messages.FIELDS)
+    assert decoded == [(row[0], *decode_in_python(row[0])) for row in decoded]
+
+
 def test_payloads_with_one_character_damaged(spark):
     draw, damaged = random.Random(1), []
     for text in PAYLOADS:

@@ -28,8 +28,14 @@ def test_the_century_is_a_setting(spark, small_dir):
 def test_a_second_backfill_leaves_the_same_tables(spark, odd_dir, warehouse):
     first = rows_of(batch.backfill_reports(spark, odd_dir, warehouse))
     assert_rows(batch.backfill_reports(spark, odd_dir, warehouse), first)
-    counts = batch.report_row_counts(spark, odd_dir, warehouse.root)
+    counts = batch.report_row_counts(spark, warehouse.root)
     assert sum(rows for _, rows in rows_of(counts)) == len(first)
+    previewed = rows_of(batch.preview_reports(spark, warehouse.root, size=2))
+    assert len(previewed) == 8 and set(previewed) <= set(first)
+
+
+def test_reports_that_were_never_written_count_no_rows(spark, warehouse):
+    assert rows_of(batch.report_row_counts(spark, warehouse), "row_count") == [(0,)] * 4
 
 
 def test_a_backfill_does_not_overwrite_a_running_report(spark, small_dir, warehouse):

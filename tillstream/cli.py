@@ -35,19 +35,19 @@ _CONVERTERS = {
     "datetime.date": datetime.date.fromisoformat,
 }
 _SINGLE_REPORTS = {report.name: report for report in (MONTHLY_TREND, YEARLY_TREND, OPS_TOTALS, OPS_PROGRESS)}
+_PAIRS = {"action": "append", "default": [], "metavar": "KEY=VALUE", "type": lambda text: text.split("=", 1)}
 _DATA_DIR_HELP = "folder with the bank's tables, each as NAME.parquet"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    options.command(build_session(options.master, settings, options.metastore), options)
+    options.command(build_session(options.master, dict(options.conf), options.metastore), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillstream", description="Load, stream and analyse bank transactions.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", **_PAIRS, help="a Spark setting")
     parser.add_argument("--metastore", action="store_true", help="use the Hive metastore as the catalog")
     commands = parser.add_subparsers(required=True)
 
@@ -90,11 +90,13 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the topic")
         place.add_argument("--topic-folder", help="folder that stands in for Kafka")
         parser.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
+        parser.add_argument("--kafka-option", **_PAIRS, help="an option of Spark's Kafka connector")
     if name == "feed":
         parser.add_argument("--starting-offset", default=EARLIEST, help="earliest (default), latest or a number")
         parser.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (folder) per batch")
         parser.add_argument("--refresh-seconds", type=float, help="default: the job's own interval")
         parser.add_argument("--base-year", type=int, default=BASE_YEAR, help="default: %(default)s")
+        parser.add_argument("--show-batches", action="store_true", help="print the rows added to each report")
         parser.add_argument("--drain", action="store_true", help="end once the waiting messages are processed")
     elif name == "dimensions":
         parser.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}; default: the database at {URL_SETTING}")
@@ -132,13 +134,14 @@ def _topic(
     spark: SparkSession, options: argparse.Namespace, start: int | str = EARLIEST, limit: int | None = None
 ) -> Topic | None:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic, start, limit)
+        return KafkaTopic(spark, options.kafka, options.topic, start, limit, options=dict(options.kafka_option))
     return FolderTopic(spark, options.topic_folder, options.topic, start, limit) if options.topic_folder else None
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
     topic = _topic(spark, options, _number_or_word(options.starting_offset), options.batch_limit)
-    return Feed(topic, _target(spark, options), options.drain, options.refresh_seconds, options.base_year)
+    warehouse = _target(spark, options)
+    return Feed(topic, warehouse, options.drain, options.refresh_seconds, options.base_year, options.show_batches)
 
 
 def _database(spark: SparkSession) -> Database:

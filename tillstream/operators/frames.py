@@ -6,8 +6,14 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty, and that starts no Python worker."""
+    return spark.range(1).limit(0).select().to(schema.toNullable())
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

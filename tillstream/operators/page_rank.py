@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frames import stack
 from tillstream.operators.joins import lookup_join
-from tillstream.sources.scratch import Snapshot, cached
+from tillstream.sources.scratch import Snapshot
 
 EDGES_PER_TASK = 1_000_000
 
@@ -28,12 +28,15 @@ def page_rank(
 
     state = Snapshot(nodes.agg(F.lit(0.0).alias("received"), parts), "rank", total=total)
     placed = shares.rows.repartition(1 + shares.count // edges_per_task, "src", "part")
-    with cached(placed.sortWithinPartitions("src", "part")) as links:
+    links = placed.sortWithinPartitions("src", "part").persist()
+    try:
         for _ in range(iterations):
             senders = _scores(state).select(F.expr("node AS src"), "score", each_part)
             flows = links.join(senders, ["src", "part"]).withColumnRenamed("dst", "node")
             previous, state = state, Snapshot(flows.groupBy("node").agg(inflow, parts), "rank", total=total)
             previous.discard()
+    finally:
+        links.unpersist()
     return _scores(state).drop("parts")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +54,7 @@ class Summary:
     def write_reports(self, warehouse: Warehouse) -> dict[Report, DataFrame]:
         """Replace the four report tables with one final row per group, and return them."""
         for report in REPORTS:
-            if warehouse.is_partitioned(report.name):
+            if warehouse.is_streamed(report.name):
                 raise ValueError(f"{warehouse.path(report.name)} is the log of a running report")
 
         def write(report: Report) -> DataFrame:
@@ -75,30 +73,46 @@ def backfill_reports(
     return in_one_frame(summary.write_reports(open_target(spark, target)))
 
 
-def row_counts(tables: Mapping[Report, DataFrame]) -> DataFrame:
-    """Each `report` with the `row_count` of its table."""
-    return stack(
-        catalog_tables.count_rows(table).select(F.lit(report.name).alias("report"), "row_count")
-        for report, table in tables.items()
-    )
+def report_row_counts(spark: SparkSession, target: Target) -> DataFrame:
+    """Count the rows of each of the target's report tables; 0 if nothing has been written to it."""
+    warehouse = open_target(spark, target)
+
+    def count(name: str) -> DataFrame:
+        table = warehouse.table(name) if warehouse.has(name) else spark.range(0)
+        return table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
+    return stack(count(report.name) for report in REPORTS)
 
-def report_delivery_check(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
+
+def preview_reports(spark: SparkSession, target: Target, size: int = catalog_tables.PREVIEW_ROWS) -> DataFrame:
+    """Up to `size` rows of each of the target's report tables."""
+    warehouse = open_target(spark, target)
+    tables = {report: warehouse.table(report.name) for report in REPORTS if warehouse.has(report.name)}
+    if not tables:
+        raise FileNotFoundError(f"{warehouse.root} holds no report")
+    return in_one_frame({report: catalog_tables.preview(table, size) for report, table in tables.items()})
+
+
+def report_delivery_check(
+    spark: SparkSession, data_dir: str, target: Target = None, preview: bool = False
+) -> DataFrame:
     """Write the four reports from the topic, count their rows, and account for every message.
 
     A message is covered by a report, dropped by it (its account is unknown or has no resident
-    client), or rejected before it reaches any. `preview_reports` shows the written rows.
+    client), or rejected before it reaches any. With `preview`, each table's first rows are printed.
     """
-    bank = Bank(spark, data_dir)
+    bank, warehouse = Bank(spark, data_dir), open_target(spark, target)
     summary = Summary(bank.transactions, bank)
-    tables = summary.write_reports(open_target(spark, target))
+    summary.write_reports(warehouse)
+    if preview:
+        preview_reports(spark, warehouse).show(len(REPORTS) * catalog_tables.PREVIEW_ROWS)
     inhabited = district_tallies(summary.by_account, bank.accounts).join(
         bank.clients.select("district_id").distinct(), "district_id", "left_semi"
     )
     size = F.coalesce(F.sum("row_count"), F.lit(0))
     accepted, paired = (tallies.agg(size).first()[0] for tallies in (summary.by_period, inhabited))
     covered = F.when(F.col("report") == BY_AGE_GENDER.name, paired).otherwise(accepted).cast("bigint")
-    return row_counts(tables).withColumns(
+    return report_row_counts(spark, warehouse).withColumns(
         {
             "covered_messages": covered,
             "dropped_messages": accepted - covered,
@@ -107,24 +121,6 @@ def report_delivery_check(spark: SparkSession, data_dir: str, target: Target = N
     )
 
 
-def preview_reports(
-    spark: SparkSession, data_dir: str, target: Target = None, size: int = catalog_tables.PREVIEW_ROWS
-) -> DataFrame:
-    """Up to `size` rows of each report table in the target, which is filled first if it has none."""
-    tables = _stored_reports(Bank(spark, data_dir), open_target(spark, target))
-    return in_one_frame({report: catalog_tables.preview(table, size) for report, table in tables.items()})
-
-
-def report_row_counts(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
-    """Count the rows of each report table in the target, which is filled first if it has none."""
-    return row_counts(_stored_reports(Bank(spark, data_dir), open_target(spark, target)))
-
-
-def _stored_reports(bank: Bank, warehouse: Warehouse) -> dict[Report, DataFrame]:
-    stored = {report: warehouse.table(report.name) for report in REPORTS if warehouse.has(report.name)}
-    return stored or Summary(bank.transactions, bank).write_reports(warehouse)
-
-
 def whole_number_report(report: Report, tallies: DataFrame) -> DataFrame:
     """The report in a form that narrows to whole numbers without passing through a double."""
     if report is not BY_AGE_GENDER:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import messages
 from tillstream.plans.loading.dimensions import load_dimension_files
 from tillstream.plans.loading.publishing import read_history
-from tillstream.plans.reports.batch import row_counts
-from tillstream.plans.reports.definitions import BY_AGE_GENDER, REPORTS
+from tillstream.plans.reports.batch import report_row_counts
+from tillstream.plans.reports.definitions import BY_AGE_GENDER
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.sources.warehouse import Target, open_target
 from tillstream.streaming.feed import Feed
@@ -32,12 +32,12 @@ def files_to_reports(
     load_dimension_files(spark, data_dir, warehouse, source)
 
     history = read_history(spark, data_dir, history_files)
-    topic = topic or FolderTopic(spark, warehouse.root)
-    topic.publish(messages.encode(history))
-    reports = start_all_reports(Feed(topic, warehouse, drain=True), dimensions=warehouse).result()
+    folder = FolderTopic(spark, warehouse.root)
+    (topic or folder).publish(messages.encode(history))
+    feed = Feed(topic or folder.spread_if_small(), warehouse, drain=True)
+    reports = start_all_reports(feed, dimensions=warehouse).result()
 
-    tables = {report: warehouse.table(report.name) for report in REPORTS}
-    counts = dict(warehouse.replace("report_row_counts", row_counts(tables)).collect())
+    counts = dict(warehouse.replace("report_row_counts", report_row_counts(spark, warehouse)).collect())
     empty = [name for name, rows in counts.items() if not rows and name != BY_AGE_GENDER.name]
     if empty and not history.isEmpty():
         raise RuntimeError(f"no rows were delivered to {empty}")

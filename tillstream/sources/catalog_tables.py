@@ -42,11 +42,6 @@ def append_to_table(rows: DataFrame, table: str, file_format: str = "parquet") -
         rows.write.format(file_format).saveAsTable(table)
 
 
-def count_rows(table: DataFrame) -> DataFrame:
-    """One row with the table's `row_count`, to confirm that something was delivered."""
-    return table.agg(F.count("*").alias("row_count"))
-
-
 def preview(table: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in the order of all columns, so that the same table gives the same preview."""
     return table.orderBy(*table.columns).limit(size)

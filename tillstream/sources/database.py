@@ -9,12 +9,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.schemas import TableSpec
+from tillstream.operators.frames import no_rows
+from tillstream.schemas import DIMENSIONS, TableSpec
 
 URL_SETTING = "spark.tillstream.database.url"
 USER_SETTING = "spark.tillstream.database.user"
 PASSWORD_SETTING = "spark.tillstream.database.password"
+TABLE_NAME_SETTING = "spark.tillstream.database.table.{}"
 
 _ROWS_PER_CONNECTION = 100_000
 
@@ -40,10 +43,16 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database that the session's `spark.tillstream.database.*` settings name, if any."""
+
+        def given(settings: Mapping[str, str]) -> dict[str, str]:
+            values = {name: spark.conf.get(setting, None) for name, setting in settings.items()}
+            return {name: value for name, value in values.items() if value}
+
         url = spark.conf.get(URL_SETTING, None)
-        login = {"user": USER_SETTING, "password": PASSWORD_SETTING}
-        given = {name: spark.conf.get(setting, None) for name, setting in login.items()}
-        return cls(spark, url, {name: value for name, value in given.items() if value}) if url else None
+        if not url:
+            return None
+        table_names = given({spec.name: TABLE_NAME_SETTING.format(spec.name) for spec in DIMENSIONS})
+        return cls(spark, url, given({"user": USER_SETTING, "password": PASSWORD_SETTING}), table_names)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -58,8 +67,7 @@ class Database:
 
     def create_if_absent(self, spec: TableSpec) -> None:
         """Create an empty table with the column types that Spark chooses for this database."""
-        columns = [F.lit(None).cast(kind).alias(name) for name, kind in spec.columns.items()]
-        self._write(spec.name, self.spark.range(0).select(*columns), "ignore")
+        self._write(spec.name, no_rows(self.spark, StructType.fromDDL(spec.ddl)), "ignore")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert the rows in batches. Each task commits by itself."""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.frames import no_rows
 from tillstream.operators.joins import lookup_join
-from tillstream.sources.scratch import cached
+from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Warehouse
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -51,7 +53,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            return self.warehouse.spark.createDataFrame([], self.schema)
+            return no_rows(self.warehouse.spark, self.schema)
         return self._stored().select(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
@@ -65,9 +67,8 @@ class KeyedTable:
         if not self.exists():
             self._write(changes, batch_id)
             return
-        with cached(changes):
-            stored = self._touched_by(changes).select(*self.schema.names)
-            self._write(upserted(stored, changes, self.keys), batch_id)
+        with self._with_touched_shards(changes) as (changes, stored):
+            self._write(upserted(stored.select(*self.schema.names), changes, self.keys), batch_id)
 
     def merge_once(self, changes: DataFrame, batch_id: int, combine: Combine) -> None:
         """Reduce stored rows and changes together with `combine`, unless this batch was merged."""
@@ -75,8 +76,7 @@ class KeyedTable:
         if not self.exists():
             self._write(changes, batch_id)
             return
-        with cached(changes):
-            stored = self._touched_by(changes)
+        with self._with_touched_shards(changes) as (changes, stored):
             if stored.where(F.col(_MERGED_IN) >= batch_id).isEmpty():
                 together = changes.unionByName(stored.select(*self.schema.names))
                 self._write(combine(together), batch_id)
@@ -98,11 +98,12 @@ class KeyedTable:
         schema = StructType(list(self.schema)).add(_MERGED_IN, "long").add(self._shard_column, "integer")
         return self.warehouse.spark.read.schema(schema).parquet(self.warehouse.path(self.name))
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
-        if self._shards == 1:
-            return self._stored()
-        touched = changes.agg(F.collect_set(self._shard)).first()[0]
-        return self._stored().where(F.col(self._shard_column).isin(touched))
+    @contextmanager
+    def _with_touched_shards(self, changes: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The changes, computed only once, and the stored rows of the shards that they fall in."""
+        with Snapshot(changes, "changes", shards=F.collect_set(self._shard)) as snapshot:
+            touched = ", ".join(map(str, snapshot.figures["shards"])) or "NULL"
+            yield snapshot.rows, self._stored().where(f"{self._shard_column} IN ({touched})")
 
     def _write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         rows = rows.select(

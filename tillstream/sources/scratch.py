@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +42,8 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 class Snapshot:
     """Rows written to scratch, with aggregates that were taken in the same pass.
 
+    As a context manager it discards them at the end of the block.
+
     Attributes:
         rows: the rows, read from the written table.
         count: their number.
@@ -58,6 +58,12 @@ class Snapshot:
         self.figures = observation.get
         self.count: int = self.figures["count"]
 
+    def __enter__(self) -> Snapshot:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         self._folder.remove()
 
@@ -67,18 +73,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, label))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for a block of work; lost parts are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _write(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import HOUR, slot_start
+from tillstream.sources.catalog_tables import preview
 from tillstream.sources.warehouse import Warehouse
 
 _BOOKKEEPING = {"batch_id": "long", "logged_at": "timestamp", "log_rows": "long"}
@@ -23,12 +24,14 @@ class UpdateLog:
 
     Beside the report's columns a row has its `batch_id`, the time it was `logged_at`, and the
     number of `log_rows` it stands for. Each batch is a partition of its own, which a repeated
-    delivery overwrites; compaction folds them all into one.
+    delivery overwrites; compaction folds them all into one. With `show_batches`, the first rows of
+    each batch are printed once they are written.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
+    show_batches: bool = False
 
     def exists(self) -> bool:
         self.warehouse.recover(self.name)
@@ -49,6 +52,8 @@ class UpdateLog:
             "log_rows": F.lit(1).cast("bigint"),
         }
         self.warehouse.replace_partition(self.name, _SEGMENT, batch_id, changed.withColumns(stamp))
+        if self.show_batches:
+            preview(self.warehouse.partition(self.name, _SEGMENT, batch_id)).show()
 
     def replace(self, entries: DataFrame) -> None:
         """Make the entries, which have the bookkeeping columns, the whole log."""

@@ -36,6 +36,15 @@ class Warehouse:
     def location(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
 
+    @property
+    def checkpoints(self) -> Location:
+        """Where streams save their progress: one folder per source, and in it one per table."""
+        return Location(self.spark, f"{self.root}/_checkpoints")
+
+    def is_streamed(self, name: str) -> bool:
+        """Whether a streaming job keeps the table."""
+        return any((self.checkpoints / source / name).exists() for source in self.checkpoints.entries())
+
     def has(self, name: str) -> bool:
         """Whether anything has been committed to the table."""
         return bool(self.location(name).entries())
@@ -54,6 +63,11 @@ class Warehouse:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(self.path(name))
 
+    def partition(self, name: str, column: str, value: int) -> DataFrame:
+        """One partition of a declared table, read without listing the others."""
+        schema = StructType([field for field in self._schemas[name] if field.name != column])
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{column}={value:d}")
+
     def stream(self, name: str) -> DataFrame:
         """The rows of an append-only table as a stream."""
         return self.spark.readStream.schema(self.table(name).schema).parquet(self.path(name))

@@ -16,7 +16,7 @@ from tillstream.operators.joins import lookup_join
 from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.sources.scratch import Snapshot, cached
+from tillstream.sources.scratch import Snapshot
 from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
@@ -30,28 +30,19 @@ _TREND = (
 _TOTALS = f"operation string, history_count bigint, new_count bigint, total {MONEY_TOTAL}"
 
 
-class _Sightings:
-    """A batch reduced to one row per trans_id: its first message, and the number of its `messages`."""
-
-    def __init__(self, batch: DataFrame):
-        details = [name for name in batch.columns if name not in ("trans_id", "msg_offset")]
-        firsts = batch.groupBy("trans_id").agg(
-            F.count("*").alias("messages"), *[F.min_by(name, "msg_offset").alias(name) for name in details]
-        )
-        self._snapshot = Snapshot(firsts, "sightings", low=F.min("trans_id"), high=F.max("trans_id"))
-        self.rows = self._snapshot.rows
-
-    def __enter__(self) -> _Sightings:
-        return self
+def _sightings(batch: DataFrame) -> Snapshot:
+    """One row per trans_id of the batch: its first message, and the number of its `messages`."""
+    details = [name for name in batch.columns if name not in ("trans_id", "msg_offset")]
+    firsts = batch.groupBy("trans_id").agg(
+        F.count("*").alias("messages"), *[F.min_by(name, "msg_offset").alias(name) for name in details]
+    )
+    return Snapshot(firsts, "sightings", low=F.min("trans_id"), high=F.max("trans_id"))
 
-    def __exit__(self, *failure: object) -> None:
-        self._snapshot.discard()
 
-    def among(self, table: DataFrame) -> DataFrame:
-        """The rows of a large table that have one of the batch's ids."""
-        extent = self._snapshot.figures
-        in_range = table.where(F.col("trans_id").between(extent["low"], extent["high"]))
-        return lookup_join(in_range, self.rows.select("trans_id"), ["trans_id"], "left_semi")
+def _sighted(table: DataFrame, sightings: Snapshot) -> DataFrame:
+    """The rows of a large table that have one of the batch's ids."""
+    in_range = table.where(F.col("trans_id").between(sightings.figures["low"], sightings.figures["high"]))
+    return lookup_join(in_range, sightings.rows.select("trans_id"), ["trans_id"], "left_semi")
 
 
 def start_distinct_trend(feed: Feed) -> RunningJob:
@@ -71,11 +62,11 @@ def start_distinct_trend(feed: Feed) -> RunningJob:
     ]
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with _Sightings(batch) as sightings:
-            earlier = sightings.among(seen.before(batch_id)).select("trans_id", period.alias("first"))
-            with cached(sightings.rows.join(earlier, "trans_id", "left")) as ids:
-                trend.add_once(ids.select(*increments), batch_id)
-                seen.add(ids.where(is_new).select("trans_id", *_PERIOD), batch_id)
+        with _sightings(batch) as sightings:
+            earlier = _sighted(seen.before(batch_id), sightings).select("trans_id", period.alias("first"))
+            with Snapshot(sightings.rows.join(earlier, "trans_id", "left"), "ids") as ids:
+                trend.add_once(ids.rows.select(*increments), batch_id)
+                seen.add(ids.rows.where(is_new).select("trans_id", *_PERIOD), batch_id)
 
     return RunningJob([feed.for_each_batch(trend.name, rows, add_batch)], trend.read)
 
@@ -92,9 +83,9 @@ def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
         totals.create(starting.withColumn("new_count", F.lit(0)))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with _Sightings(batch) as sightings:
+        with _sightings(batch) as sightings:
             counted = history.select("trans_id").union(added.before(batch_id).select("trans_id"))
-            unknown = sightings.rows.join(sightings.among(counted).distinct(), "trans_id", "left_anti")
+            unknown = sightings.rows.join(_sighted(counted, sightings).distinct(), "trans_id", "left_anti")
             new = added.add(unknown.drop("messages"), batch_id)
         increments = new.selectExpr("operation", "0 AS history_count", "1 AS new_count", "amount AS total")
         totals.add_once(increments, batch_id)
@@ -113,7 +104,7 @@ def start_approx_distinct(feed: Feed) -> RunningJob:
             distinct_estimate(distinct_sketch("account_id")).alias("distinct_accounts"),
         )
     )
-    log = UpdateLog(feed.warehouse, "yearly_distinct", ["transaction_year"])
+    log = UpdateLog(feed.warehouse, "yearly_distinct", ["transaction_year"], feed.show_batches)
     log.declare(running.schema)
     return RunningJob([feed.for_each_update(log.name, running, log.append, few_groups=True)], log.current)
 

@@ -82,6 +82,7 @@ class Feed:
         drain: process the messages that are waiting and then end, instead of running for ever.
         refresh_seconds: replaces each job's own refresh interval; 0 for as soon as possible.
         base_year: the first of the hundred years that two-digit years stand for.
+        show_batches: print the first rows that each batch adds to a report.
         state_partitions: how widely a new query spreads its state, for good; by default over the
             session's shuffle partitions.
         landed_in: read the decoded messages from this table instead of the topic; see `land`.
@@ -92,6 +93,7 @@ class Feed:
     drain: bool = False
     refresh_seconds: float | None = None
     base_year: int = BASE_YEAR
+    show_batches: bool = False
     state_partitions: int | None = None
     landed_in: str | None = None
 
@@ -104,8 +106,7 @@ class Feed:
 
     @property
     def _checkpoints(self) -> Location:
-        source = "-".join(filter(None, [self.topic.name, self.landed_in]))
-        return Location(self.warehouse.spark, f"{self.warehouse.root}/_checkpoints/{source}")
+        return self.warehouse.checkpoints / "-".join(filter(None, [self.topic.name, self.landed_in]))
 
     def messages(self) -> DataFrame:
         """The stream of raw messages."""

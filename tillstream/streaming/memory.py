@@ -36,4 +36,4 @@ class BatchMemory:
         if batch_id and batch_id % self._fold_every == 0:
             folded = warehouse.table(name).withColumn("batch_id", F.greatest("batch_id", F.lit(batch_id - 1)))
             warehouse.rewrite(name, folded.orderBy("batch_id", self._order_by), "batch_id")
-        return warehouse.table(name).where(f"batch_id = {batch_id:d}").drop("batch_id")
+        return warehouse.partition(name, "batch_id", batch_id)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import BASE_YEAR
-from tillstream.operators.joins import lookup_join
 from tillstream.plans.reports.definitions import (
     BY_AGE_GENDER,
     MONTHLY_TREND,
@@ -25,7 +24,6 @@ from tillstream.schemas import ACCOUNTS, CLIENTS
 from tillstream.sources.bank import Bank, Store
 from tillstream.sources.database import Database
 from tillstream.sources.keyed_table import KeyedTable
-from tillstream.sources.scratch import cached
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Target, open_target
@@ -33,7 +31,7 @@ from tillstream.streaming.feed import Feed, RunningJob
 from tillstream.streaming.landing import start_quarantine
 
 _REPORT_INPUTS = ("trans_id", "account_id", "operation", "amount", "transaction_month", "transaction_year")
-_RESIDENT_SUMS = "age_levels string, gender string, amount decimal(38,2), amount_count decimal(38,0)"
+_RESIDENT_SUMS = "age_levels string, gender string, amount decimal(38,2), amount_count decimal(38,0), batch_id bigint"
 
 
 def _progress() -> list[Column]:
@@ -52,7 +50,7 @@ OPS_PROGRESS = Report("ops_progress", OPS_TOTALS.keys, _progress, OPS_TOTALS.mea
 def start_report(feed: Feed, report: Report) -> RunningJob:
     """Keep a report that needs no dimension. Its running values are Spark's aggregation state."""
     running = report.of(as_tallies(feed.transactions()))
-    log = UpdateLog(feed.warehouse, report.name, report.keys)
+    log = UpdateLog(feed.warehouse, report.name, report.keys, feed.show_batches)
     log.declare(running.schema)
     by_calendar = report in (MONTHLY_TREND, YEARLY_TREND)
     query = feed.for_each_update(report.name, running, log.append, report.refresh_seconds, by_calendar)
@@ -69,15 +67,17 @@ def start_age_gender_report(feed: Feed, dimensions: Store) -> RunningJob:
     report = BY_AGE_GENDER
     sums = KeyedTable(feed.warehouse, f"{report.name}_sums", _RESIDENT_SUMS, report.keys, shards=1)
     feed.claim(sums.name)
-    log = UpdateLog(feed.warehouse, report.name, report.keys)
+    log = UpdateLog(feed.warehouse, report.name, report.keys, feed.show_batches)
     log.declare(report.of(sums.read()).schema)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("amount", "amount_count")]
+        return rows.groupBy(*report.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
+
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         increments = resident_tallies(as_tallies(batch), dimensions.read(ACCOUNTS), dimensions.read(CLIENTS))
-        with cached(increments):
-            sums.add_once(increments, batch_id)
-            changed = lookup_join(sums.read(), increments, report.keys, "left_semi", match_nulls=True)
-            log.append(report.of(changed), batch_id)
+        sums.merge_once(increments.withColumn("batch_id", F.lit(batch_id)), batch_id, add_up)
+        log.append(report.of(sums.read().where(f"batch_id = {batch_id:d}")), batch_id)
 
     rows = feed.transactions().select("trans_id", "account_id", "amount")
     return RunningJob([feed.for_each_batch(report.name, rows, add_batch, report.refresh_seconds)], log.current)
