@@ -1,4 +1,7 @@
-"""Loading from real files, into folders and a database, and more than once."""
+"""Loading from real files, into folders and a database, and more than once.
+
+The files, their damaged lines included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams across several batches, stops, repeated batches and failures."""
+"""Streams across several batches, stops, repeated batches and failures.
+
+The messages, the damaged ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import small_bank
-from tests.support import assert_matches_sql, assert_rows, at, message, rows_of, table_rows, write_rows
+from tests.support import assert_matches_sql, assert_rows, at, delivery, message, rows_of, table_rows, write_rows
 from tillstream.plans.reports.definitions import MONTHLY_TREND, OPS_TOTALS
 from tillstream.plans.reports.logs import compact_report_logs
 from tillstream.schemas import ACCOUNTS, MESSAGES
@@ -19,6 +22,7 @@ from tillstream.sources.warehouse import Warehouse
 from tillstream.sql_definitions import SqlDefinitions
 from tillstream.streaming import accounts, distinct, landing, monitoring, reports, transfers
 from tillstream.streaming.feed import Feed
+from tillstream.streaming.live_dimensions import start_live_age_gender_report
 from tillstream.streaming.memory import BatchMemory
 
 
@@ -109,6 +113,23 @@ def test_all_reports_follow_a_live_topic_and_its_changing_dimensions(spark, make
     assert_rows(warehouse.table("rejected_messages"), [(2, at(0), "not_json_object", b"{broken")])
 
 
+def test_deliveries_reach_the_running_report_when_they_are_due(spark, make_bank, send, new_feed, warehouse):
+    moved = delivery(1, {"account.csv": ["account_id;district_id", "20;1"]}, seconds=100)
+    aged = delivery(2, {"client.csv": ["client_id,district_id,gender,age_levels", "1,1,F,adult"]}, seconds=200)
+    bank = Bank(spark, make_bank(**small_bank.DIMENSION_ROWS, staged_lines=moved + aged))
+    job = start_live_age_gender_report(new_feed(drain=False, refresh_seconds=0), bank)
+    for offset, (amount, seconds) in enumerate([(10, 99), (20, 100), (40, 200)]):
+        send([message(offset, {"account_id": 20, "amount": amount}, seconds)])
+        job.catch_up()
+    job.stop()
+    lose_last_commits(warehouse)
+    send([message(3, {"account_id": 20, "amount": 80}, 0)])
+    assert_rows(
+        start_live_age_gender_report(new_feed(), bank).result(),
+        [("young", "F", (10 + 2 * 20 + 40 + 80) / 5), ("senior", "M", (20 + 40 + 80) / 3), ("adult", "F", 60.0)],
+    )
+
+
 def test_operation_totals_refresh_at_once_and_the_other_reports_every_ten_seconds(
     spark, small_dir, new_feed, monkeypatch
 ):

@@ -100,7 +100,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--drain", action="store_true", help="end once the waiting messages are processed")
     elif name == "dimensions":
         parser.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}; default: the database at {URL_SETTING}")
-    elif name in ("data_dir", "history"):
+    elif name in ("data_dir", "bank", "history"):
         parser.add_argument("--data-dir", required=True, help=_DATA_DIR_HELP)
     elif name == "report":
         parser.add_argument("report", choices=_SINGLE_REPORTS)
@@ -119,6 +119,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         "feed": lambda: _feed(spark, options),
         "database": lambda: Database.from_settings(spark),
         "dimensions": lambda: Bank(spark, options.data_dir) if options.data_dir else _database(spark),
+        "bank": lambda: Bank(spark, options.data_dir),
         "history": lambda: Bank(spark, options.data_dir).history,
         "report": lambda: _SINGLE_REPORTS[options.report],
     }

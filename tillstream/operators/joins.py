@@ -30,5 +30,7 @@ def lookup_join(
     theirs = {key: f"_lookup_{key}" for key in keys}
     if not match_nulls:
         table = having(table, *keys)
+        if how in ("inner", "left_semi"):
+            rows = having(rows, *keys)
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

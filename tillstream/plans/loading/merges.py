@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillstream.sources.warehouse import Target, Warehouse, open_target
 
 # Neighbouring booking numbers share a shard, so a delivery of recent bookings touches few shards.
 _IDS_PER_RANGE_BITS = 16
+_MERGED_HISTORY = f"{HISTORY.ddl}, merged_at timestamp, merged_as string"
 
 
 def _winning_lines(staged: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
@@ -33,24 +36,29 @@ def merge_transaction_files(
 ) -> DataFrame:
     """Merge delivered transaction files into the target's copy of the history.
 
-    A line replaces all rows with its trans_id, or is inserted if there are none. Returns the whole
-    merged table with each row's `action`: `inserted`, `replaced` or `kept`.
+    A line replaces all rows with its trans_id, or is inserted if there are none. The copy records
+    for such a row when it was `merged_at` and whether it was `merged_as` `inserted` or `replaced`.
+    Returns the whole merged history with each row's `action` in this run, which otherwise is `kept`.
     """
     bank, warehouse = Bank(spark, data_dir), open_target(spark, target)
     id_range = F.shiftright("trans_id", _IDS_PER_RANGE_BITS)
-    table = KeyedTable(warehouse, HISTORY.name, HISTORY.ddl, ["trans_id"], id_range, shards)
-    stored = table.read() if table.exists() else bank.history
+    table = KeyedTable(warehouse, HISTORY.name, _MERGED_HISTORY, ["trans_id"], id_range, shards)
+    stored = table.read() if table.exists() else bank.history.to(table.schema)
     winners = _winning_lines(bank.deliveries(source), HISTORY, warehouse)
 
+    now = F.lit(datetime.datetime.now(datetime.UTC))
     known_ids = lookup_join(stored.select("trans_id"), winners, ["trans_id"], "left_semi").distinct()
-    replacing = known_ids.withColumn("action", F.lit("replaced"))
-    changes = materialize(winners.join(replacing, "trans_id", "left").fillna({"action": "inserted"}), "changes")
+    changes = (
+        winners.join(known_ids.withColumn("merged_as", F.lit("replaced")), "trans_id", "left")
+        .fillna({"merged_as": "inserted"})
+        .withColumn("merged_at", now)
+    )
     if table.exists():
-        table.upsert(changes.drop("action"))
+        table.upsert(changes)
     else:
-        table.create(upserted(stored, changes.drop("action"), table.keys))
-    actions = changes.select("trans_id", "action")
-    return lookup_join(table.read(), actions, ["trans_id"], "left").fillna({"action": "kept"})
+        table.create(upserted(stored, changes, table.keys))
+    action = F.when(F.col("merged_at") == now, F.col("merged_as")).otherwise("kept")
+    return table.read().select(*HISTORY.columns, action.alias("action"))
 
 
 def upsert_clients(

@@ -57,30 +57,39 @@ def start_report(feed: Feed, report: Report) -> RunningJob:
     return RunningJob([query], log.current)
 
 
-def start_age_gender_report(feed: Feed, dimensions: Store) -> RunningJob:
-    """Keep the mean amount by age band and gender, each batch seeing the dimensions as they then are.
+class RunningMeans:
+    """The state and the log of the age and gender report.
 
     A join ahead of a stateful aggregate could neither add up a busy account's messages first nor
     see new dimension files. So each batch is summarised by itself and added to running sums, which
     are kept in the table `NAME_sums`. What a batch has counted is never revised.
     """
-    report = BY_AGE_GENDER
-    sums = KeyedTable(feed.warehouse, f"{report.name}_sums", _RESIDENT_SUMS, report.keys, shards=1)
-    feed.claim(sums.name)
-    log = UpdateLog(feed.warehouse, report.name, report.keys, feed.show_batches)
-    log.declare(report.of(sums.read()).schema)
 
-    def add_up(rows: DataFrame) -> DataFrame:
+    def __init__(self, feed: Feed, dimensions: Store):
+        name, keys = BY_AGE_GENDER.name, BY_AGE_GENDER.keys
+        self._dimensions = dimensions
+        self._sums = KeyedTable(feed.warehouse, f"{name}_sums", _RESIDENT_SUMS, keys, shards=1)
+        feed.claim(self._sums.name)
+        self.log = UpdateLog(feed.warehouse, name, keys, feed.show_batches)
+        self.log.declare(BY_AGE_GENDER.of(self._sums.read()).schema)
+
+    def add(self, tallies: DataFrame, batch_id: int) -> None:
+        """Weigh a batch by the dimensions as they are now, and log the groups that it changes."""
+        increments = resident_tallies(tallies, self._dimensions.read(ACCOUNTS), self._dimensions.read(CLIENTS))
+        self._sums.merge_once(increments.withColumn("batch_id", F.lit(batch_id)), batch_id, self._add_up)
+        self.log.append(BY_AGE_GENDER.of(self._sums.read().where(f"batch_id = {batch_id:d}")), batch_id)
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("amount", "amount_count")]
-        return rows.groupBy(*report.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
+        return rows.groupBy(*BY_AGE_GENDER.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = resident_tallies(as_tallies(batch), dimensions.read(ACCOUNTS), dimensions.read(CLIENTS))
-        sums.merge_once(increments.withColumn("batch_id", F.lit(batch_id)), batch_id, add_up)
-        log.append(report.of(sums.read().where(f"batch_id = {batch_id:d}")), batch_id)
 
-    rows = feed.transactions().select("trans_id", "account_id", "amount")
-    return RunningJob([feed.for_each_batch(report.name, rows, add_batch, report.refresh_seconds)], log.current)
+def start_age_gender_report(feed: Feed, dimensions: Store) -> RunningJob:
+    """Keep the mean amount by age band and gender, each batch seeing the dimensions as they then are."""
+    means, report = RunningMeans(feed, dimensions), BY_AGE_GENDER
+    tallies = as_tallies(feed.transactions().select("trans_id", "account_id", "amount")).drop("trans_id")
+    return RunningJob([feed.for_each_batch(report.name, tallies, means.add, report.refresh_seconds)], means.log.current)
 
 
 def start_all_reports(feed: Feed, dimensions: Store) -> RunningJob:
