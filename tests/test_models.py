@@ -28,7 +28,7 @@ def area_under_curve(scored):
 def test_bad_loans_are_ranked_first_also_by_the_saved_model(spark, large_dir, warehouse):
     scored = risk.loan_default_model(spark, large_dir, warehouse)
     assert area_under_curve(scored) >= 0.65
-    bank, saved = Bank(spark, large_dir), LogisticRegressionModel.load(warehouse.model_path("loan_default"))
+    bank, saved = Bank(spark, large_dir), LogisticRegressionModel.load(warehouse.latest_model_path("loan_default"))
     assert_rows(risk.score_risk(saved, risk.loan_examples(bank.loans, bank.bookings)), scored)
 
 

@@ -10,6 +10,7 @@ from tillstream.operators.joins import lookup_join
 from tillstream.sources.scratch import Snapshot, materialize
 
 _STEPS_BEFORE_SHORTCUTS = 12
+_BROADCAST_NODES = 500_000
 
 
 def earliest_arrivals(starts: DataFrame, edges: DataFrame, plain_steps: int = _STEPS_BEFORE_SHORTCUTS) -> DataFrame:
@@ -26,9 +27,13 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame, plain_steps: int = _S
     reached = _improve([starts.withColumn("by_edge", F.col("day"))])
     steps, one_hop, shortcuts = 0, None, None
     while reached.figures["improved"]:
+        frontier = reached.rows.where("improved")
+        if reached.figures["improved"] <= _BROADCAST_NODES:
+            # Spark only knows the size of all reached nodes, and would shuffle every edge again.
+            frontier = F.broadcast(frontier)
         offers = [
             reached.rows.selectExpr("node", "day", "day AS known"),
-            _follow(hops, reached.rows.where("improved")).withColumn("by_edge", F.col("day")),
+            _follow(hops, frontier).withColumn("by_edge", F.col("day")),
         ]
         if steps >= plain_steps:
             if one_hop is None:

@@ -47,7 +47,7 @@ def _fit_and_score(examples: DataFrame, width: int, model_path: str) -> DataFram
     )
     learner = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=25, tol=1e-4)
     model = learner.fit(stack([training, prior]).withColumn("features", array_to_vector("inputs")))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return score_risk(model, examples)
 
 
@@ -112,7 +112,7 @@ def loan_examples(loans: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def loan_default_model(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Learn which loans go bad and score every loan. A fifth of the loans is held out for testing."""
-    bank, path = Bank(spark, data_dir), open_target(spark, target).model_path("loan_default")
+    bank, path = Bank(spark, data_dir), open_target(spark, target).new_model_path("loan_default")
     return _fit_and_score(loan_examples(bank.loans, bank.bookings), len(_loan_features()), path)
 
 
@@ -160,5 +160,5 @@ def account_attrition_model(
 ) -> DataFrame:
     """Learn which active accounts fall silent in the next quarter. A fifth is held out for testing."""
     examples = attrition_examples(Bank(spark, data_dir).bookings, cutoff)
-    path = open_target(spark, target).model_path("account_attrition")
+    path = open_target(spark, target).new_model_path("account_attrition")
     return _fit_and_score(examples, len(_attrition_features()), path)

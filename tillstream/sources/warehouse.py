@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,8 +32,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def model_path(self, name: str) -> str:
-        return f"{self.root}/models/{name}"
+    def new_model_path(self, name: str) -> str:
+        """Where to save a model. Each fit gets a folder named for its time, and earlier ones stay."""
+        return f"{self.root}/models/{name}/{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S.%f}"
+
+    def latest_model_path(self, name: str) -> str:
+        fits = Location(self.spark, f"{self.root}/models/{name}")
+        if not fits.entries():
+            raise FileNotFoundError(f"no model has been saved in {fits}")
+        return str(fits / fits.entries()[-1])
 
     def location(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
