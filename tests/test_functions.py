@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, day_of, rows_of
+from tillstream.functions.arrays import count_below
 from tillstream.functions.csv_cells import line_content, split_cells
 from tillstream.functions.dates import HOUR, compact_date, slot_number, slot_start, utc_date
 from tillstream.functions.numbers import read_integer, read_money
@@ -64,6 +65,13 @@ def test_time_slots_are_aligned_to_utc_also_before_1970(spark):
     assert rows_of(slots) == [(at(0), day_of("691231"), -1)]
 
 
+def test_binary_search_counts_what_is_below(spark):
+    rows = [([(2 * n,) for n in range(size)], value) for size in range(18) for value in range(-1, 2 * size + 1)]
+    frame = spark.createDataFrame([*rows, (None, 1)], "steps array<struct<paid: int>>, due int")
+    for steps, value, below in frame.withColumn("below", count_below("steps", "due", field="paid")).collect():
+        assert below == (None if steps is None else sum(step.paid < value for step in steps))
+
+
 def test_misused_quotes_leave_a_line_without_cells(spark):
     expected = {
         'a;"b;c";;" ";""': ["a", "b;c", None, " ", None],

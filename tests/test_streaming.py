@@ -99,6 +99,16 @@ def test_the_log_has_the_changed_groups_of_each_batch_and_can_be_compacted(spark
     assert_rows(reports.start_report(new_feed(), MONTHLY_TREND).result(), [*small_bank.MONTHLY_TREND, (3, 1, 1.0)])
 
 
+def test_a_log_that_compacts_itself_survives_a_repeated_batch(send, new_feed, warehouse):
+    for batch in small_bank.BATCHES:
+        send(batch)
+        reports.start_report(new_feed(compact_every=2), MONTHLY_TREND).wait()
+    lose_last_commits(warehouse)
+    assert_rows(reports.start_report(new_feed(compact_every=2), MONTHLY_TREND).result(), small_bank.MONTHLY_TREND)
+    assert warehouse.location("monthly_trend").entries() == ["segment=-1", "segment=2"]
+    assert sum(rows for (rows,) in rows_of(warehouse.table("monthly_trend"), "log_rows")) == 5
+
+
 def test_all_reports_follow_a_live_topic_and_its_changing_dimensions(spark, make_bank, send, new_feed, warehouse):
     bank = Bank(spark, make_bank(**small_bank.DIMENSION_ROWS))
     job = reports.start_all_reports(new_feed(drain=False, refresh_seconds=0), bank)

@@ -97,6 +97,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--refresh-seconds", type=float, help="default: the job's own interval")
         parser.add_argument("--base-year", type=int, default=BASE_YEAR, help="default: %(default)s")
         parser.add_argument("--show-batches", action="store_true", help="print the rows added to each report")
+        parser.add_argument("--compact-every", type=int, metavar="BATCHES", help="keep the report logs short")
         parser.add_argument("--drain", action="store_true", help="end once the waiting messages are processed")
     elif name == "dimensions":
         parser.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}; default: the database at {URL_SETTING}")
@@ -141,8 +142,8 @@ def _topic(
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
     topic = _topic(spark, options, _number_or_word(options.starting_offset), options.batch_limit)
-    warehouse = _target(spark, options)
-    return Feed(topic, warehouse, options.drain, options.refresh_seconds, options.base_year, options.show_batches)
+    settings = ("drain", "refresh_seconds", "base_year", "show_batches", "compact_every")
+    return Feed(topic, _target(spark, options), **{name: getattr(options, name) for name in settings})
 
 
 def _database(spark: SparkSession) -> Database:

@@ -25,8 +25,8 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by the `label` of that `node`."""
     for end in ("src", "dst"):
-        labelled = lookup_join(edges, labels.select(F.col("node").alias(end), "label"), [end])
-        edges = labelled.withColumn(end, F.col("label")).drop("label")
+        labelled = lookup_join(edges, labels.toDF(end, "label"), [end])
+        edges = labelled.drop(end).withColumnRenamed("label", end)
     return edges
 
 
@@ -38,27 +38,28 @@ def compose_labels(steps: Sequence[DataFrame]) -> DataFrame:
     labels = steps[-1]
     for earlier in reversed(steps[:-1]):
         followed = lookup_join(earlier, labels.toDF("label", "onward"), ["label"], "left")
-        labels = followed.select("node", F.coalesce("onward", "label").alias("label"))
+        labels = followed.selectExpr("node", "coalesce(onward, label) AS label")
     return labels
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` that has a neighbour a `label`: the id of one node of its component.
 
-    Every node merges into the neighbour with the least hash, a fresh hash being used in each step
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks
-    by a constant factor per step, so even a long chain takes a logarithmic number of steps.
+    Every node merges into whichever of itself and its neighbours has the least hash, with a fresh
+    hash in each step (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The graph is expected to shrink by a constant factor per step, so even a long chain takes a
+    logarithmic number of steps.
     """
 
     def simplified(links: DataFrame) -> Snapshot:
-        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        return Snapshot(links.where("src != dst").select(*ends).distinct(), "edges")
+        ends = links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        return Snapshot(ends.distinct(), "edges")
 
     graph, merges = simplified(edges), []
     for step in itertools.count():
-        own, other = (F.xxhash64(F.lit(step), end) for end in ("src", "dst"))
-        leader = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
-        merges.append(both_ways(graph.rows).groupBy(F.col("src").alias("node")).agg(leader.alias("label")))
+        leader = f"if(xxhash64({step}, src) < xxhash64({step}, dst), src, dst) AS leader"
+        offers = graph.rows.selectExpr("explode(array(src, dst)) AS node", leader)
+        merges.append(offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({step}, leader)) AS label")))
         graph = simplified(relabel(graph.rows, merges[-1]))
         if not graph.count:
             return compose_labels(merges)

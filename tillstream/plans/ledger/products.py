@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import count_below
 from tillstream.functions.dates import compact_date, month_index
 from tillstream.functions.numbers import add_present, or_zero, ratio, total_where
 from tillstream.operators.enrich import with_account, with_district
@@ -61,14 +62,13 @@ def loan_arrears(
         .agg(F.sum("amount").alias("amount"))
         .withColumn("paid", F.sum("amount").over(Window.partitionBy("account_id").orderBy("day")))
         .groupBy("account_id")
-        .agg(F.collect_list(F.struct("day", "paid")).alias("progress"), F.max("paid").alias("paid"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", "paid"))).alias("progress"), F.max("paid").alias("paid"))
     )
-    due = add_present(F.col("due_before"), F.col("amount_due"))
-    covering = F.filter("progress", lambda step: step["paid"] >= due)
-    unpaid = F.least("amount_due", F.greatest(due - or_zero("paid"), F.lit(0)))
-    return lookup_join(instalments, repayments, ["account_id"], "left").select(
+    owed = instalments.withColumn("due", add_present(F.col("due_before"), F.col("amount_due")))
+    unpaid = F.least("amount_due", F.greatest(F.col("due") - or_zero("paid"), F.lit(0)))
+    return lookup_join(owed, repayments, ["account_id"], "left").select(
         *("loan_id", "instalment_no", "account_id", "due_day", "amount_due"),
-        F.array_min(covering["day"]).alias("settled_on"),
+        F.get("progress", count_below("progress", "due", field="paid"))["day"].alias("settled_on"),
         unpaid.cast(MONEY).alias("unpaid"),
     )
 

@@ -74,5 +74,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(str(folder))
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,14 +24,18 @@ class UpdateLog:
 
     Beside the report's columns a row has its `batch_id`, the time it was `logged_at`, and the
     number of `log_rows` it stands for. Each batch is a partition of its own, which a repeated
-    delivery overwrites; compaction folds them all into one. With `show_batches`, the first rows of
-    each batch are printed once they are written.
+    delivery overwrites; compaction folds them all into one.
+
+    Attributes:
+        show_batches: print the first rows of each batch once they are written.
+        compact_every: compact the earlier batches whenever this many more have been appended.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     show_batches: bool = False
+    compact_every: int | None = None
 
     def exists(self) -> bool:
         self.warehouse.recover(self.name)
@@ -46,6 +50,8 @@ class UpdateLog:
 
     def append(self, changed: DataFrame, batch_id: int) -> None:
         """Log a batch's changed groups; fits `foreachBatch`."""
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self.replace(self._hourly(self.read().where(f"batch_id < {batch_id:d}")))
         stamp = {
             "batch_id": F.lit(batch_id).cast("bigint"),
             "logged_at": F.current_timestamp(),
@@ -68,8 +74,7 @@ class UpdateLog:
         """The report as it stands: the newest row of each group."""
         entries = self.read()
         values = [name for name in entries.columns if name not in (*self.keys, *_BOOKKEEPING)]
-        newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-        return entries.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return entries.groupBy(*self.keys).agg(*_newest(values))
 
     def create_current_view(self) -> str:
         """Offer `current` to SQL as the temporary view `NAME_current`, and return that name."""
@@ -84,14 +89,17 @@ class UpdateLog:
         and whether it `is_current`.
         """
         self.warehouse.recover(self.name)
-        entries = self.read()
-        hour = slot_start("logged_at", HOUR)
-        kept = [name for name in entries.columns if name not in (*self.keys, "log_rows")]
-        hourly = entries.groupBy(*self.keys, hour).agg(
-            F.max_by(F.struct(*kept), "batch_id").alias("newest"),
-            F.sum("log_rows").alias("log_rows"),
-        )
-        self.replace(hourly.select(*self.keys, "newest.*", "log_rows"))
+        self.replace(self._hourly(self.read()))
         newest_batch = F.max("batch_id").over(Window.partitionBy(*self.keys))
-        marks = {"hour_start": hour, "is_current": F.col("batch_id") == newest_batch}
+        marks = {"hour_start": slot_start("logged_at", HOUR), "is_current": F.col("batch_id") == newest_batch}
         return self.read().withColumns(marks)
+
+    def _hourly(self, entries: DataFrame) -> DataFrame:
+        kept = [name for name in entries.columns if name not in (*self.keys, "log_rows")]
+        hours = entries.groupBy(*self.keys, slot_start("logged_at", HOUR).alias("hour"))
+        return hours.agg(*_newest(kept), F.sum("log_rows").alias("log_rows")).drop("hour")
+
+
+def _newest(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that pick a group's last row. A batch has one row per group, so there are no ties."""
+    return [F.max_by(name, "batch_id").alias(name) for name in columns]

@@ -17,7 +17,6 @@ from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.scratch import Snapshot
-from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
 from tillstream.streaming.memory import BatchMemory
@@ -104,8 +103,7 @@ def start_approx_distinct(feed: Feed) -> RunningJob:
             distinct_estimate(distinct_sketch("account_id")).alias("distinct_accounts"),
         )
     )
-    log = UpdateLog(feed.warehouse, "yearly_distinct", ["transaction_year"], feed.show_batches)
-    log.declare(running.schema)
+    log = feed.open_log("yearly_distinct", ["transaction_year"], running.schema)
     return RunningJob([feed.for_each_update(log.name, running, log.append, few_groups=True)], log.current)
 
 

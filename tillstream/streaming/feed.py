@@ -10,12 +10,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import BASE_YEAR
 from tillstream.operators import messages
 from tillstream.sources.bank import Bank
 from tillstream.sources.filesystem import Location
 from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import ScratchWarehouse, Target, Warehouse, open_target
 
 Sink = Callable[[DataFrame, int], None]
@@ -83,6 +85,7 @@ class Feed:
         refresh_seconds: replaces each job's own refresh interval; 0 for as soon as possible.
         base_year: the first of the hundred years that two-digit years stand for.
         show_batches: print the first rows that each batch adds to a report.
+        compact_every: shrink a report's log to a row per group and hour after this many batches.
         state_partitions: how widely a new query spreads its state, for good; by default over the
             session's shuffle partitions.
         landed_in: read the decoded messages from this table instead of the topic; see `land`.
@@ -94,6 +97,7 @@ class Feed:
     refresh_seconds: float | None = None
     base_year: int = BASE_YEAR
     show_batches: bool = False
+    compact_every: int | None = None
     state_partitions: int | None = None
     landed_in: str | None = None
 
@@ -133,6 +137,12 @@ class Feed:
             job.wait()
         return job, replace(self, landed_in=table)
 
+    def open_log(self, name: str, keys: Sequence[str], report_schema: StructType) -> UpdateLog:
+        """The update log of a running report, created if absent."""
+        log = UpdateLog(self.warehouse, name, keys, self.show_batches, self.compact_every)
+        log.declare(report_schema)
+        return log
+
     def append_to(self, table: str, rows: DataFrame) -> RunningJob:
         """Append a stream without state to a table, each row exactly once."""
         self.warehouse.declare(table, rows.schema)

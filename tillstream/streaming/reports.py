@@ -25,7 +25,6 @@ from tillstream.sources.bank import Bank, Store
 from tillstream.sources.database import Database
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import EARLIEST, Topic
-from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Target, open_target
 from tillstream.streaming.feed import Feed, RunningJob
 from tillstream.streaming.landing import start_quarantine
@@ -50,8 +49,7 @@ OPS_PROGRESS = Report("ops_progress", OPS_TOTALS.keys, _progress, OPS_TOTALS.mea
 def start_report(feed: Feed, report: Report) -> RunningJob:
     """Keep a report that needs no dimension. Its running values are Spark's aggregation state."""
     running = report.of(as_tallies(feed.transactions()))
-    log = UpdateLog(feed.warehouse, report.name, report.keys, feed.show_batches)
-    log.declare(running.schema)
+    log = feed.open_log(report.name, report.keys, running.schema)
     by_calendar = report in (MONTHLY_TREND, YEARLY_TREND)
     query = feed.for_each_update(report.name, running, log.append, report.refresh_seconds, by_calendar)
     return RunningJob([query], log.current)
@@ -70,8 +68,7 @@ class RunningMeans:
         self._dimensions = dimensions
         self._sums = KeyedTable(feed.warehouse, f"{name}_sums", _RESIDENT_SUMS, keys, shards=1)
         feed.claim(self._sums.name)
-        self.log = UpdateLog(feed.warehouse, name, keys, feed.show_batches)
-        self.log.declare(BY_AGE_GENDER.of(self._sums.read()).schema)
+        self.log = feed.open_log(name, keys, BY_AGE_GENDER.of(self._sums.read()).schema)
 
     def add(self, tallies: DataFrame, batch_id: int) -> None:
         """Weigh a batch by the dimensions as they are now, and log the groups that it changes."""
