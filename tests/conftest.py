@@ -40,6 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frames import having
 
+_BROADCAST_ROWS = 500_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -34,3 +36,11 @@ def lookup_join(
             rows = having(rows, *keys)
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast rows of a few numbers each if their known `count` is small; else leave them to a shuffle.
+
+    It is for a small part of a large table, which Spark would take for as large as the whole.
+    """
+    return F.broadcast(narrow_rows) if count <= _BROADCAST_ROWS else narrow_rows

@@ -22,7 +22,7 @@ def page_rank(
     """
     shares = Snapshot(_shares(edges, damping, edges_per_task), "shares")
     nodes = shares.rows.groupBy(F.col("dst").alias("node"))
-    parts = F.coalesce(F.max("parts"), F.lit(1)).alias("parts")
+    parts = F.max("parts").alias("parts")
     inflow, total = F.expr("sum(share * score) AS received"), F.sum("received")
     each_part = F.expr("explode(sequence(0, parts - 1)) AS part")
 

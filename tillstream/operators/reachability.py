@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import having, stack
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import broadcast_if_few, lookup_join
 from tillstream.sources.scratch import Snapshot, materialize
 
 _STEPS_BEFORE_SHORTCUTS = 12
-_BROADCAST_NODES = 500_000
 
 
 def earliest_arrivals(starts: DataFrame, edges: DataFrame, plain_steps: int = _STEPS_BEFORE_SHORTCUTS) -> DataFrame:
@@ -27,10 +26,7 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame, plain_steps: int = _S
     reached = _improve([starts.withColumn("by_edge", F.col("day"))])
     steps, one_hop, shortcuts = 0, None, None
     while reached.figures["improved"]:
-        frontier = reached.rows.where("improved")
-        if reached.figures["improved"] <= _BROADCAST_NODES:
-            # Spark only knows the size of all reached nodes, and would shuffle every edge again.
-            frontier = F.broadcast(frontier)
+        frontier = broadcast_if_few(reached.rows.where("improved"), reached.figures["improved"])
         offers = [
             reached.rows.selectExpr("node", "day", "day AS known"),
             _follow(hops, frontier).withColumn("by_edge", F.col("day")),

@@ -41,23 +41,21 @@ def unusual_debits(
     spark: SparkSession, data_dir: str, baseline_days: int = 90, min_baseline: int = 5, factor: int = 5
 ) -> DataFrame:
     """Debits of more than `factor` times the mean of the account's debits in the days before."""
-    bank = Bank(spark, data_dir)
     account_day = ["account_id", "day"]
+    debits = having(spending(Bank(spark, data_dir).distinct_bookings), *account_day)
     recent = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
 
     def stands_out(amount: str) -> Column:
         return F.col(amount) * F.col("baseline_count") > F.col("baseline_sum") * factor
 
     suspect_days = (
-        having(spending(bank.distinct_bookings), *account_day)
-        .groupBy(*account_day)
+        debits.groupBy(*account_day)
         .agg(F.count("*").alias("debits"), F.sum("amount").alias("spent"), F.max("amount").alias("largest"))
         .withColumns({"baseline_count": F.sum("debits").over(recent), "baseline_sum": F.sum("spent").over(recent)})
         .where((F.col("baseline_count") >= min_baseline) & stands_out("largest"))
     )
-    # Few rows are left after the join, so copies are removed here and not from the whole table again.
-    unusual = lookup_join(spending(bank.bookings), suspect_days, account_day).where(stands_out("amount"))
-    return unusual.distinct().select(
+    unusual = lookup_join(debits, suspect_days, account_day).where(stands_out("amount"))
+    return unusual.select(
         "trans_id",
         "account_id",
         F.col("day").alias("transaction_date"),

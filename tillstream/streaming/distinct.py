@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.text import blank_to_null
 from tillstream.operators.frames import having
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import broadcast_if_few, lookup_join
 from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.keyed_table import KeyedTable
@@ -41,7 +41,8 @@ def _sightings(batch: DataFrame) -> Snapshot:
 def _sighted(table: DataFrame, sightings: Snapshot) -> DataFrame:
     """The rows of a large table that have one of the batch's ids."""
     in_range = table.where(F.col("trans_id").between(sightings.figures["low"], sightings.figures["high"]))
-    return lookup_join(in_range, sightings.rows.select("trans_id"), ["trans_id"], "left_semi")
+    ids = broadcast_if_few(sightings.rows.select("trans_id"), sightings.count)
+    return lookup_join(in_range, ids, ["trans_id"], "left_semi")
 
 
 def start_distinct_trend(feed: Feed) -> RunningJob:
