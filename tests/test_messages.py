@@ -6,7 +6,6 @@ All payloads here, the damaged ones included, are made up for the tests.
 from __future__ import annotations
 
 import json
-import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -20,6 +19,8 @@ from tillstream.schemas import HISTORY, MESSAGES, MONEY
 from tillstream.sources.bank import Bank
 
 PAYLOADS = [
+    '{"trans_id": 7, "account_id": "8", "date": 10229, "type": "a, b", "operation": NaN, '
+    '"amount": 1234567890123456.785, "balance":-1e2,"k_symbol": "é $1 }", "bank": null, "account": ""}',
     '{"trans_id": 1, "amount": 1234567890123456.78, "balance": -0.005, "date": 229, "account": 123456789012345678901}',
     '{"amount": 1, "amount": 2, "bank": "x", "bank": null, "Amount": 3, "_unparsed": "y"}',
     '{"meta": {"amount": 9, "tries": [1, NaN, {"a": -2.5e3}]}, "type": "a}b", "amount": "1e2"}',
@@ -81,12 +82,13 @@ def test_the_sample_topic(spark, sample_dir):
     assert decoded == [(row[0], *decode_in_python(row[0])) for row in decoded]
 
 
-def test_payloads_with_one_character_damaged(spark):
-    draw, damaged = random.Random(1), []
-    for text in PAYLOADS:
-        for at in range(len(text)):
-            damaged += [text[:at], text[at:], text[:at] + text[at + 1 :]]
-            damaged += [text[:at] + extra + text[at:] for extra in draw.sample('"{}[],:\\1-. N', 5)]
+def test_payloads_with_one_byte_damaged(spark):
+    damaged = []
+    for payload in (text.encode() for text in PAYLOADS):
+        for at in range(len(payload) + 1):
+            before, after = payload[:at], payload[at:]
+            damaged += [before, after, before + after[1:]]
+            damaged += [before + bytes([extra]) + after for extra in b'"{}[],:\\01-. \nN\xff']
     assert_decoded_as_in_python(spark, damaged)
 
 

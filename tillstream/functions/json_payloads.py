@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ _STRICT = {
 
 _SPACE = r"[ \t\r\n]*"
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+# Bytes that are not UTF-8 reach a pattern as U+FFFD.
+_PLAIN_STRING = r'"([^"\\\x00-\x1f\x{FFFD}]*)"'
 _PUNCTUATION = r'[^"N0123456789-]*'
 _NUMBER = r"NaN|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _UP_TO_NEXT_NUMBER = rf"\G((?>{_PUNCTUATION}(?:{_STRING}{_PUNCTUATION})*+))({_NUMBER})(?={_SPACE}[,}}\]])"
@@ -26,6 +28,20 @@ def payload_text(value: str) -> Column:
     return F.expr(f"try_validate_utf8(string({value}))")
 
 
+def usual_values(payload: str, fields: Sequence[str]) -> Column:
+    """An array of `{` and the fields' values as text, if the payload has the usual layout.
+
+    That is just these fields in this order, as numbers, nulls or strings without escapes, which is
+    how senders write nearly every message. One pattern then does the work of checking and parsing
+    it. For any other payload, all elements are empty.
+    """
+    value = f"(?:({_NUMBER})|{_PLAIN_STRING}|null)"
+    layout = r"(\{)" + ", ?".join(f'"{name}": ?{value}' for name in fields) + r"\}"
+    lines = ["$1", *(f"${2 * place}${2 * place + 1}" for place in range(1, len(fields) + 1))]
+    text, usual_or_any = F.expr(f"string({payload})"), rf"(?s)\A(?:{_SPACE}{layout}{_SPACE}\z|.*)"
+    return F.split(F.regexp_replace(text, usual_or_any, "\n".join(lines)), "\n")
+
+
 def quote_numbers(text: Column) -> Column:
     """Put every bare number and `NaN` in quotes, leaving strings as they are.
 

@@ -22,20 +22,29 @@ def encode(transactions: DataFrame) -> DataFrame:
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add each message's `json` text, its ten `fields` as text, and a `reason` if it is rejected.
+    """Add each message's ten `fields` as text, its `field_names`, and a `reason` if it is rejected.
 
     The reason is `empty`, `bad_encoding` or `not_json_object`. An object is never rejected for
-    missing, extra or unreadable fields.
+    missing, extra or unreadable fields. Only payloads of an unusual layout need the JSON parser.
     """
-    json = json_payloads.quote_numbers(json_payloads.payload_text("value"))
-    text = computed_once(messages, json=json)
-    parsed = computed_once(text, fields=json_payloads.parse_fields("json", FIELDS))
+    is_usual = F.expr("usual[0] = '{'")
+    unusual_text = F.when(~is_usual, json_payloads.payload_text("value"))
+    rows = computed_once(messages, usual=json_payloads.usual_values("value", FIELDS))
+    rows = computed_once(rows, json=json_payloads.quote_numbers(unusual_text))
+    rows = computed_once(rows, parsed=json_payloads.parse_fields("json", FIELDS))
     reason = (
-        F.when(F.expr("value IS NULL OR length(value) = 0"), "empty")
+        F.when(is_usual, None)
+        .when(F.expr("value IS NULL OR length(value) = 0"), "empty")
         .when(F.isnull("json"), "bad_encoding")
-        .when(~json_payloads.is_one_object("json", "fields"), "not_json_object")
+        .when(~json_payloads.is_one_object("json", "parsed"), "not_json_object")
+    )
+    fields = ", ".join(f"coalesce(parsed.{name}, usual[{at}]) AS {name}" for at, name in enumerate(FIELDS, 1))
+    return computed_once(rows, reason=reason).selectExpr(
+        *messages.columns,
+        "reason",
+        f"if(reason IS NULL, struct({fields}), NULL) AS fields",
+        f"CASE WHEN reason IS NULL THEN coalesce(json_object_keys(json), array{FIELDS}) END AS field_names",
     )
-    return computed_once(parsed, reason=reason)
 
 
 def decode(messages: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
@@ -48,8 +57,7 @@ def decode(messages: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
         name: blank_to_null(f"fields.{name}") if kind == "string" else read_as(f"fields.{name}", kind)
         for name, kind in HISTORY.columns.items()
     }
-    parsed = parse(messages).withColumn("fields", F.when(F.isnull("reason"), F.expr("fields")))
-    return with_calendar(parsed.withColumns(typed).drop("json", "fields"), base_year)
+    return with_calendar(parse(messages).withColumns(typed).drop("fields", "field_names"), base_year)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = messages.parse(Bank(spark, data_dir).topic.read()).where(F.col("reason").isNull())
     # Most messages have the same fields, so they are counted by field list before it is unpacked.
     layouts = objects.groupBy(
-        utc_date("timestamp").alias("sent_on"), F.array_distinct(F.json_object_keys("json")).alias("names")
+        utc_date("timestamp").alias("sent_on"), F.array_distinct("field_names").alias("names")
     ).agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
     layouts = materialize(layouts, "layouts")
     days = layouts.groupBy("sent_on").agg(F.sum("messages").alias("sent"))
