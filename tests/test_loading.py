@@ -52,9 +52,12 @@ def test_deliveries_load_whole_and_parents_first(spark, empty_dir, source, tmp_p
         assert_rows(target.read(spec), small_bank.DIMENSION_ROWS[spec.name])
 
 
-def test_deliveries_load_into_a_database(spark, source):
+def test_deliveries_load_into_a_database(spark, source, empty_dir, caplog):
     database = Database.embedded(spark)
     assert extract.load_database(source, database).count() == 16
+    assert "2 of 18 lines are in refused deliveries" in caplog.text
+    faults = dimensions.validate_dimension_files(spark, empty_dir, source=source, database=database)
+    assert_rows(faults.groupBy("reason").count(), [("duplicate_key", 16), ("orphan", 1)])
     for spec in DIMENSIONS:
         assert_rows(database.read(spec), small_bank.DIMENSION_ROWS[spec.name])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from tillstream.sources.filesystem import Location, OwnFolder
 # Empty marker files beside staged rows. The first two say that the rows are complete, and are
 # named for the partitionOverwriteMode with which to publish them.
 _WHOLE_TABLE, _TOUCHED_PARTITIONS, _PUBLISHED = "static", "dynamic", "published"
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -131,6 +133,7 @@ class Warehouse:
             markers = set(stage.entries())
             if _PUBLISHED not in markers:
                 for mode in markers & {_WHOLE_TABLE, _TOUCHED_PARTITIONS}:
+                    _log.warning("finishing an interrupted rewrite of %s from %s", self.path(name), stage)
                     self._publish(name, stage, mode)
                     (stage / _PUBLISHED).touch()
 
