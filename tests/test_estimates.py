@@ -48,13 +48,14 @@ def test_distinct_counts_of_the_stream(spark, data_dir):
     assert got == {year: (len(ids), *map(about, zip(*ids))) for year, ids in years.items()}
 
 
-def test_amount_quantiles(spark, data_dir):
+@pytest.mark.parametrize("crowded_rows", [40, 10**6])
+def test_amount_quantiles(spark, data_dir, crowded_rows):
     district = column_by_key(data_dir, "accounts", "account_id", "district_id")
     amounts = defaultdict(list)
     for row in table_rows(data_dir, "trans_history"):
         if row["amount"] is not None:
             amounts[district.get(row["account_id"])].append(float(row["amount"]))
-    got = rows_of(estimates.approx_amount_quantiles(spark, data_dir))
+    got = rows_of(estimates.approx_amount_quantiles(spark, data_dir, crowded_rows))
     assert_rows([row[:3] for row in got], [(key, p, len(amounts[key])) for key in amounts for p in (50, 90, 99)])
     for key, percent, count, estimate in got:
         assert sum(amount < estimate for amount in amounts[key]) <= (percent / 100 + 0.001) * count + 1

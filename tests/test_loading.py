@@ -48,6 +48,7 @@ def test_deliveries_load_whole_and_parents_first(spark, empty_dir, source, tmp_p
     dimensions.load_dimension_files(spark, empty_dir, target, source)
     assert appended == ["districts", "accounts", "bank_clients", "loans", "dispositions", "cards"]
     assert dimensions.load_dimension_files(spark, empty_dir, target, source).isEmpty()
+    assert len(appended) == 6
     for spec in DIMENSIONS:
         assert_rows(target.read(spec), small_bank.DIMENSION_ROWS[spec.name])
 

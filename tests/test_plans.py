@@ -7,14 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
+from tests.support import assert_matches_sql, session_settings
 from tillstream.operators.joins import lookup_join
 from tillstream.plans.analytics import clients, distributions, districts, trends
 from tillstream.plans.ledger import balances, patterns, products
+from tillstream.plans.loading.merges import merge_transaction_files
+from tillstream.plans.network.money_flow import trace_funds
 from tillstream.plans.quality import tables, topic
 from tillstream.plans.reports import snapshots
 from tillstream.sources.bank import Bank
 from tillstream.sources.topics import FolderTopic
+from tillstream.sql_definitions import SqlDefinitions
+from tillstream.streaming.distinct import stream_catch_up_after_backfill
 from tillstream.streaming.feed import Feed
 from tillstream.streaming.landing import start_enrichment
 
@@ -78,6 +82,20 @@ def test_no_product_no_python_and_no_forced_broadcast(spark, sample_dir, plan_of
         assert not re.findall("Cartesian|Broadcast|Python|SinglePartition", plan_of(job(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    ("job", "definition"),
+    [
+        (merge_transaction_files, "merged_history"),
+        (stream_catch_up_after_backfill, "caught_up_totals"),
+        (trace_funds, "traced_funds"),
+    ],
+)
+def test_results_stay_the_same_beyond_the_broadcast_limit(spark, odd_dir, monkeypatch, job, definition):
+    monkeypatch.setattr("tillstream.operators.joins._BROADCAST_ROWS", 0)
+    with session_settings(spark, NO_BROADCAST):
+        assert_matches_sql(job(spark, odd_dir), odd_dir, SqlDefinitions().statement(definition))
+
+
 def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(snapshots.monthly_trend(spark, sample_dir)).count("from_json(StructField(trans_id") == 1
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import having
 
+CROWDED_ROWS = 20_000
+_MOST_CROWDED_KEYS = 10_000
 _BROADCAST_ROWS = 500_000
 
 
@@ -38,9 +40,46 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def crowded_keys(rows: DataFrame, key: str, min_rows: int = CROWDED_ROWS) -> Column | None:
+    """A condition for the rows of an integer key's largest groups; None if all groups are small."""
+    largest = (
+        having(rows, key)
+        .groupBy(key)
+        .count()
+        .where(F.col("count") >= min_rows)
+        .orderBy(F.desc("count"))
+        .limit(_MOST_CROWDED_KEYS)
+    )
+    values = ", ".join(f"{row[key]:d}" for row in largest.collect())
+    return F.expr(f"`{key}` IN ({values})") if values else None
+
+
+def split_lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, crowded: Column | None, how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` on the table's primary key that never shuffles the rows of `crowded_keys`.
+
+    Those keys are few by construction, so their part of the table is broadcast.
+    """
+    if crowded is None:
+        return lookup_join(rows, table, [key], how)
+    in_place = lookup_join(rows.where(crowded), F.broadcast(table.where(crowded)), [key], how)
+    return in_place.unionByName(lookup_join(rows.where(~crowded | F.isnull(key)), table, [key], how))
+
+
 def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
     """Broadcast rows of a few numbers each if their known `count` is small; else leave them to a shuffle.
 
     It is for a small part of a large table, which Spark would take for as large as the whole.
     """
     return F.broadcast(narrow_rows) if count <= _BROADCAST_ROWS else narrow_rows
+
+
+def prefiltered(rows: DataFrame, wanted_keys: DataFrame, count: int) -> DataFrame:
+    """Thin out a large table before it is shuffled for a join with `count` keys.
+
+    If they are few enough to broadcast, only their rows are left. Otherwise all rows are.
+    """
+    if count > _BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")

@@ -18,9 +18,6 @@ from tillstream.sources.scratch import materialize
 
 Fold = tuple[Callable[[str], Column], Column]
 
-CROWDED_ROWS = 20_000
-_MOST_CROWDED_KEYS = 10_000
-
 
 def id_blocks(identifier: Column | str) -> list[Column]:
     """Blocks for a 64-bit integer: 2^18 values each, and at most 2^23 blocks on a level above."""
@@ -32,20 +29,6 @@ def value_blocks(value: Column) -> list[Column]:
     return [F.floor(value.cast("double") / width) for width in (1e10, 1e3)]
 
 
-def crowded_keys(rows: DataFrame, key: str, min_rows: int = CROWDED_ROWS) -> Column | None:
-    """A condition for the rows of an integer key's largest groups; None if all groups are small."""
-    largest = (
-        having(rows, key)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_CROWDED_KEYS)
-    )
-    values = ", ".join(f"{row[key]:d}" for row in largest.collect())
-    return F.expr(f"`{key}` IN ({values})") if values else None
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

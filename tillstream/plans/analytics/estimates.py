@@ -10,7 +10,7 @@ from tillstream.functions.numbers import ratio
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.operators.enrich import with_account, with_district
 from tillstream.operators.frames import having
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import CROWDED_ROWS, crowded_keys, lookup_join, split_lookup_join
 from tillstream.operators.sampling import bootstrap_means
 from tillstream.schemas import DEBIT
 from tillstream.sources.bank import Bank
@@ -54,13 +54,18 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, target: Target =
     return active_accounts_from(open_target(spark, target).replace("active_account_sketches", sketches))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's median, 90th and 99th percentile amount, to within 0.05% in rank."""
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Each district's median, 90th and 99th percentile amount, to within 0.05% in rank.
+
+    A sketch needs single amounts, so they cannot be totalled before the join. Those of accounts
+    with `crowded_rows` rows or more are joined and sketched where they are read.
+    """
     bank = Bank(spark, data_dir)
     fractions = [percent / 100 for percent in _PERCENTS]
     amounts = having(bank.history, "amount").select("account_id", F.col("amount").cast("double"))
+    crowded = crowded_keys(bank.history, "account_id", crowded_rows)
     return (
-        with_account(amounts, bank.accounts, "left")
+        split_lookup_join(amounts, bank.accounts.select("account_id", "district_id"), "account_id", crowded, "left")
         .groupBy("district_id")
         .agg(
             F.lit(list(_PERCENTS)).alias("percent"),

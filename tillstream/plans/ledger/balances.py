@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import compact_date, month_start, months_from
 from tillstream.functions.numbers import or_zero, ratio, total_where
 from tillstream.operators.frames import having
+from tillstream.operators.joins import CROWDED_ROWS, crowded_keys
 from tillstream.operators.ledger import closing_balances, last_balance
-from tillstream.operators.ordered import CROWDED_ROWS, crowded_keys, id_blocks, with_preceding
+from tillstream.operators.ordered import id_blocks, with_preceding
 from tillstream.schemas import BOOKS_CLOSED, CREDIT, DEBIT, MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.warehouse import Target, open_target

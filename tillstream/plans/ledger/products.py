@@ -12,9 +12,9 @@ from tillstream.functions.dates import compact_date, month_index
 from tillstream.functions.numbers import add_present, or_zero, ratio, total_where
 from tillstream.operators.enrich import with_account, with_district
 from tillstream.operators.frames import having, stack
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import crowded_keys, lookup_join
 from tillstream.operators.ledger import spending
-from tillstream.operators.ordered import crowded_keys, id_blocks, with_preceding
+from tillstream.operators.ordered import id_blocks, with_preceding
 from tillstream.schemas import BAD_LOAN_STATUSES, BOOKS_CLOSED, DEBIT, GOOD_LOAN_STATUSES, MONEY
 from tillstream.sources.bank import Bank
 

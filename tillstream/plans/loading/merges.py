@@ -7,12 +7,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import prefiltered
 from tillstream.operators.staged_files import faulty, last_delivered, parse_lines
 from tillstream.schemas import CLIENTS, HISTORY, TableSpec
 from tillstream.sources.bank import Bank
 from tillstream.sources.keyed_table import KeyedTable, upserted
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import Snapshot, materialize
 from tillstream.sources.warehouse import Target, Warehouse, open_target
 
 # Neighbouring booking numbers share a shard, so a delivery of recent bookings touches few shards.
@@ -44,12 +44,12 @@ def merge_transaction_files(
     id_range = F.shiftright("trans_id", _IDS_PER_RANGE_BITS)
     table = KeyedTable(warehouse, HISTORY.name, _MERGED_HISTORY, ["trans_id"], id_range, shards)
     stored = table.read() if table.exists() else bank.history.to(table.schema)
-    winners = _winning_lines(bank.deliveries(source), HISTORY, warehouse)
+    winners = Snapshot(_winning_lines(bank.deliveries(source), HISTORY, warehouse), "winners")
 
     now = F.lit(datetime.datetime.now(datetime.UTC))
-    known_ids = lookup_join(stored.select("trans_id"), winners, ["trans_id"], "left_semi").distinct()
+    known_ids = prefiltered(stored.select("trans_id"), winners.rows.select("trans_id"), winners.count).distinct()
     changes = (
-        winners.join(known_ids.withColumn("merged_as", F.lit("replaced")), "trans_id", "left")
+        winners.rows.join(known_ids.withColumn("merged_as", F.lit("replaced")), "trans_id", "left")
         .fillna({"merged_as": "inserted"})
         .withColumn("merged_at", now)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.text import blank_to_null
 from tillstream.operators.frames import having
-from tillstream.operators.joins import broadcast_if_few, lookup_join
+from tillstream.operators.joins import prefiltered
 from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.bank import Bank
 from tillstream.sources.keyed_table import KeyedTable
@@ -38,11 +38,10 @@ def _sightings(batch: DataFrame) -> Snapshot:
     return Snapshot(firsts, "sightings", low=F.min("trans_id"), high=F.max("trans_id"))
 
 
-def _sighted(table: DataFrame, sightings: Snapshot) -> DataFrame:
-    """The rows of a large table that have one of the batch's ids."""
+def _candidates(table: DataFrame, sightings: Snapshot) -> DataFrame:
+    """The rows of a large table that may have one of the batch's ids."""
     in_range = table.where(F.col("trans_id").between(sightings.figures["low"], sightings.figures["high"]))
-    ids = broadcast_if_few(sightings.rows.select("trans_id"), sightings.count)
-    return lookup_join(in_range, ids, ["trans_id"], "left_semi")
+    return prefiltered(in_range, sightings.rows.select("trans_id"), sightings.count)
 
 
 def start_distinct_trend(feed: Feed) -> RunningJob:
@@ -63,7 +62,7 @@ def start_distinct_trend(feed: Feed) -> RunningJob:
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with _sightings(batch) as sightings:
-            earlier = _sighted(seen.before(batch_id), sightings).select("trans_id", period.alias("first"))
+            earlier = _candidates(seen.before(batch_id), sightings).select("trans_id", period.alias("first"))
             with Snapshot(sightings.rows.join(earlier, "trans_id", "left"), "ids") as ids:
                 trend.add_once(ids.rows.select(*increments), batch_id)
                 seen.add(ids.rows.where(is_new).select("trans_id", *_PERIOD), batch_id)
@@ -85,7 +84,7 @@ def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with _sightings(batch) as sightings:
             counted = history.select("trans_id").union(added.before(batch_id).select("trans_id"))
-            unknown = sightings.rows.join(_sighted(counted, sightings).distinct(), "trans_id", "left_anti")
+            unknown = sightings.rows.join(_candidates(counted, sightings).distinct(), "trans_id", "left_anti")
             new = added.add(unknown.drop("messages"), batch_id)
         increments = new.selectExpr("operation", "0 AS history_count", "1 AS new_count", "amount AS total")
         totals.add_once(increments, batch_id)
