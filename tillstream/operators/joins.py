@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import having
+from tillstream.sources.scratch import Snapshot
 
 CROWDED_ROWS = 20_000
-_MOST_CROWDED_KEYS = 10_000
-_BROADCAST_ROWS = 500_000
+# The most narrow rows that are broadcast once they have been counted.
+BROADCAST_ROWS_SETTING = "spark.tillstream.broadcastRows"
 
 
 def lookup_join(
@@ -40,31 +41,53 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def crowded_keys(rows: DataFrame, key: str, min_rows: int = CROWDED_ROWS) -> Column | None:
-    """A condition for the rows of an integer key's largest groups; None if all groups are small."""
-    largest = (
-        having(rows, key)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_CROWDED_KEYS)
-    )
-    values = ", ".join(f"{row[key]:d}" for row in largest.collect())
-    return F.expr(f"`{key}` IN ({values})") if values else None
+class CrowdedKeys:
+    """The table of all keys that have `min_rows` rows or more. Null is a key like any other.
 
+    Attributes:
+        count: the number of such keys, at most one per `min_rows` rows.
+    """
 
-def split_lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, crowded: Column | None, how: str = "inner"
-) -> DataFrame:
-    """A `lookup_join` on the table's primary key that never shuffles the rows of `crowded_keys`.
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int = CROWDED_ROWS):
+        found = Snapshot(rows.groupBy(*keys).count().where(F.col("count") >= min_rows).drop("count"), "crowded")
+        self.count = found.count
+        self._keys = keys
+        self._table = broadcast_if_few(found.rows, found.count)
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, self._table.withColumn("crowded", F.lit(True)), self._keys, how, match_nulls=True)
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """The rows with a column `crowded` that says whether their key is."""
+        if not self.count:
+            return rows.withColumn("crowded", F.lit(False))
+        return self._match(rows, "left").withColumn("crowded", F.isnotnull("crowded"))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", match_nulls: bool = False) -> DataFrame:
+        """A `lookup_join` on a narrow table's primary key that leaves the rows of crowded keys where they are.
 
-    Those keys are few by construction, so their part of the table is broadcast.
+        Their part of the table has one row per crowded key, and is sent to them.
+        """
+        if not self.count:
+            return lookup_join(rows, table, self._keys, how, match_nulls)
+        their_part = broadcast_if_few(self._match(table, "left_semi"), self.count)
+        in_place = lookup_join(self._match(rows, "left_semi"), their_part, self._keys, how, match_nulls)
+        shuffled = lookup_join(self._match(rows, "left_anti"), table, self._keys, how, match_nulls)
+        return in_place.unionByName(shuffled)
+
+
+def balanced_join(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a narrow table's primary key such that no task gets all rows of a hot key.
+
+    A table of few rows is broadcast. For a larger one, the crowded keys are found and joined in place.
     """
-    if crowded is None:
-        return lookup_join(rows, table, [key], how)
-    in_place = lookup_join(rows.where(crowded), F.broadcast(table.where(crowded)), [key], how)
-    return in_place.unionByName(lookup_join(rows.where(~crowded | F.isnull(key)), table, [key], how))
+    if table.count <= _broadcast_rows(rows):
+        return lookup_join(rows, F.broadcast(table.rows), keys, how)
+    return CrowdedKeys(rows, keys).join(rows, table.rows, how)
+
+
+def _broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))
 
 
 def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
@@ -72,7 +95,7 @@ def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
 
     It is for a small part of a large table, which Spark would take for as large as the whole.
     """
-    return F.broadcast(narrow_rows) if count <= _BROADCAST_ROWS else narrow_rows
+    return F.broadcast(narrow_rows) if count <= _broadcast_rows(narrow_rows) else narrow_rows
 
 
 def prefiltered(rows: DataFrame, wanted_keys: DataFrame, count: int) -> DataFrame:
@@ -80,6 +103,6 @@ def prefiltered(rows: DataFrame, wanted_keys: DataFrame, count: int) -> DataFram
 
     If they are few enough to broadcast, only their rows are left. Otherwise all rows are.
     """
-    if count > _BROADCAST_ROWS:
+    if count > _broadcast_rows(rows):
         return rows
     return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")

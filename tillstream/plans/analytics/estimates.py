@@ -10,7 +10,7 @@ from tillstream.functions.numbers import ratio
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.operators.enrich import with_account, with_district
 from tillstream.operators.frames import having
-from tillstream.operators.joins import CROWDED_ROWS, crowded_keys, lookup_join, split_lookup_join
+from tillstream.operators.joins import CROWDED_ROWS, CrowdedKeys, lookup_join
 from tillstream.operators.sampling import bootstrap_means
 from tillstream.schemas import DEBIT
 from tillstream.sources.bank import Bank
@@ -63,9 +63,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, crowded_rows: in
     bank = Bank(spark, data_dir)
     fractions = [percent / 100 for percent in _PERCENTS]
     amounts = having(bank.history, "amount").select("account_id", F.col("amount").cast("double"))
-    crowded = crowded_keys(bank.history, "account_id", crowded_rows)
+    crowded = CrowdedKeys(bank.history, ["account_id"], crowded_rows)
     return (
-        split_lookup_join(amounts, bank.accounts.select("account_id", "district_id"), "account_id", crowded, "left")
+        crowded.join(amounts, bank.accounts.select("account_id", "district_id"), "left")
         .groupBy("district_id")
         .agg(
             F.lit(list(_PERCENTS)).alias("percent"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import compact_date, month_start, months_from
 from tillstream.functions.numbers import or_zero, ratio, total_where
 from tillstream.operators.frames import having
-from tillstream.operators.joins import CROWDED_ROWS, crowded_keys
+from tillstream.operators.joins import CROWDED_ROWS, CrowdedKeys
 from tillstream.operators.ledger import closing_balances, last_balance
 from tillstream.operators.ordered import id_blocks, with_preceding
 from tillstream.schemas import BOOKS_CLOSED, CREDIT, DEBIT, MONEY_TOTAL
@@ -83,15 +83,15 @@ def balance_breaks(spark: SparkSession, data_dir: str, crowded_rows: int = CROWD
     bank = Bank(spark, data_dir)
     order = ["day", "trans_id", "balance", "amount", "type"]
     complete = having(bank.bookings, "account_id", *order).where(F.col("type").isin(CREDIT, DEBIT))
-    crowded = crowded_keys(bank.history, "account_id", crowded_rows)
+    crowded = CrowdedKeys(bank.history, ["account_id"], crowded_rows)
     # In this order the previous booking is also the greatest of those before.
     linked = with_preceding(
-        complete.select("account_id", *order).distinct(),
+        crowded.marked(complete.select("account_id", *order).distinct()),
         ["account_id"],
         order,
-        [] if crowded is None else [F.col("day"), *id_blocks("trans_id")],
+        [F.col("day"), *id_blocks("trans_id")] if crowded.count else [],
         {"previous": (F.max, F.struct("day", "trans_id", "balance"))},
-        cut_where=crowded,
+        cut_where=F.col("crowded"),
     )
     movement = F.when(F.col("type") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
     expected = F.col("previous.balance") + movement

@@ -12,7 +12,7 @@ from tillstream.functions.dates import compact_date, month_index
 from tillstream.functions.numbers import add_present, or_zero, ratio, total_where
 from tillstream.operators.enrich import with_account, with_district
 from tillstream.operators.frames import having, stack
-from tillstream.operators.joins import crowded_keys, lookup_join
+from tillstream.operators.joins import CrowdedKeys, lookup_join
 from tillstream.operators.ledger import spending
 from tillstream.operators.ordered import id_blocks, with_preceding
 from tillstream.schemas import BAD_LOAN_STATUSES, BOOKS_CLOSED, DEBIT, GOOD_LOAN_STATUSES, MONEY
@@ -45,14 +45,14 @@ def loan_arrears(
     to it. Accounts with `crowded_loans` loans or more are summed up in blocks.
     """
     bank = Bank(spark, data_dir)
-    crowded = crowded_keys(bank.loans, "account_id", crowded_loans)
+    crowded = CrowdedKeys(bank.loans, ["account_id"], crowded_loans)
     instalments = with_preceding(
-        instalments_due(bank.loans, as_of),
+        crowded.marked(instalments_due(bank.loans, as_of)),
         ["account_id"],
         ["due_day", "loan_id"],
-        [] if crowded is None else [F.col("due_day"), *id_blocks("loan_id")],
+        [F.col("due_day"), *id_blocks("loan_id")] if crowded.count else [],
         {"due_before": (F.sum, F.col("amount_due"))},
-        cut_where=crowded,
+        cut_where=F.col("crowded"),
     )
     # An account's list has one entry per day with a repayment, which the calendar bounds.
     repayments = (
