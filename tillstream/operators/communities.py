@@ -10,13 +10,13 @@ from tillstream.operators.joins import lookup_join
 from tillstream.sources.scratch import Snapshot
 
 
-def find_communities(edges: DataFrame, max_steps: int = 20, min_merging: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Give each `node` the `label` of its community. Edges have a `weight`; direction is ignored.
 
     Every node starts as a community. In a step, communities join the neighbour with which they gain
     the most modularity (Newman, "Fast algorithm for detecting community structure in networks",
-    2004), and the graph is contracted. Modularity rises in every step. The search ends when the
-    merges of a step are no more than `min_merging` of the original nodes.
+    2004), and the graph is contracted. Modularity rises in every step. The search ends with the first
+    step that merges nothing.
     """
 
     def summed(links: DataFrame) -> Snapshot:
@@ -28,7 +28,7 @@ def find_communities(edges: DataFrame, max_steps: int = 20, min_merging: float =
         proposals = Snapshot(_proposals(graph.rows, graph.figures["total"]), "proposals")
         merges.append(Snapshot(_admitted(proposals.rows), "merges", merging=F.expr("count_if(node != label)")))
         proposals.discard()
-        if len(merges) == max_steps or merges[-1].figures["merging"] <= min_merging * merges[0].count:
+        if not merges[-1].figures["merging"]:
             return compose_labels([step.rows for step in merges])
         previous, graph = graph, summed(relabel(graph.rows, merges[-1].rows))
         previous.discard()

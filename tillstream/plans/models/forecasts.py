@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import month_index, month_start
@@ -16,9 +16,6 @@ from tillstream.operators.frames import having
 from tillstream.sources.bank import Bank
 from tillstream.sources.scratch import materialize
 
-_TREND_MONTHS = 18
-_SEASON_MONTHS = 36
-
 
 def _seasonal_factors(series: DataFrame) -> DataFrame:
     """For each month of the year, the whole bank's volume over its centred twelve-month average."""
@@ -35,11 +32,16 @@ def _seasonal_factors(series: DataFrame) -> DataFrame:
 
 
 def district_volume_forecast(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2001, 7, 1), months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime.date = datetime.date(2001, 7, 1),
+    months: int = 6,
+    half_life_months: float = 6.0,
 ) -> DataFrame:
     """Forecast the months from the cutoff's on, from the months before, beside what really happened.
 
-    A district's forecast is its own straight-line trend times the whole bank's seasonal pattern.
+    A district's forecast is its own straight-line trend times the whole bank's seasonal pattern. Both
+    are fitted on all months; in the trend, a month's weight halves with every `half_life_months` of age.
     """
     bank = Bank(spark, data_dir)
     first_month = F.lit(cutoff.replace(day=1))
@@ -48,7 +50,7 @@ def district_volume_forecast(
     placed = having(with_account(account_months, bank.accounts), "district_id")
     counts = materialize(placed.groupBy("district_id", offset).agg(F.sum("count").alias("rows")), "counts")
 
-    span = F.sequence(F.greatest(F.min("t"), F.lit(-_SEASON_MONTHS)), F.lit(months - 1))
+    span = F.sequence(F.min("t"), F.lit(months - 1))
     series = (
         counts.where("t < 0")
         .groupBy("district_id")
@@ -63,9 +65,15 @@ def district_volume_forecast(
     seasonal = series.join(factors, "season", "left").fillna(1.0, ["factor"])
 
     t, district = F.col("t"), Window.partitionBy("district_id")
-    adjusted = F.when(t.between(-_TREND_MONTHS, -1), F.col("rows") / F.col("factor"))
-    slope = F.coalesce(F.regr_slope(adjusted, t).over(district), F.lit(0.0))
-    trend = F.avg(adjusted).over(district) + slope * (t - F.regr_avgx(adjusted, t).over(district))
+    weight = F.when(t < 0, F.pow(F.lit(2.0), t / half_life_months))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(district) / F.sum(weight).over(district)
+
+    adjusted = F.col("rows") / F.col("factor")
+    spread = mean(t * t) - mean(t) ** 2
+    slope = F.when(spread > 1e-9, (mean(t * adjusted) - mean(t) * mean(adjusted)) / spread).otherwise(0.0)
+    trend = mean(adjusted) + slope * (t - mean(t))
     return (
         seasonal.withColumn("forecast", F.greatest(trend * F.col("factor"), F.lit(0.0)))
         .where("t >= 0")
