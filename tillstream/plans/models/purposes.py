@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import signed_log
 from tillstream.functions.text import tidy_label
 from tillstream.operators.frames import having
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import CROWDED_ROWS, CrowdedKeys, lookup_join
 from tillstream.operators.sampling import is_held_out
 from tillstream.schemas import OWN_BANK
 from tillstream.sources.bank import Bank
@@ -52,16 +52,26 @@ def fit_purpose_rules(labelled: DataFrame) -> DataFrame:
     )
 
 
-def predict_purpose(transactions: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `predicted` purpose; it is null only if there are no rules at all."""
+def predict_purpose(transactions: DataFrame, rules: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Add the `predicted` purpose; it is null only if there are no rules at all.
+
+    A context with `crowded_rows` transactions or more, such as having no other party, gets its rule sent
+    to it, and its transactions take no part in that join's shuffle.
+    """
     rule = F.struct("confidence", "purpose").alias("rule")
     # Written apart, the few general rules have a known size and are broadcast.
     general = materialize(rules.where(F.col("view") < _GENERAL_VIEWS), "rules")
-    rows = transactions.withColumn("best", F.lit(None))
-    for view, context in enumerate(_contexts()):
-        source = general if view < _GENERAL_VIEWS else rules
-        applicable = source.where(F.col("view") == view).select("context", rule)
-        rows = lookup_join(rows.withColumn("context", context), applicable, ["context"], "left")
+    confidence, purpose = general.where("view = 0").select("confidence", "purpose").first() or (0.0, None)
+    fallback = F.struct(F.lit(confidence).alias("confidence"), F.lit(purpose).cast("string").alias("purpose"))
+    rows = transactions.withColumn("best", fallback)
+    for view, context in reversed(list(enumerate(_contexts()))[1:]):
+        applicable = (general if view < _GENERAL_VIEWS else rules).where(F.col("view") == view).select("context", rule)
+        rows = rows.withColumn("context", context)
+        if view < _GENERAL_VIEWS:
+            rows = lookup_join(rows, applicable, ["context"], "left")
+        else:
+            crowded = CrowdedKeys(transactions.select(context.alias("context")), ["context"], crowded_rows)
+            rows = crowded.join(rows, applicable, "left")
         rows = rows.withColumn("best", F.greatest("best", "rule")).drop("rule")
     return rows.select(*transactions.columns, F.col("best.purpose").alias("predicted"))
 
