@@ -34,8 +34,11 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame, plain_steps: int = _S
         if steps >= plain_steps:
             if one_hop is None:
                 one_hop = materialize(_one_hop_per_departure(hops), "shortcuts")
-            shortcuts = materialize(_doubled(shortcuts if reached.figures["helped"] else one_hop), "shortcuts")
-            offers.append(_follow(shortcuts, reached.rows))
+            shorter = shortcuts
+            shortcuts = Snapshot(_doubled(shorter.rows if reached.figures["helped"] else one_hop), "shortcuts")
+            if shorter:
+                shorter.discard()
+            offers.append(_follow(shortcuts.rows, reached.rows))
         previous, reached, steps = reached, _improve(offers), steps + 1
         previous.discard()
     return reached.rows.select("node", "day")
