@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstream.functions.numbers import read_as
 from tillstream.operators.joins import lookup_join
@@ -15,18 +16,22 @@ from tillstream.sources.scratch import materialize
 def scan_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = False) -> DataFrame:
     """Read files that share one header into the table's columns and types.
 
-    Columns are found by header name; extra ones are ignored and absent ones are null. A number
-    that cannot be read, or a file with another header, fails the job. Use `read_deliveries` for
-    files that must be checked line by line. With `multi_line`, quoted cells may hold line breaks,
-    but then a file cannot be split between tasks.
+    Columns are found by their exact header name, and the first of equal names counts. Extra ones are
+    ignored and absent ones are null. A number that cannot be read, or a file with another header, fails
+    the job. Use `read_deliveries` for files that must be checked line by line. With `multi_line`, quoted
+    cells may hold line breaks, but then a file cannot be split between tasks.
     """
-    cells = spark.read.csv(
-        path, sep=spec.separator, header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
-    )
+    dialect = {"sep": spec.separator, "escape": '"', "multiLine": multi_line}
+    header = list(spark.read.csv(path, **dialect).first() or [])
+    wanted = {header.index(name): name for name in map(spec.header_of, spec.columns) if name in header}
+    # Spark cannot tell names apart that differ only in case, so the unwanted columns get names of their own.
+    # With pruning, it holds only the wanted ones against each file's header.
+    schema = StructType([StructField(wanted.get(at, f"_unwanted_{at}"), StringType()) for at in range(len(header))])
+    reader = spark.read.option("columnPruning", True)
+    cells = reader.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", **dialect)
     typed = []
     for name, kind in spec.columns.items():
-        header = spec.header_of(name)
-        text = f"`{header}`" if header in cells.columns else "string(NULL)"
+        text = f"`{spec.header_of(name)}`" if spec.header_of(name) in header else "string(NULL)"
         complaint = F.expr(f"if({text} IS NULL, NULL, raise_error('unreadable {name}: ' || {text}))")
         typed.append(F.coalesce(read_as(text, kind), complaint).alias(name))
     return cells.select(*typed)
