@@ -9,7 +9,7 @@ import datetime
 import json
 import random
 
-from tests.support import delivery, message
+from tests.support import at, delivery, message
 from tillstream.schemas import DIMENSIONS, HISTORY, TableSpec
 
 BUSY_ACCOUNT = 1
@@ -154,4 +154,6 @@ def tables(seed: int = 0) -> dict[str, list]:
         "trans_history": history,
         "trans_messages": _messages(draw, history),
         "staged_lines": _staged_lines(draw, stored),
+        # One batch has no message, one starts before an earlier one, and the last ends short of the topic.
+        "topic_batches": [(3, -(2**41), at(-4000)), (5, -(2**42), at(600)), (8, 2**41, at(0)), (20, 2**42, at(4500))],
     }

@@ -16,10 +16,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.schemas import DIMENSIONS, HISTORY, MESSAGES, MONEY, STAGED_LINES, TableSpec
+from tillstream.schemas import DIMENSIONS, HISTORY, MESSAGES, MONEY, STAGED_LINES, TOPIC_BATCHES, TableSpec
 from tillstream.session import in_parallel
 
-TABLES = (*DIMENSIONS, HISTORY, MESSAGES, STAGED_LINES)
+TABLES = (*DIMENSIONS, HISTORY, MESSAGES, STAGED_LINES, TOPIC_BATCHES)
 NEW_YEAR = datetime.datetime(2002, 1, 1, tzinfo=datetime.UTC)
 
 _ARROW_TYPES = {

@@ -13,7 +13,8 @@ from pyspark.errors import PySparkException
 
 from tests import small_bank
 from tests.support import assert_rows, delivery, rows_of, session_settings, table_rows
-from tillstream.plans.loading import dimensions, extract, merges
+from tillstream.plans.loading import dimensions, extract, merges, single_tables
+from tillstream.plans.reports.restatement import restate_reports
 from tillstream.plans.reports.run_book import files_to_reports
 from tillstream.schemas import ACCOUNTS, CLIENTS, DIMENSIONS, DISTRICTS, HISTORY
 from tillstream.sources.csv_files import read_deliveries, scan_csv
@@ -53,6 +54,56 @@ def test_deliveries_load_whole_and_parents_first(spark, empty_dir, source, tmp_p
         assert_rows(target.read(spec), small_bank.DIMENSION_ROWS[spec.name])
 
 
+@pytest.mark.parametrize(("table", "is_written"), [("districts", False), ("accounts", True), ("cards", True)])
+def test_a_load_that_is_cut_off_is_finished_by_the_next_run(spark, empty_dir, source, warehouse, table, is_written):
+    class Failing(Warehouse):
+        def append(self, name, rows):
+            if name != table or is_written:
+                super().append(name, rows)
+            if name == table:
+                raise OSError("power cut")
+
+    with pytest.raises(OSError, match="power cut"):
+        dimensions.load_dimension_files(spark, empty_dir, Failing(spark, warehouse.root), source)
+    dimensions.load_dimension_files(spark, empty_dir, warehouse, source)
+    for spec in DIMENSIONS:
+        assert_rows(warehouse.read(spec), small_bank.DIMENSION_ROWS[spec.name])
+    assert ("accounts", 30, 1, 5) in rows_of(dimensions.dimension_origins(spark, warehouse))
+
+
+def test_a_load_replaces_only_its_own_files_in_the_quarantine(spark, make_bank, warehouse):
+    faulty = make_bank(staged_lines=delivery(1, {"account.csv": ["account_id", "x"], "client.csv": ["client_id", "y"]}))
+    single_tables.load_accounts(spark, faulty, warehouse)
+    single_tables.load_clients(spark, faulty, warehouse)
+    assert_rows(rows_of(warehouse.table(dimensions.QUARANTINE_TABLE), "line"), [("x",), ("y",)])
+    single_tables.load_clients(spark, make_bank(staged_lines=delivery(1, {"client.csv": ["client_id", "1"]})), warehouse)
+    assert_rows(rows_of(warehouse.table(dimensions.QUARANTINE_TABLE), "line"), [("x",)])
+
+
+def test_copying_to_a_database_again_repeats_no_row(spark, small_dir):
+    database = Database.embedded(spark)
+    assert [extract.database_dimension_extract(spark, small_dir, database).count() for _ in range(2)] == [10, 10]
+
+
+def test_a_select_is_quoted_for_its_database(spark):
+    # The addresses are made up for the test.
+    mysql = Database(spark, "jdbc:mysql://db.example/bank", table_names={"accounts": "account"})
+    assert mysql.select_statement(ACCOUNTS, ["account_id", "dt"]) == "SELECT `account_id`, `dt` FROM account"
+    assert Database(spark, "jdbc:postgresql:bank").select_statement(ACCOUNTS, ["dt"]) == 'SELECT "dt" FROM accounts'
+
+
+def test_corrections_move_bookings_between_groups_and_count_once(spark, make_bank, warehouse):
+    history = [{"trans_id": 1, "date": "010105", "amount": 10}] * 2 + [{"trans_id": 2, "date": "010205", "amount": 5}]
+    lines = ["trans_id,date,amount", "1,010405,1", "1,010305,7.5", "2,010205,"]
+    data_dir = make_bank(trans_history=history, staged_lines=delivery(1, {"transaction.csv": lines}))
+    figures = ("transaction_month", "status", "old_count", "new_count", "old_measure", "new_measure")
+    first, second = (
+        rows_of(restate_reports(spark, data_dir, warehouse).where("report = 'monthly_trend'"), *figures) for _ in range(2)
+    )
+    assert_rows(first, [(1, "removed", 2, None, 20.0, None), (2, "kept", 1, 1, 5.0, None), (3, "added", None, 1, None, 7.5)])
+    assert_rows(second, [(2, "kept", 1, 1, None, None), (3, "kept", 1, 1, 7.5, 7.5)])
+
+
 def test_deliveries_load_into_a_database(spark, source, empty_dir, caplog):
     database = Database.embedded(spark)
     assert extract.load_database(source, database).count() == 16
@@ -129,6 +180,21 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert_rows(scan_csv(spark, f"{folder}/few.csv", DISTRICTS), [(7, None, None)])
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("header", ["Amount,amount,trans_id,amount", "x,amount,trans_id,AMOUNT", ",amount,trans_id,"])
+def test_the_first_exact_header_name_counts(spark, tmp_path, header, multi_line):
+    folder = write_files(tmp_path, {"a.csv": f"{header}\n1,12.50,7,3\n"})
+    assert rows_of(scan_csv(spark, folder, HISTORY, multi_line), "trans_id", "amount") == [(7, 12.5)]
+
+
+def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "A1\n" + "".join(f"{number}\n" for number in range(1000))})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        districts = scan_csv(spark, folder, DISTRICTS)
+        assert districts.rdd.getNumPartitions() == 4
+        assert_rows(rows_of(districts, "district_id"), [(number,) for number in range(1000)])
+
+
 @pytest.mark.parametrize(
     ("files", "complaint"),
     [
@@ -144,7 +210,11 @@ def test_a_csv_scan_fails_rather_than_guess(spark, tmp_path, files, complaint):
 def test_from_files_to_reports(spark, empty_dir, source, tmp_path, warehouse):
     history = "account_id,trans_id,date,operation,amount\n10,1,010105,deposit,30\n20,2,010207,,10.5\n"
     history_files = write_files(tmp_path / "history", {"transaction.csv": history})
+    files_to_reports(spark, empty_dir, warehouse, source, history_files)
+    # As if the first run had died between publishing and noting that it had.
+    next(Path(warehouse.root).glob("_progress/published/*/finished")).unlink()
     reports = files_to_reports(spark, empty_dir, warehouse, source, history_files)
+    assert rows_of(reports.where("report = 'yearly_trend'"), "transaction_count", "measure") == [(2, 40.5)]
     means = rows_of(reports.where("report = 'trans_by_age_gender'"), "age_levels", "measure")
     assert_rows(means, [("young", 70.5 / 3), ("senior", 30.0)])
     counts = {row["report"]: row["row_count"] for row in table_rows(warehouse.root, "report_row_counts")}

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, session_settings
-from tillstream.operators.joins import lookup_join
+from tests.support import assert_matches_sql, assert_rows, rows_of, session_settings
+from tillstream.operators.joins import BROADCAST_ROWS_SETTING, CrowdedKeys, lookup_join
 from tillstream.plans.analytics import clients, distributions, districts, trends
 from tillstream.plans.ledger import balances, patterns, products
 from tillstream.plans.loading.merges import merge_transaction_files
@@ -50,12 +50,23 @@ def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark, plan_of, h
     assert "skew=true" in plan_of(result)
 
 
-def test_a_busy_account_is_split_in_a_stream(spark, sample_dir, warehouse, plan_of):
+def test_a_busy_account_is_split_in_a_stream(spark, sample_dir, warehouse, plan_of, monkeypatch):
+    batches = []
+    monkeypatch.setattr(warehouse, "replace_partition", lambda *given: batches.append(given[-1]) or given[-1].collect())
     feed = Feed(FolderTopic(spark, sample_dir, "trans_messages", min_partitions=4), warehouse, drain=True)
     with session_settings(spark, SMALL_SKEW):
-        job = start_enrichment(feed, Bank(spark, sample_dir))
-        job.wait()
-    assert "skew=true" in plan_of(job.queries[0])
+        start_enrichment(feed, Bank(spark, sample_dir)).wait()
+    assert "skew=true" in plan_of(batches[0])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_crowded_keys_are_joined_where_they_lie(spark, how):
+    rows = spark.range(0, 6_000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 0 ELSE id END AS key")
+    table = spark.range(0, 6_000, 2).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": False}):
+        joined = CrowdedKeys(rows, ["key"], min_rows=100).join(rows, table, how)
+        assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) <= (500,)
+        assert_rows(joined, rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize(
@@ -90,9 +101,8 @@ def test_no_product_no_python_and_no_forced_broadcast(spark, sample_dir, plan_of
         (trace_funds, "traced_funds"),
     ],
 )
-def test_results_stay_the_same_beyond_the_broadcast_limit(spark, odd_dir, monkeypatch, job, definition):
-    monkeypatch.setattr("tillstream.operators.joins._BROADCAST_ROWS", 0)
-    with session_settings(spark, NO_BROADCAST):
+def test_results_stay_the_same_beyond_the_broadcast_limit(spark, odd_dir, job, definition):
+    with session_settings(spark, NO_BROADCAST | {BROADCAST_ROWS_SETTING: 0}):
         assert_matches_sql(job(spark, odd_dir), odd_dir, SqlDefinitions().statement(definition))
 
 

@@ -11,7 +11,7 @@ from tests import small_bank
 from tests.support import assert_rows, rows_of
 from tillstream.sources import scratch
 from tillstream.sources.database import Database
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.keyed_table import KeyedTable, Partitioning
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.accounts import stream_account_sessions
 from tillstream.streaming.reports import stream_ops_totals
@@ -19,21 +19,40 @@ from tillstream.streaming.reports import stream_ops_totals
 PAIRS = "id bigint, amount bigint"
 
 
-def open_table(warehouse, shards=None):
-    return KeyedTable(warehouse, "pairs", PAIRS, ["id"], shards=shards)
+def open_table(warehouse):
+    return KeyedTable(warehouse, "pairs", PAIRS, ["id"], shard_rows=30)
+
+
+def files_of(warehouse):
+    return set(Path(warehouse.path("pairs")).rglob("part-*"))
 
 
 def test_an_upsert_rewrites_only_the_shards_it_touches(spark, warehouse):
-    open_table(warehouse, shards=5).create(spark.range(100).selectExpr("nullif(id, 0) AS id", "0 AS amount"))
-    before = set(Path(warehouse.path("pairs")).rglob("part-*"))
+    open_table(warehouse).create(spark.range(100).selectExpr("nullif(id, 0) AS id", "0 AS amount"), 100)
+    before = files_of(warehouse)
     table = open_table(warehouse)
     table.upsert(spark.createDataFrame([(None, 7)], PAIRS))
-    assert (len(before), len(before & set(Path(warehouse.path("pairs")).rglob("part-*")))) == (5, 4)
+    assert [len({file.parent for file in files}) for files in (before, before & files_of(warehouse))] == [4, 3]
     assert_rows(table.read(), [(None, 7)] + [(number, 0) for number in range(1, 100)])
 
 
+def test_shards_multiply_as_the_table_grows(spark, warehouse):
+    shards = []
+    for batch_id, (first, end) in enumerate([(0, 20), (10, 40), (0, 150)]):
+        open_table(warehouse).add_once(spark.range(first, end).selectExpr("id", "1 AS amount"), batch_id)
+        shards.append(len(warehouse.location("pairs").entries()))
+    assert shards == [1, 2, 8]
+    assert_rows(open_table(warehouse).read(), [(n, 1 + (n < 20) + (10 <= n < 40)) for n in range(150)])
+
+
+def test_the_copies_of_one_key_are_written_by_several_tasks(spark, warehouse):
+    table = KeyedTable(warehouse, "pairs", PAIRS, ["id"], Partitioning.by_range("id", 10))
+    table.create(spark.range(0, 120_000, 1, 6).selectExpr("NULL AS id", "0 AS amount"), 120_000)
+    assert len(files_of(warehouse)) == 3
+
+
 def test_a_rewrite_that_is_cut_off_is_finished_by_the_next_run(spark, warehouse, monkeypatch):
-    table, increments = open_table(warehouse, shards=1), spark.createDataFrame([(1, 10), (3, 30)], PAIRS)
+    table, increments = open_table(warehouse), spark.createDataFrame([(1, 10), (3, 30)], PAIRS)
     table.add_once(spark.createDataFrame([(1, 1), (2, 2)], PAIRS), 0)
 
     def die_halfway(*_):
@@ -51,7 +70,7 @@ def test_a_rewrite_that_is_cut_off_is_finished_by_the_next_run(spark, warehouse,
 
 def test_a_plain_table_is_not_taken_over(spark, warehouse):
     warehouse.append("pairs", spark.createDataFrame([(1, 1)], PAIRS))
-    with pytest.raises(ValueError, match="without shards"):
+    with pytest.raises(ValueError, match="not partitioned by shard"):
         open_table(warehouse)
 
 
@@ -61,7 +80,7 @@ def test_tables_can_be_listed_in_the_catalog(spark, small_dir, tmp_path):
     stream_account_sessions(spark, small_dir, listed)
     listed.replace("plain", spark.range(3))
     assert_rows(rows_of(spark.table("listed.ops_totals"), "operation", "total"), small_bank.OPS_TOTALS)
-    assert [spark.table(f"listed.{name}").count() for name in ("account_sessions", "plain")] == [4, 3]
+    assert [spark.table(f"listed.{name}").count() for name in ("hourly_sessions", "plain")] == [4, 3]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

@@ -5,6 +5,9 @@ The messages, the damaged ones included, are made up for the tests.
 
 from __future__ import annotations
 
+import datetime
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -13,16 +16,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests import small_bank
 from tests.support import assert_matches_sql, assert_rows, at, delivery, message, rows_of, table_rows, write_rows
+from tillstream.plans.loading.dimensions import copy_missing_tables
 from tillstream.plans.reports.definitions import MONTHLY_TREND, OPS_TOTALS
 from tillstream.plans.reports.logs import compact_report_logs
-from tillstream.schemas import ACCOUNTS, MESSAGES
+from tillstream.schemas import ACCOUNTS, MESSAGES, STAGED_LINES
 from tillstream.sources.bank import Bank
+from tillstream.sources.catalog_tables import DelimitedTable, list_tables, scratch_database
 from tillstream.sources.topics import FolderTopic
+from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Warehouse
 from tillstream.sql_definitions import SqlDefinitions
 from tillstream.streaming import accounts, distinct, landing, monitoring, reports, transfers
+from tillstream.streaming.declared_reports import start_declared_reports
 from tillstream.streaming.feed import Feed
-from tillstream.streaming.live_dimensions import start_live_age_gender_report
+from tillstream.streaming.live_dimensions import start_awaiting_accounts, start_live_age_gender_report
 from tillstream.streaming.memory import BatchMemory
 
 
@@ -205,3 +212,137 @@ def test_credits_confirm_debits_of_other_batches_up_to_the_exact_tolerance(send,
     send([leg(10 + amount, "credit", amount, delay) for amount, delay in enumerate(delays)] + [leg(14, "debit", 9, 5)])
     confirmations = transfers.start_transfer_confirmation(new_feed()).result()
     assert dict(rows_of(confirmations, "debit_offset", "credit_offset")) == {0: 10, 1: 11, 2: None, 3: None, 14: 4}
+
+
+def test_the_least_offset_wins_in_whatever_batch_it_comes(spark, make_bank, send, new_feed, warehouse):
+    history = Bank(spark, make_bank(trans_history=[{"trans_id": 3, "operation": "old", "amount": 5}])).history
+
+    def booking(offset, trans_id, year, amount):
+        return message(offset, {"trans_id": trans_id, "date": f"{year}0101", "operation": str(year), "amount": amount})
+
+    batches = [
+        [booking(90, 1, 97, 1), booking(91, 1, 97, 1), booking(92, 2, 99, 4), booking(93, 3, 96, 1)],
+        [booking(50, 1, 98, 99), booking(51, 2, 99, 4), booking(95, 2, 95, 1)],
+        [booking(10, 1, 99, None), booking(11, 2, 99, None), booking(12, 3, 96, 2)],
+    ]
+    for batch in [*batches, None]:
+        if batch:
+            send(batch)
+        else:
+            lose_last_commits(warehouse)
+        jobs = [distinct.start_distinct_trend(new_feed()), distinct.start_catch_up(new_feed(), history)]
+        trend, totals = (job.result() for job in jobs)
+    assert_rows(trend, [(1999, 1, 2, None, 6), (1996, 1, 1, 2, 1)])
+    assert_rows(totals, [("old", 1, 0, 5), ("99", 0, 2, None)])
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs of the block have `read` from files and `written` to files."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
+@pytest.mark.parametrize(
+    "definition",
+    ["distinct_trend", "caught_up_totals", "current_balances", "account_sessions", "debit_alerts", "transfer_confirmations"],
+)
+def test_a_small_batch_costs_no_more_on_a_ten_times_larger_table(spark, make_bank, tmp_path, definition):
+    start = JOBS[definition] if definition != "current_balances" else lambda feed, _: accounts.start_current_balances(feed, 40)
+
+    def traffic(numbers, first_offset):
+        """Three hundred messages an hour, six for each account."""
+        fields = {"date": "020101", "type": "debit", "amount": 1, "balance": 1, "bank": "OWN", "account": 7}
+        return [
+            message(first_offset + place, fields | {"trans_id": number, "account_id": number // 6}, 12 * number)
+            for place, number in enumerate(numbers)
+        ]
+
+    def cost(size):
+        folder = tmp_path / str(size)
+        bank = Bank(spark, make_bank(trans_history=[{"trans_id": number} for number in range(0, size, 2)]))
+        feed = Feed(FolderTopic(spark, str(folder)), Warehouse(spark, str(folder)), drain=True, state_partitions=2)
+        write_rows(folder / "trans.parquet" / "backlog.parquet", MESSAGES, traffic(range(size), 0))
+        start(feed, bank).wait()
+        write_rows(folder / "trans.parquet" / "batch.parquet", MESSAGES, traffic([0, *range(size - 6, size + 6)], size))
+        with rows_moved(spark) as moved:
+            start(feed, bank).wait()
+        return moved
+
+    small, large = cost(1_200), cost(12_000)
+    assert 0 < large["read"] <= 2 * small["read"] and 0 < large["written"] <= 2 * small["written"]
+
+
+def test_enrichment_sees_new_accounts_and_survives_a_rewrite(spark, small_dir, send, new_feed, tmp_path):
+    dimensions = Warehouse(spark, str(tmp_path / "dimensions"))
+    copy_missing_tables(Bank(spark, small_dir), dimensions)
+    job = landing.start_enrichment(new_feed(drain=False), dimensions)
+    changes = [(None, None), (dimensions.append, (40, 1, "weekly", None)), (dimensions.rewrite, (40, 2, None, None))]
+    for offset, (change, account) in enumerate(changes):
+        if change:
+            change(ACCOUNTS.name, spark.createDataFrame([account], ACCOUNTS.ddl))
+        send([message(offset, {"account_id": 40})])
+        job.catch_up()
+    job.stop()
+    assert_rows(rows_of(job.read(), "msg_offset", "district_name"), [(1, "Alpha"), (2, "Beta")])
+
+
+def test_messages_wait_for_their_account_even_if_its_file_is_staged_late(spark, make_bank, send, new_feed, warehouse):
+    newer = delivery(1, {"account.csv": ["account_id;district_id", "10;5"]}, seconds=100)
+    older = delivery(2, {"account.csv": ["account_id;district_id", "10;4", "20;6"]}, seconds=50)
+    bank = Bank(spark, make_bank(staged_lines=newer))
+    send([message(offset, {"account_id": account}) for offset, account in enumerate([10, 20, 30, None])])
+    start_awaiting_accounts(new_feed(), bank).wait()
+    write_rows(Path(bank.path(STAGED_LINES.name)), STAGED_LINES, newer + older)
+    send([message(4, {"account_id": 10})])
+    start_awaiting_accounts(new_feed(), bank).wait()
+    lose_last_commits(warehouse)
+    rows = start_awaiting_accounts(new_feed(), bank).result()
+    assert_rows(
+        rows_of(rows, "msg_offset", "arrived_batch", "enriched_batch", "district_id"),
+        [(0, 0, 0, 5), (1, 0, 1, 6), (2, 0, None, None), (4, 1, 1, 5)],
+    )
+
+
+def test_declared_tables_keep_their_layout_and_rows_and_get_each_batch_once(spark, small_dir, send, new_feed, warehouse):
+    database = scratch_database(spark)
+    layout = {"transaction_amount": "tinyint", "transaction_count": "int", "transaction_month": "int"}
+    monthly = DelimitedTable(spark, f"{database}.monthly_trend", layout, flagged=False)
+    monthly.declare()
+    spark.sql(f"INSERT INTO {monthly.name} VALUES (9, 9, 9)")
+    for batch in small_bank.BATCHES[:2]:
+        send(batch)
+        start_declared_reports(new_feed(), Bank(spark, small_dir), database).wait()
+        lose_last_commits(warehouse)
+    assert_rows(spark.table(monthly.name), [(9, 9, 9), (None, 2, 1), (10, 1, 2), (None, 3, 1), (17, 3, 2)])
+    assert list_tables(spark, database) == {"monthly_trend", "yearly_trend", "trans_by_age_gender"}
+
+
+def test_the_current_view_follows_appends_and_compaction(spark, warehouse):
+    log = UpdateLog(warehouse, "followed", ["operation"])
+    batches = [spark.createDataFrame([("fee", total)], "operation string, total double") for total in (1.0, 5.0)]
+    log.declare(batches[0].schema)
+    log.append(batches[0], 0)
+    view = log.create_current_view()
+    assert rows_of(spark.table(view)) == [("fee", 1.0)]
+    for change in (lambda: log.append(batches[1], 1), log.compact):
+        change()
+        assert rows_of(spark.table(view)) == [("fee", 5.0)]
+
+
+def test_a_report_is_refreshed_on_its_interval(send, new_feed):
+    job = reports.start_report(new_feed(drain=False, refresh_seconds=2), MONTHLY_TREND)
+    for batch in small_bank.BATCHES[:2]:
+        job.catch_up()
+        send(batch)
+    job.catch_up()
+    job.stop()
+    starts = [progress.timestamp for progress in job.queries[0].recentProgress if progress.numInputRows]
+    assert [datetime.datetime.fromisoformat(start).timestamp() % 2 < 0.5 for start in starts] == [True, True]
+    assert_rows(job.read(), small_bank.MONTHLY_TREND[:2])

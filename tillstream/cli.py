@@ -19,7 +19,7 @@ from tillstream.sources.catalog_tables import PREVIEW_ROWS
 from tillstream.sources.database import URL_SETTING, Database
 from tillstream.sources.topics import DEFAULT_TOPIC, EARLIEST, FolderTopic, KafkaTopic, Topic
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.feed import Feed
+from tillstream.streaming.feed import COMPACT_EVERY, Feed
 from tillstream.streaming.reports import OPS_PROGRESS
 
 
@@ -63,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load-database", help=f"load dimension files into the database at {URL_SETTING}")
     load.set_defaults(command=_load_database, output=None)
     load.add_argument("--source", required=True, help="folder with the deliveries")
+    load.add_argument("--journal", help="folder that lets a load be finished after a failure")
     return parser
 
 
@@ -97,7 +98,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument("--refresh-seconds", type=float, help="default: the job's own interval")
         parser.add_argument("--base-year", type=int, default=BASE_YEAR, help="default: %(default)s")
         parser.add_argument("--show-batches", action="store_true", help="print the rows added to each report")
-        parser.add_argument("--compact-every", type=int, metavar="BATCHES", help="keep the report logs short")
+        parser.add_argument("--compact-every", type=int, default=COMPACT_EVERY, help="batches; 0 for never")
         parser.add_argument("--drain", action="store_true", help="end once the waiting messages are processed")
     elif name == "dimensions":
         parser.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}; default: the database at {URL_SETTING}")
@@ -108,7 +109,8 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == "bool":
         parser.add_argument(flag, action="store_true")
     elif kind in _CONVERTERS:
-        parser.add_argument(flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
+        given = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+        parser.add_argument(flag, type=_CONVERTERS[kind], **given)
 
 
 def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
@@ -125,7 +127,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         "report": lambda: _SINGLE_REPORTS[options.report],
     }
     names = inspect.signature(options.job).parameters
-    return {name: builders[name]() if name in builders else getattr(options, name) for name in names}
+    return {name: builders[name]() if name in builders else getattr(options, name, None) for name in names}
 
 
 def _target(spark: SparkSession, options: argparse.Namespace) -> Warehouse | None:
@@ -168,4 +170,4 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(load_database(options.source, _database(spark)).groupBy("table_name").count(), options)
+    _deliver(load_database(options.source, _database(spark), options.journal).groupBy("table_name").count(), options)

@@ -23,14 +23,18 @@ def with_district(rows: DataFrame, districts: DataFrame) -> DataFrame:
     return lookup_join(rows, districts, ["district_id"], "left")
 
 
+def head_counts(clients: DataFrame) -> DataFrame:
+    """The `client_count` of each district, age band and gender."""
+    return clients.groupBy("district_id", *DEMOGRAPHICS).agg(F.count("*").alias("client_count"))
+
+
 def with_residents(rows: DataFrame, clients: DataFrame) -> DataFrame:
     """Pair each row with the clients who live in its district, by age band and gender.
 
     One row with a `client_count` stands for that many identical pairs. Spelled out, the pairs
     would grow with transactions times clients.
     """
-    head_counts = clients.groupBy("district_id", *DEMOGRAPHICS).agg(F.count("*").alias("client_count"))
-    return lookup_join(rows, head_counts, ["district_id"])
+    return lookup_join(rows, head_counts(clients), ["district_id"])
 
 
 def owner_links(dispositions: DataFrame, owner_type: str = OWNER) -> DataFrame:

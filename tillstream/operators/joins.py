@@ -76,14 +76,16 @@ class CrowdedKeys:
         return in_place.unionByName(shuffled)
 
 
-def balanced_join(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
     """Join on a narrow table's primary key such that no task gets all rows of a hot key.
 
     A table of few rows is broadcast. For a larger one, the crowded keys are found and joined in place.
     """
     if table.count <= _broadcast_rows(rows):
-        return lookup_join(rows, F.broadcast(table.rows), keys, how)
-    return CrowdedKeys(rows, keys).join(rows, table.rows, how)
+        return lookup_join(rows, F.broadcast(table.rows), keys, how, match_nulls)
+    return CrowdedKeys(rows, keys).join(rows, table.rows, how, match_nulls)
 
 
 def _broadcast_rows(rows: DataFrame) -> int:

@@ -12,10 +12,11 @@ from tillstream.functions.numbers import read_as
 from tillstream.operators.frames import computed_once
 from tillstream.operators.joins import lookup_join
 from tillstream.schemas import STAGED_LINES, TableSpec
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import Snapshot
 
 LINE_IDENTITY = ("delivery_id", "file_name", "line_no")
 ARRIVAL_ORDER = ("delivered_at", "delivery_id", "line_no")
+VERSION = "version struct<delivered_at: timestamp, delivery_id: bigint, line_no: bigint>"
 MALFORMED, BAD_NUMBER, MISSING_KEY = "malformed", "bad_number", "missing_key"
 
 _FILE = ("delivery_id", "file_name")
@@ -32,7 +33,7 @@ def per_file(specs: Sequence[TableSpec], value: Callable[[TableSpec], str]) -> s
     return f"CASE file_name {branches} END"
 
 
-def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> Snapshot:
     """One row per data line of the tables' files, all files being parsed in the same pass.
 
     A row has the staged columns, the line's key as `row_id`, the columns of all the tables (null
@@ -47,8 +48,8 @@ def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         *_FILE, "array_size(cells) AS width", f"{_positions(specs, list(columns))} AS positions"
     )
     # Written out, the headers have a known size, which spares the lines a shuffle.
-    headers = materialize(headers, "headers")
-    data = lookup_join(computed_once(lines.where("line_no > 1"), cells=cells), headers, _FILE, "left")
+    headers = Snapshot(headers, "headers")
+    data = lookup_join(computed_once(lines.where("line_no > 1"), cells=cells), headers.rows, _FILE, "left")
     in_column_order = "if(array_size(cells) = width, transform(positions, at -> get(cells, at)), NULL)"
     data = computed_once(data, texts=F.expr(in_column_order))
 
@@ -56,7 +57,7 @@ def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     numbers = {name: read_as(texts[name], kind) for name, kind in columns.items() if kind != "string"}
     unreadable = " OR ".join(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in numbers)
     row_id = per_file(specs, lambda spec: spec.key)
-    return computed_once(data, **numbers).selectExpr(
+    parsed = computed_once(data, **numbers).selectExpr(
         *STAGED_LINES.columns,
         f"""CASE WHEN texts IS NULL THEN '{MALFORMED}'
                  WHEN {unreadable} THEN '{BAD_NUMBER}'
@@ -64,6 +65,8 @@ def parse_lines(staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         f"{row_id} AS row_id",
         *[name if name in numbers else f"{texts[name]} AS {name}" for name in columns],
     )
+    with headers:
+        return Snapshot(parsed, "parsed")
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -81,6 +84,17 @@ def last_delivered(parsed: DataFrame, spec: TableSpec, *also_by: str) -> DataFra
     return usable(parsed).groupBy("row_id", *also_by).agg(winner).select("winner.*", *also_by)
 
 
+def versioned(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's columns from each usable line, and as its `version` the line's place in the order of arrival."""
+    return usable(parsed).select(*spec.columns, F.struct(*ARRIVAL_ORDER).alias("version"))
+
+
+def newest_versions(rows: DataFrame, spec: TableSpec, *aggregates: Column) -> DataFrame:
+    """The row with the greatest `version` for each key, null being the least, and any further aggregates."""
+    newest = F.max(F.struct("version", *list(spec.columns)[1:])).alias("newest")
+    return rows.groupBy(spec.key).agg(newest, *aggregates).select("*", "newest.*").drop("newest")
+
+
 def _cells(specs: Sequence[TableSpec]) -> Column:
     splits = []
     for separator in sorted({spec.separator for spec in specs}):

@@ -7,24 +7,24 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import prefiltered
-from tillstream.operators.staged_files import faulty, last_delivered, parse_lines
+from tillstream.operators.frames import having
+from tillstream.operators.joins import balanced_join, prefiltered
+from tillstream.operators.staged_files import last_delivered, parse_lines
+from tillstream.plans.loading.quarantine import quarantine
 from tillstream.schemas import CLIENTS, HISTORY, TableSpec
 from tillstream.sources.bank import Bank
-from tillstream.sources.keyed_table import KeyedTable, upserted
-from tillstream.sources.scratch import Snapshot, materialize
+from tillstream.sources.keyed_table import KeyedTable, Partitioning
+from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Target, Warehouse, open_target
 
-# Neighbouring booking numbers share a shard, so a delivery of recent bookings touches few shards.
-_IDS_PER_RANGE_BITS = 16
 _MERGED_HISTORY = f"{HISTORY.ddl}, merged_at timestamp, merged_as string"
 
 
-def _winning_lines(staged: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
+def _winning_lines(staged: DataFrame, spec: TableSpec, warehouse: Warehouse) -> Snapshot:
     """The last usable line of each key. The unusable lines go to the table `NAME_quarantine`."""
-    parsed = materialize(parse_lines(staged, [spec]), "parsed")
-    warehouse.replace(f"{spec.name}_quarantine", faulty(parsed))
-    return last_delivered(parsed, spec)
+    with parse_lines(staged, [spec]) as parsed:
+        quarantine(warehouse, f"{spec.name}_quarantine", parsed.rows)
+        return Snapshot(last_delivered(parsed.rows, spec), "winners")
 
 
 def merge_transaction_files(
@@ -32,31 +32,34 @@ def merge_transaction_files(
     data_dir: str,
     target: Target = None,
     source: str | None = None,
-    shards: int | None = None,
+    ids_per_partition: int = 10_000_000,
 ) -> DataFrame:
     """Merge delivered transaction files into the target's copy of the history.
 
     A line replaces all rows with its trans_id, or is inserted if there are none. The copy records
     for such a row when it was `merged_at` and whether it was `merged_as` `inserted` or `replaced`.
+    It is partitioned by ranges of trans_id, and only the ranges with a delivered line are merged.
     Returns the whole merged history with each row's `action` in this run, which otherwise is `kept`.
     """
     bank, warehouse = Bank(spark, data_dir), open_target(spark, target)
-    id_range = F.shiftright("trans_id", _IDS_PER_RANGE_BITS)
-    table = KeyedTable(warehouse, HISTORY.name, _MERGED_HISTORY, ["trans_id"], id_range, shards)
-    stored = table.read() if table.exists() else bank.history.to(table.schema)
-    winners = Snapshot(_winning_lines(bank.deliveries(source), HISTORY, warehouse), "winners")
-
+    by_range = Partitioning.by_range("trans_id", ids_per_partition)
+    table = KeyedTable(warehouse, HISTORY.name, _MERGED_HISTORY, ["trans_id"], by_range)
     now = F.lit(datetime.datetime.now(datetime.UTC))
-    known_ids = prefiltered(stored.select("trans_id"), winners.rows.select("trans_id"), winners.count).distinct()
-    changes = (
-        winners.rows.join(known_ids.withColumn("merged_as", F.lit("replaced")), "trans_id", "left")
-        .fillna({"merged_as": "inserted"})
-        .withColumn("merged_at", now)
-    )
-    if table.exists():
-        table.upsert(changes)
-    else:
-        table.create(upserted(stored, changes, table.keys))
+
+    def merged(stored: DataFrame, winners: Snapshot) -> DataFrame:
+        known_ids = prefiltered(stored.select("trans_id"), winners.rows.select("trans_id"), winners.count).distinct()
+        changes = (
+            winners.rows.select(*HISTORY.columns, now.alias("merged_at"))
+            .join(known_ids.withColumn("merged_as", F.lit("replaced")), "trans_id", "left")
+            .fillna({"merged_as": "inserted"})
+        )
+        return balanced_join(stored, winners, ["trans_id"], "left_anti").unionByName(changes)
+
+    with _winning_lines(bank.deliveries(source), HISTORY, warehouse) as winners:
+        if table.exists():
+            table.update(winners.rows.to(table.schema), merged)
+        else:
+            table.create(merged(bank.history.to(table.schema), winners), bank.history.count() + winners.count)
     action = F.when(F.col("merged_at") == now, F.col("merged_as")).otherwise("kept")
     return table.read().select(*HISTORY.columns, action.alias("action"))
 
@@ -78,12 +81,11 @@ def refresh_dimension(staged: DataFrame, spec: TableSpec, bank: Bank, warehouse:
     stored = (warehouse if warehouse.has(spec.name) else bank).read(spec)
     values = F.struct(*spec.columns)
     action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != values, "updated")
-    compared = (
-        _winning_lines(staged, spec, warehouse)
-        .join(stored.select(spec.key, values.alias("before")), spec.key, "left")
-        .select(*spec.columns, action.alias("action"))
-    )
-    changes = materialize(compared.where(F.col("action").isNotNull()), "changes")
-    warehouse.rewrite(spec.name, upserted(stored, changes.drop("action"), [spec.key]))
-    refreshed = warehouse.read(spec).join(changes.select(spec.key, "action"), spec.key, "left")
+    with _winning_lines(staged, spec, warehouse) as winners:
+        compared = winners.rows.join(stored.select(spec.key, values.alias("before")), spec.key, "left")
+        changes = Snapshot(having(compared.select(*spec.columns, action.alias("action")), "action"), "changes")
+    if changes.count or not warehouse.has(spec.name):
+        untouched = balanced_join(stored, changes, [spec.key], "left_anti")
+        warehouse.rewrite(spec.name, untouched.unionByName(changes.rows.drop("action")))
+    refreshed = warehouse.read(spec).join(changes.rows.select(spec.key, "action"), spec.key, "left")
     return refreshed.fillna({"action": "unchanged"})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schemas
-from tillstream.operators.staged_files import faulty
 from tillstream.plans.loading.dimensions import QUARANTINE_TABLE, copy_missing_tables, load_sound_lines
+from tillstream.plans.loading.quarantine import quarantine
 from tillstream.schemas import TableSpec
 from tillstream.sources.bank import Bank
 from tillstream.sources.warehouse import Target, open_target
@@ -23,7 +23,7 @@ def load_table(bank: Bank, spec: TableSpec, target: Target = None, source: str |
     warehouse, specs = open_target(bank.spark, target), with_ancestors(spec)
     copy_missing_tables(bank, warehouse, specs)
     lines = load_sound_lines(bank.deliveries(source), warehouse, specs)
-    warehouse.replace(QUARANTINE_TABLE, faulty(lines))
+    quarantine(warehouse, QUARANTINE_TABLE, lines)
     return warehouse.read(spec)
 
 

@@ -22,7 +22,7 @@ def versions_of(accounts: DataFrame, staged: DataFrame) -> DataFrame:
     `valid_from` is null for the stored row and `valid_to` for the current version. Lines are first
     reduced to one per account and delivery time, which bounds the rows that an account sorts.
     """
-    delivered = last_delivered(parse_lines(staged, [ACCOUNTS]), ACCOUNTS, "delivered_at")
+    delivered = last_delivered(parse_lines(staged, [ACCOUNTS]).rows, ACCOUNTS, "delivered_at")
     states = stack([accounts, delivered.withColumnRenamed("delivered_at", "valid_from")])
     attributes = [name for name in ACCOUNTS.columns if name != ACCOUNTS.key]
     in_time = Window.partitionBy("account_id").orderBy("valid_from")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.dates import BASE_YEAR
 from tillstream.functions.text import blank_to_null
@@ -21,10 +24,11 @@ from tillstream.plans.reports.definitions import (
     resident_tallies,
     tally_sums,
 )
+from tillstream.schemas import ACCOUNTS, CLIENTS
 from tillstream.session import in_parallel
 from tillstream.sources import catalog_tables
-from tillstream.sources.bank import Bank
-from tillstream.sources.scratch import materialize
+from tillstream.sources.bank import Bank, Store
+from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Target, Warehouse, open_target
 
 # The whole-number columns that the warehouse declares for its text tables.
@@ -35,32 +39,58 @@ DELIMITED_COLUMNS = {
     BY_AGE_GENDER: {"age_levels": "string", "gender": "string", "avg_transactions": "int"},
 }
 
+# All reports in one table, with nothing rounded, so that later tallies can be added to it.
+GROUP_COLUMNS = ("report", "transaction_month", "transaction_year", "age_levels", "gender", "operation")
+EXACT_SUMS = (
+    "report string, transaction_month int, transaction_year int, age_levels string, gender string, operation string, "
+    "row_count decimal(38,0), id_count bigint, amount_count decimal(38,0), amount decimal(38,2)"
+)
+
 
-class Summary:
-    """The tallies behind all four reports, taken in a single pass over the transactions."""
+class Summary(Snapshot):
+    """The tallies behind all four reports, merged in a single pass over those of the transactions."""
 
-    def __init__(self, transactions: DataFrame, bank: Bank):
+    def __init__(self, tallies: DataFrame, dimensions: Store):
         period = ["transaction_year", "transaction_month", "operation"]
-        both = as_tallies(transactions).groupingSets([period, ["account_id"]], *period, "account_id")
-        rows = materialize(both.agg(F.grouping("account_id").alias("pooled"), *tally_sums()), "summary")
-        self.by_period, self.by_account = rows.where("pooled = 1"), rows.where("pooled = 0")
-        self._bank = bank
+        both = tallies.groupingSets([period, ["account_id"]], *period, "account_id")
+        super().__init__(both.agg(F.grouping("account_id").alias("pooled"), *tally_sums()), "summary")
+        self.by_period, self.by_account = self.rows.where("pooled = 1"), self.rows.where("pooled = 0")
+        self._dimensions = dimensions
 
     def tallies(self, report: Report) -> DataFrame:
         if report is BY_AGE_GENDER:
-            return resident_tallies(self.by_account, self._bank.accounts, self._bank.clients)
+            return resident_tallies(self.by_account, self._dimensions.read(ACCOUNTS), self._dimensions.read(CLIENTS))
         return self.by_period
 
-    def write_reports(self, warehouse: Warehouse) -> dict[Report, DataFrame]:
-        """Replace the four report tables with one final row per group, and return them."""
-        for report in REPORTS:
-            if warehouse.is_streamed(report.name):
-                raise ValueError(f"{warehouse.path(report.name)} is the log of a running report")
+    def exact_sums(self, reports: Iterable[Report] = REPORTS) -> DataFrame:
+        """One tally for each group of each `report`, in the columns of `EXACT_SUMS`."""
+        labelled = stack(
+            self.tallies(report).drop(*set(GROUP_COLUMNS) - set(report.keys)).withColumn("report", F.lit(report.name))
+            for report in reports
+        )
+        return added_up(labelled.to(StructType.fromDDL(EXACT_SUMS)))
+
+
+def added_up(sums: DataFrame, *aggregates: Column) -> DataFrame:
+    """Merge the exact sums of each group, with any further aggregates."""
+    return sums.groupBy(*GROUP_COLUMNS).agg(*tally_sums(), *aggregates)
+
+
+def write_reports(tallies: Callable[[Report], DataFrame], warehouse: Warehouse) -> dict[Report, DataFrame]:
+    """Replace the four report tables with one final row per group, and return them."""
+    for report in REPORTS:
+        if warehouse.is_streamed(report.name):
+            raise ValueError(f"{warehouse.path(report.name)} is the log of a running report")
+
+    def write(report: Report) -> DataFrame:
+        return warehouse.replace(report.name, report.of(tallies(report)))
+
+    return dict(zip(REPORTS, in_parallel(warehouse.spark, write, REPORTS)))
 
-        def write(report: Report) -> DataFrame:
-            return warehouse.replace(report.name, report.of(self.tallies(report)))
 
-        return dict(zip(REPORTS, in_parallel(warehouse.spark, write, REPORTS)))
+def booking_tallies(bookings: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """Rows of the history as the reports count them."""
+    return as_tallies(messages.with_calendar(bookings.withColumn("operation", blank_to_null("operation")), base_year))
 
 
 def backfill_reports(
@@ -68,9 +98,8 @@ def backfill_reports(
 ) -> DataFrame:
     """Compute the four reports from the whole history and replace the stored ones."""
     bank = Bank(spark, data_dir)
-    history = bank.history.withColumn("operation", blank_to_null("operation"))
-    summary = Summary(messages.with_calendar(history, base_year), bank)
-    return in_one_frame(summary.write_reports(open_target(spark, target)))
+    with Summary(booking_tallies(bank.history, base_year), bank) as summary:
+        return in_one_frame(write_reports(summary.tallies, open_target(spark, target)))
 
 
 def report_row_counts(spark: SparkSession, target: Target) -> DataFrame:
@@ -102,8 +131,8 @@ def report_delivery_check(
     client), or rejected before it reaches any. With `preview`, each table's first rows are printed.
     """
     bank, warehouse = Bank(spark, data_dir), open_target(spark, target)
-    summary = Summary(bank.transactions, bank)
-    summary.write_reports(warehouse)
+    summary = Summary(as_tallies(bank.transactions), bank)
+    write_reports(summary.tallies, warehouse)
     if preview:
         preview_reports(spark, warehouse).show(len(REPORTS) * catalog_tables.PREVIEW_ROWS)
     inhabited = district_tallies(summary.by_account, bank.accounts).join(
@@ -138,7 +167,7 @@ def export_reports_delimited(
     """
     bank = Bank(spark, data_dir)
     database = catalog_database or catalog_tables.scratch_database(spark)
-    summary = Summary(bank.transactions, bank)
+    summary = Summary(as_tallies(bank.transactions), bank)
     tables = {
         report: catalog_tables.DelimitedTable(spark, f"`{database}`.{report.name}", columns, hive)
         for report, columns in DELIMITED_COLUMNS.items()

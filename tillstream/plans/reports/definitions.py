@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import ratio
-from tillstream.operators.enrich import DEMOGRAPHICS, with_account, with_residents
+from tillstream.operators.enrich import DEMOGRAPHICS, head_counts
 from tillstream.operators.frames import stack
 
 REFRESH_SECONDS = 10
@@ -78,6 +78,11 @@ def as_tallies(transactions: DataFrame) -> DataFrame:
     )
 
 
+def taken_back(tallies: DataFrame) -> DataFrame:
+    """The tallies that cancel these."""
+    return tallies.withColumns({name: -F.col(name) for name in _TALLIES})
+
+
 def tally_sums() -> list[Column]:
     """The aggregates that merge tallies into one."""
     return [F.sum(name).alias(name) for name in _TALLIES]
@@ -86,7 +91,7 @@ def tally_sums() -> list[Column]:
 def district_tallies(tallies: DataFrame, accounts: DataFrame) -> DataFrame:
     """One tally per district. An account is reduced to one row before it is joined, however busy."""
     by_account = tallies.groupBy("account_id").agg(*tally_sums())
-    return with_account(by_account, accounts).groupBy("district_id").agg(*tally_sums())
+    return by_account.join(accounts, "account_id").groupBy("district_id").agg(*tally_sums())
 
 
 def resident_tallies(tallies: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
@@ -96,10 +101,10 @@ def resident_tallies(tallies: DataFrame, accounts: DataFrame, clients: DataFrame
     the sums over all pairs of a transaction and a resident without forming any pair.
     """
     weight = F.col("client_count").cast("decimal(19,0)")
-    return with_residents(district_tallies(tallies, accounts), clients).select(
+    return district_tallies(tallies, accounts).join(head_counts(clients), "district_id").select(
         *DEMOGRAPHICS,
         (F.col("amount") * weight).cast("decimal(38,2)").alias("amount"),
-        (F.col("amount_count") * weight).cast("decimal(38,0)").alias("amount_count"),
+        *[(F.col(name) * weight).cast("decimal(38,0)").alias(name) for name in ("row_count", "amount_count")],
     )
 
 

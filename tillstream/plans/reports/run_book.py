@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import messages
@@ -9,12 +11,27 @@ from tillstream.plans.loading.dimensions import load_dimension_files
 from tillstream.plans.loading.publishing import read_history
 from tillstream.plans.reports.batch import report_row_counts
 from tillstream.plans.reports.definitions import BY_AGE_GENDER
+from tillstream.sources.filesystem import Location
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.sources.warehouse import Target, open_target
 from tillstream.streaming.feed import Feed
 from tillstream.streaming.reports import start_all_reports
 
 
+def _publish_once(history: DataFrame, origin: str, topic: Topic, warehouse: Warehouse) -> None:
+    """Publish the history unless the warehouse has recorded that the one from `origin` was published.
+
+    A folder topic takes all messages or none, so after a failure its end tells which it was.
+    """
+    record = warehouse.progress("published") / hashlib.sha256(f"{topic.name} {origin}".encode()).hexdigest()
+    end = [f"began_at_{topic.next_offset()}"] if isinstance(topic, FolderTopic) else []
+    if record.entries() in ([], end):
+        for name in end:
+            (record / name).touch()
+        topic.publish(messages.encode(history))
+        (record / "finished").touch()
+
+
 def files_to_reports(
     spark: SparkSession,
     data_dir: str,
@@ -26,16 +43,16 @@ def files_to_reports(
     """Load the dimension files, publish the history, and stream it into the four reports.
 
     The row count of each report goes to the table `report_row_counts`. The job fails if a report
-    that every message reaches stays empty although messages were published.
+    that every message reaches stays empty although messages were published. It is safe to run again:
+    each step finishes what is left, and a history is published to a target only once.
     """
     warehouse = open_target(spark, target)
     load_dimension_files(spark, data_dir, warehouse, source)
 
     history = read_history(spark, data_dir, history_files)
-    folder = FolderTopic(spark, warehouse.root)
-    (topic or folder).publish(messages.encode(history))
-    feed = Feed(topic or folder.spread_if_small(), warehouse, drain=True)
-    reports = start_all_reports(feed, dimensions=warehouse).result()
+    topic = topic or FolderTopic.from_settings(spark, warehouse.root)
+    _publish_once(history, Location(spark, history_files or data_dir).absolute(), topic, warehouse)
+    reports = start_all_reports(Feed(topic, warehouse, drain=True), dimensions=warehouse).result()
 
     counts = dict(warehouse.replace("report_row_counts", report_row_counts(spark, warehouse)).collect())
     empty = [name for name, rows in counts.items() if not rows and name != BY_AGE_GENDER.name]

@@ -128,6 +128,9 @@ STAGED_LINES = TableSpec(
         "delivered_at": "timestamp",
     },
 )
+TOPIC_BATCHES = TableSpec(
+    "topic_batches", {"batch_id": "bigint", "last_offset": "bigint", "started_at": "timestamp"}
+)
 
 # Labels to which the bank's systems attach a meaning.
 CREDIT = "credit"

@@ -65,7 +65,7 @@ class Bank(Warehouse):
     @property
     def topic(self) -> FolderTopic:
         """The retained transaction topic."""
-        return FolderTopic(self.spark, self.root, schemas.MESSAGES.name).spread_if_small()
+        return FolderTopic.from_settings(self.spark, self.root, schemas.MESSAGES.name)
 
     @property
     def transactions(self) -> DataFrame:

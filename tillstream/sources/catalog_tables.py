@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources import scratch
+from tillstream.sources.filesystem import Location, OwnFolder
 
 PREVIEW_ROWS = 20
 
@@ -17,8 +20,8 @@ PREVIEW_ROWS = 20
 _LIKE_NULL, _ESCAPED_LIKE_NULL = r"\A(\\+N)\z", r"\A\\(\\+N)\z"
 _CSV_FORMAT = r"""USING csv OPTIONS (sep '|', nullValue '\\N', escape '"', multiLine true, lineSep '\n',
     ignoreLeadingWhiteSpace false, ignoreTrailingWhiteSpace false)"""
-_HIVE_FORMAT = r"""ROW FORMAT DELIMITED FIELDS TERMINATED BY '|' ESCAPED BY '\\' STORED AS TEXTFILE
-    TBLPROPERTIES ('serialization.escape.crlf' = 'true')"""
+_HIVE_PROPERTIES = "TBLPROPERTIES ('serialization.escape.crlf' = 'true')"
+_HIVE_FORMAT = rf"ROW FORMAT DELIMITED FIELDS TERMINATED BY '|' ESCAPED BY '\\' STORED AS TEXTFILE {_HIVE_PROPERTIES}"
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -62,7 +65,7 @@ def narrow(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class DelimitedTable:
-    """A pipe-delimited text table with declared column types and an `overflowed` flag.
+    """A pipe-delimited text table with declared column types, and if `flagged` a column `overflowed`.
 
     With `hive` it is a Hive text table, which needs a session with Hive support. Otherwise it is a
     CSV table, which any catalog can hold. In both, labels survive unchanged.
@@ -72,16 +75,37 @@ class DelimitedTable:
     name: str
     columns: Mapping[str, str]
     hive: bool = False
+    flagged: bool = True
 
     def declare(self) -> None:
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        """Create the table if it is absent."""
+        columns = [f"`{name}` {kind}" for name, kind in self.columns.items()] + ["overflowed boolean"] * self.flagged
         layout = _HIVE_FORMAT if self.hive else _CSV_FORMAT
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, overflowed boolean) {layout}"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) {layout}")
 
     def append(self, rows: DataFrame) -> None:
-        append_to_table(self._relabel(narrow(rows, self.columns), _LIKE_NULL, r"\\$1"), self.name)
+        """Append by column name, narrowed to the types that the catalog declares."""
+        declared = {name: kind for name, kind in self.spark.table(self.name).dtypes if name != "overflowed"}
+        append_to_table(self._relabel(narrow(rows, declared), _LIKE_NULL, r"\\$1"), self.name)
+
+    def append_once(self, few_rows: DataFrame, file_name: str) -> None:
+        """Append the rows as one file of that name, unless the table has it already.
+
+        The file is written through a hidden twin of the table, and then enters it by a single rename.
+        """
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+        folder = Location(self.spark, unquote(json.loads(details)["location"]))
+        if not (folder / file_name).exists():
+            stage, twin = OwnFolder(folder, "_staging"), f"{self.name}_{uuid.uuid4().hex}"
+            self.spark.sql(f"CREATE TABLE {twin} LIKE {self.name} LOCATION {stage.as_sql()} {_HIVE_PROPERTIES}")
+            try:
+                replace(self, name=twin).append(few_rows.coalesce(1))
+                for written in stage.entries():
+                    (stage / written).move_to(folder / file_name)
+            finally:
+                self.spark.sql(f"DROP TABLE {twin}")
+                stage.remove()
+        self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         return self._relabel(self.spark.table(self.name), _ESCAPED_LIKE_NULL, "$1")

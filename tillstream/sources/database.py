@@ -77,6 +77,10 @@ class Database:
         """The result of a SELECT that the database runs, read over one connection."""
         return self._reader().option("query", select).load()
 
+    def select_statement(self, spec: TableSpec, columns: Sequence[str]) -> str:
+        """A SELECT of the columns for `query`, with this database's quotes and its name for the table."""
+        return f"SELECT {', '.join(map(self._quoted, columns))} FROM {self._name(spec.name)}"
+
     def read(self, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
         """The table, read in ranges of its key. Only the columns that are used are fetched."""
         table, key = self._name(spec.name), self._quoted(spec.key)

@@ -31,30 +31,26 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self._text}/{name}")
 
-    def _absolute(self) -> str:
+    def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
     def depth(self) -> int:
         """The number of parts of the absolute path, its scheme and host included."""
-        return len(re.split("/+", self._absolute()))
+        return len(re.split("/+", self.absolute()))
 
     def as_sql(self) -> str:
         """The absolute path as a SQL string literal."""
-        return "'" + self._absolute().replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + self.absolute().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_local(self) -> bool:
-        return self._absolute().startswith("file:")
+        return self.absolute().startswith("file:")
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def entries(self) -> list[str]:
         """The names in the folder that Spark would read; none if it is absent."""
         if not self.exists():

@@ -1,32 +1,58 @@
-"""A Parquet table of current rows that batches of changes are merged into."""
+"""A Parquet table of current rows that batches of changes are merged into, partition by partition."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.functions.dates import DAY, HOUR, floor_div, slot_number
 from tillstream.operators.frames import no_rows
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import balanced_join
 from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Warehouse
 
-Combine = Callable[[DataFrame], DataFrame]
+SHARD_ROWS = 50_000
 
 _MERGED_IN = "merged_in_batch"
-_SHARD_FOLDER = re.compile(r"shard_of_(\d+)=\d+")
+_ROWS_WORTH_A_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The name of a table's partition column, and its whole-number `value`, which must follow from the keys."""
+
+    column: str
+    value: Column
+
+    @classmethod
+    def single(cls) -> Partitioning:
+        """For a table of a few groups."""
+        return cls("part", F.lit(0))
+
+    @classmethod
+    def by_hour(cls, instant: str) -> Partitioning:
+        return cls("epoch_hour", slot_number(instant, HOUR))
+
+    @classmethod
+    def by_day(cls, instant: str) -> Partitioning:
+        return cls("epoch_day", slot_number(instant, DAY))
+
+    @classmethod
+    def by_range(cls, identifier: str, width: int) -> Partitioning:
+        """Null ids go with the range just below zero."""
+        return cls(f"range_of_{width}", F.coalesce(floor_div(F.col(identifier), width), F.lit(-1)))
 
 
 class KeyedTable:
-    """The rows are split into shards by a hash of `shard_by`; a merge rewrites only those it touches.
+    """A merge reads and rewrites only the partitions that its changes fall in.
 
-    `shard_by` must follow from the keys. The coarser it is (a day, a range of ids), the fewer
-    shards a batch touches. A new table gets `shards` shards, by default one per core; an existing
-    one keeps the number that its folders are named for.
+    Without a `partitioning`, rows are dealt into shards by a hash of their keys. When those outgrow
+    `shard_rows`, their number is at least doubled, so a changed key costs that many rows at most
+    however large the table is. A table of n shards numbers them from n to 2n - 1.
     """
 
     def __init__(
@@ -35,91 +61,101 @@ class KeyedTable:
         name: str,
         schema: StructType | str,
         keys: Sequence[str],
-        shard_by: Column | None = None,
-        shards: int | None = None,
+        partitioning: Partitioning | None = None,
+        shard_rows: int = SHARD_ROWS,
     ):
         self.warehouse, self.name, self.keys = warehouse, name, list(keys)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._partitioning, self._shard_rows = partitioning, shard_rows
+        self._column = partitioning.column if partitioning else "shard"
+        self._file_schema = StructType(list(self.schema)).add(_MERGED_IN, "long")
         warehouse.recover(name)
-        self._shards = (
-            self._existing_shards() or shards or warehouse.spark.sparkContext.defaultParallelism
-        )
-        self._shard_column = f"shard_of_{self._shards}"
-        hashed = F.xxhash64(*self.keys) if shard_by is None else F.xxhash64(shard_by)
-        self._shard = F.pmod(hashed, F.lit(self._shards)).cast("int")
+        self._shards = 1
+        for entry in warehouse.location(name).entries()[:1]:
+            column, _, value = entry.partition("=")
+            if column != self._column:
+                raise ValueError(f"{warehouse.path(name)} is not partitioned by {self._column}")
+            self._shards = 1 << max(int(value), 1).bit_length() - 1
 
     def exists(self) -> bool:
         return self.warehouse.location(self.name).exists()
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return no_rows(self.warehouse.spark, self.schema)
-        return self._stored().select(*self.schema.names)
+        return self._whole().select(*self.schema.names)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table's first rows, all or none."""
+    def create(self, rows: DataFrame, count: int) -> None:
+        """Write the table's first rows, all or none. There are about `count` of them."""
         if self.exists():
             raise FileExistsError(self.warehouse.path(self.name))
-        self._write(rows)
+        self._shards = self._shards_for(count)
+        self._write(rows, count, self._shards, whole=True)
+
+    def update(
+        self, changes: DataFrame, merged: Callable[[DataFrame, Snapshot], DataFrame], batch_id: int | None = None
+    ) -> None:
+        """Replace the partitions that the changes fall in by what `merged` makes of their rows and the changes."""
+        with Snapshot(self._typed(changes), "changes", touched=F.collect_set(self._partition())) as snapshot:
+            if not snapshot.count:
+                return
+            touched = list(snapshot.figures["touched"])
+            stored = self.warehouse.partitions(self.name, self._column, touched, self._file_schema)
+            count, last_batch = stored.agg(F.count("*"), F.max(_MERGED_IN)).first() if self.exists() else (0, None)
+            if None not in (batch_id, last_batch) and batch_id <= last_batch:
+                return
+            resharded = False
+            # The touched shards tell when it is worth counting them all.
+            if self._shards_for(count * self._shards // len(touched) + snapshot.count) > self._shards:
+                total = self._whole().count()
+                if resharded := self._shards_for(total + snapshot.count) > self._shards:
+                    self._shards = self._shards_for(total + snapshot.count)
+                    stored, count, touched = self._whole(), total, range(self._shards)
+            rows = merged(stored.select(*self.schema.names), snapshot)
+            self._write(rows, count + snapshot.count, len(touched), resharded, batch_id)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows that have a changed key, and insert the rest; fits `foreachBatch`."""
+
+        def upserted(stored: DataFrame, snapshot: Snapshot) -> DataFrame:
+            return balanced_join(stored, snapshot, self.keys, "left_anti", match_nulls=True).unionByName(snapshot.rows)
+
+        self.update(changes, upserted)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Reduce the stored rows and the changes together. With a `batch_id`, a repeat of the batch is ignored."""
+        self.update(changes, lambda stored, snapshot: combine(stored.unionByName(snapshot.rows)), batch_id)
+
+    def add_once(
+        self, increments: DataFrame, batch_id: int, tidy: Callable[[DataFrame], DataFrame] = lambda sums: sums
+    ) -> None:
+        """Add every column but the keys to its stored value and `tidy` the sums, unless this batch was added."""
+
+        def summed(rows: DataFrame) -> DataFrame:
+            values = (name for name in self.schema.names if name not in self.keys)
+            return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in values])
+
+        self.merge(summed(increments), lambda rows: tidy(summed(rows)), batch_id)
+
+    def _partition(self) -> Column:
+        if self._partitioning:
+            return self._partitioning.value.cast("long")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._shards)) + self._shards
+
+    def _whole(self) -> DataFrame:
         if not self.exists():
-            self._write(changes, batch_id)
-            return
-        with self._with_touched_shards(changes) as (changes, stored):
-            self._write(upserted(stored.select(*self.schema.names), changes, self.keys), batch_id)
-
-    def merge_once(self, changes: DataFrame, batch_id: int, combine: Combine) -> None:
-        """Reduce stored rows and changes together with `combine`, unless this batch was merged."""
-        changes = combine(changes)
-        if not self.exists():
-            self._write(changes, batch_id)
-            return
-        with self._with_touched_shards(changes) as (changes, stored):
-            if stored.where(F.col(_MERGED_IN) >= batch_id).isEmpty():
-                together = changes.unionByName(stored.select(*self.schema.names))
-                self._write(combine(together), batch_id)
-
-    def add_once(self, increments: DataFrame, batch_id: int) -> None:
-        """Add every column but the keys to its stored value, unless this batch was added."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self.merge_once(increments, batch_id, lambda rows: rows.groupBy(*self.keys).agg(*sums))
-
-    def _existing_shards(self) -> int | None:
-        entries = self.warehouse.location(self.name).entries()
-        if not entries:
-            return None
-        if folder := _SHARD_FOLDER.fullmatch(entries[0]):
-            return int(folder[1])
-        raise ValueError(f"{self.warehouse.path(self.name)} holds a table without shards")
-
-    def _stored(self) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_MERGED_IN, "long").add(self._shard_column, "integer")
-        return self.warehouse.spark.read.schema(schema).parquet(self.warehouse.path(self.name))
-
-    @contextmanager
-    def _with_touched_shards(self, changes: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The changes, computed only once, and the stored rows of the shards that they fall in."""
-        with Snapshot(changes, "changes", shards=F.collect_set(self._shard)) as snapshot:
-            touched = ", ".join(map(str, snapshot.figures["shards"])) or "NULL"
-            yield snapshot.rows, self._stored().where(f"{self._shard_column} IN ({touched})")
-
-    def _write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        rows = rows.select(
-            *[F.col(column.name).cast(column.dataType) for column in self.schema],
-            F.lit(batch_id).cast("bigint").alias(_MERGED_IN),
-            self._shard.alias(self._shard_column),
-        )
-        # Rebalancing also splits an outsize shard, but stateful streams run without it.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", self._shard_column)
-        else:
-            rows = rows.repartitionById(self._shards, F.col(self._shard_column))
-        self.warehouse.rewrite(self.name, rows, self._shard_column, keep_others=True)
-
-
-def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes, and the stored rows whose key is not among them."""
-    untouched = lookup_join(stored, changes.select(*keys), keys, "left_anti", match_nulls=True)
-    return changes.unionByName(untouched)
+            return no_rows(self.warehouse.spark, self._file_schema)
+        return self.warehouse.spark.read.schema(self._file_schema).parquet(self.warehouse.path(self.name))
+
+    def _shards_for(self, count: int) -> int:
+        return 1 if self._partitioning else 1 << (count // self._shard_rows).bit_length()
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+
+    def _write(self, rows: DataFrame, count: int, partitions: int, whole: bool, batch_id: int | None = None) -> None:
+        rows = self._typed(rows).withColumns({_MERGED_IN: F.lit(batch_id).cast("long"), self._column: self._partition()})
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        tasks = max(min(partitions + count // _ROWS_WORTH_A_TASK, cores), 1 + count // _MOST_ROWS_PER_TASK)
+        # Ranges hold equally many rows, so a busy hour, or the copies of one key, are shared among the writers.
+        dealt = rows.withColumn("_origin", F.spark_partition_id())
+        dealt = dealt.repartitionByRange(tasks, self._column, *self.keys, "_origin").drop("_origin")
+        self.warehouse.rewrite(self.name, dealt, self._column, keep_others=not whole)

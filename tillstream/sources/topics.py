@@ -17,9 +17,9 @@ from tillstream.sources.filesystem import Location
 
 DEFAULT_TOPIC = "trans"
 EARLIEST, LATEST = "earliest", "latest"
+MIN_PARTITIONS_SETTING = "spark.tillstream.topic.minPartitions"
+FILES_PER_BATCH_SETTING = "spark.tillstream.topic.maxFilesPerBatch"
 
-_ROW_GROUP_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
 _OFFSET_BITS = 48
 
 
@@ -40,22 +40,21 @@ class FolderTopic:
     max_files_per_batch: int | None = None
     min_partitions: int | None = None
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, folder: str, name: str = DEFAULT_TOPIC) -> FolderTopic:
+        """The topic, read as the session's `spark.tillstream.topic.*` settings say."""
+        return cls(
+            spark,
+            folder,
+            name,
+            max_files_per_batch=int(spark.conf.get(FILES_PER_BATCH_SETTING, "1000")),
+            min_partitions=int(spark.conf.get(MIN_PARTITIONS_SETTING, "0")),
+        )
+
     @property
     def _location(self) -> Location:
         return Location(self.spark, f"{self.folder}/{self.name}.parquet")
 
-    def size(self) -> int:
-        """The bytes that the retained messages take up."""
-        return self._location.size()
-
-    def spread_if_small(self) -> FolderTopic:
-        """Set `min_partitions` if the topic has too few row groups to keep every core decoding."""
-        size, cores = self.size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
-            return self
-        return replace(self, min_partitions=tasks)
-
     def read(self) -> DataFrame:
         """Every retained message."""
         return self._spread(self.spark.read.schema(MESSAGES.ddl).parquet(str(self._location)))
@@ -80,7 +79,7 @@ class FolderTopic:
         """Append one message per row. Offsets rise from call to call and have gaps."""
         self.append(
             messages.select(
-                (F.monotonically_increasing_id() + self._next_offset()).alias("msg_offset"),
+                (F.monotonically_increasing_id() + self.next_offset()).alias("msg_offset"),
                 "value",
                 F.current_timestamp().alias("timestamp"),
             )
@@ -95,7 +94,8 @@ class FolderTopic:
             return messages
         return messages.repartition(self.min_partitions, "msg_offset")
 
-    def _next_offset(self) -> int:
+    def next_offset(self) -> int:
+        """One more than the greatest offset so far."""
         if not self._location.entries():
             return 0
         return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
@@ -106,7 +106,7 @@ class FolderTopic:
         # Resolved once: a restart must not skip what arrived while the job was down.
         pinned = checkpoints / "first_offset"
         if not pinned.entries():
-            (pinned / str(self._next_offset())).touch()
+            (pinned / str(self.next_offset())).touch()
         return int(pinned.entries()[0])
 
 

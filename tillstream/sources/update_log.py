@@ -77,9 +77,20 @@ class UpdateLog:
         return entries.groupBy(*self.keys).agg(*_newest(values))
 
     def create_current_view(self) -> str:
-        """Offer `current` to SQL as the temporary view `NAME_current`, and return that name."""
-        view = f"{self.name}_current"
-        self.current().createOrReplaceTempView(view)
+        """Offer `current` to SQL as the temporary view `NAME_current`, and return that name.
+
+        The view names the log's folder, which is listed anew for each query. So it follows appends
+        and compaction.
+        """
+        if not self.exists():
+            # The view finds its columns in the files, so even a log without rows needs one.
+            self.warehouse.replace_partition(self.name, _SEGMENT, _BULK_SEGMENT, self.read().limit(0))
+        view, folder = f"{self.name}_current", self.warehouse.path(self.name).replace("`", "``")
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        values = ", ".join(f"max_by(`{name}`, batch_id) AS `{name}`" for name in self.current().columns[len(self.keys) :])
+        self.warehouse.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {keys}, {values} FROM parquet.`{folder}` GROUP BY {keys}"
+        )
         return view
 
     def compact(self) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstream.operators.frames import no_rows
 from tillstream.schemas import TableSpec
 from tillstream.sources import scratch
 from tillstream.sources.filesystem import Location, OwnFolder
@@ -52,6 +54,10 @@ class Warehouse:
         """Where streams save their progress: one folder per source, and in it one per table."""
         return Location(self.spark, f"{self.root}/_checkpoints")
 
+    def progress(self, job: str) -> Location:
+        """Where a batch job notes the steps that it has finished, as empty files."""
+        return Location(self.spark, f"{self.root}/_progress/{job}")
+
     def is_streamed(self, name: str) -> bool:
         """Whether a streaming job keeps the table."""
         return any((self.checkpoints / source / name).exists() for source in self.checkpoints.entries())
@@ -63,9 +69,11 @@ class Warehouse:
     def is_partitioned(self, name: str) -> bool:
         return any("=" in entry for entry in self.location(name).entries())
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """One of the bank's tables, with its declared columns."""
-        return self.spark.read.schema(spec.ddl).parquet(self.path(spec.name)).selectExpr(*spec.columns)
+    def read(self, spec: TableSpec, files: Iterable[str] | None = None) -> DataFrame:
+        """One of the bank's tables, or just some of its files, with its declared columns."""
+        table = self.path(spec.name)
+        paths = [table] if files is None else [f"{table}/{file}" for file in files]
+        return self.spark.read.schema(spec.ddl).parquet(*paths).selectExpr(*spec.columns)
 
     def table(self, name: str) -> DataFrame:
         """Any table, as it is now."""
@@ -79,6 +87,12 @@ class Warehouse:
         schema = StructType([field for field in self._schemas[name] if field.name != column])
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{column}={value:d}")
 
+    def partitions(self, name: str, column: str, values: Iterable[int], schema: StructType) -> DataFrame:
+        """Those of the named partitions that exist, read without listing the others."""
+        folders = (self.location(name) / f"{column}={value:d}" for value in values)
+        present = [str(folder) for folder in folders if folder.exists()]
+        return self.spark.read.schema(schema).parquet(*present) if present else no_rows(self.spark, schema)
+
     def stream(self, name: str) -> DataFrame:
         """The rows of an append-only table as a stream."""
         return self.spark.readStream.schema(self.table(name).schema).parquet(self.path(name))
@@ -88,9 +102,9 @@ class Warehouse:
         self.location(name).make_folder()
         self._record(name, schema, partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
-        self._record(name, rows.schema)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        rows.write.mode("append").parquet(self.path(name), partitionBy=partition_by)
+        self._record(name, rows.schema, partition_by)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content and return the table. They must not be read from it."""

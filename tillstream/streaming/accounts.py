@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import MICROS_PER_SECOND, slot_number
+from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, slot_number
 from tillstream.operators.frames import having
 from tillstream.schemas import MONEY_TOTAL
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.keyed_table import SHARD_ROWS, KeyedTable, Partitioning
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
 
 SESSION_GAP_SECONDS = 300
 
 
-def start_current_balances(feed: Feed) -> RunningJob:
+def start_current_balances(feed: Feed, shard_rows: int = SHARD_ROWS) -> RunningJob:
     """Keep each account's latest balance, by booking day, then trans_id, then offset.
 
-    An old booking that arrives late is counted, but never replaces a newer balance.
+    An old booking that arrives late is counted, but never replaces a newer balance. The running values
+    are Spark's state. For each account that it changes, a batch rewrites one shard of up to `shard_rows` rows.
     """
     latest = F.max(F.struct("transaction_date", "trans_id", "msg_offset", "balance"))
     balances = (
@@ -29,12 +30,12 @@ def start_current_balances(feed: Feed) -> RunningJob:
             F.count("*").alias("message_count"),
         )
     )
-    table = KeyedTable(feed.warehouse, "current_balances", balances.schema, ["account_id"])
+    table = KeyedTable(feed.warehouse, "current_balances", balances.schema, ["account_id"], shard_rows=shard_rows)
     return RunningJob([feed.for_each_update(table.name, balances, table.upsert)], table.read)
 
 
-def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join an account's pieces of activity that lie at most `gap_seconds` apart.
+def join_sessions(pieces: DataFrame, gap_seconds: int, within: Column) -> DataFrame:
+    """Join an account's pieces of activity that lie at most `gap_seconds` apart and agree in `within`.
 
     Pieces that start in the same period of that length always belong together. They are joined
     first, before any shuffle, so an account sorts one row per period however many messages it has.
@@ -45,22 +46,26 @@ def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
         F.sum("message_count").alias("message_count"),
         F.sum("transaction_amount").alias("transaction_amount"),
     ]
-    in_time = Window.partitionBy("account_id").orderBy("session_start")
+    in_time = Window.partitionBy("account_id", "within").orderBy("session_start")
     reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("session_start") - F.unix_micros(reach)
     return (
-        pieces.groupBy("account_id", slot_number("session_start", gap_seconds))
+        pieces.groupBy("account_id", within.alias("within"), slot_number("session_start", gap_seconds))
         .agg(*joined)
         .withColumn("after_pause", pause > F.lit(gap_seconds * MICROS_PER_SECOND))
         .withColumn("session", F.count_if("after_pause").over(in_time))
-        .groupBy("account_id", "session")
+        .groupBy("account_id", "within", "session")
         .agg(*joined)
-        .drop("session")
+        .drop("within", "session")
     )
 
 
 def start_account_sessions(feed: Feed, gap_seconds: int = SESSION_GAP_SECONDS) -> RunningJob:
-    """Keep each account's bursts of activity. A late message may extend a session or join two."""
+    """Keep each account's bursts of activity. A late message may extend a session or join two.
+
+    The table `hourly_sessions` holds the sessions cut at each full hour, so a batch rewrites only the
+    hours of its own messages, even if a session has lasted for weeks. Reading joins them up again.
+    """
     pieces = having(feed.transactions(), "account_id").select(
         "account_id",
         F.col("timestamp").alias("session_start"),
@@ -68,13 +73,21 @@ def start_account_sessions(feed: Feed, gap_seconds: int = SESSION_GAP_SECONDS) -
         F.lit(1).cast("bigint").alias("message_count"),
         F.col("amount").cast(MONEY_TOTAL).alias("transaction_amount"),
     )
-    keys = ["account_id", "session_start"]
-    table = KeyedTable(feed.warehouse, "account_sessions", pieces.schema, keys, F.col("account_id"))
+    by_hour = Partitioning.by_hour("session_start")
+    table = KeyedTable(feed.warehouse, "hourly_sessions", pieces.schema, ["account_id", "session_start"], by_hour)
+
+    def within_hours(rows: DataFrame) -> DataFrame:
+        return join_sessions(rows, gap_seconds, by_hour.value)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge_once(batch, batch_id, lambda rows: join_sessions(rows, gap_seconds))
+        table.merge(within_hours(batch), within_hours, batch_id)
+
+    def whole_sessions() -> DataFrame:
+        first, last = (F.pmod(F.unix_seconds(end), F.lit(HOUR)) for end in ("session_start", "session_end"))
+        hourly, near_a_cut = table.read(), (first <= gap_seconds) | (last >= HOUR - gap_seconds)
+        return hourly.where(~near_a_cut).union(join_sessions(hourly.where(near_a_cut), gap_seconds, F.lit("")).to(table.schema))
 
-    return RunningJob([feed.for_each_batch(table.name, pieces, add_batch)], table.read)
+    return RunningJob([feed.for_each_batch(table.name, pieces, add_batch)], whole_sessions)
 
 
 def stream_current_balances(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:

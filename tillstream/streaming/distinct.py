@@ -1,47 +1,87 @@
 """Running totals that count each transaction once, however often it is sent.
 
-A repeat may come at any time, so ids are never forgotten. They are kept in a Parquet table, of
-which a batch scans one column within the range of its own ids.
+The message with the least offset counts, in whatever order messages arrive. A repeat may come at any
+time, so ids are never forgotten. They are Spark's keyed state, of which a batch touches only its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.text import blank_to_null
-from tillstream.operators.frames import having
+from tillstream.operators.frames import having, stack
 from tillstream.operators.joins import prefiltered
 from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.bank import Bank
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.keyed_table import KeyedTable, Partitioning
 from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Target
-from tillstream.streaming.feed import Feed, RunningJob
+from tillstream.streaming.feed import Feed, RunningJob, Sink
 from tillstream.streaming.memory import BatchMemory
 
 _PERIOD = ("transaction_year", "transaction_month")
 _TREND = (
     "transaction_year int, transaction_month int, transaction_count bigint, "
-    f"transaction_amount {MONEY_TOTAL}, repeats_dropped bigint"
+    f"transaction_amount {MONEY_TOTAL}, repeats_dropped bigint, amount_count bigint"
 )
-_TOTALS = f"operation string, history_count bigint, new_count bigint, total {MONEY_TOTAL}"
+_TOTALS = f"operation string, history_count bigint, new_count bigint, total {MONEY_TOTAL}, amount_count bigint"
+
 
+def _follow_winners(
+    feed: Feed, table: str, columns: Sequence[str], sink: Sink, excluded_ids: DataFrame | None = None
+) -> StreamingQuery:
+    """Hand the sink what each batch changes about the messages that count.
 
-def _sightings(batch: DataFrame) -> Snapshot:
-    """One row per trans_id of the batch: its first message, and the number of its `messages`."""
-    details = [name for name in batch.columns if name not in ("trans_id", "msg_offset")]
-    firsts = batch.groupBy("trans_id").agg(
-        F.count("*").alias("messages"), *[F.min_by(name, "msg_offset").alias(name) for name in details]
+    A row has the `columns` of such a message, a `sign`, and a number of `messages` with its id. The sign is
+    1 if it counts from now on, -1 if it no longer does, and 0 if it was only repeated. Values that have
+    counted are logged, and the log is read only when a smaller offset arrives late with other values.
+    """
+    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", F.struct(*columns).alias("values"))
+    counted = BatchMemory(feed, f"{table}_winners", rows.schema, "trans_id")
+    sightings = rows if excluded_ids is None else stack([rows, excluded_ids])
+    state = sightings.groupBy("trans_id").agg(
+        F.count("*").alias("total"),
+        F.min(F.struct("msg_offset", "values")).alias("winner"),
+        (F.min("values") != F.max("values")).alias("varies"),
     )
-    return Snapshot(firsts, "sightings", low=F.min("trans_id"), high=F.max("trans_id"))
+    # The state says how things stand after a batch; the batch's own rows tell what of that is new.
+    # An excluded id has no offset, which makes it the winner for good.
+    updates = stack([having(state.select("*", "winner.*"), "msg_offset").drop("winner"), rows.selectExpr("trans_id", "msg_offset AS seen")])
+    after = [F.max(name).alias(name) for name in ("msg_offset", "values", "total", "varies")]
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        by_id = (
+            batch.groupBy("trans_id")
+            .agg(*after, F.count("seen").alias("arrived"), F.min("seen").alias("least"))
+            .withColumn("replaces", F.expr("arrived < total AND least = msg_offset AND varies"))
+            .withColumn("starts", F.expr("arrived = total OR replaces"))
+        )
+        replaced = F.when(F.col("replaces"), F.col("trans_id"))
+        with Snapshot(by_id, "ids", replaced=F.count(replaced), low=F.min(replaced), high=F.max(replaced)) as ids:
+            counted.add(ids.rows.where("starts").select(*rows.columns), batch_id)
+            changes = ids.rows.selectExpr("values.*", "int(starts) AS sign", "if(starts, total, arrived) AS messages")
+            if ids.figures["replaced"]:
+                ousting = ids.rows.where("replaces").selectExpr("trans_id", "arrived - total AS messages")
+                in_range = counted.before(batch_id).where(F.col("trans_id").between(ids.figures["low"], ids.figures["high"]))
+                ousted = (
+                    prefiltered(in_range, ousting.select("trans_id"), ids.figures["replaced"])
+                    .groupBy("trans_id")
+                    .agg(F.min_by("values", "msg_offset").alias("values"))
+                )
+                changes = changes.union(ousted.join(ousting, "trans_id").selectExpr("values.*", "-1", "messages"))
+            sink(changes, batch_id)
 
+    return feed.for_each_update(table, updates, add_batch)
 
-def _candidates(table: DataFrame, sightings: Snapshot) -> DataFrame:
-    """The rows of a large table that may have one of the batch's ids."""
-    in_range = table.where(F.col("trans_id").between(sightings.figures["low"], sightings.figures["high"]))
-    return prefiltered(in_range, sightings.rows.select("trans_id"), sightings.count)
+
+def _without_leftovers(sums: DataFrame, rows: str, amount: str) -> DataFrame:
+    """Once all of a group's rows, or all its amounts, have been taken back, it has none and not zero."""
+    return sums.where(f"{rows} > 0").withColumn(amount, F.when(F.col("amount_count") > 0, F.col(amount)))
 
 
 def start_distinct_trend(feed: Feed) -> RunningJob:
@@ -49,47 +89,46 @@ def start_distinct_trend(feed: Feed) -> RunningJob:
 
     Later messages add to `repeats_dropped` in the group of the first, even if their date differs.
     """
-    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", *_PERIOD, "amount")
-    trend = KeyedTable(feed.warehouse, "distinct_trend", _TREND, _PERIOD, shards=1)
-    seen = BatchMemory(feed, "distinct_trend_ids", rows.select("trans_id", *_PERIOD).schema, "trans_id")
-    period, is_new = F.struct(*_PERIOD), F.col("first").isNull()
-    increments = [
-        *[F.coalesce("first", period)[name].alias(name) for name in _PERIOD],
-        is_new.cast("int").alias("transaction_count"),
-        F.when(is_new, F.col("amount")).alias("transaction_amount"),
-        (F.col("messages") - is_new.cast("int")).alias("repeats_dropped"),
-    ]
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with _sightings(batch) as sightings:
-            earlier = _candidates(seen.before(batch_id), sightings).select("trans_id", period.alias("first"))
-            with Snapshot(sightings.rows.join(earlier, "trans_id", "left"), "ids") as ids:
-                trend.add_once(ids.rows.select(*increments), batch_id)
-                seen.add(ids.rows.where(is_new).select("trans_id", *_PERIOD), batch_id)
+    trend = KeyedTable(feed.warehouse, "distinct_trend", _TREND, _PERIOD, Partitioning.single())
+
+    def add(changes: DataFrame, batch_id: int) -> None:
+        increments = changes.selectExpr(
+            *_PERIOD,
+            "sign AS transaction_count",
+            "sign * amount AS transaction_amount",
+            "messages - sign AS repeats_dropped",
+            "nvl2(amount, sign, 0) AS amount_count",
+        )
+        trend.add_once(increments, batch_id, lambda sums: _without_leftovers(sums, "transaction_count", "transaction_amount"))
 
-    return RunningJob([feed.for_each_batch(trend.name, rows, add_batch)], trend.read)
+    query = _follow_winners(feed, trend.name, [*_PERIOD, "amount"], add)
+    return RunningJob([query], lambda: trend.read().drop("amount_count"))
 
 
 def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
-    """Total the history by operation, once, and then add each transaction that it does not have."""
-    rows = having(feed.transactions(), "trans_id").select("trans_id", "msg_offset", "operation", "amount")
-    totals = KeyedTable(feed.warehouse, "caught_up_totals", _TOTALS, ["operation"], shards=1)
-    added = BatchMemory(feed, "caught_up_transactions", rows.drop("msg_offset").schema, "trans_id")
+    """Total the history by operation, once, and then add each transaction that it does not have.
+
+    The history's ids enter the state with the first batch. No later batch reads the history.
+    """
+    warehouse, known_ids = feed.warehouse, "caught_up_history_ids"
+    totals = KeyedTable(warehouse, "caught_up_totals", _TOTALS, ["operation"], Partitioning.single())
     feed.claim(totals.name)
     if not totals.exists():
-        by_operation = history.groupBy(blank_to_null("operation").alias("operation"))
-        starting = by_operation.agg(F.count("*").alias("history_count"), F.sum("amount").alias("total"))
-        totals.create(starting.withColumn("new_count", F.lit(0)))
+        warehouse.replace(known_ids, having(history, "trans_id").select("trans_id"))
+        starting = history.groupBy(blank_to_null("operation").alias("operation")).agg(
+            F.count("*").alias("history_count"), F.sum("amount").alias("total"), F.count("amount").alias("amount_count")
+        )
+        totals.create(starting.withColumn("new_count", F.lit(0)), count=1)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with _sightings(batch) as sightings:
-            counted = history.select("trans_id").union(added.before(batch_id).select("trans_id"))
-            unknown = sightings.rows.join(_candidates(counted, sightings).distinct(), "trans_id", "left_anti")
-            new = added.add(unknown.drop("messages"), batch_id)
-        increments = new.selectExpr("operation", "0 AS history_count", "1 AS new_count", "amount AS total")
-        totals.add_once(increments, batch_id)
-
-    return RunningJob([feed.for_each_batch(totals.name, rows, add_batch)], totals.read)
+    def add(changes: DataFrame, batch_id: int) -> None:
+        increments = changes.where("sign != 0").selectExpr(
+            *("operation", "0 AS history_count", "sign AS new_count"),
+            *("sign * amount AS total", "nvl2(amount, sign, 0) AS amount_count"),
+        )
+        totals.add_once(increments, batch_id, lambda sums: _without_leftovers(sums, "history_count + new_count", "total"))
+
+    query = _follow_winners(feed, totals.name, ["operation", "amount"], add, warehouse.stream(known_ids))
+    return RunningJob([query], lambda: totals.read().drop("amount_count"))
 
 
 def start_approx_distinct(feed: Feed) -> RunningJob:

@@ -16,14 +16,15 @@ from tillstream.functions.dates import BASE_YEAR
 from tillstream.operators import messages
 from tillstream.sources.bank import Bank
 from tillstream.sources.filesystem import Location
-from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.sources.topics import Topic
 from tillstream.sources.update_log import UpdateLog
-from tillstream.sources.warehouse import ScratchWarehouse, Target, Warehouse, open_target
+from tillstream.sources.warehouse import Target, Warehouse, open_target
 
 Sink = Callable[[DataFrame, int], None]
 
+COMPACT_EVERY = 1_000
+
 _POLL_SECONDS = 0.2
-_TOPIC_BYTES_PER_STATE_PARTITION = 2 << 20
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING, _CLASSES = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
 
@@ -85,7 +86,7 @@ class Feed:
         refresh_seconds: replaces each job's own refresh interval; 0 for as soon as possible.
         base_year: the first of the hundred years that two-digit years stand for.
         show_batches: print the first rows that each batch adds to a report.
-        compact_every: shrink a report's log to a row per group and hour after this many batches.
+        compact_every: shrink a report's log to a row per group and hour after this many batches; 0 for never.
         state_partitions: how widely a new query spreads its state, for good; by default over the
             session's shuffle partitions.
         landed_in: read the decoded messages from this table instead of the topic; see `land`.
@@ -97,7 +98,7 @@ class Feed:
     refresh_seconds: float | None = None
     base_year: int = BASE_YEAR
     show_batches: bool = False
-    compact_every: int | None = None
+    compact_every: int = COMPACT_EVERY
     state_partitions: int | None = None
     landed_in: str | None = None
 
@@ -137,6 +138,18 @@ class Feed:
             job.wait()
         return job, replace(self, landed_in=table)
 
+    def thin_out(self, table: str, rows: DataFrame) -> tuple[StreamingQuery, DataFrame]:
+        """Pass a stream through a table without the copies within each batch. A repeated batch comes twice.
+
+        On a stream, `dropDuplicates` shuffles every row, so a flood of copies would all reach one task.
+        Within a batch, each task drops its own copies first. Returns the query and the thinned stream.
+        """
+        self.warehouse.declare(table, rows.schema)
+        query = self.for_each_batch(table, rows, lambda batch, _: self.warehouse.append(table, batch.distinct()))
+        if self.drain:
+            query.awaitTermination()
+        return query, self.warehouse.stream(table)
+
     def open_log(self, name: str, keys: Sequence[str], report_schema: StructType) -> UpdateLog:
         """The update log of a running report, created if absent."""
         log = UpdateLog(self.warehouse, name, keys, self.show_batches, self.compact_every)
@@ -163,15 +176,7 @@ class Feed:
         per task and group, and a batch commits one state file instead of one per shuffle partition.
         """
         writer = aggregate.writeStream.outputMode("update").foreachBatch(sink)
-        return self._start(table, writer, refresh_seconds, 1 if few_groups else self._state_partitions())
-
-    def _state_partitions(self) -> int | None:
-        short_lived = isinstance(self.warehouse, ScratchWarehouse) and isinstance(self.topic, FolderTopic)
-        if self.state_partitions or not short_lived:
-            return self.state_partitions
-        # State that ends with the session need not leave room for the topic to grow.
-        needed = 1 + self.topic.size() // _TOPIC_BYTES_PER_STATE_PARTITION
-        return min(needed, int(self.warehouse.spark.conf.get(_STATE_PARTITIONS)))
+        return self._start(table, writer, refresh_seconds, 1 if few_groups else self.state_partitions)
 
     def _start(
         self, table: str, writer: DataStreamWriter, refresh_seconds: float, state_partitions: int | None = None

@@ -28,16 +28,27 @@ def start_quarantine(feed: Feed) -> RunningJob:
     return feed.append_to("rejected_messages", messages.rejected(feed.decoded()))
 
 
+def enriched(transactions: DataFrame, dimensions: Store) -> DataFrame:
+    """The transactions of known accounts, with account, district and region as they are now."""
+    return with_district(with_account(transactions, dimensions.read(ACCOUNTS)), dimensions.read(DISTRICTS))
+
+
 def start_enrichment(feed: Feed, dimensions: Store) -> RunningJob:
     """Land the transactions of known accounts, with account, district and region.
 
-    Dimension files are listed when the job starts, whereas a database is read anew for each batch.
+    The dimensions are read anew for each batch, so an account counts from the batch after it was added.
+    A batch is one partition of the table, which a repeat of it overwrites.
     """
+    name, warehouse = "enriched_transactions", feed.warehouse
     transactions = feed.transactions().select(
         "msg_offset", "timestamp", "trans_id", "account_id", "transaction_date", "operation", "amount"
     )
-    enriched = with_district(with_account(transactions, dimensions.read(ACCOUNTS)), dimensions.read(DISTRICTS))
-    return feed.append_to("enriched_transactions", enriched)
+    warehouse.declare(name, enriched(transactions, dimensions).schema.add("batch_id", "long"), "batch_id")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partition(name, "batch_id", batch_id, enriched(batch, dimensions))
+
+    return RunningJob([feed.for_each_batch(name, transactions, add_batch)], lambda: warehouse.table(name).drop("batch_id"))
 
 
 def archive_messages(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:

@@ -1,58 +1,139 @@
-"""The age and gender report over accounts and clients that change while it runs."""
+"""Streams over accounts and clients that delivered files change while they run."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.plans.loading.dimensions import copy_missing_tables
-from tillstream.plans.loading.merges import refresh_dimension
+from tillstream.operators.frames import having, stack
+from tillstream.operators.joins import lookup_join
+from tillstream.operators.staged_files import VERSION, newest_versions, parse_lines, versioned
+from tillstream.plans.loading.quarantine import quarantine
 from tillstream.plans.reports.definitions import BY_AGE_GENDER, as_tallies, tally_sums
-from tillstream.schemas import ACCOUNTS, CLIENTS
+from tillstream.schemas import ACCOUNTS, CLIENTS, TableSpec
 from tillstream.session import in_parallel
 from tillstream.sources.bank import Bank
+from tillstream.sources.keyed_table import SHARD_ROWS, KeyedTable
 from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.feed import Feed, RunningJob
+from tillstream.streaming.memory import BatchMemory
 from tillstream.streaming.reports import RunningMeans
 
-_CHANGING = (ACCOUNTS, CLIENTS)
-_REFRESHES_TABLE = "dimension_refreshes"
+_FILE = ["delivery_id", "file_name", "delivered_at"]
+_APPLIED = "delivery_id bigint, file_name string, delivered_at timestamp, batch_id bigint"
 
 
-def apply_deliveries(bank: Bank, warehouse: Warehouse, until_micros: int) -> None:
-    """Upsert the account and client lines delivered since the last refresh and up to an instant.
+class LiveDimensions:
+    """One job's own copies of some dimensions, `JOB_TABLE`, into which it merges delivered files.
 
-    A refresh is recorded once it is complete, so one that was cut off is made again.
+    A row remembers the line it came from, so a file that is staged late is applied without undoing a
+    newer one. It also remembers the batch that it has been `known_since`; -1 for a stored row.
     """
-    delivered = F.unix_micros("delivered_at")
-    due = bank.deliveries().where(F.col("file_name").isin([spec.file_name for spec in _CHANGING]))
-    due = due.where(delivered <= until_micros)
-    if warehouse.has(_REFRESHES_TABLE):
-        due = due.where(delivered > warehouse.table(_REFRESHES_TABLE).agg(F.max(delivered)).first()[0])
-    if due.isEmpty():
-        return
-    in_parallel(bank.spark, lambda spec: refresh_dimension(due, spec, bank, warehouse), _CHANGING)
-    warehouse.append(_REFRESHES_TABLE, due.agg(F.max("delivered_at").alias("delivered_at")))
+
+    def __init__(self, bank: Bank, warehouse: Warehouse, job: str, specs: Sequence[TableSpec], shard_rows: int = SHARD_ROWS):
+        self._bank, self._warehouse, self._applied = bank, warehouse, f"{job}_applied_files"
+        warehouse.declare(self._applied, StructType.fromDDL(_APPLIED))
+
+        def copy(spec: TableSpec) -> KeyedTable:
+            columns = f"{spec.ddl}, {VERSION}, known_since bigint"
+            table = KeyedTable(warehouse, f"{job}_{spec.name}", columns, [spec.key], shard_rows=shard_rows)
+            if not table.exists():
+                stored = bank.read(spec)
+                table.create(stored.withColumn("known_since", F.lit(-1)).to(table.schema), stored.count())
+            return table
+
+        self._tables = dict(zip(specs, in_parallel(bank.spark, copy, specs)))
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self._tables[spec].read()
+
+    def refresh(self, until_micros: int, batch_id: int) -> bool:
+        """Apply the files delivered up to an instant that no earlier batch has applied; say if there were any.
+
+        Only tables with such a file are touched, and of those only the shards with a delivered key.
+        """
+        specs = {spec.file_name: spec for spec in self._tables}
+        lines = self._bank.deliveries().where(F.col("file_name").isin(*specs) & (F.unix_micros("delivered_at") <= until_micros))
+        earlier = self._warehouse.table(self._applied).where(F.col("batch_id") < batch_id)
+        with Snapshot(lines.join(earlier, _FILE, "left_anti"), "due", files=F.collect_set("file_name")) as due:
+
+            def apply(spec: TableSpec) -> None:
+                table = self._tables[spec]
+                with parse_lines(due.rows, [spec]) as parsed:
+                    quarantine(self._warehouse, f"{table.name}_quarantine", parsed.rows)
+                    changes = versioned(parsed.rows, spec).withColumn("known_since", F.lit(batch_id))
+                    table.merge(changes, lambda rows: newest_versions(rows, spec, F.min("known_since").alias("known_since")))
+
+            if due.count:
+                in_parallel(self._bank.spark, apply, map(specs.get, due.figures["files"]))
+                files = due.rows.select(*_FILE, F.lit(batch_id).cast("long").alias("batch_id")).distinct()
+                self._warehouse.append(self._applied, files)
+            return due.count > 0
 
 
 def start_live_age_gender_report(feed: Feed, bank: Bank) -> RunningJob:
     """Keep the age and gender report, and refresh accounts and clients from deliveries as it goes.
 
-    Before a batch is counted, the files delivered up to its newest message are upserted into the
-    warehouse's copies of the two tables. Doing both in one query means that no batch ever reads a
-    table while it is being rewritten. Earlier batches keep the weights that they were given.
+    Before a batch is counted, the files delivered up to its newest message are merged into the job's
+    copies of the two tables. Doing both in one query means that no batch ever reads a table while it
+    is being rewritten. Earlier batches keep the weights that they were given.
     """
-    warehouse, report = feed.warehouse, BY_AGE_GENDER
-    means = RunningMeans(feed, dimensions=warehouse)
-    copy_missing_tables(bank, warehouse, _CHANGING)
+    report = BY_AGE_GENDER
+    dimensions = LiveDimensions(bank, feed.warehouse, report.name, [ACCOUNTS, CLIENTS])
+    means = RunningMeans(feed, dimensions.read)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         tallies = as_tallies(batch).groupBy("account_id").agg(*tally_sums(), F.max("sent").alias("sent"))
         with Snapshot(tallies, "tallies", newest=F.max("sent")) as by_account:
             if by_account.count:
-                apply_deliveries(bank, warehouse, by_account.figures["newest"])
+                dimensions.refresh(by_account.figures["newest"], batch_id)
             means.add(by_account.rows, batch_id)
 
     rows = feed.transactions().selectExpr("trans_id", "account_id", "amount", "unix_micros(timestamp) AS sent")
     return RunningJob([feed.for_each_batch(report.name, rows, add_batch, report.refresh_seconds)], means.log.current)
+
+
+def start_awaiting_accounts(feed: Feed, bank: Bank, clock: Callable[[int], int] | None = None) -> RunningJob:
+    """Enrich each message from the accounts as they then are, and hold it until its account is delivered.
+
+    A batch first applies the account files delivered by then. `clock` gives that time for a batch id,
+    in microseconds since 1970; by default it is the present. Enriched rows are appended to
+    `awaited_transactions` and never revised. Waiting messages never expire, and are looked at again only
+    by a batch that has applied a file. Reading the job gives both; the waiting have no `enriched_batch`.
+    """
+    name, warehouse = "awaited_transactions", feed.warehouse
+    dimensions = LiveDimensions(bank, warehouse, name, [ACCOUNTS])
+    messages = having(feed.transactions(), "account_id").select("msg_offset", "trans_id", "account_id", "amount")
+
+    def arrived(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("arrived_batch", F.lit(batch_id).cast("long"))
+
+    def enriched(rows: DataFrame, accounts: DataFrame, batch_id: int, how: str) -> DataFrame:
+        details = accounts.select("account_id", F.lit(batch_id).cast("long").alias("enriched_batch"), "district_id", "frequency")
+        return lookup_join(rows, details, ["account_id"], how)
+
+    waiting = BatchMemory(feed, "waiting_messages", arrived(messages, 0).schema, "account_id")
+    schema = enriched(arrived(messages, 0), bank.accounts, 0, "left").schema
+    warehouse.declare(name, schema.add("batch_id", "long"), "batch_id")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = dimensions.refresh(clock(batch_id) if clock else time.time_ns() // 1000, batch_id)
+        accounts = dimensions.read(ACCOUNTS)
+        with Snapshot(enriched(arrived(batch, batch_id), accounts, batch_id, "left"), "arrivals") as arrivals:
+            ready = having(arrivals.rows, "enriched_batch")
+            if changed:
+                opened = accounts.where(F.col("known_since") == batch_id)
+                ready = ready.union(enriched(waiting.before(batch_id), opened, batch_id, "inner"))
+            warehouse.replace_partition(name, "batch_id", batch_id, ready)
+            waiting.add(arrivals.rows.where("enriched_batch IS NULL").select(*messages.columns, "arrived_batch"), batch_id)
+
+    def read() -> DataFrame:
+        still_waiting = lookup_join(waiting.read(), dimensions.read(ACCOUNTS), ["account_id"], "left_anti")
+        return stack([warehouse.table(name).drop("batch_id"), still_waiting])
+
+    return RunningJob([feed.for_each_batch(name, messages, add_batch)], read)

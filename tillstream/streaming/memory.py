@@ -26,6 +26,9 @@ class BatchMemory:
         self._warehouse.recover(name)
         self._warehouse.declare(name, StructType(list(schema)).add("batch_id", "long"), "batch_id")
 
+    def read(self) -> DataFrame:
+        return self._warehouse.table(self._name).drop("batch_id")
+
     def before(self, batch_id: int) -> DataFrame:
         return self._warehouse.table(self._name).where(f"batch_id < {batch_id:d}").drop("batch_id")
 

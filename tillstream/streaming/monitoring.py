@@ -7,13 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import DAY, HOUR, MINUTE, slot_number, slot_start
+from tillstream.functions.dates import MINUTE, slot_start
 from tillstream.functions.numbers import or_zero
-from tillstream.operators.frames import having, without_nearby_copies
+from tillstream.operators.frames import having
 from tillstream.operators.joins import lookup_join
 from tillstream.schemas import ACCOUNTS, DEBIT, MONEY, MONEY_TOTAL
 from tillstream.sources.bank import Bank, Store
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.keyed_table import KeyedTable, Partitioning
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
 
@@ -26,7 +26,7 @@ _PROFILE_TABLE = "amount_profiles"
 
 def start_traffic_windows(feed: Feed, dimensions: Store) -> RunningJob:
     """Keep volume, bytes, rejects and unknown accounts per minute in which messages were sent."""
-    by_day = slot_number("window_start", DAY)
+    by_day = Partitioning.by_day("window_start")
     table = KeyedTable(feed.warehouse, "traffic_windows", _TRAFFIC, ["window_start"], by_day)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,18 +67,18 @@ def start_debit_velocity(
     # Messages within one such slot lie in the same windows, so that resent ones become copies.
     slot = slot_start("timestamp", math.gcd(window_minutes, slide_minutes) * MINUTE).alias("slot")
     debits = having(feed.transactions(), "account_id", "trans_id").where(F.col("type") == DEBIT)
+    landing, distinct = feed.thin_out("distinct_debits", debits.select("account_id", slot, "trans_id", "amount"))
     alerts = (
-        without_nearby_copies(debits.select("account_id", slot, "trans_id", "amount"))
-        .withColumn("window_start", F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"])
+        distinct.withColumn("window_start", F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"])
         .select("account_id", "window_start", F.inline(facts))
         .dropDuplicates()
         .groupBy("account_id", "window_start")
         .agg(F.count("trans_id").alias("debit_count"), F.max("amount").alias("largest_amount"))
         .where(F.col("debit_count") >= min_debits)
     )
-    keys, by_hour = ["account_id", "window_start"], slot_number("window_start", HOUR)
+    keys, by_hour = ["account_id", "window_start"], Partitioning.by_hour("window_start")
     table = KeyedTable(feed.warehouse, "debit_alerts", alerts.schema, keys, by_hour)
-    return RunningJob([feed.for_each_update(table.name, alerts, table.upsert)], table.read)
+    return RunningJob([landing, feed.for_each_update(table.name, alerts, table.upsert)], table.read)
 
 
 def fit_amount_profiles(history: DataFrame, min_rows: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import replace
 
@@ -20,10 +21,10 @@ from tillstream.plans.reports.definitions import (
     in_one_frame,
     resident_tallies,
 )
-from tillstream.schemas import ACCOUNTS, CLIENTS
+from tillstream.schemas import ACCOUNTS, CLIENTS, TableSpec
 from tillstream.sources.bank import Bank, Store
 from tillstream.sources.database import Database
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.keyed_table import KeyedTable, Partitioning
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.sources.warehouse import Target, open_target
 from tillstream.streaming.feed import Feed, RunningJob
@@ -63,17 +64,17 @@ class RunningMeans:
     are kept in the table `NAME_sums`. What a batch has counted is never revised.
     """
 
-    def __init__(self, feed: Feed, dimensions: Store):
+    def __init__(self, feed: Feed, read_dimension: Callable[[TableSpec], DataFrame]):
         name, keys = BY_AGE_GENDER.name, BY_AGE_GENDER.keys
-        self._dimensions = dimensions
-        self._sums = KeyedTable(feed.warehouse, f"{name}_sums", _RESIDENT_SUMS, keys, shards=1)
+        self._read_dimension = read_dimension
+        self._sums = KeyedTable(feed.warehouse, f"{name}_sums", _RESIDENT_SUMS, keys, Partitioning.single())
         feed.claim(self._sums.name)
         self.log = feed.open_log(name, keys, BY_AGE_GENDER.of(self._sums.read()).schema)
 
     def add(self, tallies: DataFrame, batch_id: int) -> None:
         """Weigh a batch by the dimensions as they are now, and log the groups that it changes."""
-        increments = resident_tallies(tallies, self._dimensions.read(ACCOUNTS), self._dimensions.read(CLIENTS))
-        self._sums.merge_once(increments.withColumn("batch_id", F.lit(batch_id)), batch_id, self._add_up)
+        increments = resident_tallies(tallies, self._read_dimension(ACCOUNTS), self._read_dimension(CLIENTS))
+        self._sums.merge(increments.withColumn("batch_id", F.lit(batch_id)), self._add_up, batch_id)
         self.log.append(BY_AGE_GENDER.of(self._sums.read().where(f"batch_id = {batch_id:d}")), batch_id)
 
     @staticmethod
@@ -84,7 +85,7 @@ class RunningMeans:
 
 def start_age_gender_report(feed: Feed, dimensions: Store) -> RunningJob:
     """Keep the mean amount by age band and gender, each batch seeing the dimensions as they then are."""
-    means, report = RunningMeans(feed, dimensions), BY_AGE_GENDER
+    means, report = RunningMeans(feed, dimensions.read), BY_AGE_GENDER
     tallies = as_tallies(feed.transactions().select("trans_id", "account_id", "amount")).drop("trans_id")
     return RunningJob([feed.for_each_batch(report.name, tallies, means.add, report.refresh_seconds)], means.log.current)
 

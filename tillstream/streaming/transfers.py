@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, floor_div, slot_number
+from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, floor_div
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.transfers import TRANSFER, transfer_legs
 from tillstream.schemas import DEBIT, MONEY
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.keyed_table import KeyedTable, Partitioning
+from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Target
 from tillstream.streaming.feed import Feed, RunningJob
-from tillstream.streaming.memory import BatchMemory
 
 TOLERANCE_SECONDS = 600
 
@@ -57,26 +57,29 @@ def confirm_debits(legs: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS)
 def start_transfer_confirmation(feed: Feed, tolerance_seconds: int = TOLERANCE_SECONDS) -> RunningJob:
     """Keep one row per debit, with the credit that confirms it, whichever of the two comes first.
 
-    All legs are kept in a table. A batch decides again only the debits that it can affect: those
-    of its own transfers that were sent near its own messages.
+    All legs are kept in a table that is partitioned by hour. A batch reads only the hours within reach
+    of its own messages, and decides again only the debits of its own transfers in them.
     """
-    warehouse, reach = feed.warehouse, tolerance_seconds * MICROS_PER_SECOND
+    warehouse, kept, by_hour = feed.warehouse, "transfer_legs", Partitioning.by_hour("timestamp")
     legs = transfer_legs(feed.transactions()).select("msg_offset", "timestamp", "type", *TRANSFER)
-    # As a number, the time gets the Parquet statistics by which old files are skipped.
-    legs = legs.withColumn("micros", F.unix_micros("timestamp"))
-    memory = BatchMemory(feed, "transfer_legs", legs.schema, "micros")
-    by_hour = slot_number("sent_at", HOUR)
-    table = KeyedTable(warehouse, "transfer_confirmations", _CONFIRMATIONS, ["debit_offset"], by_hour)
+    decided_by_hour = Partitioning.by_hour("sent_at")
+    table = KeyedTable(warehouse, "transfer_confirmations", _CONFIRMATIONS, ["debit_offset"], decided_by_hour)
+    feed.claim(kept)
+    sent, margin = F.unix_seconds("timestamp"), -(-tolerance_seconds // HOUR)
+    hours_in_reach = F.sequence(floor_div(sent - tolerance_seconds, HOUR), floor_div(sent + tolerance_seconds, HOUR))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = memory.add(batch, batch_id)
-        first, last = arrived.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
-            return
-        nearby = memory.before(batch_id + 1).where(F.col("micros").between(first - 2 * reach, last + 2 * reach))
-        related = lookup_join(nearby, arrived.select(*TRANSFER).distinct(), TRANSFER, "left_semi")
-        affected = F.unix_micros("sent_at").between(first - reach, last + reach)
-        table.upsert(confirm_debits(related, tolerance_seconds).where(affected), batch_id)
+        with Snapshot(batch, "legs", affected=F.array_distinct(F.flatten(F.collect_set(hours_in_reach)))) as arrived:
+            if not arrived.count:
+                return
+            placed = arrived.rows.withColumn(by_hour.column, by_hour.value)
+            warehouse.append(kept, placed.repartitionByRange(by_hour.column, "msg_offset"), by_hour.column)
+            affected = list(arrived.figures["affected"])
+            needed = {hour + step for hour in affected for step in range(-margin, margin + 1)}
+            nearby = warehouse.partitions(kept, by_hour.column, needed, legs.schema)
+            # A repeated batch has left its legs twice.
+            related = lookup_join(nearby, arrived.rows.select(*TRANSFER).distinct(), TRANSFER, "left_semi").distinct()
+            table.upsert(confirm_debits(related, tolerance_seconds).where(decided_by_hour.value.isin(affected)))
 
     return RunningJob([feed.for_each_batch(table.name, legs, add_batch)], table.read)
 
