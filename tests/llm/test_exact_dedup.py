@@ -11,7 +11,7 @@ from tillstream.llm import jobs
 from tillstream.llm.corpus import read_table
 from tillstream.llm.cuckoo import CuckooFilter, DigestShard
 from tillstream.llm.digest_index import DigestIndex
-from tillstream.llm.exact_dedup import already_stored, digested, exact_duplicates
+from tillstream.llm.exact_dedup import already_stored, digested, exact_duplicates, store_content
 from tillstream.operators.joins import BROADCAST_ROWS_SETTING
 
 
@@ -37,7 +37,7 @@ def test_a_shard_follows_a_multiset_through_insertions_deletions_and_resizing():
     universe = random.integers(-(2**63), 2**63, 150_000)
     for sign in (1, 1, -1, 1, -1, -1, 1):
         digests = random.choice(universe, 60_000)
-        shard.apply(digests, np.full(len(digests), sign))
+        (shard.insert if sign > 0 else shard.delete)(digests, np.ones(len(digests), np.int64))
         live = live + Counter(digests.tolist()) if sign > 0 else live - Counter(digests.tolist())
         assert dict(zip(shard.digests.tolist(), shard.counts.tolist())) == live
         assert shard.filter.contains(shard.digests).all()
@@ -51,8 +51,10 @@ def test_the_index_grows_forgets_and_is_stored(spark, tmp_path):
     assert (index.shard_count, index.size) == (2, 100)
     index = index.insert(digested(stored.where("doc_id >= 100")), shard_digests=100)
     assert (index.shard_count, index.size) == (8, 300)
-    index.delete(digested(frame(spark, [(300, "text1"), (2, "text 2"), (0, "never stored")]))).save(str(tmp_path / "index"))
+    withdrawn = frame(spark, [(300, "text1"), (2, "text 2"), (0, "never stored")])
+    index.delete(digested(withdrawn)).save(str(tmp_path / "index"))
     index = DigestIndex.load(spark, str(tmp_path / "index"))
     assert (index.shard_count, index.size) == (8, 299)
     arriving = frame(spark, [(901, "te xt 1"), (902, "text 2"), (903, "text\n299"), (904, "new"), (905, None)])
-    assert_rows(already_stored(arriving, stored, index), [(901, 1), (903, 299)])
+    store_content(stored.where("doc_id < 5 OR doc_id > 295"), str(tmp_path / "content"))
+    assert_rows(already_stored(arriving, index, str(tmp_path / "content")), [(901,), (903,)])

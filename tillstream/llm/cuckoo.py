@@ -42,6 +42,10 @@ class CuckooFilter:
         both = np.hstack([self.slots[buckets], self.slots[self._other(marks, buckets)]])
         return (both == marks[:, None]).any(axis=1)
 
+    def one_per_bucket(self, digests: np.ndarray) -> np.ndarray:
+        """The places of digests with different first buckets, which therefore all differ."""
+        return _first_of_each(self._locate(digests)[1])
+
     def insert(self, digests: np.ndarray) -> bool:
         """Add the digests. False means overflow: marks were lost, and the filter must be rebuilt larger."""
         marks, buckets = self._locate(digests)
@@ -85,28 +89,44 @@ class DigestShard:
     def empty(cls) -> DigestShard:
         return cls(CuckooFilter.empty(), *np.zeros((2, 0), np.int64))
 
-    def apply(self, digests: np.ndarray, changes: np.ndarray) -> None:
-        """Add live documents, or with a negative change remove them. No count falls below zero."""
-        digests, which = np.unique(digests, return_inverse=True)
-        changes = np.bincount(which, changes).astype(np.int64)
-        # Only hits are looked up. A false one is new like a miss, and gets a mark of its own.
-        known = self.filter.contains(digests)
-        at = np.minimum(np.searchsorted(self.digests, digests[known]), len(self.digests) - 1)
-        confirmed = self.digests[at] == digests[known]
-        known[known] = confirmed
-        at = at[confirmed]
-        self.counts[at] += changes[known]
-        self._remove(at[self.counts[at] <= 0])
-        new = ~known & (changes > 0)
-        self._add(digests[new], changes[new])
-
-    def _remove(self, places: np.ndarray) -> None:
-        self.filter.delete(self.digests[places])
-        self.digests, self.counts = np.delete(self.digests, places), np.delete(self.counts, places)
-
-    def _add(self, digests: np.ndarray, counts: np.ndarray) -> None:
-        places = np.searchsorted(self.digests, digests)
-        self.digests, self.counts = np.insert(self.digests, places, digests), np.insert(self.counts, places, counts)
+    def insert(self, digests: np.ndarray, counts: np.ndarray) -> None:
+        """Add so many documents for each digest. A digest may come several times.
+
+        One that misses the filter is new, and enters it at once so that its repeats are hits. Only hits are
+        looked up among the stored digests. A false one is new too, and gets a mark of its own.
+        """
+        is_hit, pending = np.zeros(len(digests), bool), np.arange(len(digests))
+        while len(pending):
+            is_hit[pending] = self.filter.contains(digests[pending])
+            missed = pending[~is_hit[pending]]
+            entering = self.filter.one_per_bucket(digests[missed])
+            self._store(digests[missed[entering]], counts[missed[entering]])
+            pending = np.delete(missed, entering)
+        false_hits, their_counts = self._change_stored(digests[is_hit], counts[is_hit])
+        new, which = np.unique(false_hits, return_inverse=True)
+        self._store(new, np.bincount(which, their_counts))
+
+    def delete(self, digests: np.ndarray, counts: np.ndarray) -> None:
+        """Remove so many documents for each digest. With its last one, a digest leaves the filter."""
+        is_hit = self.filter.contains(digests)
+        self._change_stored(digests[is_hit], -counts[is_hit])
+        live = self.counts > 0
+        self.filter.delete(self.digests[~live])
+        self.digests, self.counts = self.digests[live], self.counts[live]
+
+    def _change_stored(self, hits: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Change the counts of the hits that are really stored, and return the others with their changes."""
+        at = np.minimum(np.searchsorted(self.digests, hits), len(self.digests) - 1)
+        stored = self.digests[at] == hits
+        np.add.at(self.counts, at[stored], changes[stored])
+        return hits[~stored], changes[~stored]
+
+    def _store(self, digests: np.ndarray, counts: np.ndarray) -> None:
+        """Add new digests. A filter that overflows is rebuilt from the stored ones at twice the size."""
+        order = np.argsort(digests)
+        places = np.searchsorted(self.digests, digests[order])
+        self.digests = np.insert(self.digests, places, digests[order])
+        self.counts = np.insert(self.counts, places, counts[order])
         fits = self.filter.insert(digests)
         while not fits:
             self.filter = CuckooFilter.empty(2 * len(self.filter.slots))

@@ -5,7 +5,7 @@ A change gives a new index and leaves the old one as it was, so a failed job can
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -20,6 +20,8 @@ from tillstream.llm.cuckoo import CuckooFilter, DigestShard
 from tillstream.operators.frames import no_rows, stack
 from tillstream.sources.scratch import Snapshot
 
+Change = Callable[[DigestShard, np.ndarray, np.ndarray], None]
+
 SHARD_DIGESTS = 1_000_000
 
 _FEWEST_SHARDS = 1024
@@ -37,16 +39,25 @@ def _stored_filter(rows: pa.RecordBatch) -> CuckooFilter:
     return CuckooFilter(np.frombuffer(rows["slots"][0].as_py(), "<u2").copy())
 
 
-def _apply_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallied(rows: DataFrame) -> DataFrame:
+    """A `count` for each `digest` within each batch, without a shuffle, so that a flood of copies reaches no shard."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(batch["digest"].value_counts().flatten(), ["digest", "count"]) for batch in batches)
+
+    return rows.select("digest").where("digest IS NOT NULL").mapInArrow(tally, "digest long, count long")
+
+
+def _changed_shards(batches: Iterator[pa.RecordBatch], change: Change) -> Iterator[pa.RecordBatch]:
     for number, runs in groupby(_runs_by_shard(batches), itemgetter(0)):
         shard = DigestShard.empty()
         for _, rows in runs:
             if rows["slots"][0].is_valid:
                 digests, counts = (np.array(rows[name][0].values) for name in ("digests", "counts"))
                 shard, rows = DigestShard(_stored_filter(rows), digests, counts), rows[1:]
-            shard.apply(rows["digest"].to_numpy(), rows["change"].to_numpy())
-        slots = shard.filter.slots.astype("<u2").tobytes()
-        yield pa.record_batch({"shard": [number], "slots": [slots], "digests": [shard.digests], "counts": [shard.counts]})
+            change(shard, rows["digest"].to_numpy(), rows["count"].to_numpy())
+        stored = [number, shard.filter.slots.astype("<u2").tobytes(), shard.digests, shard.counts]
+        yield pa.record_batch([[value] for value in stored], ["shard", "slots", "digests", "counts"])
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,31 +103,28 @@ class DigestIndex:
 
     def insert(self, rows: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DigestIndex:
         """Add documents. If shards would outgrow `shard_digests`, more are built from the stored digests."""
-        with Snapshot(self._tallied(rows), "digests") as added:
-            needed = -(-(self.size + added.count) // shard_digests)
-            if needed <= self.shard_count:
-                return self._changed(added.rows)
-            return self.empty(rows.sparkSession, 2 * needed)._changed(added.rows.union(self.live()))
+        needed = -(-(self.size + rows.count()) // shard_digests)
+        if needed <= self.shard_count:
+            return self._changed(_tallied(rows), DigestShard.insert)
+        wider = self.empty(rows.sparkSession, 2 * needed)
+        return wider._changed(_tallied(rows).union(self.live()), DigestShard.insert)
 
     def delete(self, rows: DataFrame) -> DigestIndex:
         """Remove documents. A digest leaves its filter with its last document; unknown ones are ignored."""
-        return self._changed(self._tallied(rows).withColumn("change", -F.col("change")))
+        return self._changed(_tallied(rows), DigestShard.delete)
 
     def hits(self, rows: DataFrame) -> DataFrame:
-        """Each `digest` of the rows that may be live. It reads the filters alone, two or three bytes a digest."""
-        asked = self._beside_shards(self._tallied(rows).select("digest"), self.shards.select("shard", "slots"))
-        return asked.mapInArrow(_probe, "digest long")
-
-    @staticmethod
-    def _tallied(rows: DataFrame) -> DataFrame:
-        return rows.where("digest IS NOT NULL").groupBy("digest").agg(F.count("*").alias("change"))
+        """Each `digest` of the rows that may be live. It reads the filters alone, two to four bytes a digest."""
+        asked = self._beside_shards(_tallied(rows).select("digest"), self.shards.select("shard", "slots"))
+        return asked.mapInArrow(_probe, "digest long").distinct()
 
     def _beside_shards(self, digests: DataFrame, shards: DataFrame) -> DataFrame:
         """Each shard's stored row, followed by the digests that belong to it."""
         dealt = digests.withColumn("shard", F.pmod("digest", F.lit(self.shard_count)))
-        return stack([shards, dealt]).repartition("shard").sortWithinPartitions("shard", "digest")
+        return stack([shards, dealt]).repartition("shard").sortWithinPartitions("shard", F.isnull("slots"))
 
-    def _changed(self, changes: DataFrame) -> DigestIndex:
-        shards = self._beside_shards(changes, self.shards).mapInArrow(_apply_changes, _SHARD_SCHEMA)
+    def _changed(self, digests: DataFrame, change: Change) -> DigestIndex:
+        rows = self._beside_shards(digests, self.shards)
+        shards = rows.mapInArrow(lambda batches: _changed_shards(batches, change), _SHARD_SCHEMA)
         stored = Snapshot(shards, "index", size=F.sum(F.size("digests")))
         return DigestIndex(stored.rows, self.shard_count, stored.figures["size"] or 0)

@@ -20,6 +20,8 @@ from tillstream.sources.scratch import Snapshot, materialize
 
 Digest = Callable[[str], Column]
 
+CONTENT_BUCKETS = 1024
+
 
 def _content() -> Column:
     return F.regexp_replace(whole_text(), WHITE_SPACE, "")
@@ -50,7 +52,8 @@ def exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     )
     index = DigestIndex.empty(docs.sparkSession).insert(entries)
     hit_again = Snapshot(index.live().where("count > 1").select("digest"), "hits")
-    suspects = balanced_join(entries, hit_again, ["digest"]).groupBy("doc_key", "digest").agg(F.min("entry").alias("entry"))
+    suspects = balanced_join(entries, hit_again, ["digest"])
+    suspects = suspects.groupBy("doc_key", "digest").agg(F.min("entry").alias("entry"))
     rank = F.struct((-F.length(whole_text())).alias("shortness"), by_id().alias("id"), "entry")
     groups = (
         balanced_join(texts, Snapshot(suspects, "suspects"), ["doc_key"])
@@ -74,18 +77,28 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept_documents(docs, exact_duplicates(docs).where("group_size > 1"))
 
 
-def already_stored(arriving: DataFrame, stored: DataFrame, index: DigestIndex, digest: Digest = F.xxhash64) -> DataFrame:
-    """For each arriving row whose text a stored document has: its `doc_id`, and the least such `stored_id`.
+def _bucket() -> Column:
+    return F.pmod("digest", F.lit(CONTENT_BUCKETS))
+
+
+def store_content(docs: DataFrame, path: str, digest: Digest = F.xxhash64) -> None:
+    """Append the documents' contents to a folder, in buckets by digest and sorted within them."""
+    contents = digested(docs, digest).select(_bucket().alias("bucket"), "digest", "content").distinct()
+    in_order = contents.repartitionByRange("bucket", "digest").sortWithinPartitions("bucket", "digest")
+    in_order.write.mode("append").partitionBy("bucket").parquet(path)
 
-    `index` holds the digests of the stored documents that are live; those deleted from it match nothing.
+
+def already_stored(arriving: DataFrame, index: DigestIndex, path: str, digest: Digest = F.xxhash64) -> DataFrame:
+    """The `doc_id` of each arriving row that is a copy of a live document.
+
+    Hits in the `index` are verified against the contents under `path`, of which only their buckets are read.
+    A text whose documents have all been deleted from the index counts as new again.
     """
     new = digested(arriving, digest)
     hits = Snapshot(index.hits(new), "hits")
-    live = Snapshot(balanced_join(index.live(), hits, ["digest"]).select("digest"), "hits")
-    originals = (
-        balanced_join(digested(stored, digest), live, ["digest"])
-        .groupBy("digest", "content")
-        .agg(F.min("doc_id").alias("stored_id"))
-    )
+    confirmed = balanced_join(index.live(), hits, ["digest"]).select("digest")
+    live = Snapshot(confirmed, "hits", buckets=F.collect_set(_bucket()))
+    stored = arriving.sparkSession.read.schema("digest long, content string, bucket long").parquet(path)
+    originals = balanced_join(stored.where(F.col("bucket").isin(*live.figures["buckets"])), live, ["digest"])
     suspects = balanced_join(new, live, ["digest"])
-    return lookup_join(suspects, originals, ["digest", "content"]).select("doc_id", "stored_id")
+    return lookup_join(suspects, originals, ["digest", "content"], "left_semi").select("doc_id")
