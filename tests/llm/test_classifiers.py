@@ -6,6 +6,7 @@ import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import frame, prose
@@ -66,10 +67,19 @@ def test_the_sample_is_bounded_and_ignores_partitioning_and_doubtful_labels(spar
 
 def test_without_labels_nothing_is_rejected_or_flagged():
     nothing = LabelledSample([], np.zeros(0), (0, 0))
-    assert quality.fit_on_sample(nothing).scores([b"some words", b""]).tolist() == [0.5, 0]
+    assert quality.fit_on_sample(nothing).scores([b"some words", b""], pa.array([[1], [2]])).tolist() == [0.5, 0]
     assert toxicity.fit_on_sample(nothing).scores([b"some words"])[0] < 0.5
 
 
+def test_an_interaction_of_a_word_with_metadata_is_learned(spark):
+    # Neither the word nor the source says anything alone, so no linear model could tell the labels.
+    rows = [(number, ("kalo", "minu")[number % 2], None, ("web", None)[number // 2 % 2]) for number in range(40)]
+    good = [number for number in range(40) if number % 4 in (0, 3)]
+    docs, labels = frame(spark, rows), frame(spark, [(n, int(n in good)) for n in range(40)], "labels")
+    model = quality.fit_quality_model(docs, labels, metadata=["source"])
+    assert sorted(rows_of(quality.good_documents(docs, model, 0.5), "doc_id")) == [(number,) for number in good]
+
+
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(1)
     machine = quality.FactorisationMachine(np.array([0.3]), random.normal(size=(4, 20)))

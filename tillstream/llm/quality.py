@@ -8,17 +8,20 @@ document is scored in time linear in its features (Rendle, "Factorization Machin
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tillstream.llm.corpus import whole_text
 from tillstream.llm.text_blocks import AT_WHITE_SPACE, Words, offsets_of, run_sums, spread, text_function
-from tillstream.llm.training import Adagrad, LabelledSample, SampleBound, labelled_sample, sigmoid
+from tillstream.llm.training import Adagrad, LabelledSample, SampleBound, hashed_metadata, labelled_sample, sigmoid
 
 WORD_BITS = 18
+# The metadata that every corpus has: the binary magnitude of a document's size.
+SIZE_CLASS = "floor(log2(octet_length(string(text))))"
 
 # Kinds of bytes whose shares describe a text: capitals, digits, blanks, line ends, sentence
 # punctuation, exclamation, and all other ASCII symbols.
@@ -33,9 +36,8 @@ _BYTE_KINDS = (
 )
 _IS_OF_KIND = np.array([[chr(code) in kind for kind in _BYTE_KINDS] for code in range(256)], np.float64)
 _STATISTICS = len(_BYTE_KINDS) + 6
-# Metadata fields are categories: the binary magnitudes of a document's size and of its number of lines.
-_METADATA_FIELDS, _CATEGORIES = 2, 32
-_FIRST_WORD_COLUMN = _STATISTICS + _METADATA_FIELDS * _CATEGORIES
+_METADATA_BUCKETS = 1 << 14
+_FIRST_WORD_COLUMN = _STATISTICS + _METADATA_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def _tally(owner: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarray
 class _Description:
     """The raw features of a block of texts."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], metadata: pa.ListArray):
         words = Words(texts, AT_WHITE_SPACE)
         hashes = words.hashes()
         self.has_words = words.counts > 0
@@ -98,17 +100,17 @@ class _Description:
                 per_text(words.owner[1:][stutters]) / word_count,
             ]
         )
-        self._metadata = np.log2(np.column_stack([size, histogram[:, ord("\n")] + 1])).astype(np.int64)
+        self._metadata = metadata.flatten().to_numpy().reshape(len(texts), -1) % _METADATA_BUCKETS
 
     def features(self, centre: np.ndarray, scale: np.ndarray) -> SparseRows:
         """Each text's standardised statistics, its metadata categories, and its words as a unit vector."""
-        count, fixed = len(self.statistics), _STATISTICS + _METADATA_FIELDS
+        count, fixed = len(self.statistics), _STATISTICS + self._metadata.shape[1]
         offsets = offsets_of(fixed + np.bincount(self._owner, minlength=count))
         columns, values = np.empty(offsets[-1], np.int32), np.ones(offsets[-1], np.float32)
         statistics_at, metadata_at = np.split(offsets[:-1, None] + np.arange(fixed), [_STATISTICS], axis=1)
         columns[statistics_at] = np.arange(_STATISTICS)
         values[statistics_at] = np.clip((self.statistics - centre) / scale, -3, 3)
-        columns[metadata_at] = _STATISTICS + _CATEGORIES * np.arange(_METADATA_FIELDS) + self._metadata
+        columns[metadata_at] = _STATISTICS + self._metadata
         words_at = np.arange(len(self._owner)) + fixed * (self._owner + 1)
         columns[words_at] = _FIRST_WORD_COLUMN + self._buckets
         values[words_at] = np.sqrt(self._shares)
@@ -147,21 +149,26 @@ class QualityModel:
     machine: FactorisationMachine
     centre: np.ndarray
     scale: np.ndarray
+    metadata: Sequence[str] = ()
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        described = _Description(texts)
+    def scores(self, texts: list[bytes], metadata: pa.ListArray) -> np.ndarray:
+        described = _Description(texts, metadata)
         return sigmoid(self.machine.log_odds(described.features(self.centre, self.scale))) * described.has_words
 
 
+def _described(sample: LabelledSample) -> Iterator[_Description]:
+    return (_Description(sample.texts[rows], sample.metadata[rows]) for rows in sample.blocks())
+
+
 def fit_on_sample(sample: LabelledSample, rank: int = 4, steps: int = 300, seed: int = 0) -> QualityModel:
     random = np.random.default_rng(seed)
     weights = np.zeros((1 + rank, _FIRST_WORD_COLUMN + (1 << WORD_BITS)), np.float32)
     machine = FactorisationMachine(np.zeros(1), weights)
     centre, scale = np.zeros(_STATISTICS), np.ones(_STATISTICS)
     if sample.has_both_labels:
-        statistics = np.concatenate([_Description(block).statistics for block in sample.blocks()])
+        statistics = np.concatenate([block.statistics for block in _described(sample)])
         centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 0.05
-        features = SparseRows.stacked([_Description(block).features(centre, scale) for block in sample.blocks()])
+        features = SparseRows.stacked([block.features(centre, scale) for block in _described(sample)])
         weights[1:] = random.normal(0, 0.01, weights[1:].shape)
         bias_steps, weight_steps = Adagrad(machine.bias, 0.2), Adagrad(weights, 0.2)
         for rows in sample.balanced_batches(steps, 32, random):
@@ -175,19 +182,25 @@ def fit_on_sample(sample: LabelledSample, rank: int = 4, steps: int = 300, seed:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, column: str = "quality", bound: SampleBound = SampleBound(), rank: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    column: str = "quality",
+    metadata: Sequence[str] = (SIZE_CLASS,),
+    bound: SampleBound = SampleBound(),
+    rank: int = 4,
 ) -> QualityModel:
     """Fit on a sample, within `bound`, of the documents that `labels` (`doc_id` and a 0/1 `column`) covers.
 
+    `metadata` are SQL expressions over `docs` that give categories, such as a host or a media type.
     Null and contradictory labels are ignored. Without examples of both labels the model gives every
     text the smoothed share of label 1, which is 0.5 if there are no labels at all.
     """
-    return fit_on_sample(labelled_sample(docs, labels, column, bound), rank)
+    return replace(fit_on_sample(labelled_sample(docs, labels, column, bound, metadata), rank), metadata=metadata)
 
 
 def quality_score(model: QualityModel) -> Column:
     """The probability of label 1 for each row's whole `text`, of any length; 0 if it is null or has no word."""
-    return text_function(model.scores, "double")(whole_text())
+    return text_function(model.scores, "double")(whole_text(), hashed_metadata(model.metadata))
 
 
 def good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

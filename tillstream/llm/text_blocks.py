@@ -46,13 +46,18 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 
 def text_function(
-    compute: Callable[[list[bytes]], pa.Array | np.ndarray], returns: str, block_bytes: int = BLOCK_BYTES
-) -> Callable[[Column], Column]:
-    """A function of a text column without nulls, from one that gives a value for each text of a block."""
+    compute: Callable[..., pa.Array | np.ndarray], returns: str, block_bytes: int = BLOCK_BYTES
+) -> Callable[..., Column]:
+    """A function of a text column without nulls, from one that gives a value for each text of a block.
 
-    def per_batch(texts: pa.Array) -> pa.Array:
+    `compute` gets the texts as a list of bytes, and any further columns as Arrow arrays.
+    """
+
+    def per_batch(*columns: pa.Array) -> pa.Array:
+        texts, *others = columns
         blocks = block_slices(texts, block_bytes)
-        return pa.concat_arrays([pa.array(compute(as_bytes(texts[rows]))) for rows in blocks])
+        values = (compute(as_bytes(texts[rows]), *(column[rows] for column in others)) for rows in blocks)
+        return pa.concat_arrays([pa.array(block) for block in values])
 
     return F.arrow_udf(per_batch, returns)
 

@@ -145,7 +145,7 @@ def fit_on_sample(
         model.bias[0] = sample.prior_log_odds - 1
         return model
     random = np.random.default_rng(seed)
-    texts = [ids for block in sample.blocks() for ids in _embedding_ids(block)]
+    texts = [ids for rows in sample.blocks() for ids in _embedding_ids(sample.texts[rows])]
     model.embeddings[:_PADDING] = 0.01 * random.standard_normal((_PADDING, dimensions), np.float32)
     model.embeddings[:, 0] = _evidence(texts, sample.labels)
     model.filters[:] = random.normal(0, 0.1, model.filters.shape)
@@ -160,6 +160,8 @@ def fit_on_sample(
         embedding_steps.sparse_step(gradients["embeddings"].T, used)
         for name, layer in layers.items():
             layer.step(gradients[name])
+    # Training saw both labels equally often, so their real odds are added afterwards.
+    model.bias[0] += sample.prior_log_odds
     return model
 
 
@@ -168,8 +170,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a sample, within `bound`, of the documents that `labels` (`doc_id` and a 0/1 `column`) covers.
 
-    Both labels weigh the same, however rare one is. Null and contradictory labels are ignored. Without
-    examples of both, every text gets the same score: under 0.5 unless all examples are toxic.
+    Null and contradictory labels are ignored. Without examples of both labels, every text gets the same
+    score: under 0.5 unless all examples are toxic.
     """
     return fit_on_sample(labelled_sample(docs, labels, column, bound))
 

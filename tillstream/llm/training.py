@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import doc_id, whole_text
@@ -26,11 +27,15 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class LabelledSample:
-    """Texts with their 0/1 labels, and how many labelled documents of each label they stand for."""
+    """Texts with their 0/1 labels, and how many labelled documents of each label they stand for.
+
+    `metadata` has a list of hashed values for each text.
+    """
 
     texts: list[bytes]
     labels: np.ndarray
     population: tuple[int, int]
+    metadata: pa.ListArray | None = None
 
     @property
     def has_both_labels(self) -> bool:
@@ -40,8 +45,8 @@ class LabelledSample:
     def prior_log_odds(self) -> float:
         return math.log((self.population[1] + 0.1) / (self.population[0] + 0.1))
 
-    def blocks(self) -> Iterator[list[bytes]]:
-        return (self.texts[rows] for rows in slices_of(np.array([*map(len, self.texts)]), BLOCK_BYTES))
+    def blocks(self) -> Iterator[slice]:
+        return slices_of(np.array([*map(len, self.texts)]), BLOCK_BYTES)
 
     def balanced_batches(self, steps: int, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
         """Row numbers for each step of training, as many of one label as of the other."""
@@ -62,7 +67,14 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: SampleBound) -> LabelledSample:
+def hashed_metadata(fields: Sequence[str]) -> Column:
+    """A hash of each SQL expression's value, null being a value too."""
+    return F.array(*[F.xxhash64(F.lit(field), F.expr(field)) for field in fields]).cast("array<long>")
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, column: str, bound: SampleBound, metadata: Sequence[str] = ()
+) -> LabelledSample:
     """Draw labelled documents by the hash of their id, so that reruns and other partitionings agree.
 
     The ids are chosen first, and only their texts are moved. Of several texts with one id the greatest
@@ -76,21 +88,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: Samp
         )
         rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
         texts = (
-            docs.select(doc_id(), "text")
+            docs.select(doc_id(), "text", hashed_metadata(metadata).alias("metadata"))
             .join(F.broadcast(chosen.withColumn("rank", rank)), "doc_id")
             .groupBy("rank", "label")
-            .agg(F.max(whole_text()).alias("text"))
+            .agg(F.max(F.struct(whole_text().alias("text"), "metadata")).alias("document"))
+            .select("rank", "label", "document.*")
             .withColumn("size", F.octet_length("text"))
             .where(F.col("size").between(1, bound.text_bytes // 10))
         )
         with Snapshot(texts, "sample") as drawn:
             by_rank = [("rank", "ascending"), ("label", "ascending")]
-            sizes = drawn.rows.drop("text").toArrow().sort_by(by_rank)
+            sizes = drawn.rows.select("rank", "label", "size").toArrow().sort_by(by_rank)
             beyond = sizes["rank"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > bound.text_bytes]
             fitting = drawn.rows.where(F.col("rank") < int(beyond[0])) if len(beyond) else drawn.rows
             sample = fitting.toArrow().sort_by(by_rank)
         population = (labelled.count - labelled.figures["positive"], labelled.figures["positive"])
-    return LabelledSample(as_bytes(sample["text"]), sample["label"].to_numpy(), population)
+    hashes = sample["metadata"].combine_chunks()
+    return LabelledSample(as_bytes(sample["text"]), sample["label"].to_numpy(), population, hashes)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
