@@ -25,7 +25,9 @@ CLASHING = ("doc_key", "row", "entry", "size", "score", "kept", "content", "dige
 
 def prose(seed: int, words: int) -> str:
     chooser = random.Random(seed)
-    return " ".join("".join(chooser.choices(["ka", "lo", "mi", "nu", "pe", "ri", "so", "tá"], k=4)) for _ in range(words))
+    return " ".join(
+        "".join(chooser.choices(["ka", "lo", "mi", "nu", "pe", "ri", "so", "tá"], k=4)) for _ in range(words)
+    )
 
 
 def as_table(name: str, rows: Iterable[tuple]) -> pa.Table:
@@ -71,7 +73,9 @@ def odd_tables() -> dict[str, list[tuple]]:
         *[(number, 0, 1) for number in range(50, 60)],
         *[(20, 1, 0), (21, 0, 1), (22, None, None), (None, 1, 1), (1, 0, 0), (4, 1, 0), (999, 7, 7)],
     ]
-    benchmark = [(10, passage), (9, passage), (9, passage), (None, prose(6, 10)), (1, None), (2, ""), (3, "345"), (4, "?!")]
+    benchmark = [
+        (10, passage), (9, passage), (9, passage), (None, prose(6, 10)), (1, None), (2, ""), (3, "345"), (4, "?!")
+    ]
     return {"documents": documents, "labels": labels, "benchmark": benchmark}
 
 

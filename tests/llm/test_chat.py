@@ -55,10 +55,14 @@ def test_hostile_turns_are_read_back_exactly_and_long_conversations_come_in_part
     def hostile() -> str:
         return "".join(chooser.choices(fragments, k=chooser.randrange(7)))
 
-    turns = [(chooser.choice(["assistant", "user", hostile()]), hostile()) for _ in range(500)] + [("user", "x" * 10**6)]
+    turns = [
+        (chooser.choice(["assistant", "user", hostile()]), hostile()) for _ in range(500)
+    ] + [("user", "x" * 10**6)]
     log = events(spark, [(7, turn, 0, 0, "delta", *said) for turn, said in enumerate(turns)])
     formatted = chat.format_conversations(log, template, turns_per_part=100)
-    read = formatted.select("part", chat.parsed_turns(template).alias("turns"), chat.trained_text(template).alias("trained"))
+    read = formatted.select(
+        "part", chat.parsed_turns(template).alias("turns"), chat.trained_text(template).alias("trained")
+    )
     parts = records(read.orderBy("part"))
     assert [len(part["turns"]) for part in parts] == [100] * 5 + [1]
     assert [(turn["role"], turn["text"]) for part in parts for turn in part["turns"]] == turns

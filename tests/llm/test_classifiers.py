@@ -87,12 +87,16 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     expected = []
     for start, end in itertools.pairwise(rows.offsets):
         terms = [machine.weights[:, rows.columns[at]] * rows.values[at] for at in range(start, end)]
-        expected.append(0.3 + sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2)))
+        expected.append(
+            0.3 + sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2))
+        )
     assert machine.log_odds(rows) == pytest.approx(expected)
     labels = np.array([1, 0, 1, 0])
     gradient = machine.gradients(rows, labels)[1]
     for factor, at in itertools.product(range(4), range(13)):
-        measured = numeric_gradient(machine.weights, (factor, rows.columns[at]), lambda: loss(machine.log_odds(rows), labels))
+        measured = numeric_gradient(
+            machine.weights, (factor, rows.columns[at]), lambda: loss(machine.log_odds(rows), labels)
+        )
         assert gradient[factor, at] == pytest.approx(measured, abs=1e-3)
 
 
@@ -113,10 +117,15 @@ def test_the_gradients_of_the_network(insult_model):
     word = texts[0][0, 0]
     derived = {
         ("embeddings", (word, 0)): gradients["embeddings"][used == word, 0].sum(),
-        **{(name, place): gradients[name][place] for name, place in [("filters", (0, 0)), ("output", 5), ("filter_bias", 9)]},
+        **{
+            (name, place): gradients[name][place]
+            for name, place in [("filters", (0, 0)), ("output", 5), ("filter_bias", 9)]
+        },
     }
     for (name, place), gradient in derived.items():
-        measured = numeric_gradient(getattr(insult_model, name), place, lambda: loss(insult_model.log_odds(texts), labels))
+        measured = numeric_gradient(
+            getattr(insult_model, name), place, lambda: loss(insult_model.log_odds(texts), labels)
+        )
         assert gradient == pytest.approx(measured, rel=0.02)
 
 
@@ -129,9 +138,13 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text_whatever_its_neighbou
 
 
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
-    rows = [("low", 0.1, 0), ("low", 0.255, 1), ("high", 0.705, 0), ("high", 1.0, 1), ("wide", 0.0, 0), ("wide", 0.9, 1)]
+    rows = [
+        ("low", 0.1, 0), ("low", 0.255, 1), ("high", 0.705, 0), ("high", 1.0, 1), ("wide", 0.0, 0), ("wide", 0.9, 1)
+    ]
     rows += [("noisy", 0.3, 1), ("noisy", 0.605, 0), ("noisy", 0.615, 0), (None, 0.9, 0), ("unlabelled", 0.9, None)]
-    scored = spark.createDataFrame([(n, *row[:2]) for n, row in enumerate(rows)], "doc_id long, lang string, score double")
+    scored = spark.createDataFrame(
+        [(n, *row[:2]) for n, row in enumerate(rows)], "doc_id long, lang string, score double"
+    )
     labels = frame(spark, [(n, None, row[2]) for n, row in enumerate(rows)], "labels")
     thresholds = dict(rows_of(toxicity.language_thresholds(scored, labels)))
     assert thresholds == {"low": 0.25, "high": 0.71, "wide": 0.5, "noisy": 0.62}

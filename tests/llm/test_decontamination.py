@@ -16,11 +16,23 @@ def test_the_job_equals_its_sql(spark, corpus):
 
 
 def test_windows_at_the_edges(spark):
-    docs = ["A, b; C d e f g h i J", "a b c d e f g h i", "x b c d e f g h i j k x " + ITEM, "c d e f g h i j k", "é É ok Ok"]
+    docs = [
+        "A, b; C d e f g h i J",
+        "a b c d e f g h i",
+        "x b c d e f g h i j k x " + ITEM,
+        "c d e f g h i j k",
+        "é É ok Ok",
+    ]
     benchmark = frame(spark, [(10, ITEM), (9, "b c d e f g h i j k"), (2, "É OK")], "benchmark")
     assert_rows(
         contamination_report(find_overlap(frame(spark, enumerate(docs)), benchmark)),
-        [(0, 10, 10, ["10"], True), (1, 9, 0, [], False), (2, 23, 21, ["10", "9"], True), (3, 9, 0, [], False), (4, 4, 2, ["2"], True)],
+        [
+            (0, 10, 10, ["10"], True),
+            (1, 9, 0, [], False),
+            (2, 23, 21, ["10", "9"], True),
+            (3, 9, 0, [], False),
+            (4, 4, 2, ["2"], True),
+        ],
     )
 
 

@@ -12,7 +12,14 @@ from tests.support import assert_rows, records, rows_of, table_rows
 from tillstream.llm import jobs
 from tillstream.llm.language import fit_language_model, predicted_language
 
-TRAINING = [(1, "abracadabra", "xx"), (2, "ab", "xx"), (2, "ab", "xx"), (3, prose(1, 50), "yy"), (4, "zz", None), (5, None, "zz")]
+TRAINING = [
+    (1, "abracadabra", "xx"),
+    (2, "ab", "xx"),
+    (2, "ab", "xx"),
+    (3, prose(1, 50), "yy"),
+    (4, "zz", None),
+    (5, None, "zz"),
+]
 
 
 def plain_code_length(training: list[str], text: bytes, order: int) -> float:
@@ -37,7 +44,8 @@ def plain_code_length(training: list[str], text: bytes, order: int) -> float:
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_equal_a_plain_coder(spark, order):
+def test_code_lengths_equal_a_plain_coder(spark, order, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.language._GRAMS_AT_ONCE", 5)
     model = fit_language_model(frame(spark, TRAINING), order)
     texts = [b"", b"a", b"abrax cadabra", "\x00😀é".encode(), prose(2, 20).encode(), b""]
     assert list(model.trees) == ["xx", "yy"]

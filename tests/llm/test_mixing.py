@@ -67,4 +67,6 @@ def test_blocks_hold_the_words_that_are_accounted_for_and_reruns_agree(spark, tm
     taken = Counter(int(word.split(":")[0]) for word in words.elements())
     assert taken == Counter(dict(rows_of(mix.usage(), "doc_id", "taken")))
     mix_sources(docs.repartition(7), {"a": 3, "b": 1}, **settings).write_shards(str(tmp_path / "mix"))
-    assert_rows(spark.read.parquet(str(tmp_path / "mix")).select(*blocks[0]), [tuple(block.values()) for block in blocks])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "mix")).select(*blocks[0]), [tuple(block.values()) for block in blocks]
+    )

@@ -79,7 +79,14 @@ def test_a_disguised_identifier_is_traced_back_to_its_characters(kind, written):
 
 @pytest.mark.parametrize(
     "text",
-    ["", "Visit us at example.com today.", "Meet at noon at the dot of one or two.", "Привет, мир: 1.2.3", "at a point in time"],
+    [
+        "",
+        "Visit us at example.com today.",
+        "Meet at noon at the dot of one or two.",
+        "Привет, мир: 1.2.3",
+        "at a point in time",
+        "One. Two. Three. Four.",
+    ],
 )
 def test_ordinary_text_has_no_spans(text):
     assert spans_of(text) == []

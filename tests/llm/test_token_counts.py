@@ -29,7 +29,9 @@ def library_count():
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
-def test_every_prefix_counts_as_if_it_were_encoded_alone(vocabulary, library_count, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [5, 1 << 20])
+def test_every_prefix_counts_as_if_it_were_encoded_alone(vocabulary, library_count, monkeypatch, block_bytes):
+    monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(byte_pairs, "_MOST_REMEMBERED", 300)
     chooser, counter = random.Random(1), byte_pairs.PrefixCounter(vocabulary)
     for _ in range(30):

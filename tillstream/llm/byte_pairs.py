@@ -11,6 +11,7 @@ import json
 import math
 import re
 import sys
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-from tillstream.llm.text_blocks import offsets_of
+from tillstream.llm.text_blocks import BLOCK_BYTES, offsets_of, slices_of
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 # The endings that byte-level tokenizers split off together with an apostrophe.
@@ -27,6 +28,8 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # The bytes that stand for themselves in a vocabulary file; the others are written as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _MOST_REMEMBERED = 400_000
+# No piece spans the end of a word, and what lies on either side is cut as if it stood alone.
+_WORD_END = re.compile(rb"(?<=[!-~])[ \n]")
 
 
 def _character_kinds() -> np.ndarray:
@@ -109,7 +112,10 @@ class PrefixCounter:
                 start = special.end()
             parts.append(text[start:])
             special_lengths.append(0)
-        steps, offsets = self._ordinary_steps(parts)
+        stretches = [stretch for part in parts for stretch in _stretches(part)]
+        runs = slices_of(np.array([*map(len, stretches)]), 2 * BLOCK_BYTES)
+        steps = np.concatenate([self._ordinary_steps(stretches[run]) for run in runs])
+        offsets = offsets_of([len(part.decode()) for part in parts])
         # A special string is ordinary text up to its last character, which makes it a single token.
         for part in np.flatnonzero(special_lengths):
             end = offsets[part + 1]
@@ -117,8 +123,8 @@ class PrefixCounter:
         text_ends = offsets[1:][np.equal(special_lengths, 0)]
         return [np.cumulative_sum(own, dtype=np.int32, include_initial=True) for own in np.split(steps, text_ends[:-1])]
 
-    def _ordinary_steps(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """By how much each code point changes the count of its text's prefix; and where the texts start."""
+    def _ordinary_steps(self, texts: list[bytes]) -> np.ndarray:
+        """By how much each code point changes the count of its text's prefix."""
         joined = b"".join([*texts, b"..."])
         data = np.frombuffer(joined, np.uint8)
         byte_at = np.flatnonzero(data & 0xC0 != 0x80)
@@ -138,7 +144,7 @@ class PrefixCounter:
         corrections += [(last, correction(last - 1, last, [last])) for last in open_contractions]
         for last, change in corrections:
             steps[last : last + 2] += (change, -change)
-        return steps, offsets
+        return steps
 
     def _steps_of_pieces(self, joined: bytes, byte_cuts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         buffers = [None, pa.py_buffer(byte_cuts), pa.py_buffer(joined)]
@@ -179,6 +185,15 @@ class PrefixCounter:
             previous = piece
 
 
+def _stretches(text: bytes) -> Iterator[bytes]:
+    """A very long text in parts that can be counted one by one."""
+    start = 0
+    while word_end := _WORD_END.search(text, start + BLOCK_BYTES):
+        yield text[start : word_end.start()]
+        start = word_end.start()
+    yield text[start:]
+
+
 def _piece_cuts(kinds: np.ndarray, leads: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where the tokenizer cuts texts into the pieces that it encodes separately.
 

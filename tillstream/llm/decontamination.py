@@ -119,7 +119,8 @@ def _probes(texts: DataFrame, wanted: _ShingleFilter, window_words: int, shingle
                 # A narrower shingle is a whole short item, and needs no words beside it.
                 reach = window_words - width if width == shingle_words else 0
                 begin = words.offsets[owner]
-                low, high = np.maximum(first - reach, begin), np.minimum(first + width + reach, words.offsets[owner + 1])
+                low = np.maximum(first - reach, begin)
+                high = np.minimum(first + width + reach, words.offsets[owner + 1])
                 contexts = pa.array(map(b" ".join, map(words.phrase, low, high - low)), pa.string())
                 places = [shingles, first - begin, low - begin, contexts]
                 yield pa.record_batch([rows["doc_key"].take(owner), words.counts[owner], *places], names)

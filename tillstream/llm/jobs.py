@@ -36,9 +36,11 @@ def production_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def production_mix(docs: DataFrame, with_text: bool) -> mixing.Mix:
     """One and a half times the corpus, with no source gone through more than twice."""
-    return mixing.mix_sources(
-        docs, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), volume=1.5, max_epochs=2, with_text=with_text
-    )
+
+    def in_turn(names: list[str | None]) -> list[int]:
+        return list(islice(cycle(SOURCE_WEIGHTS), len(names)))
+
+    return mixing.mix_sources(docs, in_turn, volume=1.5, max_epochs=2, with_text=with_text)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +103,14 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
-    found = read_table(spark, data_dir, "documents").select(doc_id(), personal_data.personal_data_spans().alias("found"))
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select(doc_id(), personal_data.personal_data_spans().alias("found"))
     return found.withColumn("plain", F.expr("filter(found, span -> NOT span.disguised)")).select(
         "doc_id",
-        *(F.expr(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in personal_data.KINDS),
+        *map(counted, personal_data.KINDS),
         F.sha2(listed("plain"), 256).alias("base_sha256"),
         listed("found").alias("spans"),
         (F.size("found") - F.size("plain")).cast("long").alias("n_disguised"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tillstream.llm.text_blocks import as_bytes, block_slices, offsets_of, run_s
 
 UNDETERMINED = "und"
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES, _GRAMS_AT_ONCE = 2 << 20, 3 << 20
 _HIGHEST_ORDER = 6
 
 
@@ -32,15 +33,17 @@ def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & marker - 1 | marker
 
 
-def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with up to `order` bytes before it in its text; and where each text starts."""
+def _grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A stretch at a time: each byte with up to `order` bytes before it in its text, and where the texts start."""
     offsets = offsets_of([len(text) for text in texts])
     eights = np.ndarray(offsets[-1], ">i8", b"".join([bytes(7), *texts]), strides=(1,))
-    grams = _last_bytes(eights.astype(np.int64), order + 1)
-    for place in range(order):
-        early = offsets[:-1][np.diff(offsets) > place] + place
-        grams[early] = _last_bytes(grams[early], place + 1)
-    return grams, offsets
+    for start in range(0, len(eights), _GRAMS_AT_ONCE):
+        grams = _last_bytes(eights[start : start + _GRAMS_AT_ONCE].astype(np.int64), order + 1)
+        for place in range(order):
+            early = offsets[:-1][np.diff(offsets) > place] + place - start
+            early = early[(early >= 0) & (early < len(grams))]
+            grams[early] = _last_bytes(grams[early], place + 1)
+        yield grams, np.clip(offsets - start, 0, len(grams))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +106,12 @@ class LanguageModel:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """The exact bits of each text, a row per language. Each distinct gram is looked up once."""
-        grams, offsets = _grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        return np.stack([run_sums(tree.code_lengths(distinct)[which], offsets) for tree in self.trees.values()])
+        bits = np.zeros((len(self.trees), len(texts)))
+        for grams, offsets in _grams(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            bits += [run_sums(tree.code_lengths(distinct)[which], offsets) for tree in self.trees.values()]
+        return bits
 
     def predict(self, texts: list[bytes]) -> pa.StructArray:
         names, score, fewest = np.full(len(texts), UNDETERMINED, object), *np.zeros((2, len(texts)))
@@ -126,8 +131,9 @@ def gram_counts(docs: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for rows in block_slices(texts, _BLOCK_BYTES):
-                    grams, counts = pc.value_counts(_grams(as_bytes(texts[rows]), order)[0]).flatten()
+                blocks = (as_bytes(texts[rows]) for rows in block_slices(texts, _BLOCK_BYTES))
+                for stretch, _ in chain.from_iterable(_grams(block, order) for block in blocks):
+                    grams, counts = pc.value_counts(stretch).flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
     markers = F.array(*[F.lit(1 << 8 * length).cast("long") for length in range(1, order + 2)])

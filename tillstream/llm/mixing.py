@@ -142,7 +142,9 @@ def mix_sources(
     shares = np.array(weights(names) if callable(weights) else [weights.get(name, 0) for name in names], np.float64)
     targets = capped_targets(sizes, shares, volume * sizes.sum(), max_epochs)
     sources = docs.sparkSession.createDataFrame(
-        pa.table({"source": totals["source"], "source_no": np.arange(len(names)), "source_size": sizes, "target": targets})
+        pa.table(
+            {"source": totals["source"], "source_no": np.arange(len(names)), "source_size": sizes, "target": targets}
+        )
     )
     numbered = lookup_join(documents, F.broadcast(sources.select("source", "source_no")), ["source"], match_nulls=True)
     plan = MixingPlan(sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)

@@ -94,7 +94,8 @@ class MixingPlan:
         before, counts = np.zeros_like(self.draws), self.draws
         while high - low > 1:
             middle = (low + high) // 2
-            first_half = _draw(np.random.default_rng([self.seed, low, high]), (middle - low) * self.shard_blocks, counts)
+            random = np.random.default_rng([self.seed, low, high])
+            first_half = _draw(random, (middle - low) * self.shard_blocks, counts)
             if shard < middle:
                 high, counts = middle, first_half
             else:
@@ -108,7 +109,8 @@ class MixingPlan:
         size = self.sizes[source]
         epoch, place = np.divmod(before[source] + drawn, self._blocks(size))
         words_left = np.minimum(size, self.quotas[source] - epoch * size) - place * self.block_words
-        keys = scramble(scramble(source.astype(np.uint64) * ODD_MULTIPLIER + np.uint64(self.seed)) + epoch.astype(np.uint64))
+        source_keys = scramble(source.astype(np.uint64) * ODD_MULTIPLIER + np.uint64(self.seed))
+        keys = scramble(source_keys + epoch.astype(np.uint64))
         full_blocks = size // self.block_words
         full = place < full_blocks
         place[full] = permuted(place[full], full_blocks[full], keys[full])

@@ -45,7 +45,7 @@ _DIGIT_NAMES = (
 )
 _DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 # Endings that make "name at host dot ending" an address and not a sentence.
-_TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|it|nl|ch|ca|au|ru|example|test"
+_TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|it|nl|ch|ca|au|ru|example|invalid|test"
 
 _DIGIT_NAME = "|".join(_DIGIT_OF)
 _AT, _DOT = "at|arroba|arobase", "dot|punkt|point|punto"
@@ -177,9 +177,8 @@ TRANSDUCERS = (
     # "plus one five five five ...", "10 dot 0 dot 0 dot one"
     Transducer(
         rf"\b(?:{_SPELLED}{_NUMBER_GAP}{_NUMBER_WORD}|{_NUMBER_WORD}{_NUMBER_GAP}{_SPELLED}\b)",
-        re.compile(rf"\b(?:plus {_NUMBER_WORD}|{_NUMBER_WORD}(?={_NUMBER_GAP}{_NUMBER_WORD}))"
-                   rf"(?:{_NUMBER_GAP}{_NUMBER_WORD})*+", re.I),
-        re.compile(rf" (?:{_DOT}|dash) |[^\W0-9]+|(?<=[^\W0-9]) | (?=[^\W0-9])", re.I),
+        re.compile(rf"\b(?:plus |{_NUMBER_WORD}{_NUMBER_GAP}){_NUMBER_WORD}(?:{_NUMBER_GAP}{_NUMBER_WORD})*+", re.I),
+        re.compile(rf" (?:{_DOT}|dash) |[^\W0-9]+|(?<=[^\W0-9]) |(?<!\.) (?=[^\W0-9])", re.I),
         _plain_number_part,
     ),
     # "first dot last at host dot org", "name @ host.org", and "first.last at host.org"; but not "us at host.org"

@@ -88,13 +88,13 @@ def _spanning_links(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
     for gap in range(1, sizes.max()):
         active = active[following[active] > gap]
         close = active[np.bitwise_count(bits[active] ^ bits[active + gap]) <= max_distance]
-        near.append(node_of[[close, close + gap],])
+        near.append(node_of[np.stack([close, close + gap])])
     root = nodes[_roots(len(nodes), *np.hstack(near))]
     return pa.record_batch({"src": root[root != nodes], "dst": nodes[root != nodes]})
 
 
 def _buckets_of_cells(cells: DataFrame) -> DataFrame:
-    """For each `cell` that can hold a link: the `buckets` (`id`, `size`) that its members enter.
+    """For each `cell` that can hold a link, the `id` and `size` of the buckets that its members enter; 64 at most.
 
     A cell is a value of a segment within a scope, and `size` is its number of fingerprints.
     """
@@ -125,6 +125,7 @@ def _buckets_of_cells(cells: DataFrame) -> DataFrame:
         stack([one_bit_apart.withColumn("alone", F.lit(False)), equal.withColumn("alone", F.lit(True))])
         .groupBy("cell")
         .agg(F.when(F.size(shared) > 0, shared).otherwise(own).alias("buckets"))
+        .select("cell", F.inline("buckets"))
     )
 
 
@@ -148,21 +149,18 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 3, bucket_limit:
         placed = members.withColumn("segment", F.expr(f"explode(map({segments})[free])")).selectExpr(
             "fingerprint", "free & ~segment AS free", "struct(scope, segment, fingerprint & segment AS value) AS cell"
         )
-        cells = materialize(placed.groupBy("cell").agg(F.count("*").alias("size")), "cells")
+        cells = Snapshot(placed.groupBy("cell").agg(F.count("*").alias("size")), "cells")
         # With too few free bits to cut, a bucket is small anyway: there are no more values to take.
         too_large = f"size > {bucket_limit:d} AND bit_count(free) > {2 * segment_count} AS too_large"
-        entered = Snapshot(
-            balanced_join(placed, Snapshot(_buckets_of_cells(cells), "buckets"), ["cell"])
-            .selectExpr("fingerprint", "free", "inline(buckets)")
-            .selectExpr("fingerprint", "id AS scope", "free", too_large),
-            "members",
-            unsettled=F.count_if("too_large"),
-        )
+        with cells, Snapshot(_buckets_of_cells(cells.rows), "buckets") as buckets:
+            joined = balanced_join(placed, buckets, ["cell"])
+            assigned = joined.selectExpr("fingerprint", "id AS scope", "free", too_large)
+            entered = Snapshot(assigned, "members", unsettled=F.count_if("too_large"))
         settled.append(entered.rows.where("NOT too_large"))
         members = entered.rows.where("too_large")
         masks = {free & ~part for free, parts in cuts.items() for part in parts if entered.figures["unsettled"]}
-    buckets = stack(settled).groupBy("scope").agg(F.collect_list("fingerprint").alias("members"))
-    return buckets.select("members").mapInArrow(verify, "src long, dst long")
+    gathered = stack(settled).groupBy("scope").agg(F.collect_list("fingerprint").alias("members"))
+    return gathered.select("members").mapInArrow(verify, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -172,8 +170,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     after its least id, null only if it has no other, and that row is kept; of repeated rows exactly one
     is. Null and wordless texts have the fingerprint 0 and are linked like any other.
     """
-    columns = (doc_key(), fingerprint(shingle_words).alias("fingerprint"), F.monotonically_increasing_id().alias("entry"))
-    entries = materialize(docs.select(*columns), "fingerprints")
+    hashed = docs.select(doc_key(), fingerprint(shingle_words).alias("fingerprint"))
+    entries = materialize(hashed.withColumn("entry", F.monotonically_increasing_id()), "fingerprints")
     equal = materialize(
         entries.groupBy("fingerprint").agg(
             F.count("*").alias("size"), F.min(F.struct(by_id().alias("id"), "entry")).alias("best")

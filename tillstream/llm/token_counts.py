@@ -38,7 +38,8 @@ def prefix_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for rows in block_slices(batch["text"]):
                 tables = counter.tables(as_bytes(batch["text"][rows]))
                 offsets = offsets_of([len(table) for table in tables]).astype(np.int32)
-                yield batch[rows].append_column("prefix_tokens", pa.ListArray.from_arrays(offsets, np.concatenate(tables)))
+                column = pa.ListArray.from_arrays(offsets, np.concatenate(tables))
+                yield batch[rows].append_column("prefix_tokens", column)
 
     texts = docs.select(doc_id(), whole_text().alias("text"))
     return texts.mapInArrow(count, "doc_id long, text string, prefix_tokens array<int>")
