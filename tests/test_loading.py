@@ -76,7 +76,9 @@ def test_a_load_replaces_only_its_own_files_in_the_quarantine(spark, make_bank,
     single_tables.load_accounts(spark, faulty, warehouse)
     single_tables.load_clients(spark, faulty, warehouse)
     assert_rows(rows_of(warehouse.table(dimensions.QUARANTINE_TABLE), "line"), [("x",), ("y",)])
-    single_tables.load_clients(spark, make_bank(staged_lines=delivery(1, {"client.csv": ["client_id", "1"]})), warehouse)
+    single_tables.load_clients(
+        spark, make_bank(staged_lines=delivery(1, {"client.csv": ["client_id", "1"]})), warehouse
+    )
     assert_rows(rows_of(warehouse.table(dimensions.QUARANTINE_TABLE), "line"), [("x",)])
 
 
@@ -98,9 +100,13 @@ def test_corrections_move_bookings_between_groups_and_count_once(spark, make_ban
     data_dir = make_bank(trans_history=history, staged_lines=delivery(1, {"transaction.csv": lines}))
     figures = ("transaction_month", "status", "old_count", "new_count", "old_measure", "new_measure")
     first, second = (
-        rows_of(restate_reports(spark, data_dir, warehouse).where("report = 'monthly_trend'"), *figures) for _ in range(2)
+        rows_of(
+            restate_reports(spark, data_dir, warehouse).where("report = 'monthly_trend'"), *figures
+        ) for _ in range(2)
+    )
+    assert_rows(
+        first, [(1, "removed", 2, None, 20.0, None), (2, "kept", 1, 1, 5.0, None), (3, "added", None, 1, None, 7.5)]
     )
-    assert_rows(first, [(1, "removed", 2, None, 20.0, None), (2, "kept", 1, 1, 5.0, None), (3, "added", None, 1, None, 7.5)])
     assert_rows(second, [(2, "kept", 1, 1, None, None), (3, "kept", 1, 1, 7.5, 7.5)])
 
 

@@ -251,10 +251,19 @@ def rows_moved(spark):
 
 @pytest.mark.parametrize(
     "definition",
-    ["distinct_trend", "caught_up_totals", "current_balances", "account_sessions", "debit_alerts", "transfer_confirmations"],
+    [
+        "distinct_trend",
+        "caught_up_totals",
+        "current_balances",
+        "account_sessions",
+        "debit_alerts",
+        "transfer_confirmations",
+    ],
 )
 def test_a_small_batch_costs_no_more_on_a_ten_times_larger_table(spark, make_bank, tmp_path, definition):
-    start = JOBS[definition] if definition != "current_balances" else lambda feed, _: accounts.start_current_balances(feed, 40)
+    start = JOBS[definition] if definition != "current_balances" else lambda feed, _: accounts.start_current_balances(
+        feed, 40
+    )
 
     def traffic(numbers, first_offset):
         """Three hundred messages an hour, six for each account."""
@@ -310,7 +319,9 @@ def test_messages_wait_for_their_account_even_if_its_file_is_staged_late(spark,
     )
 
 
-def test_declared_tables_keep_their_layout_and_rows_and_get_each_batch_once(spark, small_dir, send, new_feed, warehouse):
+def test_declared_tables_keep_their_layout_and_rows_and_get_each_batch_once(
+    spark, small_dir, send, new_feed, warehouse
+):
     database = scratch_database(spark)
     layout = {"transaction_amount": "tinyint", "transaction_count": "int", "transaction_month": "int"}
     monthly = DelimitedTable(spark, f"{database}.monthly_trend", layout, flagged=False)

@@ -42,8 +42,14 @@ def credit(date="010101", amount=10, **fields):
 
 
 def test_statements_carry_the_balance_over_an_empty_month(check):
-    history = [*[credit("010131", 100, balance=100)] * 2, debit("010301", 30, balance=70, trans_id=1), debit("010301", 5, balance=99)]
-    expected = [("2001-01-01", 1, 100, 0, None, 100), ("2001-02-01", 0, 0, 0, 100, 100), ("2001-03-01", 2, 0, 35, 100, 70)]
+    history = [
+        *[credit("010131", 100, balance=100)] * 2,
+        debit("010301", 30, balance=70, trans_id=1),
+        debit("010301", 5, balance=99),
+    ]
+    expected = [
+        ("2001-01-01", 1, 100, 0, None, 100), ("2001-02-01", 0, 0, 0, 100, 100), ("2001-03-01", 2, 0, 35, 100, 70)
+    ]
     columns = "month_start booking_count credits debits opening_balance closing_balance"
     check(balances.monthly_statements, columns, expected, trans_history=history)
 
@@ -51,11 +57,20 @@ def test_statements_carry_the_balance_over_an_empty_month(check):
 def test_the_average_balance_weighs_each_day_of_a_leap_february(check):
     history = [debit("130", balance=58), debit("229", balance=0)]
     expected = [("2000-01-01", 2, 58, 58), ("2000-02-01", 29, 56, 0)]
-    check(balances.average_daily_balance, "month_start days_counted average_balance lowest_balance", expected, trans_history=history)
+    check(
+        balances.average_daily_balance,
+        "month_start days_counted average_balance lowest_balance",
+        expected,
+        trans_history=history,
+    )
 
 
 def test_a_balance_that_is_a_cent_off_is_one_break(check):
-    history = [credit(trans_id=1, balance=500), *[debit(trans_id=2, balance="490.01")] * 2, credit(trans_id=3, balance="500.01")]
+    history = [
+        credit(trans_id=1, balance=500),
+        *[debit(trans_id=2, balance="490.01")] * 2,
+        credit(trans_id=3, balance="500.01"),
+    ]
     check(balances.balance_breaks, "trans_id expected_balance gap", [(2, 490, 0.01)], trans_history=history)
 
 
@@ -63,18 +78,35 @@ def test_a_zero_balance_ends_an_overdraft_and_a_dip_within_a_day_starts_none(che
     days = [("010101", -5), ("010101", 1), ("010102", -1), ("010120", -7), ("010201", 0), ("010202", "-0.01")]
     history = [debit(date, trans_id=number, balance=balance) for number, (date, balance) in enumerate(days)]
     expected = [("2001-01-02", "2001-02-01", 30, -7), ("2001-02-02", None, None, -0.01)]
-    check(balances.overdraft_episodes, "start_day recovered_on days_overdrawn lowest_balance", expected, trans_history=history)
+    check(
+        balances.overdraft_episodes,
+        "start_day recovered_on days_overdrawn lowest_balance",
+        expected,
+        trans_history=history,
+    )
 
 
 def test_an_account_is_dormant_from_day_181(check):
     accounts = [(1, 1, None, "990101"), (2, 1, None, "990101"), (3, 1, None, "010703"), (4, 1, None, "010230")]
-    history = [debit("010704", account_id=1), debit("010703", account_id=2, balance=8), debit("020101", account_id=2, balance=9)]
+    history = [
+        debit("010704", account_id=1),
+        debit("010703", account_id=2, balance=8),
+        debit("020101", account_id=2, balance=9),
+    ]
     expected = [(2, "2001-07-03", 181, 8), (3, None, 181, None), (4, None, None, None)]
-    check(balances.dormant_accounts, "account_id last_day idle_days last_balance", expected, accounts=accounts, trans_history=history)
+    check(
+        balances.dormant_accounts,
+        "account_id last_day idle_days last_balance",
+        expected,
+        accounts=accounts,
+        trans_history=history,
+    )
 
 
 def test_a_standing_order_needs_three_months_in_a_row(check):
-    history = [debit(date, bank="AB", account="7") for date in ("1130", "1201", "1231", "1231", "010101", "010301", "010401")]
+    history = [
+        debit(date, bank="AB", account="7") for date in ("1130", "1201", "1231", "1231", "010101", "010301", "010401")
+    ]
     expected = [("2000-11-30", "2001-01-01", 3, 4)]
     check(patterns.recurring_payments, "first_day last_day month_count payment_count", expected, trans_history=history)
 
@@ -83,7 +115,9 @@ def test_an_unusual_debit_is_over_five_times_the_mean_of_ninety_days(check):
     history = [debit("010101", trans_id=number) for number in range(5)]
     history += [debit("010101", 10, account_id=2), debit("010401", 50), debit("010401", "50.01"), debit("010402", 9000)]
     expected = [("2001-04-01", 50.01, 5, 10)]
-    check(patterns.unusual_debits, "transaction_date amount baseline_count baseline_mean", expected, trans_history=history)
+    check(
+        patterns.unusual_debits, "transaction_date amount baseline_count baseline_mean", expected, trans_history=history
+    )
 
 
 def test_a_double_charge_needs_different_ids(check):
@@ -100,14 +134,28 @@ def test_a_transfer_is_credited_within_three_days(check):
 
 
 def test_instalments_fall_due_at_month_ends_and_are_settled_oldest_first(check):
-    history = [debit("010901", 100, k_symbol="loan"), *[debit("011231", 130, k_symbol="loan")] * 2, debit("020101", 999, k_symbol="loan")]
-    expected = [("2001-09-30", "2001-09-01", 0), ("2001-10-31", "2001-12-31", 0), ("2001-11-30", None, 70), ("2001-12-31", None, 100)]
+    history = [
+        debit("010901", 100, k_symbol="loan"),
+        *[debit("011231", 130, k_symbol="loan")] * 2,
+        debit("020101", 999, k_symbol="loan"),
+    ]
+    expected = [
+        ("2001-09-30", "2001-09-01", 0),
+        ("2001-10-31", "2001-12-31", 0),
+        ("2001-11-30", None, 70),
+        ("2001-12-31", None, 100),
+    ]
     loans = [(1, 10, "010831", 1200, 12, 100, "D")]
     check(products.loan_arrears, "due_day settled_on unpaid", expected, loans=loans, trans_history=history)
 
 
 def test_the_bad_rate_leaves_out_unrated_loans(check):
-    loans = [(1, 10, "991231", 100, 1, 1, "A"), (2, 10, "990101", 50, 1, 1, "D"), (3, 10, "990101", None, 1, 1, "d"), (4, 99, "x", 7)]
+    loans = [
+        (1, 10, "991231", 100, 1, 1, "A"),
+        (2, 10, "990101", 50, 1, 1, "D"),
+        (3, 10, "990101", None, 1, 1, "d"),
+        (4, 99, "x", 7),
+    ]
     expected = [("North", 1999, 3, 150, 50, 0.5), (None, None, 1, 7, 0, None)]
     columns = "region_name grant_year loan_count lent bad_amount bad_rate"
     check(products.loan_portfolio, columns, expected, **small_bank.DIMENSION_ROWS | {"loans": loans})
@@ -136,19 +184,35 @@ def test_only_a_change_opens_a_version(check):
 
 def test_a_move_counts_from_the_instant_of_its_delivery(check):
     sent = [(10, 199.999999), (10, 200), (20, 199), (20, 200)]
-    messages = [message(n, {"account_id": account, "amount": 2**n}, seconds) for n, (account, seconds) in enumerate(sent)]
+    messages = [
+        message(n, {"account_id": account, "amount": 2**n}, seconds) for n, (account, seconds) in enumerate(sent)
+    ]
     columns, expected = "district_id transaction_amount moved_count", [(1, 1, 1), (2, 2, 0), (None, 8, 0)]
     check(versions.district_totals_point_in_time, columns, expected, trans_messages=messages, **MOVES)
 
 
 def test_null_links_and_links_to_orphans_pass(check):
-    given = {"accounts": [(10, 5), (20, None)], "trans_history": [debit(), debit(account_id=None), *[debit(account_id=3)] * 2]}
-    check(tables.check_foreign_keys, "child_table missing_key child_rows", [("accounts", 5, 1), ("trans_history", 3, 2)], **given)
+    given = {
+        "accounts": [(10, 5), (20, None)],
+        "trans_history": [debit(), debit(account_id=None), *[debit(account_id=3)] * 2],
+    }
+    check(
+        tables.check_foreign_keys,
+        "child_table missing_key child_rows",
+        [("accounts", 5, 1), ("trans_history", 3, 2)],
+        **given,
+    )
 
 
 def test_the_profile_counts_nulls_distinct_and_suspect_values(check):
     history = [debit("229", 0, bank=" A"), debit("010229", "0.01", bank="A", type="Debit"), debit(None, -1, bank="")]
-    expected = [("account_id", 0, 1, 3, 0), ("date", 1, 2, 1, 1), ("type", 0, 2, 2, 1), ("amount", 0, 3, 1, 2), ("bank", 0, 3, 1, 2)]
+    expected = [
+        ("account_id", 0, 1, 3, 0),
+        ("date", 1, 2, 1, 1),
+        ("type", 0, 2, 2, 1),
+        ("amount", 0, 3, 1, 2),
+        ("bank", 0, 3, 1, 2),
+    ]
     expected += [(name, 3, 0, 0, 0) for name in ("trans_id", "operation", "balance", "k_symbol", "account")]
     columns = "column_name null_count distinct_count top_count suspect_count"
     check(tables.history_quality_profile, columns, expected, trans_history=history)
@@ -163,8 +227,14 @@ def test_one_altered_message_makes_an_id_differ(check):
 
 
 def test_drift_goes_by_exact_top_level_names_and_utc_days(check):
-    messages = [message(1, '{"amount":null,"amount":1}', 0), message(2, {"Amount": {"bank": 1}}, 86_399), message(3, {"x": 1}, -1)]
-    expected = [("2002-01-01", "amount", 1, 1, True), ("2002-01-01", "Amount", 1, 1, False), ("2001-12-31", "x", 1, 0, False)]
+    messages = [
+        message(1, '{"amount":null,"amount":1}', 0),
+        message(2, {"Amount": {"bank": 1}}, 86_399),
+        message(3, {"x": 1}, -1),
+    ]
+    expected = [
+        ("2002-01-01", "amount", 1, 1, True), ("2002-01-01", "Amount", 1, 1, False), ("2001-12-31", "x", 1, 0, False)
+    ]
     columns = "sent_on field_name message_count absent_count is_declared"
     check(topic.payload_schema_drift, columns, expected, trans_messages=[*messages, message(4, "{broken")])
 
@@ -172,7 +242,12 @@ def test_drift_goes_by_exact_top_level_names_and_utc_days(check):
 def test_lateness_must_exceed_a_span_to_count(check):
     messages = [message(10 * n, None, seconds) for n, seconds in enumerate([3600, 3590, 3589.999999, 3000, 0])]
     columns = "hour_start message_count over_10_seconds over_10_minutes over_1_hour max_lateness_micros"
-    check(topic.late_message_audit, columns, [(at(0), 4, 3, 1, 0, 3_600_000_000), (at(3600), 1, 0, 0, 0, 0)], trans_messages=messages[::-1])
+    check(
+        topic.late_message_audit,
+        columns,
+        [(at(0), 4, 3, 1, 0, 3_600_000_000), (at(3600), 1, 0, 0, 0, 0)],
+        trans_messages=messages[::-1],
+    )
 
 
 def test_the_year_to_date_restarts_and_an_empty_month_gives_no_ratio(check):
@@ -182,9 +257,17 @@ def test_the_year_to_date_restarts_and_an_empty_month_gives_no_ratio(check):
 
 
 def test_bank_codes_are_tidied_before_they_are_netted(check):
-    history = [*[credit(bank=" ab")] * 2, debit(amount=3, bank="AB"), debit("010501", 9, bank="Ab "), debit(bank="own"), debit(bank=" ")]
+    history = [
+        *[credit(bank=" ab")] * 2,
+        debit(amount=3, bank="AB"),
+        debit("010501", 9, bank="Ab "),
+        debit(bank="own"),
+        debit(bank=" "),
+    ]
     expected = [("AB", "2001-01-01", 2, 7, 7), ("AB", "2001-05-01", 1, -9, -2)]
-    check(trends.interbank_flows, "bank_code month_start transfer_count net running_net", expected, trans_history=history)
+    check(
+        trends.interbank_flows, "bank_code month_start transfer_count net running_net", expected, trans_history=history
+    )
 
 
 def test_a_cohort_counts_accounts_that_were_never_active(check):
@@ -192,7 +275,12 @@ def test_a_cohort_counts_accounts_that_were_never_active(check):
         "accounts": [(10, 1, None, "010131"), (20, 1, None, "010101"), (30, 1, None, None)],
         "trans_history": [debit("001231"), debit("010101"), debit("010102"), debit("020201")],
     }
-    check(trends.account_cohort_activity, "months_since active_accounts cohort_size active_share", [(0, 1, 2, 0.5), (13, 1, 2, 0.5)], **given)
+    check(
+        trends.account_cohort_activity,
+        "months_since active_accounts cohort_size active_share",
+        [(0, 1, 2, 0.5), (13, 1, 2, 0.5)],
+        **given,
+    )
 
 
 SPENDING = small_bank.DIMENSION_ROWS | {
@@ -207,7 +295,9 @@ SPENDING = small_bank.DIMENSION_ROWS | {
 
 
 def test_subtotals_keep_rows_without_a_district(check):
-    expected = [("district", "North", 1, 2, 1, 40), ("district", "South", 2, 0, 1, 40), ("district", None, None, 1, 1, None)]
+    expected = [
+        ("district", "North", 1, 2, 1, 40), ("district", "South", 2, 0, 1, 40), ("district", None, None, 1, 1, None)
+    ]
     expected += [("region", region, None, *figures) for _, region, _, *figures in expected]
     expected += [(level, None, None, 3, 3, 80) for level in ("year", "total")]
     columns = "level region_name district_id transaction_count account_count transaction_amount"
@@ -216,15 +306,27 @@ def test_subtotals_keep_rows_without_a_district(check):
 
 def test_the_pivot_takes_operations_by_their_exact_word(check):
     expected = [(1, 30, 0, 10, 40), (2, 0, 40, 0, 40), (3, 0, 0, 0, 0)]
-    check(districts.district_operation_pivot, "district_id deposit no_operation other_operation total", expected, **SPENDING)
+    check(
+        districts.district_operation_pivot,
+        "district_id deposit no_operation other_operation total",
+        expected,
+        **SPENDING,
+    )
 
 
 def test_joint_owners_each_count_and_a_repeated_link_counts_once(check):
-    check(clients.owner_age_gender, "age_levels amount_count avg_transactions", [("young", 3, 80 / 3), ("senior", 2, 20)], **SPENDING)
+    check(
+        clients.owner_age_gender,
+        "age_levels amount_count avg_transactions",
+        [("young", 3, 80 / 3), ("senior", 2, 20)],
+        **SPENDING,
+    )
 
 
 def test_the_cube_tells_a_null_operation_from_a_subtotal(check):
-    expected = [(level, *group) for level in (0, 2, 4, 6) for group in [("deposit", 30, 1), ("Deposit", 10, 1), (None, 40, 1)]]
+    expected = [
+        (level, *group) for level in (0, 2, 4, 6) for group in [("deposit", 30, 1), ("Deposit", 10, 1), (None, 40, 1)]
+    ]
     expected += [(level, None, 80, 2) for level in (1, 3, 5, 7)]
     check(clients.demographic_operation_cube, "rolled_up operation total owner_count", expected, **SPENDING)
 
@@ -247,29 +349,53 @@ def test_a_shared_account_counts_fully_for_each_client(check):
 
 def test_the_fifth_place_goes_to_the_smaller_id_and_shares_are_of_all(check):
     spent = {1: 10, 2: 10, 3: 10, 4: 10, 5: 10, 6: 50}
-    given = {"accounts": [(key, 1) for key in spent], "trans_history": [debit(amount=spent[key], account_id=key) for key in spent]}
+    given = {
+        "accounts": [(key, 1) for key in spent],
+        "trans_history": [debit(amount=spent[key], account_id=key) for key in spent],
+    }
     expected = [(1, 6, 0.5), (2, 1, 0.1), (3, 2, 0.1), (4, 3, 0.1), (5, 4, 0.1)]
     check(districts.top_accounts_per_district, "position account_id share", expected, **given)
 
 
 def test_percentiles_round_their_rank_up(check):
     history = [debit(amount=amount) for amount in (7, -1, 0, 100, None)]
-    check(distributions.amount_percentiles, "amount_count min_amount p25 p50 p75 p99", [(4, -1, -1, 0, 7, 100)], trans_history=history)
+    check(
+        distributions.amount_percentiles,
+        "amount_count min_amount p25 p50 p75 p99",
+        [(4, -1, -1, 0, 7, 100)],
+        trans_history=history,
+    )
 
 
 def test_equal_values_get_equal_scores(check):
     history = [debit(amount=amount, account_id=key) for key, amount in enumerate([1, 2, 2, 3, 4, 0])]
     expected = [(0, 1, 1), (1, 1, 2), (2, 1, 2), (3, 1, 4), (4, 1, 5)]
-    check(distributions.account_value_scores, "account_id recency_score turnover_score", expected, trans_history=history)
+    check(
+        distributions.account_value_scores, "account_id recency_score turnover_score", expected, trans_history=history
+    )
 
 
 def test_a_payee_with_two_in_a_thousand_payments_is_frequent(check):
     history = [debit(bank="AB", account=str(max(number, 3))) for number in range(2000)]
-    check(estimates.approx_frequent_payees, "account estimated_count payment_total", [("3", 4, 2000)], trans_history=history)
+    check(
+        estimates.approx_frequent_payees,
+        "account estimated_count payment_total",
+        [("3", 4, 2000)],
+        trans_history=history,
+    )
 
 
 def test_the_rebuilt_log_goes_by_the_time_of_sending(check):
-    messages = [message(0, debit(amount=4, trans_id=1), 10), message(1, debit(amount=None), 9.999999), message(2, debit("x", 1), 0)]
+    messages = [
+        message(0, debit(amount=4, trans_id=1), 10),
+        message(1, debit(amount=None), 9.999999),
+        message(2, debit("x", 1), 0),
+    ]
     first = int(at(0).timestamp()) // 10
     expected = [(first, 1, 0, None), (first, None, 0, 1), (first + 1, 1, 1, 4)]
-    check(logs.rebuild_report_log, "batch_id transaction_month transaction_count transaction_amount", expected, trans_messages=messages)
+    check(
+        logs.rebuild_report_log,
+        "batch_id transaction_month transaction_count transaction_amount",
+        expected,
+        trans_messages=messages,
+    )

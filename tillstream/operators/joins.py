@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import having
@@ -64,9 +64,9 @@ class CrowdedKeys:
         return self._match(rows, "left").withColumn("crowded", F.isnotnull("crowded"))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", match_nulls: bool = False) -> DataFrame:
-        """A `lookup_join` on a narrow table's primary key that leaves the rows of crowded keys where they are.
+        """A `lookup_join` to a narrow table that leaves the rows of crowded keys where they are.
 
-        Their part of the table has one row per crowded key, and is sent to them.
+        Their part of the table has a few rows per crowded key, and is sent to them.
         """
         if not self.count:
             return lookup_join(rows, table, self._keys, how, match_nulls)
@@ -79,7 +79,7 @@ class CrowdedKeys:
 def balanced_join(
     rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
-    """Join on a narrow table's primary key such that no task gets all rows of a hot key.
+    """Join to a narrow table with few rows per key, such that no task gets all rows of a hot key.
 
     A table of few rows is broadcast. For a larger one, the crowded keys are found and joined in place.
     """

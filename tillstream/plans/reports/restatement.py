@@ -51,7 +51,8 @@ def restate_reports(spark: SparkSession, data_dir: str, target: Target = None, s
         corrections.merge(versioned(parsed.rows, HISTORY), lambda rows: newest_versions(rows, HISTORY))
     with Snapshot(corrections.read().select(HISTORY.key), "ids") as ids:
         replaced = balanced_join(bank.history, ids, [HISTORY.key], "left_semi")
-        with Summary(stack([booking_tallies(corrections.read()), taken_back(booking_tallies(replaced))]), bank) as change:
+        differences = stack([booking_tallies(corrections.read()), taken_back(booking_tallies(replaced))])
+        with Summary(differences, bank) as change:
             after = _store_reports(materialize(added_up(history_sums.union(change.exact_sums())), "sums"), warehouse)
 
     figures = F.struct("transaction_count", "measure")

@@ -152,7 +152,9 @@ class KeyedTable:
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
     def _write(self, rows: DataFrame, count: int, partitions: int, whole: bool, batch_id: int | None = None) -> None:
-        rows = self._typed(rows).withColumns({_MERGED_IN: F.lit(batch_id).cast("long"), self._column: self._partition()})
+        rows = self._typed(rows).withColumns(
+            {_MERGED_IN: F.lit(batch_id).cast("long"), self._column: self._partition()}
+        )
         cores = self.warehouse.spark.sparkContext.defaultParallelism
         tasks = max(min(partitions + count // _ROWS_WORTH_A_TASK, cores), 1 + count // _MOST_ROWS_PER_TASK)
         # Ranges hold equally many rows, so a busy hour, or the copies of one key, are shared among the writers.

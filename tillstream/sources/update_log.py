@@ -87,10 +87,10 @@ class UpdateLog:
             self.warehouse.replace_partition(self.name, _SEGMENT, _BULK_SEGMENT, self.read().limit(0))
         view, folder = f"{self.name}_current", self.warehouse.path(self.name).replace("`", "``")
         keys = ", ".join(f"`{key}`" for key in self.keys)
-        values = ", ".join(f"max_by(`{name}`, batch_id) AS `{name}`" for name in self.current().columns[len(self.keys) :])
-        self.warehouse.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {keys}, {values} FROM parquet.`{folder}` GROUP BY {keys}"
-        )
+        values = self.current().columns[len(self.keys) :]
+        newest = ", ".join(f"max_by(`{name}`, batch_id) AS `{name}`" for name in values)
+        select = f"SELECT {keys}, {newest} FROM parquet.`{folder}` GROUP BY {keys}"
+        self.warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS {select}")
         return view
 
     def compact(self) -> DataFrame:

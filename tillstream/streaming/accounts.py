@@ -85,7 +85,8 @@ def start_account_sessions(feed: Feed, gap_seconds: int = SESSION_GAP_SECONDS) -
     def whole_sessions() -> DataFrame:
         first, last = (F.pmod(F.unix_seconds(end), F.lit(HOUR)) for end in ("session_start", "session_end"))
         hourly, near_a_cut = table.read(), (first <= gap_seconds) | (last >= HOUR - gap_seconds)
-        return hourly.where(~near_a_cut).union(join_sessions(hourly.where(near_a_cut), gap_seconds, F.lit("")).to(table.schema))
+        rejoined = join_sessions(hourly.where(near_a_cut), gap_seconds, within=F.lit("all hours"))
+        return hourly.where(~near_a_cut).union(rejoined.to(table.schema))
 
     return RunningJob([feed.for_each_batch(table.name, pieces, add_batch)], whole_sessions)
 

@@ -51,7 +51,12 @@ def _follow_winners(
     )
     # The state says how things stand after a batch; the batch's own rows tell what of that is new.
     # An excluded id has no offset, which makes it the winner for good.
-    updates = stack([having(state.select("*", "winner.*"), "msg_offset").drop("winner"), rows.selectExpr("trans_id", "msg_offset AS seen")])
+    updates = stack(
+        [
+            having(state.select("*", "winner.*"), "msg_offset").drop("winner"),
+            rows.selectExpr("trans_id", "msg_offset AS seen"),
+        ]
+    )
     after = [F.max(name).alias(name) for name in ("msg_offset", "values", "total", "varies")]
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +72,9 @@ def _follow_winners(
             changes = ids.rows.selectExpr("values.*", "int(starts) AS sign", "if(starts, total, arrived) AS messages")
             if ids.figures["replaced"]:
                 ousting = ids.rows.where("replaces").selectExpr("trans_id", "arrived - total AS messages")
-                in_range = counted.before(batch_id).where(F.col("trans_id").between(ids.figures["low"], ids.figures["high"]))
+                in_range = counted.before(batch_id).where(
+                    F.col("trans_id").between(ids.figures["low"], ids.figures["high"])
+                )
                 ousted = (
                     prefiltered(in_range, ousting.select("trans_id"), ids.figures["replaced"])
                     .groupBy("trans_id")
@@ -99,7 +106,9 @@ def start_distinct_trend(feed: Feed) -> RunningJob:
             "messages - sign AS repeats_dropped",
             "nvl2(amount, sign, 0) AS amount_count",
         )
-        trend.add_once(increments, batch_id, lambda sums: _without_leftovers(sums, "transaction_count", "transaction_amount"))
+        trend.add_once(
+            increments, batch_id, lambda sums: _without_leftovers(sums, "transaction_count", "transaction_amount")
+        )
 
     query = _follow_winners(feed, trend.name, [*_PERIOD, "amount"], add)
     return RunningJob([query], lambda: trend.read().drop("amount_count"))
@@ -125,7 +134,9 @@ def start_catch_up(feed: Feed, history: DataFrame) -> RunningJob:
             *("operation", "0 AS history_count", "sign AS new_count"),
             *("sign * amount AS total", "nvl2(amount, sign, 0) AS amount_count"),
         )
-        totals.add_once(increments, batch_id, lambda sums: _without_leftovers(sums, "history_count + new_count", "total"))
+        totals.add_once(
+            increments, batch_id, lambda sums: _without_leftovers(sums, "history_count + new_count", "total")
+        )
 
     query = _follow_winners(feed, totals.name, ["operation", "amount"], add, warehouse.stream(known_ids))
     return RunningJob([query], lambda: totals.read().drop("amount_count"))

@@ -48,7 +48,9 @@ def start_enrichment(feed: Feed, dimensions: Store) -> RunningJob:
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         warehouse.replace_partition(name, "batch_id", batch_id, enriched(batch, dimensions))
 
-    return RunningJob([feed.for_each_batch(name, transactions, add_batch)], lambda: warehouse.table(name).drop("batch_id"))
+    return RunningJob(
+        [feed.for_each_batch(name, transactions, add_batch)], lambda: warehouse.table(name).drop("batch_id")
+    )
 
 
 def archive_messages(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:

@@ -35,7 +35,9 @@ class LiveDimensions:
     newer one. It also remembers the batch that it has been `known_since`; -1 for a stored row.
     """
 
-    def __init__(self, bank: Bank, warehouse: Warehouse, job: str, specs: Sequence[TableSpec], shard_rows: int = SHARD_ROWS):
+    def __init__(
+        self, bank: Bank, warehouse: Warehouse, job: str, specs: Sequence[TableSpec], shard_rows: int = SHARD_ROWS
+    ):
         self._bank, self._warehouse, self._applied = bank, warehouse, f"{job}_applied_files"
         warehouse.declare(self._applied, StructType.fromDDL(_APPLIED))
 
@@ -58,7 +60,9 @@ class LiveDimensions:
         Only tables with such a file are touched, and of those only the shards with a delivered key.
         """
         specs = {spec.file_name: spec for spec in self._tables}
-        lines = self._bank.deliveries().where(F.col("file_name").isin(*specs) & (F.unix_micros("delivered_at") <= until_micros))
+        lines = self._bank.deliveries().where(
+            F.col("file_name").isin(*specs) & (F.unix_micros("delivered_at") <= until_micros)
+        )
         earlier = self._warehouse.table(self._applied).where(F.col("batch_id") < batch_id)
         with Snapshot(lines.join(earlier, _FILE, "left_anti"), "due", files=F.collect_set("file_name")) as due:
 
@@ -67,7 +71,9 @@ class LiveDimensions:
                 with parse_lines(due.rows, [spec]) as parsed:
                     quarantine(self._warehouse, f"{table.name}_quarantine", parsed.rows)
                     changes = versioned(parsed.rows, spec).withColumn("known_since", F.lit(batch_id))
-                    table.merge(changes, lambda rows: newest_versions(rows, spec, F.min("known_since").alias("known_since")))
+                    table.merge(
+                        changes, lambda rows: newest_versions(rows, spec, F.min("known_since").alias("known_since"))
+                    )
 
             if due.count:
                 in_parallel(self._bank.spark, apply, map(specs.get, due.figures["files"]))
@@ -114,7 +120,9 @@ def start_awaiting_accounts(feed: Feed, bank: Bank, clock: Callable[[int], int]
         return batch.withColumn("arrived_batch", F.lit(batch_id).cast("long"))
 
     def enriched(rows: DataFrame, accounts: DataFrame, batch_id: int, how: str) -> DataFrame:
-        details = accounts.select("account_id", F.lit(batch_id).cast("long").alias("enriched_batch"), "district_id", "frequency")
+        details = accounts.select(
+            "account_id", F.lit(batch_id).cast("long").alias("enriched_batch"), "district_id", "frequency"
+        )
         return lookup_join(rows, details, ["account_id"], how)
 
     waiting = BatchMemory(feed, "waiting_messages", arrived(messages, 0).schema, "account_id")
@@ -130,7 +138,9 @@ def start_awaiting_accounts(feed: Feed, bank: Bank, clock: Callable[[int], int]
                 opened = accounts.where(F.col("known_since") == batch_id)
                 ready = ready.union(enriched(waiting.before(batch_id), opened, batch_id, "inner"))
             warehouse.replace_partition(name, "batch_id", batch_id, ready)
-            waiting.add(arrivals.rows.where("enriched_batch IS NULL").select(*messages.columns, "arrived_batch"), batch_id)
+            waiting.add(
+                arrivals.rows.where("enriched_batch IS NULL").select(*messages.columns, "arrived_batch"), batch_id
+            )
 
     def read() -> DataFrame:
         still_waiting = lookup_join(waiting.read(), dimensions.read(ACCOUNTS), ["account_id"], "left_anti")

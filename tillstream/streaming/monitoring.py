@@ -69,7 +69,9 @@ def start_debit_velocity(
     debits = having(feed.transactions(), "account_id", "trans_id").where(F.col("type") == DEBIT)
     landing, distinct = feed.thin_out("distinct_debits", debits.select("account_id", slot, "trans_id", "amount"))
     alerts = (
-        distinct.withColumn("window_start", F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"])
+        distinct.withColumn(
+            "window_start", F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"]
+        )
         .select("account_id", "window_start", F.inline(facts))
         .dropDuplicates()
         .groupBy("account_id", "window_start")
