@@ -92,6 +92,10 @@ def test_ordinary_text_has_no_spans(text):
     assert spans_of(text) == []
 
 
+def test_a_word_beside_a_number_is_not_part_of_it():
+    assert [span[1:] for span in spans_of("one 10.0.0.1, +1 555 555 0100 two")] == [(4, 12, False), (14, 29, False)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", "one ", "a dot ", "a at ", "а", "a.", "[at]"])
 def test_long_hostile_texts_take_linear_time(unit):
     started = time.process_time()

@@ -120,7 +120,7 @@ class Rewritten:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces each `symbol` within each match of `region`.
+    """Replaces each `symbol` within each match of `region` that it `accepts`.
 
     `cue` is a quick RE2 pattern that every text with such a region matches.
     """
@@ -129,9 +129,10 @@ class Transducer:
     region: re.Pattern
     symbol: re.Pattern
     replacement: Callable[[str], str]
+    accepts: Callable[[re.Match], bool] = bool
 
     def edits(self, text: str) -> Iterator[tuple[int, int, str]]:
-        for region in self.region.finditer(text):
+        for region in filter(self.accepts, self.region.finditer(text)):
             for symbol in self.symbol.finditer(text, *region.span()):
                 if (plain := self.replacement(symbol[0])) != symbol[0]:
                     yield *symbol.span(), plain
@@ -153,6 +154,13 @@ def _plain_number_part(part: str) -> str:
     return _DIGIT_OF.get(word) or {"": "", "plus": "+", "dash": "-"}.get(word, ".")
 
 
+def _is_spelled_out(region: re.Match) -> bool:
+    """A lone digit name before or after a number is prose, as in "one 10.0.0.1"."""
+    words = re.findall(r"\w+", region[0].casefold())
+    spelled = [word for word in words if not word.isdigit()]
+    return len(spelled) > 1 or not _DIGIT_OF.keys() & {words[0], words[-1]}
+
+
 def _plain_separator(written: str) -> str:
     return "@" if re.search(f"{_AT}|@", written, re.I) else "."
 
@@ -180,6 +188,7 @@ TRANSDUCERS = (
         re.compile(rf"\b(?:plus |{_NUMBER_WORD}{_NUMBER_GAP}){_NUMBER_WORD}(?:{_NUMBER_GAP}{_NUMBER_WORD})*+", re.I),
         re.compile(rf" (?:{_DOT}|dash) |[^\W0-9]+|(?<=[^\W0-9]) |(?<!\.) (?=[^\W0-9])", re.I),
         _plain_number_part,
+        _is_spelled_out,
     ),
     # "first dot last at host dot org", "name @ host.org", and "first.last at host.org"; but not "us at host.org"
     Transducer(
