@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,8 @@ def test_blocks_hold_the_words_that_are_accounted_for_and_reruns_agree(spark, tm
     assert_rows(
         spark.read.parquet(str(tmp_path / "mix")).select(*blocks[0]), [tuple(block.values()) for block in blocks]
     )
+
+
+def test_the_slots_are_not_broadcast(spark):
+    plan = mix_sources(frame(spark, [(1, "a b", None, "web")]), {"web": 1}).blocks._jdf.queryExecution().executedPlan()
+    assert re.search(r"SortMergeJoin \[source_no\S*, block", plan.toString())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import WORD, doc_key, whole_text
@@ -92,12 +92,12 @@ def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
-def _planned_slots(docs: DataFrame, plan: MixingPlan) -> DataFrame:
+def _planned_slots(spark: SparkSession, plan: MixingPlan) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(plan.slots(shard)) for batch in batches for shard in batch["id"].to_pylist())
 
     columns = "shard long, slot long, source_no long, epoch long, block long, n_words long"
-    return docs.sparkSession.range(plan.shard_count).mapInArrow(fill, columns)
+    return spark.range(plan.shard_count).mapInArrow(fill, columns)
 
 
 def mix_sources(
@@ -156,9 +156,11 @@ def mix_sources(
         return piece.withField("text", text).withField("n_words", n_words).dropFields("at")
 
     pieces = F.transform(F.filter("pieces", lambda piece: piece["at"] < F.col("n_words")), cut_to_slot)
+    # Spark would judge the slots by the few shard numbers that they are made from, and broadcast them all.
+    slots = _planned_slots(docs.sparkSession, plan).hint("merge")
     blocks = (
         _packed(numbered.drop("source"), block_words, seed)
-        .join(_planned_slots(docs, plan), ["source_no", "block"])
+        .join(slots, ["source_no", "block"])
         .join(F.broadcast(sources), "source_no")
         .select("shard", "slot", "source", "epoch", "block", "n_words", pieces.alias("pieces"))
     )
