@@ -69,7 +69,7 @@ def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
         ["source_no"],
         ["entry"],
         # Rows with one place are repeats of each other, so their order does not show in the mix.
-        [F.shiftright("place", 54), F.shiftright("place", 43), F.struct("place", "doc_key", F.shiftright("entry", 14))],
+        [F.shiftright("place", 57), F.shiftright("place", 43), F.struct("place", "doc_key", F.shiftright("entry", 14))],
         {"offset": (F.sum, F.col("size"))},
     ).fillna(0, ["offset"])
     block_start = F.col("block") * block_words
