@@ -9,6 +9,7 @@ from tests.llm.corpora import prose, write_corpus
 from tests.support import assert_rows, rows_of
 from tests.test_lost_executors import losing_executor_data
 from tillstream.llm import jobs
+from tillstream.llm.__main__ import main
 from tillstream.llm.corpus import read_table
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -62,3 +63,9 @@ def test_lost_executor_data_changes_no_result(spark, odd_corpus, job):
     undisturbed = rows_of(job(spark, odd_corpus))
     with losing_executor_data(spark):
         assert_rows(job(spark, odd_corpus), undisturbed)
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.__main__.build_session", lambda: spark)
+    main(["find_personal_data", "--data-dir", odd_corpus, "--output", str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == read_table(spark, odd_corpus, "documents").count()

@@ -46,8 +46,8 @@ def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     A document without a decision stays. Of rows with the same key, one stays if some were kept and
     some were not. No text is shuffled as long as the dropped documents are few enough to broadcast.
     """
-    verdicts = decisions.groupBy("doc_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
-    dropped = Snapshot(verdicts.where(~F.col("all")), "dropped", thinned=F.count_if("one"))
+    outcomes = decisions.groupBy("doc_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
+    dropped = Snapshot(outcomes.where(~F.col("all")), "dropped", thinned=F.count_if("one"))
     rows = docs.select(doc_key(), F.struct("*").alias("row"))
     staying = balanced_join(rows, dropped, ["doc_key"], "left_anti")
     if dropped.figures["thinned"]:
