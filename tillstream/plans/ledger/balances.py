@@ -87,7 +87,7 @@ def balance_breaks(spark: SparkSession, data_dir: str, crowded_rows: int = CROWD
     # In this order the previous booking is also the greatest of those before.
     linked = with_preceding(
         crowded.marked(complete.select("account_id", *order).distinct()),
-        ["account_id"],
+        ["account_id", "crowded"],
         order,
         [F.col("day"), *id_blocks("trans_id")] if crowded.count else [],
         {"previous": (F.max, F.struct("day", "trans_id", "balance"))},

@@ -48,7 +48,7 @@ def loan_arrears(
     crowded = CrowdedKeys(bank.loans, ["account_id"], crowded_loans)
     instalments = with_preceding(
         crowded.marked(instalments_due(bank.loans, as_of)),
-        ["account_id"],
+        ["account_id", "crowded"],
         ["due_day", "loan_id"],
         [F.col("due_day"), *id_blocks("loan_id")] if crowded.count else [],
         {"due_before": (F.sum, F.col("amount_due"))},
