@@ -185,8 +185,9 @@ def test_a_restart_takes_in_what_arrived_after_the_starting_offset(send, new_fee
 def test_folding_the_memory_keeps_the_last_batch_repeatable(spark, new_feed, warehouse):
     memory = BatchMemory(new_feed(), "ids", spark.range(0).schema, "id", fold_every=3)
     for batch_id in (0, 1, 2, 3, 3):
-        assert rows_of(memory.add(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
-    assert warehouse.location("ids").entries() == ["batch_id=2", "batch_id=3"]
+        memory.add(spark.range(batch_id, batch_id + 1), batch_id)
+        assert_rows(memory.read(), [(number,) for number in range(batch_id + 1)])
+    assert [folder.name for folder in Path(warehouse.path("ids")).glob("*/batch_id=*")] == ["batch_id=3"]
     assert_rows(memory.before(3), [(0,), (1,), (2,)])
 
 

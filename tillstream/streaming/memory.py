@@ -6,37 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.feed import Feed
 
 FOLD_EVERY = 500
 
 
+def _segment(number: int) -> str:
+    return f"{number:09d}"
+
+
 class BatchMemory:
-    """Rows that are only ever added. Each batch is a partition, which a repeated batch overwrites.
+    """Rows that are only ever added. Each batch is a folder, which a repeated batch overwrites.
 
-    Every `fold_every` batches the earlier partitions are folded into one that is sorted by
-    `order_by`. That bounds the number of folders, and lets a scan for a range of that column skip
-    the files outside it.
+    Once `fold_every` batches are complete, their folders are folded into one that is sorted by
+    `order_by`, so that a scan for a range of that column skips the files outside it. A row is rewritten
+    only that once, however large the table grows.
     """
 
     def __init__(self, feed: Feed, name: str, schema: StructType, order_by: str, fold_every: int = FOLD_EVERY):
-        self._warehouse, self._name = feed.warehouse, name
         self._order_by, self._fold_every = order_by, fold_every
+        self._schema = StructType(list(schema)).add("added_in", "long")
         feed.claim(name)
-        self._warehouse.recover(name)
-        self._warehouse.declare(name, StructType(list(schema)).add("batch_id", "long"), "batch_id")
+        folder = feed.warehouse.location(name)
+        folder.make_folder()
+        self._segments = Warehouse(feed.warehouse.spark, str(folder))
+        for newest in folder.entries()[-1:]:
+            self._segments.recover(_segment(int(newest.removesuffix(".parquet")) - 1))
 
     def read(self) -> DataFrame:
-        return self._warehouse.table(self._name).drop("batch_id")
+        return self._stored(self._segments.root).drop("added_in")
 
     def before(self, batch_id: int) -> DataFrame:
-        return self._warehouse.table(self._name).where(f"batch_id < {batch_id:d}").drop("batch_id")
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored. Frames that were read earlier may go stale."""
-        warehouse, name = self._warehouse, self._name
-        warehouse.replace_partition(name, "batch_id", batch_id, rows)
-        if batch_id and batch_id % self._fold_every == 0:
-            folded = warehouse.table(name).withColumn("batch_id", F.greatest("batch_id", F.lit(batch_id - 1)))
-            warehouse.rewrite(name, folded.orderBy("batch_id", self._order_by), "batch_id")
-        return warehouse.partition(name, "batch_id", batch_id)
+        return self._stored(self._segments.root).where(F.col("added_in") < batch_id).drop("added_in")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Frames that were read earlier may go stale."""
+        number, place = divmod(batch_id, self._fold_every)
+        stamped = rows.withColumn("added_in", F.lit(batch_id).cast("long"))
+        self._segments.replace_partition(_segment(number), "batch_id", batch_id, stamped)
+        if number and not place:
+            complete = _segment(number - 1)
+            self._segments.rewrite(complete, self._stored(self._segments.path(complete)).orderBy(self._order_by))
+
+    def _stored(self, path: str) -> DataFrame:
+        return self._segments.spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
