@@ -7,7 +7,7 @@ wildcard. Few, long segments make chance meetings rare even among billions of fi
 Equal fingerprints are folded into one first, and variants are made of distinct segment values, so a
 variant has two holders at most. The fingerprints that meet form a bucket, in which distances are
 verified. A bucket that is too large for that is cut again in the same way, along the bits in which
-its members are still free to differ. No link is lost, and only a spanning forest of them is written.
+its members are still free to differ. No link is lost, and tasks write only spanning forests of them.
 """
 
 from __future__ import annotations
@@ -66,20 +66,25 @@ def _segments(free: int, count: int) -> list[int]:
     return [sum(bits[part * len(bits) // count : (part + 1) * len(bits) // count]) for part in range(count)]
 
 
-def _roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node that each one is linked to, directly or not."""
-    root = np.arange(nodes)
+def _forest(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For links between places in `nodes`: two rows that link each node to the least one that it reaches."""
+    root = np.arange(len(nodes))
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root != root[root]).any():
             root = root[root]
         unjoined = root[left] != root[right]
         left, right = root[left[unjoined]], root[right[unjoined]]
-    return root
+    return np.stack([nodes[root], nodes])[:, nodes[root] != nodes]
 
 
-def _spanning_links(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
-    """Compare the members of each bucket, and link each fingerprint to the least one that it reaches."""
+def _merged_forest(forests: list[np.ndarray]) -> np.ndarray:
+    nodes, ends = np.unique(np.hstack(forests).ravel(), return_inverse=True)
+    return _forest(nodes, *ends.reshape(2, -1))
+
+
+def _verified_forest(buckets: pa.ListArray, max_distance: int) -> np.ndarray:
+    """Compare the members of each bucket with each other."""
     members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
     nodes, node_of = np.unique(members, return_inverse=True)
     bucket, place = spread(sizes)
@@ -89,8 +94,7 @@ def _spanning_links(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
         active = active[following[active] > gap]
         close = active[np.bitwise_count(bits[active] ^ bits[active + gap]) <= max_distance]
         near.append(node_of[np.stack([close, close + gap])])
-    root = nodes[_roots(len(nodes), *np.hstack(near))]
-    return pa.record_batch({"src": root[root != nodes], "dst": nodes[root != nodes]})
+    return _forest(nodes, *np.hstack(near))
 
 
 def _buckets_of_cells(cells: DataFrame) -> DataFrame:
@@ -137,8 +141,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 3, bucket_limit:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices_of(batch["members"].value_lengths().to_numpy(), _MEMBERS_AT_ONCE):
-                yield _spanning_links(batch["members"][rows], max_distance)
+            runs = slices_of(batch["members"].value_lengths().to_numpy(), _MEMBERS_AT_ONCE)
+            forest = _merged_forest([_verified_forest(batch["members"][run], max_distance) for run in runs])
+            yield pa.record_batch(list(forest), ["src", "dst"])
 
     segment_count = max_distance // 2 + 1
     members = fingerprints.select("fingerprint").distinct().selectExpr("*", "0L AS scope", f"{_ALL_BITS}L AS free")
