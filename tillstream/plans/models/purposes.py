@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import signed_log
 from tillstream.functions.text import tidy_label
 from tillstream.operators.frames import having
-from tillstream.operators.joins import CROWDED_ROWS, CrowdedKeys, lookup_join
+from tillstream.operators.joins import CROWDED_ROWS, CrowdedKeys, broadcast_if_few, lookup_join
 from tillstream.operators.sampling import is_held_out
 from tillstream.schemas import OWN_BANK
 from tillstream.sources.bank import Bank
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import Snapshot
 from tillstream.sources.warehouse import Target, open_target
 
 # How many of the contexts name no account, so that their rules do not grow with the bank.
@@ -59,16 +59,15 @@ def predict_purpose(transactions: DataFrame, rules: DataFrame, crowded_rows: int
     to it, and its transactions take no part in that join's shuffle.
     """
     rule = F.struct("confidence", "purpose").alias("rule")
-    # Written apart, the few general rules have a known size and are broadcast.
-    general = materialize(rules.where(F.col("view") < _GENERAL_VIEWS), "rules")
-    confidence, purpose = general.where("view = 0").select("confidence", "purpose").first() or (0.0, None)
+    general = Snapshot(rules.where(F.col("view") < _GENERAL_VIEWS), "rules")
+    confidence, purpose = general.rows.where("view = 0").select("confidence", "purpose").first() or (0.0, None)
     fallback = F.struct(F.lit(confidence).alias("confidence"), F.lit(purpose).cast("string").alias("purpose"))
     rows = transactions.withColumn("best", fallback)
     for view, context in reversed(list(enumerate(_contexts()))[1:]):
-        applicable = (general if view < _GENERAL_VIEWS else rules).where(F.col("view") == view).select("context", rule)
+        applicable = (general.rows if view < _GENERAL_VIEWS else rules).where(f"view = {view}").select("context", rule)
         rows = rows.withColumn("context", context)
         if view < _GENERAL_VIEWS:
-            rows = lookup_join(rows, applicable, ["context"], "left")
+            rows = lookup_join(rows, broadcast_if_few(applicable, general.count), ["context"], "left")
         else:
             crowded = CrowdedKeys(transactions.select(context.alias("context")), ["context"], crowded_rows)
             rows = crowded.join(rows, applicable, "left")
