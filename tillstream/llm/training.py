@@ -103,8 +103,10 @@ def labelled_sample(
             fitting = drawn.rows.where(F.col("rank") < int(beyond[0])) if len(beyond) else drawn.rows
             sample = fitting.toArrow().sort_by(by_rank)
         population = (labelled.count - labelled.figures["positive"], labelled.figures["positive"])
-    hashes = sample["metadata"].combine_chunks()
-    return LabelledSample(as_bytes(sample["text"]), sample["label"].to_numpy(), population, hashes)
+    whole_texts, sample = as_bytes(sample["text"]), sample.drop_columns("text")
+    # Arrow would keep the memory of its two copies of the texts for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return LabelledSample(whole_texts, sample["label"].to_numpy(), population, sample["metadata"].combine_chunks())
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
