@@ -66,24 +66,31 @@ class CrowdedKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", match_nulls: bool = False) -> DataFrame:
         """A `lookup_join` to a narrow table that leaves the rows of crowded keys where they are.
 
-        Their part of the table has a few rows per crowded key, and is sent to them.
+        Their part of the table is counted and sent to them.
         """
         if not self.count:
             return lookup_join(rows, table, self._keys, how, match_nulls)
-        their_part = broadcast_if_few(self._match(table, "left_semi"), self.count)
+        counted = Snapshot(self._match(table, "left_semi"), "crowded")
+        their_part = broadcast_if_few(counted.rows, counted.count)
         in_place = lookup_join(self._match(rows, "left_semi"), their_part, self._keys, how, match_nulls)
         shuffled = lookup_join(self._match(rows, "left_anti"), table, self._keys, how, match_nulls)
         return in_place.unionByName(shuffled)
 
 
 def balanced_join(
-    rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    rows: DataFrame,
+    table: Snapshot,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    weight: int | None = None,
 ) -> DataFrame:
     """Join to a narrow table with few rows per key, such that no task gets all rows of a hot key.
 
     A table of few rows is broadcast. For a larger one, the crowded keys are found and joined in place.
+    If its rows are not narrow, `weight` is the number of narrow rows that would take as much room.
     """
-    if table.count <= _broadcast_rows(rows):
+    if (weight or table.count) <= _broadcast_rows(rows):
         return lookup_join(rows, F.broadcast(table.rows), keys, how, match_nulls)
     return CrowdedKeys(rows, keys).join(rows, table.rows, how, match_nulls)
 
