@@ -19,13 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import doc_key, kept_documents, whole_text
 from tillstream.llm.text_blocks import AT_PUNCTUATION, Words, as_bytes, block_slices
 from tillstream.operators.frames import stack
-from tillstream.operators.joins import broadcast_if_few, lookup_join
+from tillstream.operators.joins import balanced_join, lookup_join
 from tillstream.sources.scratch import Snapshot, materialize
 
 # A filter has at most 2^21 words of 64 bits: 16 MB. A fuller one lets more through to the exact join.
@@ -130,6 +130,11 @@ def _probes(texts: DataFrame, wanted: _ShingleFilter, window_words: int, shingle
     return texts.mapInArrow(scan, columns)
 
 
+def _weight() -> Column:
+    """The number of narrow rows that would take as much room as the windows' texts."""
+    return F.sum(F.ceil(F.octet_length("window") / 32))
+
+
 @dataclass(frozen=True)
 class Overlap:
     """What a corpus has in common with a benchmark.
@@ -158,14 +163,8 @@ def find_overlap(
         raise ValueError("the containment must be over 0 and at most 1")
     shingle_words = min(shingle_words, window_words)
     texts = docs.select(doc_key(), whole_text().alias("text"))
-    items = Snapshot(
-        _item_windows(benchmark, window_words, shingle_words),
-        "windows",
-        widths=F.collect_set("width"),
-        # The number of narrow rows that would take as much room as the windows' texts.
-        weight=F.sum(F.ceil(F.octet_length("window") / 32)),
-    )
-    widths, weight = list(items.figures["widths"]), items.figures["weight"] or 0
+    items = Snapshot(_item_windows(benchmark, window_words, shingle_words), "windows", widths=F.collect_set("width"))
+    widths = list(items.figures["widths"])
     needed = f"ceil(size(shingles) * {containment!r} - 1e-9) AS needed"
     members = items.rows.drop("item_id").distinct().selectExpr("*", needed, "posexplode(shingles) AS (offset, shingle)")
     frequencies = _corpus_frequencies(texts, _ShingleFilter.of(members, items.count, widths))
@@ -176,13 +175,13 @@ def find_overlap(
         .where("rarity <= size(shingles) - needed + 1 AND frequency > 0")
         .select("shingle", "offset", "window", "size", "width", "needed"),
         "prefixes",
-        weight=F.sum(F.ceil(F.octet_length("window") / 32)),
+        weight=_weight(),
     )
     wanted = _ShingleFilter.of(prefixes.rows, prefixes.count, widths)
     scanned = materialize(_probes(texts, wanted, window_words, shingle_words), "probes")
     in_place = "size(filter(sequence(1, size - width + 1), at -> slice(stretch, at, width) = slice(words, at, width)))"
     matches = (
-        lookup_join(scanned, broadcast_if_few(prefixes.rows, prefixes.figures["weight"] or 0), ["shingle"])
+        balanced_join(scanned.where("shingle IS NOT NULL"), prefixes, ["shingle"], weight=prefixes.figures["weight"])
         .withColumn("start", F.col("position") - F.col("offset"))
         .where("size <= n_words AND start BETWEEN 0 AND n_words - size")
         .withColumn("stretch", F.expr("slice(split(context, ' '), greatest(start - context_start, 0) + 1, size)"))
@@ -193,7 +192,7 @@ def find_overlap(
     return Overlap(
         documents=scanned.where("shingle IS NULL").select("doc_key", "n_words"),
         matches=materialize(matches.distinct(), "matches"),
-        items=broadcast_if_few(items.rows.select("item_id", "window").distinct(), weight),
+        items=items.rows.select("item_id", "window").distinct(),
     )
 
 
@@ -204,7 +203,9 @@ def contamination_report(overlap: Overlap) -> DataFrame:
     sorted strings; an item without an id makes hits but is not listed. Repeated items count once.
     """
     covered = overlap.matches.selectExpr("doc_key", "explode(sequence(start, start + size - 1)) AS word").distinct()
-    found = lookup_join(overlap.matches.select("doc_key", "window").distinct(), overlap.items, ["window"])
+    items = Snapshot(overlap.items, "items", weight=_weight())
+    held = overlap.matches.select("doc_key", "window").distinct()
+    found = balanced_join(held, items, ["window"], weight=items.figures["weight"])
     per_document = (
         stack([covered, found.select("doc_key", "item_id")])
         .groupBy("doc_key")
