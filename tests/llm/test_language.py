@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, prose
-from tests.support import assert_rows, records, rows_of, table_rows
+from tests.support import assert_rows, records, rows_of, session_settings, table_rows
 from tillstream.llm import jobs
-from tillstream.llm.language import fit_language_model, predicted_language
+from tillstream.llm.language import TASK_GRAMS, LanguageModel, fit_language_model, predict_languages
+from tillstream.operators.joins import BROADCAST_ROWS_SETTING
 
 TRAINING = [
     (1, "abracadabra", "xx"),
@@ -46,7 +47,7 @@ def plain_code_length(training: list[str], text: bytes, order: int) -> float:
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_equal_a_plain_coder(spark, order, monkeypatch):
     monkeypatch.setattr("tillstream.llm.language._GRAMS_AT_ONCE", 5)
-    model = fit_language_model(frame(spark, TRAINING), order)
+    model = fit_language_model(frame(spark, TRAINING), order).whole_trees()
     texts = [b"", b"a", b"abrax cadabra", "\x00😀é".encode(), prose(2, 20).encode(), b""]
     assert list(model.trees) == ["xx", "yy"]
     for lang, bits in zip(model.trees, model.code_lengths(texts)):
@@ -54,21 +55,49 @@ def test_code_lengths_equal_a_plain_coder(spark, order, monkeypatch):
         assert bits == pytest.approx([plain_code_length(own, text, order) for text in texts])
 
 
-@pytest.mark.parametrize("max_grams", [25, 10**6])
-def test_the_next_byte_has_a_whole_distribution_even_in_a_pruned_tree(spark, max_grams):
-    model = fit_language_model(frame(spark, TRAINING), max_grams=max_grams)
+@pytest.mark.parametrize(("order", "task_grams", "broadcast_rows"), [(0, 4, 10**6), (3, 25, 0), (6, 0, 10**6)])
+def test_a_model_too_large_for_a_task_codes_as_exactly(spark, order, task_grams, broadcast_rows, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.language._GRAMS_AT_ONCE", 50)
+    texts = ["", "a", "abrax cadabra", "\x00😀é", prose(2, 60), "abra" * 40, ""]
+    training = {lang: [text for _, text, own in TRAINING if own == lang] for lang in ("xx", "yy")}
+    docs = frame(spark, [*enumerate(texts), (2, texts[2])])
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        rows = records(predict_languages(docs, fit_language_model(frame(spark, TRAINING), order), task_grams))
+    assert sorted(row["doc_id"] for row in rows) == [0, 1, 2, 2, 3, 4, 5, 6]
+    for row in rows:
+        text = texts[row["doc_id"]].encode()
+        bits = {lang: plain_code_length(own, text, order) for lang, own in training.items()}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+        assert row["lang"] == (best if text else "und")
+        assert (row["bits"], row["score"]) == pytest.approx((bits[best], score if text else 0))
+
+
+def test_the_next_byte_has_a_whole_distribution(spark):
+    model = fit_language_model(frame(spark, TRAINING)).whole_trees()
     for context in (b"", b"abr", b"kal", b"qqa"):
         bits = model.code_lengths([context + bytes([byte]) for byte in range(256)]) - model.code_lengths([context])
         assert np.exp2(-bits).sum(axis=1) == pytest.approx(1)
 
 
-def test_ties_and_texts_without_letters(spark):
+@pytest.mark.parametrize("task_grams", [2, TASK_GRAMS])
+def test_ties_and_texts_without_letters(spark, task_grams):
     model = fit_language_model(frame(spark, [(1, "same", "b"), (2, "same", "a")]))
-    docs = frame(spark, [(1, "same"), (2, None), (3, ""), (4, "12 ?!"), (5, "中")])
-    got = docs.select("doc_id", predicted_language(model).alias("best")).select("doc_id", "best.lang", "best.score")
-    assert_rows(got, [(1, "a", 0.5), (2, "und", 0.0), (3, "und", 0.0), (4, "und", 0.0), (5, "a", 0.5)])
+    docs = frame(spark, [(1, "same"), (2, None), (3, ""), (4, "12 ?!"), (5, "中"), (None, "same")])
+    got = predict_languages(docs, model, task_grams).drop("bits")
+    undetermined = [(key, "und", 0.0) for key in (2, 3, 4)]
+    assert_rows(got, [(1, "a", 0.5), *undetermined, (5, "a", 0.5), (None, "a", 0.5)])
     untrained = fit_language_model(frame(spark, []))
-    assert {best["lang"] for (best,) in rows_of(docs.select(predicted_language(untrained)))} == {"und"}
+    assert {row["lang"] for row in records(predict_languages(docs, untrained, task_grams))} == {"und"}
+    assert not rows_of(predict_languages(frame(spark, []), model, task_grams))
+
+
+def test_a_saved_model_predicts_the_same(spark, tmp_path):
+    docs = frame(spark, TRAINING)
+    model = fit_language_model(docs, order=2)
+    model.save(str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    assert_rows(predict_languages(docs, loaded), rows_of(predict_languages(docs, model)))
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):

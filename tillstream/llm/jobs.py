@@ -54,9 +54,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's most likely language, its probability, and the bits in which it codes the text."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
-    best = language.predicted_language(language.fit_language_model(docs.where(~held_out)))
-    predicted = docs.select(doc_id(), held_out.alias("held_out"), best.alias("best"))
-    return predicted.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score", "best.bits")
+    predicted = language.predict_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "bits")
 
 
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,32 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 after paying an escape for each longer one that has not (method C, with exclusion). The counts are
 frozen after training. The language whose tree codes a whole text in the fewest bits wins.
 
+No count is ever pruned. Small trees go to the tasks whole. Of larger ones the tasks get the prices of the
+most common grams, and all other grams are priced by joins, which gives the same bits.
+
 A string of bytes is held as a *gram*: a 1 bit followed by the bytes. Its context is `gram >> 8`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import whole_text
+from tillstream.llm.corpus import doc_id, whole_text
+from tillstream.llm.gram_prices import context_totals, priced, with_endings
 from tillstream.llm.text_blocks import as_bytes, block_slices, offsets_of, run_sums, text_function
+from tillstream.operators.joins import balanced_join
+from tillstream.sources.scratch import Snapshot, materialize
 
 UNDETERMINED = "und"
+TASK_GRAMS = 2_000_000
 
 _BLOCK_BYTES, _GRAMS_AT_ONCE = 2 << 20, 3 << 20
 _HIGHEST_ORDER = 6
@@ -53,6 +60,12 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, at[found]
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, and which of them each gram is."""
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
 class _Level:
     """The contexts of one length, and the bytes that have followed each."""
 
@@ -100,7 +113,9 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class WholeTrees:
+    """The `trees` of all languages, in order of their names."""
+
     order: int
     trees: dict[str, ContextTree]
 
@@ -108,20 +123,70 @@ class LanguageModel:
         """The exact bits of each text, a row per language. Each distinct gram is looked up once."""
         bits = np.zeros((len(self.trees), len(texts)))
         for grams, offsets in _grams(texts, self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            distinct, which = _distinct(grams)
             bits += [run_sums(tree.code_lengths(distinct)[which], offsets) for tree in self.trees.values()]
         return bits
 
-    def predict(self, texts: list[bytes]) -> pa.StructArray:
-        names, score, fewest = np.full(len(texts), UNDETERMINED, object), *np.zeros((2, len(texts)))
-        if self.trees:
-            bits = self.code_lengths(texts)
-            lettered = np.asarray(pc.match_substring_regex(pa.array(texts, pa.large_string()), r"\p{L}"))
-            fewest = bits.min(axis=0)
-            names[lettered] = np.array(list(self.trees), object)[bits.argmin(axis=0)[lettered]]
-            score = lettered / np.exp2(fewest - bits).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), score, fewest], ["lang", "score", "bits"])
+    def code(self, texts: list[bytes]) -> dict[str, pa.Array]:
+        return {"bits": pa.array(list(self.code_lengths(texts).T))}
+
+
+@dataclass(frozen=True)
+class _PriceList:
+    """Some sorted `grams`, and their `bits` with a row per language."""
+
+    order: int
+    grams: np.ndarray
+    bits: np.ndarray
+
+    def code(self, texts: list[bytes]) -> dict[str, pa.Array]:
+        """For each text, the `bits` of its listed grams, and each other `gram` with its `repeats`."""
+        bits, unlisted = np.zeros((len(self.bits), len(texts))), [[self.grams[:0]] for _ in texts]
+        for grams, offsets in _grams(texts, self.order):
+            distinct, which = _distinct(grams)
+            listed, at = _find(self.grams, distinct)
+            prices = np.zeros(len(distinct))
+            for total, of_language in zip(bits, self.bits):
+                prices[listed] = of_language[at]
+                total += run_sums(prices[which], offsets)
+            missing = np.flatnonzero(~listed[which])
+            for parts, places in zip(unlisted, np.split(missing, np.searchsorted(missing, offsets[1:-1]))):
+                parts.append(grams[places])
+        others, repeats = zip(*(np.unique(np.concatenate(parts), return_counts=True) for parts in unlisted))
+        return {"bits": pa.array(list(bits.T)), "gram": pa.array(others), "repeats": pa.array(repeats)}
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Frozen statistics of any size: a table with the `count` of each `gram` in each `lang`."""
+
+    order: int
+    counts: Snapshot
+
+    @classmethod
+    def of(cls, counts: DataFrame, order: int) -> LanguageModel:
+        return cls(order, Snapshot(counts, "grams", languages=F.collect_set("lang")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = spark.read.parquet(path)
+        return cls.of(stored.drop("order"), stored.agg(F.max("order")).first()[0] or 0)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.counts.rows.withColumn("order", F.lit(self.order)).write.parquet(path)
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted(self.counts.figures["languages"])
+
+    def whole_trees(self) -> WholeTrees:
+        """Bring all counts to this machine. Check `counts.count` first."""
+        counts, trees = self.counts.rows.toArrow(), {}
+        for lang in self.languages:
+            own = counts.filter(pc.equal(counts["lang"], lang))
+            trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), self.order)
+        return WholeTrees(self.order, trees)
 
 
 def gram_counts(docs: DataFrame, order: int) -> DataFrame:
@@ -136,41 +201,68 @@ def gram_counts(docs: DataFrame, order: int) -> DataFrame:
                     grams, counts = pc.value_counts(stretch).flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
-    markers = F.array(*[F.lit(1 << 8 * length).cast("long") for length in range(1, order + 2)])
-    return (
-        docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .where("lang IS NOT NULL")
-        .mapInArrow(count, "lang string, gram long, count long")
-        .withColumn("marker", F.explode(markers))
-        .where("gram >= marker")
-        .groupBy("lang", F.expr("gram & (marker - 1) | marker").alias("gram"))
-        .agg(F.sum("count").alias("count"))
-    )
-
+    texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
+    endings = with_endings(texts.mapInArrow(count, "lang string, gram long, count long"), order)
+    return endings.groupBy("lang", F.col("ending").alias("gram")).agg(F.sum("count").alias("count"))
 
-def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
-    """Count all texts that have a `lang`; a repeated row counts each time.
 
-    Args:
-        order: the longest context, in bytes.
-        max_grams: the size of the model, which every task gets. Beyond it the rarest grams are pruned
-            from the trees, and their bytes are then coded through escapes to shorter contexts.
-    """
+def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+    """Count all texts that have a `lang`, in contexts of up to `order` bytes. A repeated row counts each time."""
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"the order must be from 0 to {_HIGHEST_ORDER}")
-    # A gram is never more frequent than its ending, and is the greater number, so its ending is kept too.
-    kept = gram_counts(docs, order).orderBy(F.desc("count"), "gram", "lang").limit(max_grams).toArrow()
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    return LanguageModel.of(gram_counts(docs, order), order)
 
 
-def predicted_language(model: LanguageModel) -> Column:
-    """For each row's whole `text`: the best `lang`, its posterior `score` and the `bits` it needs.
+def _coded(docs: DataFrame, code: Callable[[list[bytes]], dict[str, pa.Array]], columns: str) -> DataFrame:
+    """Each row's `doc_id`, whether its text is `lettered`, and the `columns` that `code` gives."""
+
+    def of_block(texts: list[bytes]) -> pa.StructArray:
+        lettered = pc.match_substring_regex(pa.array(texts, pa.large_string()), r"\p{L}")
+        return pa.record_batch({"lettered": lettered, **code(texts)}).to_struct_array()
+
+    coded = text_function(of_block, f"lettered boolean, {columns}", _BLOCK_BYTES)(whole_text())
+    return docs.select(doc_id(), coded.alias("coded")).select("doc_id", "coded.*")
+
+
+def _coded_by_joins(docs: DataFrame, model: LanguageModel, task_grams: int) -> DataFrame:
+    width = len(model.languages)
+    longest = model.counts.rows.where(F.col("gram") >= 1 << 8 * (model.order + 1))
+    totals = longest.groupBy("gram").agg(F.sum("count").alias("count"))
+    with Snapshot(context_totals(model.counts.rows), "contexts") as contexts:
+        with Snapshot(totals.orderBy(F.desc("count"), "gram").limit(task_grams // width), "common") as common:
+            listed = priced(common.rows, model.counts, contexts, model.order).toArrow().sort_by("gram")
+        bits = pc.list_flatten(listed["bits"]).to_numpy().reshape(-1, width).T
+        price_list = _PriceList(model.order, listed["gram"].to_numpy(), bits)
+        coded = _coded(docs, price_list.code, "bits array<double>, gram array<long>, repeats array<long>")
+        entries = materialize(coded.withColumn("entry", F.monotonically_increasing_id()), "coded")
+        rare = entries.select("entry", F.inline(F.arrays_zip("gram", "repeats")))
+        with Snapshot(rare.select("gram").distinct(), "rare") as wanted:
+            prices = Snapshot(priced(wanted.rows, model.counts, contexts, model.order), "prices")
+    sums = F.array(*[F.sum(F.col("bits")[at] * F.col("repeats")) for at in range(width)])
+    rest = balanced_join(rare, prices, ["gram"], weight=prices.count * width).groupBy("entry").agg(sums.alias("rest"))
+    whole = "coalesce(zip_with(bits, rest, (listed, others) -> listed + others), bits) AS bits"
+    return entries.join(rest, "entry", "left").selectExpr("doc_id", "lettered", whole)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel, task_grams: int = TASK_GRAMS) -> DataFrame:
+    """One row per row: `doc_id`, the best `lang` for the whole `text`, its posterior `score` and the `bits` it needs.
 
     Languages are equally likely beforehand, and of two that tie the first by name wins. The language is
     `und`, with the score 0, if the text is null or has no letter, or if the model knows no language.
+
+    `task_grams` is the most counts or prices that a task gets. It changes the work, not the result.
     """
-    return text_function(model.predict, "lang string, score double, bits double", _BLOCK_BYTES)(whole_text())
+    if not model.languages:
+        return docs.select(doc_id()).selectExpr("*", f"'{UNDETERMINED}' AS lang", "0D AS score", "0D AS bits")
+    if model.counts.count <= task_grams:
+        coded = _coded(docs, model.whole_trees().code, "bits array<double>")
+    else:
+        coded = _coded_by_joins(docs, model, task_grams)
+    best = F.element_at(F.lit(model.languages), F.expr("int(array_position(bits, fewest))"))
+    odds = F.expr("aggregate(bits, 0D, (total, own) -> total + pow(2, fewest - own))")
+    return coded.withColumn("fewest", F.array_min("bits")).select(
+        "doc_id",
+        F.when(F.col("lettered"), best).otherwise(UNDETERMINED).alias("lang"),
+        (F.col("lettered").cast("double") / odds).alias("score"),
+        F.col("fewest").alias("bits"),
+    )
