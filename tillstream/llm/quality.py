@@ -13,11 +13,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstream.llm.corpus import whole_text
 from tillstream.llm.text_blocks import AT_WHITE_SPACE, Words, offsets_of, run_sums, spread, text_function
-from tillstream.llm.training import Adagrad, LabelledSample, SampleBound, hashed_metadata, labelled_sample, sigmoid
+from tillstream.llm.training import (
+    Adagrad,
+    LabelledSample,
+    SampleBound,
+    hashed_metadata,
+    labelled_sample,
+    load_arrays,
+    save_arrays,
+    sigmoid,
+)
 
 WORD_BITS = 18
 # The metadata that every corpus has: the binary magnitude of a document's size.
@@ -151,6 +160,17 @@ class QualityModel:
     scale: np.ndarray
     metadata: Sequence[str] = ()
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        stored = load_arrays(spark, path)
+        machine = FactorisationMachine(stored["bias"], stored["weights"])
+        return cls(machine, stored["centre"], stored["scale"], stored["metadata"].tolist())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        metadata = np.array(self.metadata, str)
+        save_arrays(spark, path, **vars(self.machine), centre=self.centre, scale=self.scale, metadata=metadata)
+
     def scores(self, texts: list[bytes], metadata: pa.ListArray) -> np.ndarray:
         described = _Description(texts, metadata)
         return sigmoid(self.machine.log_odds(described.features(self.centre, self.scale))) * described.has_words

@@ -12,12 +12,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import doc_id, whole_text
 from tillstream.llm.text_blocks import AT_PUNCTUATION, Words, offsets_of, text_function
-from tillstream.llm.training import Adagrad, LabelledSample, SampleBound, labelled_sample, sigmoid, usable_labels
+from tillstream.llm.training import (
+    Adagrad,
+    LabelledSample,
+    SampleBound,
+    labelled_sample,
+    load_arrays,
+    save_arrays,
+    sigmoid,
+    usable_labels,
+)
 from tillstream.operators.joins import balanced_join
 from tillstream.sources.scratch import Snapshot, materialize
 
@@ -57,6 +66,14 @@ class ToxicityModel:
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        return cls(**load_arrays(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, **vars(self))
+
     @property
     def _width(self) -> int:
         return self.filters.shape[1] // self.embeddings.shape[1]

@@ -1,14 +1,15 @@
-"""What the text classifiers share: a bounded labelled sample, and gradient descent on it."""
+"""What the text classifiers share: a bounded labelled sample, gradient descent on it, and storing the weights."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import doc_id, whole_text
@@ -109,6 +110,17 @@ def labelled_sample(
     return LabelledSample(whole_texts, sample["label"].to_numpy(), population, sample["metadata"].combine_chunks())
 
 
+def save_arrays(spark: SparkSession, path: str, **arrays: np.ndarray) -> None:
+    """Write a model's arrays to a new folder, on any file system that Spark reaches."""
+    packed = io.BytesIO()
+    np.savez(packed, **arrays)
+    spark.createDataFrame(pa.table({"arrays": [packed.getvalue()]})).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(spark.read.parquet(path).first()["arrays"])))
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * log_odds))
 
