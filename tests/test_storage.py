@@ -94,3 +94,20 @@ def test_a_cluster_gets_no_local_folder_and_no_embedded_database():
         scratch.new_folder(cluster, "any")
     with pytest.raises(RuntimeError, match="embedded"):
         Database.embedded(cluster)
+
+
+def test_a_scope_removes_its_own_scratch_tables_even_after_a_failure(spark):
+    def made():
+        folder = scratch.new_folder(spark, "table")
+        folder.make_folder()
+        return folder
+
+    before = made()
+    with pytest.raises(ZeroDivisionError), scratch.scratch_scope():
+        outer = made()
+        with scratch.scratch_scope():
+            inner = made()
+        assert outer.exists() and not inner.exists()
+        with scratch.Snapshot(spark.range(3), "discarded_early"):
+            raise ZeroDivisionError
+    assert before.exists() and not outer.exists() and made().exists()

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from tillstream.sources.filesystem import Location, OwnFolder
 
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,14 +33,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """An unused path in this application's scratch folder, which is removed when it ends."""
+    """An unused scratch path. It is removed at the end of the `scratch_scope`, or else of the application."""
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
         if run not in _run_folders:
             _run_folders[run] = OwnFolder(Location(spark, shared), "tillstream")
             _run_folders[run].remove_at_exit()
-    return OwnFolder(_run_folders[run], label)
+    folder = OwnFolder(_run_folders[run], label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block as soon as the block ends.
+
+    A result that is to outlive the block must be written, within it, to a folder from outside it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 class Snapshot:
