@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import os
 import random
+from base64 import b64decode, b64encode
+from pathlib import Path
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,6 +19,8 @@ FRAGMENTS = [
     *(" ", " ", "  ", "\n", "\n\n", "\t", "\xa0", " ", "\x85", "​", "\U00011db0", "\U00010d40"),
     *("'", "'s", "'re", "'ll", "'ve", "'S", "r", "l", "e", "<|endoftext|>", "<|", "|>"),
 ]
+# How byte-level tokenizers split a text into the pieces that they encode separately.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +64,25 @@ def test_budget_questions_are_answered_from_the_table(spark, vocabulary, library
     assert_rows(answers, expected)
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_file_of_ranks_counts_every_prefix_as_its_library_does(name):
+    lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    encode = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    chooser, counter = random.Random(3), byte_pairs.PrefixCounter(token_counts.load_vocabulary(name))
+    fragments = [*FRAGMENTS, "привет", "größer", "안녕하세요", "ありがとう", "مرحبا"]
+    texts = ["".join(chooser.choices(fragments, k=chooser.randrange(12))) for _ in range(1000)]
+    for text, table in zip(texts, counter.tables([text.encode() for text in texts]), strict=True):
+        assert table.tolist() == [len(encode(text[:end])) for end in range(len(text) + 1)], repr(text)
+
+
+def test_ranks_that_no_merges_explain_are_refused(tmp_path):
+    (tmp_path / "gapped.tiktoken").write_bytes(b64encode(b"abc") + b" 256\n")
+    with pytest.raises(ValueError, match="no merge gives"):
+        token_counts.load_vocabulary("gapped.tiktoken", str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_other_kinds_of_tokenizer_are_refused(name):
     with pytest.raises(ValueError, match="byte-level"):
-        token_counts.load_vocabulary("word_bpe_49k.json")
+        token_counts.load_vocabulary(name)

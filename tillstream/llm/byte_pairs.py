@@ -11,6 +11,7 @@ import json
 import math
 import re
 import sys
+from base64 import b64decode
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -54,27 +55,49 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 class Vocabulary:
-    """A `tokenizers` file of a byte-level BPE. Tokens are numbered here in the order of their merges."""
+    """A byte-level BPE, from a `tokenizers` file or from a `.tiktoken` file of ranks.
+
+    A file of ranks names neither special strings nor a way to split texts. It gets none of the first, and the
+    split that byte-level `tokenizers` files use. Tokens are numbered here in the order of their merges.
+    """
 
     def __init__(self, path: str | Path):
-        settings = json.loads(Path(path).read_text(encoding="utf-8"))
-        if not _is_plain_byte_level(settings):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        byte_of = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
         self.tokens = {bytes([code]): code for code in range(256)}
         self._merged: dict[tuple[int, int], int] = {}
         self._halves: dict[int, tuple[int, int]] = {}
+        self._specials: list[bytes] = []
+        if Path(path).suffix == ".tiktoken":
+            self._read_ranks(Path(path))
+        else:
+            self._read_merges(Path(path))
+        self.special = re.compile(b"|".join(map(re.escape, sorted(self._specials, key=len, reverse=True))) or b"(?!)")
+        self.kinds = _character_kinds()
+
+    def _read_merges(self, path: Path) -> None:
+        settings = json.loads(path.read_bytes()) if path.suffix == ".json" else None
+        if not settings or not _is_plain_byte_level(settings):
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        byte_of = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
         for merge in settings["model"]["merges"]:
             written = merge.split(" ") if isinstance(merge, str) else merge
-            left, right = (half.translate(byte_of).encode("latin-1") for half in written)
-            halves = self.tokens.get(left), self.tokens.get(right)
-            # A merge whose halves an earlier merge would tear apart never takes place.
-            if None not in halves and self.stay_apart(*halves):
-                token = self.tokens[left + right] = self._merged[halves] = len(self.tokens)
-                self._halves[token] = halves
-        specials = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
-        self.special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
-        self.kinds = _character_kinds()
+            self._add_merge(*(half.translate(byte_of).encode("latin-1") for half in written))
+        self._specials = [token["content"].encode() for token in settings["added_tokens"]]
+
+    def _read_ranks(self, path: Path) -> None:
+        """A token's merge is its one cut into two earlier tokens that stay apart."""
+        lines = sorted(map(bytes.split, path.read_bytes().splitlines()), key=lambda line: int(line[1]))
+        for token in (b64decode(written) for written, _ in lines):
+            if len(token) > 1 and not any(self._add_merge(token[:cut], token[cut:]) for cut in range(1, len(token))):
+                raise ValueError(f"{path} is not a plain byte-level BPE tokenizer: no merge gives {token!r}")
+
+    def _add_merge(self, left: bytes, right: bytes) -> bool:
+        """Whether the merge ever takes place. It does not if an earlier merge would tear its halves apart."""
+        halves = self.tokens.get(left), self.tokens.get(right)
+        if None in halves or not self.stay_apart(*halves):
+            return False
+        token = self.tokens[left + right] = self._merged[halves] = len(self.tokens)
+        self._halves[token] = halves
+        return True
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge would join bytes across the two tokens while they are being built.
