@@ -51,7 +51,7 @@ class Mix:
 
     def write_shards(self, path: str) -> None:
         """Write `texts` to a new folder, as one file per shard in the order of its slots."""
-        self.texts().repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+        write_shards(self.texts(), path)
 
     def usage(self) -> DataFrame:
         """For each row of the corpus: `doc_id`, `size`, `source_size`, `target`, the words `taken` and `source`."""
@@ -62,6 +62,11 @@ class Mix:
         )
 
 
+def write_shards(blocks: DataFrame, path: str) -> None:
+    """Write blocks to a new folder, as one file per `shard` in the order of `slot`."""
+    blocks.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Each source's blocks: `source_no`, `block`, and the `pieces` in it, each with the place it starts `at`."""
     placed = with_preceding(
