@@ -6,11 +6,19 @@ with all its columns, whatever those are. Null texts count as empty, and an empt
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.llm import decontamination, exact_dedup, jobs, quality, simhash
+from tillstream.llm import decontamination, exact_dedup, jobs, mixing, quality, simhash
 from tillstream.llm.corpus import read_table
-from tillstream.sources.scratch import Snapshot
+from tillstream.session import build_session
+from tillstream.sources.filesystem import Location, OwnFolder
+from tillstream.sources.scratch import new_folder, scratch_scope
+
+_FINISHED = "_FINISHED"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +55,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read again for the next stage."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+def _stage_folder(spark: SparkSession, work_dir: str, name: str, source: str) -> Location:
+    """Where the stage has finished on the table at `source`, or else a new folder for an attempt."""
+    input_mark = sha256(Location(spark, source).absolute().encode()).hexdigest()[:12]
+    attempts = Location(spark, work_dir) / name / input_mark
+    finished = (attempts / entry for entry in attempts.entries() if (attempts / entry / _FINISHED).exists())
+    return next(finished, OwnFolder(attempts, "attempt"))
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read again for the next stage.
+
+    A stage's intermediate tables are removed when it ends. Without a `work_dir`, so is the result that it read.
+    With one, all results stay there, and a later run goes on after the last finished stage. Changes to the
+    tables in `sf_dir` are not noticed: give them a new `work_dir`.
+    """
+    source, previous = f"{sf_dir}/documents.parquet", None
     for name, stage in STAGES:
-        written = Snapshot(stage(spark, docs, sf_dir), name)
-        if previous:
-            previous.discard()
-        docs, previous = written.rows, written
-    return docs
+        folder = _stage_folder(spark, work_dir, name, source) if work_dir else new_folder(spark, name)
+        if not (folder / _FINISHED).exists():
+            with scratch_scope():
+                stage(spark, spark.read.parquet(source), sf_dir).write.parquet(str(folder))
+            (folder / _FINISHED).touch()
+        if previous and not work_dir:
+            previous.remove()
+        source, previous = str(folder), folder
+    return spark.read.parquet(source)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix: one Parquet file per shard")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result; name it again to resume a run")
+    options = parser.parse_args(argv)
+    mixing.write_shards(run(build_session(), options.data_dir, options.work_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
