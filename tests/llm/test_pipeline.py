@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -11,6 +12,7 @@ from tests.test_lost_executors import losing_executor_data
 from tillstream.llm import jobs
 from tillstream.llm.__main__ import main
 from tillstream.llm.corpus import read_table
+from tillstream.sources.scratch import materialize
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -69,3 +71,56 @@ def test_a_job_runs_from_the_command_line(spark, odd_corpus, tmp_path, monkeypat
     monkeypatch.setattr("tillstream.llm.__main__.build_session", lambda: spark)
     main(["find_personal_data", "--data-dir", odd_corpus, "--output", str(tmp_path / "found")])
     assert spark.read.parquet(str(tmp_path / "found")).count() == read_table(spark, odd_corpus, "documents").count()
+
+
+@pytest.fixture
+def small_stages(monkeypatch):
+    """Three stages that each drop one id through a scratch table. Gives those that ran, and those that are to fail."""
+    ran, failing = [], set()
+
+    def dropping(key):
+        def stage(spark, docs, data_dir):
+            ran.append(key)
+            kept = materialize(docs, "intermediate").where(f"doc_id != {key}")
+            return kept.where("isnull(raise_error(concat('cut off at ', doc_id)))") if key in failing else kept
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"without_{key}", dropping(key)) for key in range(3)])
+    return ran, failing
+
+
+def numbered_corpus(folder, count):
+    folder.mkdir()
+    return write_corpus(folder, documents=[(key, prose(key, 5), "aa", "web") for key in range(count)])
+
+
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, tmp_path, small_stages):
+    ran, failing = small_stages
+    corpus, work_dir = numbered_corpus(tmp_path / "corpus", 5), str(tmp_path / "work")
+    failing.add(1)
+    with pytest.raises(Exception, match="cut off"):
+        corpus_pipeline.run(spark, corpus, work_dir)
+    failing.clear()
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, corpus, work_dir).select("doc_id"), [(3,), (4,)])
+    assert ran == [0, 1, 1, 2]
+    other = numbered_corpus(tmp_path / "other", 4)
+    assert_rows(corpus_pipeline.run(spark, other, work_dir).select("doc_id"), [(3,)])
+
+
+def test_a_run_leaves_only_its_last_result_in_scratch(spark, tmp_path, small_stages, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.scratch._shared_folder", lambda spark: str(tmp_path / "shared"))
+    assert corpus_pipeline.run(spark, numbered_corpus(tmp_path / "corpus", 5)).count() == 2
+    assert [table.name.split("-")[0] for table in tmp_path.glob("shared/*/*")] == ["without_2"]
+
+
+def test_the_command_line_writes_one_ordered_file_per_shard(spark, tmp_path, monkeypatch):
+    def as_blocks(spark, docs, data_dir):
+        return docs.selectExpr("doc_id % 2 AS shard", "2 - doc_id div 2 AS slot", "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("blocks", as_blocks)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--data-dir", numbered_corpus(tmp_path / "corpus", 6), "--output", str(tmp_path / "mix")])
+    files = sorted(tmp_path.glob("mix/shard=*/*.parquet"))
+    assert [pq.read_table(file)["slot"].to_pylist() for file in files] == [[0, 1, 2]] * 2
