@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, records
+from tests.support import assert_rows, records, session_settings
 from tillstream.llm import chat
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -79,6 +79,20 @@ def test_the_log_is_shuffled_once_and_never_leaves_the_jvm(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_flood_of_redelivered_events_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=3).selectExpr(
+        *("1 + id div 30000 AS conv_id", "id % 2 AS turn", "0L AS message_id", "0L AS seq"),
+        *("'delta' AS kind", "'user' AS role", "'Hi' AS text"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        messages = chat.fold_events(flood)
+        assert sorted(map(tuple, messages.collect())) == [(1, 0, 0, "user", "Hi"), (1, 0, 1, "user", "Hi")]
+    step = messages._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 3
+
+
 def test_marks_that_could_be_forged_are_refused():
     with pytest.raises(ValueError):
         chat.ChatTemplate("###", "</turn>")

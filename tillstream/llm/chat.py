@@ -8,8 +8,8 @@ An event has these columns:
   the answer away and stream a new one, starting with the `text`) or `delete`.
 - `role` is the speaker. The last one that is not null counts.
 
-The log is shuffled once, by conversation. A very long conversation is cut into parts of so many turns,
-each a row of the result, so that no task gets all of it.
+The log is shuffled once, by conversation, and each task sends only one copy of an event. A very long
+conversation is cut into parts of so many turns, each a row of the result, so that no task gets all of it.
 """
 
 from __future__ import annotations
@@ -76,7 +76,10 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         events.where(F.col("kind").isin(DELTA, EDIT, REGENERATE, DELETE))
         .select("conv_id", "turn", "message_id", event.alias("event"))
         .withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_part:d}"))
-        .repartition(*_PART)
+        # Unlike a plain repartition, a set per part leaves redelivered events behind before the shuffle.
+        .groupBy(*_PART)
+        .agg(F.collect_set(F.struct("turn", "message_id", "event")).alias("events"))
+        .select(*_PART, F.inline("events"))
         .groupBy(*_PART, "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("log"))
         .where(F.element_at("log", -1)["kind"] != DELETE)
