@@ -64,6 +64,25 @@ def test_labels_survive_a_delimited_table(spark):
     assert ('"a|b"|4|false',) in rows_of(spark.read.text(spark.table(name).inputFiles()))
 
 
+def test_a_large_partition_is_appended_as_files_that_tasks_can_share(spark):
+    name = f"{catalog_tables.scratch_database(spark)}.labels"
+    table = catalog_tables.DelimitedTable(spark, name, {"label": "string", "number": "int"}, flagged=False)
+    table.declare()
+    rows = spark.range(250_001, numPartitions=1).selectExpr(r"'a|\nb' AS label", "int(id) AS number")
+    table.append(rows)
+    assert_rows(rows_of(spark.table(name).groupBy("_metadata.file_name").count(), "count"), [(250_000,), (1,)])
+    assert rows.exceptAll(table.read()).isEmpty()
+
+
+def test_appending_once_makes_one_file_however_many_rows(spark):
+    name = f"{catalog_tables.scratch_database(spark)}.numbers"
+    table = catalog_tables.DelimitedTable(spark, name, {"id": "int"})
+    table.declare()
+    for _ in range(2):
+        table.append_once(spark.range(250_001), "batch-0")
+    assert_rows(spark.table(name).groupBy("_metadata.file_name").count(), [("batch-0", 250_001)])
+
+
 def test_appending_to_a_catalog_table_goes_by_name(spark):
     name = f"{catalog_tables.scratch_database(spark)}.pairs"
     catalog_tables.append_to_table(spark.sql("SELECT 1 AS a, 2 AS b"), name)

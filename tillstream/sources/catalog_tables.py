@@ -16,6 +16,9 @@ from tillstream.sources.filesystem import Location, OwnFolder
 
 PREVIEW_ROWS = 20
 
+# Spark cannot split a CSV file whose labels may hold line breaks: one task reads all of it.
+_ROWS_PER_CSV_FILE = 250_000
+
 # Text tables spell null as \N. A label that looks like it is stored with one more backslash.
 _LIKE_NULL, _ESCAPED_LIKE_NULL = r"\A(\\+N)\z", r"\A\\(\\+N)\z"
 _CSV_FORMAT = r"""USING csv OPTIONS (sep '|', nullValue '\\N', escape '"', multiLine true, lineSep '\n',
@@ -36,13 +39,21 @@ def list_tables(spark: SparkSession, database: str) -> set[str]:
     return {table.tableName for table in listing if not table.isTemporary}
 
 
-def append_to_table(rows: DataFrame, table: str, file_format: str = "parquet") -> None:
-    """Append by column name, creating the table in `file_format` (such as `hive`) if absent."""
+def append_to_table(
+    rows: DataFrame, table: str, file_format: str = "parquet", rows_per_file: int | None = None
+) -> None:
+    """Append by column name, creating the table in `file_format` (such as `hive`) if absent.
+
+    For Spark's own formats, `rows_per_file` replaces the session's bound on the rows of a file; 0 is no bound.
+    """
     spark = rows.sparkSession
+    options = {} if rows_per_file is None else {"maxRecordsPerFile": rows_per_file}
     if spark.catalog.tableExists(table):
-        rows.select(*spark.table(table).columns).write.insertInto(table)
+        # The writer's `insertInto` would ignore the option.
+        bound = f"WITH (maxRecordsPerFile = {rows_per_file:d})" if options else ""
+        spark.sql(f"INSERT INTO {table} {bound} SELECT * FROM {{rows}}", rows=rows.select(*spark.table(table).columns))
     else:
-        rows.write.format(file_format).saveAsTable(table)
+        rows.write.format(file_format).options(**options).saveAsTable(table)
 
 
 def preview(table: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
@@ -83,10 +94,14 @@ class DelimitedTable:
         layout = _HIVE_FORMAT if self.hive else _CSV_FORMAT
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) {layout}")
 
-    def append(self, rows: DataFrame) -> None:
-        """Append by column name, narrowed to the types that the catalog declares."""
+    def append(self, rows: DataFrame, rows_per_file: int = _ROWS_PER_CSV_FILE) -> None:
+        """Append by column name, narrowed to the types that the catalog declares.
+
+        A CSV table gets files of at most `rows_per_file` rows, so that many tasks can share the reading.
+        """
         declared = {name: kind for name, kind in self.spark.table(self.name).dtypes if name != "overflowed"}
-        append_to_table(self._relabel(narrow(rows, declared), _LIKE_NULL, r"\\$1"), self.name)
+        stored = self._relabel(narrow(rows, declared), _LIKE_NULL, r"\\$1")
+        append_to_table(stored, self.name, rows_per_file=rows_per_file)
 
     def append_once(self, few_rows: DataFrame, file_name: str) -> None:
         """Append the rows as one file of that name, unless the table has it already.
@@ -99,7 +114,7 @@ class DelimitedTable:
             stage, twin = OwnFolder(folder, "_staging"), f"{self.name}_{uuid.uuid4().hex}"
             self.spark.sql(f"CREATE TABLE {twin} LIKE {self.name} LOCATION {stage.as_sql()} {_HIVE_PROPERTIES}")
             try:
-                replace(self, name=twin).append(few_rows.coalesce(1))
+                replace(self, name=twin).append(few_rows.coalesce(1), rows_per_file=0)
                 for written in stage.entries():
                     (stage / written).move_to(folder / file_name)
             finally:
