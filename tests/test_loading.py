@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests import small_bank
-from tests.support import assert_rows, delivery, rows_of, session_settings, table_rows
+from tests.support import assert_matches_sql, assert_rows, delivery, rows_moved, rows_of, session_settings, table_rows
 from tillstream.plans.loading import dimensions, extract, merges, single_tables
 from tillstream.plans.reports.restatement import restate_reports
 from tillstream.plans.reports.run_book import files_to_reports
@@ -20,6 +20,7 @@ from tillstream.schemas import ACCOUNTS, CLIENTS, DIMENSIONS, DISTRICTS, HISTORY
 from tillstream.sources.csv_files import read_deliveries, scan_csv
 from tillstream.sources.database import PASSWORD_SETTING, URL_SETTING, USER_SETTING, Database
 from tillstream.sources.warehouse import Warehouse
+from tillstream.sql_definitions import SqlDefinitions
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
@@ -225,3 +226,19 @@ def test_from_files_to_reports(spark, empty_dir, source, tmp_path, warehouse):
     assert_rows(means, [("young", 70.5 / 3), ("senior", 30.0)])
     counts = {row["report"]: row["row_count"] for row in table_rows(warehouse.root, "report_row_counts")}
     assert counts == {"monthly_trend": 2, "yearly_trend": 1, "trans_by_age_gender": 2, "ops_totals": 2}
+
+
+def test_the_four_reports_share_one_pass_over_the_decoded_messages(spark, make_bank):
+    bookings = [
+        {"trans_id": 1, "account_id": 10, "date": "010105", "operation": "deposit", "amount": 30},
+        {"trans_id": 1, "account_id": 20, "date": "010231", "operation": "", "amount": 10.5},
+        {"trans_id": 2, "account_id": 20, "date": "990105", "operation": "fee"},
+        {"operation": "NaN", "amount": -1},
+        {},
+    ] * 400
+    data_dir = make_bank(**small_bank.DIMENSION_ROWS, trans_history=bookings)
+    with rows_moved(spark) as moved:
+        reports = files_to_reports(spark, data_dir)
+    # One pass each to publish, to decode and to add up.
+    assert moved["read"] // len(bookings) == 3
+    assert_matches_sql(reports, data_dir, SqlDefinitions().statement("reports_after_load"))

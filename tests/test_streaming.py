@@ -6,8 +6,6 @@ The messages, the damaged ones included, are made up for the tests.
 from __future__ import annotations
 
 import datetime
-from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -15,13 +13,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import small_bank
-from tests.support import assert_matches_sql, assert_rows, at, delivery, message, rows_of, table_rows, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    delivery,
+    message,
+    rows_moved,
+    rows_of,
+    table_rows,
+    write_rows,
+)
 from tillstream.plans.loading.dimensions import copy_missing_tables
 from tillstream.plans.reports.definitions import MONTHLY_TREND, OPS_TOTALS
 from tillstream.plans.reports.logs import compact_report_logs
 from tillstream.schemas import ACCOUNTS, MESSAGES, STAGED_LINES
 from tillstream.sources.bank import Bank
 from tillstream.sources.catalog_tables import DelimitedTable, list_tables, scratch_database
+from tillstream.sources.filesystem import Location
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.update_log import UpdateLog
 from tillstream.sources.warehouse import Warehouse
@@ -130,6 +139,35 @@ def test_all_reports_follow_a_live_topic_and_its_changing_dimensions(spark, make
     assert_rows(warehouse.table("rejected_messages"), [(2, at(0), "not_json_object", b"{broken")])
 
 
+def test_reports_that_were_begun_on_single_messages_go_on(spark, small_dir, send, new_feed, monkeypatch):
+    bank = Bank(spark, small_dir)
+    send(small_bank.MESSAGES[:3])
+    with monkeypatch.context() as patch:
+        patch.setattr(Feed, "has_claimed", lambda *_: True)
+        reports.start_all_reports(new_feed(), bank).wait()
+    send(small_bank.MESSAGES[3:])
+    result = reports.start_all_reports(new_feed(), bank).result()
+    assert_matches_sql(result, small_dir, SqlDefinitions().statement("topic_reports"))
+
+
+def test_a_batch_that_is_cut_off_between_two_files_is_appended_once(spark, warehouse, monkeypatch):
+    rows, move_to = spark.range(0, 9, 1, 3), Location.move_to
+    warehouse.declare("ids", rows.schema)
+
+    def move_and_die(file, target):
+        move_to(file, target)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", move_and_die)
+        warehouse.append_once("ids", rows, 0)
+    (first_file,) = warehouse.location("ids").entries()
+    for _ in range(2):
+        warehouse.append_once("ids", rows, 0)
+    assert first_file in warehouse.location("ids").entries()
+    assert_rows(warehouse.table("ids"), rows)
+
+
 def test_deliveries_reach_the_running_report_when_they_are_due(spark, make_bank, send, new_feed, warehouse):
     moved = delivery(1, {"account.csv": ["account_id;district_id", "20;1"]}, seconds=100)
     aged = delivery(2, {"client.csv": ["client_id,district_id,gender,age_levels", "1,1,F,adult"]}, seconds=200)
@@ -237,19 +275,6 @@ def test_the_least_offset_wins_in_whatever_batch_it_comes(spark, make_bank, send
     assert_rows(totals, [("old", 1, 0, 5), ("99", 0, 2, None)])
 
 
-@contextmanager
-def rows_moved(spark):
-    """Counts the rows that the jobs of the block have `read` from files and `written` to files."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
-    first = context.dagScheduler().nextStageId()
-    yield moved
-    context.listenerBus().waitUntilEmpty()
-    for stage_id in range(first, context.dagScheduler().nextStageId()):
-        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
-            stage = context.statusStore().lastStageAttempt(stage_id)
-            moved.update(read=stage.inputRecords(), written=stage.outputRecords())
-
-
 @pytest.mark.parametrize(
     "definition",
     [

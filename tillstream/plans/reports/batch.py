@@ -21,6 +21,7 @@ from tillstream.plans.reports.definitions import (
     as_tallies,
     district_tallies,
     in_one_frame,
+    merged_tallies,
     resident_tallies,
     tally_sums,
 )
@@ -51,9 +52,7 @@ class Summary(Snapshot):
     """The tallies behind all four reports, merged in a single pass over those of the transactions."""
 
     def __init__(self, tallies: DataFrame, dimensions: Store):
-        period = ["transaction_year", "transaction_month", "operation"]
-        both = tallies.groupingSets([period, ["account_id"]], *period, "account_id")
-        super().__init__(both.agg(F.grouping("account_id").alias("pooled"), *tally_sums()), "summary")
+        super().__init__(merged_tallies(tallies), "summary")
         self.by_period, self.by_account = self.rows.where("pooled = 1"), self.rows.where("pooled = 0")
         self._dimensions = dimensions
 

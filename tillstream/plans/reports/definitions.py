@@ -88,6 +88,16 @@ def tally_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _TALLIES]
 
 
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """What the four reports need of the tallies, from one pass over them.
+
+    Each is counted twice: in the rows with `pooled` 1 by year, month and operation, and in the others by account.
+    """
+    period = ["transaction_year", "transaction_month", "operation"]
+    both = tallies.groupingSets([period, ["account_id"]], *period, "account_id")
+    return both.agg(F.grouping("account_id").alias("pooled"), *tally_sums())
+
+
 def district_tallies(tallies: DataFrame, accounts: DataFrame) -> DataFrame:
     """One tally per district. An account is reduced to one row before it is joined, however busy."""
     by_account = tallies.groupBy("account_id").agg(*tally_sums())

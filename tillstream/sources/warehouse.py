@@ -17,6 +17,7 @@ from tillstream.sources.filesystem import Location, OwnFolder
 # Empty marker files beside staged rows. The first two say that the rows are complete, and are
 # named for the partitionOverwriteMode with which to publish them.
 _WHOLE_TABLE, _TOUCHED_PARTITIONS, _PUBLISHED = "static", "dynamic", "published"
+_STAGED = "_staged"
 _log = logging.getLogger(__name__)
 
 
@@ -106,6 +107,24 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(name), partitionBy=partition_by)
         self._record(name, rows.schema, partition_by)
 
+    def append_once(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch to a declared table such that a stream of the table gets each row exactly once.
+
+        A stream would take a file that is written again for new rows. So the batch is staged in full
+        and then moved in, and a repeat of it only moves the files that were left behind.
+        """
+        table, attempts = self.location(name), self.progress(name) / f"{batch_id:d}"
+        earlier = (attempts / entry for entry in attempts.entries())
+        stage = next((attempt for attempt in earlier if (attempt / _STAGED).exists()), None)
+        if stage is None:
+            stage = OwnFolder(attempts, "attempt")
+            rows.write.parquet(str(stage))
+            (stage / _STAGED).touch()
+        for file in stage.entries():
+            if not (table / file).exists():
+                (stage / file).move_to(table / file)
+        self._record(name, rows.schema)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content and return the table. They must not be read from it."""
         rows.write.mode("overwrite").parquet(self.path(name))

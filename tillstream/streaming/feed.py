@@ -206,6 +206,10 @@ class Feed:
         checkpoint.make_folder()
         return checkpoint
 
+    def has_claimed(self, table: str) -> bool:
+        """Whether the table has been tied to this feed, in this run or an earlier one."""
+        return (self._checkpoints / table).exists()
+
 
 @contextmanager
 def _settings_for_new_query(

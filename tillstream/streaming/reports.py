@@ -19,6 +19,7 @@ from tillstream.plans.reports.definitions import (
     Report,
     as_tallies,
     in_one_frame,
+    merged_tallies,
     resident_tallies,
 )
 from tillstream.schemas import ACCOUNTS, CLIENTS, TableSpec
@@ -31,6 +32,7 @@ from tillstream.streaming.feed import Feed, RunningJob
 from tillstream.streaming.landing import start_quarantine
 
 _REPORT_INPUTS = ("trans_id", "account_id", "operation", "amount", "transaction_month", "transaction_year")
+_TALLY_TABLE = "report_tallies"
 _RESIDENT_SUMS = "age_levels string, gender string, amount decimal(38,2), amount_count decimal(38,0), batch_id bigint"
 
 
@@ -47,9 +49,12 @@ def _progress() -> list[Column]:
 OPS_PROGRESS = Report("ops_progress", OPS_TOTALS.keys, _progress, OPS_TOTALS.measure, refresh_seconds=0)
 
 
-def start_report(feed: Feed, report: Report) -> RunningJob:
-    """Keep a report that needs no dimension. Its running values are Spark's aggregation state."""
-    running = report.of(as_tallies(feed.transactions()))
+def start_report(feed: Feed, report: Report, tallies: DataFrame | None = None) -> RunningJob:
+    """Keep a report that needs no dimension. Its running values are Spark's aggregation state.
+
+    It adds up the feed's transactions, or else a stream of `tallies` that has been made of them.
+    """
+    running = report.of(as_tallies(feed.transactions()) if tallies is None else tallies)
     log = feed.open_log(report.name, report.keys, running.schema)
     by_calendar = report in (MONTHLY_TREND, YEARLY_TREND)
     query = feed.for_each_update(report.name, running, log.append, report.refresh_seconds, by_calendar)
@@ -83,33 +88,55 @@ class RunningMeans:
         return rows.groupBy(*BY_AGE_GENDER.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
 
 
-def start_age_gender_report(feed: Feed, dimensions: Store) -> RunningJob:
+def start_age_gender_report(feed: Feed, dimensions: Store, tallies: DataFrame | None = None) -> RunningJob:
     """Keep the mean amount by age band and gender, each batch seeing the dimensions as they then are."""
     means, report = RunningMeans(feed, dimensions.read), BY_AGE_GENDER
-    tallies = as_tallies(feed.transactions().select("trans_id", "account_id", "amount")).drop("trans_id")
+    if tallies is None:
+        tallies = as_tallies(feed.transactions().select("trans_id", "account_id", "amount")).drop("trans_id")
     return RunningJob([feed.for_each_batch(report.name, tallies, means.add, report.refresh_seconds)], means.log.current)
 
 
+def _start_tallying(feed: Feed) -> RunningJob:
+    """Append the `merged_tallies` of each batch to a table, for the reports to share."""
+    warehouse, tallies = feed.warehouse, as_tallies(feed.transactions().select(*_REPORT_INPUTS)).drop("trans_id")
+    warehouse.declare(_TALLY_TABLE, merged_tallies(tallies).schema)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_once(_TALLY_TABLE, merged_tallies(batch), batch_id)
+
+    job = RunningJob([feed.for_each_batch(_TALLY_TABLE, tallies, add_batch)], lambda: warehouse.table(_TALLY_TABLE))
+    if feed.drain:
+        job.wait()
+    return job
+
+
 def start_all_reports(feed: Feed, dimensions: Store) -> RunningJob:
     """Keep the four reports and the reject table, each at its own pace, over the same messages.
 
-    The topic is read and decoded once, into the table `report_inputs`. The other queries read only
-    the columns they need from there.
+    The topic is read and decoded once, into the table `report_inputs`. One pass over that adds the
+    messages up into `report_tallies`, which the reports read. Saved progress is tied to its source, so
+    reports that were begun on `report_inputs` itself go on reading it.
     """
     with ExitStack() as on_failure:
         landing, landed = feed.land("report_inputs", _REPORT_INPUTS)
         on_failure.callback(landing.stop)
         rejects = start_quarantine(landed)
         on_failure.callback(rejects.stop)
+        shared, by_period, by_account = [landing, rejects], None, None
+        if not any(landed.has_claimed(report.name) for report in REPORTS):
+            shared.append(_start_tallying(landed))
+            on_failure.callback(shared[-1].stop)
+            landed, tallies = replace(landed, landed_in=_TALLY_TABLE), feed.warehouse.stream(_TALLY_TABLE)
+            by_period, by_account = tallies.where("pooled = 1"), tallies.where("pooled = 0")
         jobs = {}
         for report in REPORTS:
             if report is BY_AGE_GENDER:
-                jobs[report] = start_age_gender_report(landed, dimensions)
+                jobs[report] = start_age_gender_report(landed, dimensions, by_account)
             else:
-                jobs[report] = start_report(landed, report)
+                jobs[report] = start_report(landed, report, by_period)
             on_failure.callback(jobs[report].stop)
         on_failure.pop_all()
-    queries = [query for job in (landing, rejects, *jobs.values()) for query in job.queries]
+    queries = [query for job in (*shared, *jobs.values()) for query in job.queries]
     return RunningJob(queries, lambda: in_one_frame({report: job.read() for report, job in jobs.items()}))
 
 
