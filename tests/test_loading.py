@@ -13,10 +13,12 @@ from pyspark.errors import PySparkException
 
 from tests import small_bank
 from tests.support import assert_matches_sql, assert_rows, delivery, rows_moved, rows_of, session_settings, table_rows
+from tillstream.operators.staged_files import parse_lines
 from tillstream.plans.loading import dimensions, extract, merges, single_tables
 from tillstream.plans.reports.restatement import restate_reports
 from tillstream.plans.reports.run_book import files_to_reports
 from tillstream.schemas import ACCOUNTS, CLIENTS, DIMENSIONS, DISTRICTS, HISTORY
+from tillstream.sources.bank import Bank
 from tillstream.sources.csv_files import read_deliveries, scan_csv
 from tillstream.sources.database import PASSWORD_SETTING, URL_SETTING, USER_SETTING, Database
 from tillstream.sources.warehouse import Warehouse
@@ -242,3 +244,21 @@ def test_the_four_reports_share_one_pass_over_the_decoded_messages(spark, make_b
     # One pass each to publish, to decode and to add up.
     assert moved["read"] // len(bookings) == 3
     assert_matches_sql(reports, data_dir, SqlDefinitions().statement("reports_after_load"))
+
+
+def test_the_stored_keys_of_a_table_are_picked_in_one_pass_over_the_lines(spark, make_bank):
+    files = {
+        "account.csv": ["account_id;district_id", "1;1", "2;1", "3;2", "4;", ";1", "5;1", "5;x"],
+        "loan.csv": ["loan_id;account_id", "1;2", "2;4", "3;9"],
+    }
+    stored = {"districts": [{"district_id": 1}, {"district_id": 9}], "accounts": [{"account_id": 2}]}
+    bank = Bank(spark, make_bank(**stored, staged_lines=delivery(1, files)))
+    lines = parse_lines(bank.deliveries(), DIMENSIONS)
+    with rows_moved(spark) as moved:
+        faults = dimensions.find_faults(lines, bank)
+    assert moved["read"] // lines.count <= len(DIMENSIONS)
+    assert_rows(
+        rows_of(faults, "line", "reason"),
+        [("2;1", "duplicate_key"), ("5;1", "duplicate_key"), ("3;2", "orphan"), ("3;9", "orphan")]
+        + [(";1", "missing_key"), ("5;x", "bad_number")],
+    )
