@@ -151,7 +151,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 @contextmanager
 def rows_moved(spark):
-    """Counts the rows that the jobs of the block have `read` from files and `written` to files."""
+    """Counts the rows that the jobs of the block have `read` and `written`, and their `shuffled_bytes`."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield moved
@@ -160,6 +160,7 @@ def rows_moved(spark):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
             moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+            moved.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def day_of(text: str | None, base_year: int = 1950) -> datetime.date | None:

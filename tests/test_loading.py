@@ -5,6 +5,7 @@ The files, their damaged lines included, are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
@@ -262,3 +263,13 @@ def test_the_stored_keys_of_a_table_are_picked_in_one_pass_over_the_lines(spark,
         [("2;1", "duplicate_key"), ("5;1", "duplicate_key"), ("3;2", "orphan"), ("3;9", "orphan")]
         + [(";1", "missing_key"), ("5;x", "bad_number")],
     )
+
+
+def test_accepted_lines_reach_their_table_without_a_shuffle(spark, make_bank):
+    names = [random.Random(number).randbytes(500).hex() for number in range(300)]
+    sound = delivery(1, {"district.csv": ["A1;A2", *(f"{number};{name}" for number, name in enumerate(names))]})
+    refused = delivery(2, {"district.csv": ["A1;A2", "900;Fine", ";No key"]})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), rows_moved(spark) as moved:
+        loaded = dimensions.load_dimension_files(spark, make_bank(staged_lines=sound + refused))
+    assert moved["shuffled_bytes"] < sum(map(len, names)) / 3
+    assert_rows(rows_of(loaded, "district_id", "district_name"), enumerate(names))
