@@ -175,6 +175,17 @@ def test_merging_the_same_files_again_changes_no_value(spark, odd_dir, warehouse
     assert not warehouse.table(f"{spec.name}_quarantine").isEmpty()
 
 
+def test_a_first_merge_reads_the_history_once_for_its_ids_and_once_for_its_rows(spark, make_bank):
+    ids = [None, None, -1, 7, 7, 8, 8, 2**63 - 1, *range(100, 2_100)]
+    lines = delivery(1, {"transaction.csv": ["trans_id,amount", "7,2", "7,3", "9,", ",4", "8,x"]})
+    data_dir = make_bank(trans_history=[{"trans_id": number, "amount": 1} for number in ids], staged_lines=lines)
+    with rows_moved(spark) as moved:
+        merged = merges.merge_transaction_files(spark, data_dir)
+    assert moved["read"] // len(ids) == 2
+    kept = [(number, 1, "kept") for number in ids if number != 7]
+    assert_rows(rows_of(merged, "trans_id", "amount", "action"), [(7, 3, "replaced"), (9, None, "inserted"), *kept])
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path):
     lines = [f"{number},é" if number % 7 else "" for number in range(1, 400)]
     folder = write_files(tmp_path / "2024", {"card.csv": "\n".join(lines[:5]), "12/card.csv": "\n".join(lines) + "\n"})

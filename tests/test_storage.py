@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests import small_bank
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, session_settings
 from tillstream.sources import scratch
 from tillstream.sources.database import Database
 from tillstream.sources.keyed_table import KeyedTable, Partitioning
@@ -51,6 +51,14 @@ def test_the_copies_of_one_key_are_written_by_several_tasks(spark, warehouse):
     assert len(files_of(warehouse)) == 3
 
 
+def test_uncounted_copies_of_one_key_get_more_writers_as_they_grow(spark, warehouse):
+    table = KeyedTable(warehouse, "pairs", PAIRS, ["id"], Partitioning.by_range("id", 10))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        table.create(spark.range(0, 12_000, 1, 12).selectExpr("NULL AS id", "id AS amount"))
+    assert len(files_of(warehouse)) == 12
+    assert_rows(table.read(), [(None, number) for number in range(12_000)])
+
+
 def test_a_rewrite_that_is_cut_off_is_finished_by_the_next_run(spark, warehouse, monkeypatch):
     table, increments = open_table(warehouse), spark.createDataFrame([(1, 10), (3, 30)], PAIRS)
     table.add_once(spark.createDataFrame([(1, 1), (2, 2)], PAIRS), 0)

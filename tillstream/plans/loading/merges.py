@@ -59,7 +59,7 @@ def merge_transaction_files(
         if table.exists():
             table.update(winners.rows.to(table.schema), merged)
         else:
-            table.create(merged(bank.history.to(table.schema), winners), bank.history.count() + winners.count)
+            table.create(merged(bank.history.to(table.schema), winners))
     action = F.when(F.col("merged_at") == now, F.col("merged_as")).otherwise("kept")
     return table.read().select(*HISTORY.columns, action.alias("action"))
 

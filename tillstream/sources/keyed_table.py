@@ -19,14 +19,20 @@ SHARD_ROWS = 50_000
 
 _MERGED_IN = "merged_in_batch"
 _ROWS_WORTH_A_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
+_IDS_PER_BLOCK, _SLICES_PER_PARTITION = 1_024, 8
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a table's partition column, and its whole-number `value`, which must follow from the keys."""
+    """The name of a table's partition column, and its whole-number `value`, which must follow from the keys.
+
+    Attributes:
+        block: numbers small runs of neighbouring keys, whose rows compress best if they stay together.
+    """
 
     column: str
     value: Column
+    block: Column | None = None
 
     @classmethod
     def single(cls) -> Partitioning:
@@ -44,7 +50,8 @@ class Partitioning:
     @classmethod
     def by_range(cls, identifier: str, width: int) -> Partitioning:
         """Null ids go with the range just below zero."""
-        return cls(f"range_of_{width}", F.coalesce(floor_div(F.col(identifier), width), F.lit(-1)))
+        ids = F.col(identifier)
+        return cls(f"range_of_{width}", F.coalesce(floor_div(ids, width), F.lit(-1)), floor_div(ids, _IDS_PER_BLOCK))
 
 
 class KeyedTable:
@@ -83,10 +90,16 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._whole().select(*self.schema.names)
 
-    def create(self, rows: DataFrame, count: int) -> None:
-        """Write the table's first rows, all or none. There are about `count` of them."""
+    def create(self, rows: DataFrame, count: int | None = None) -> None:
+        """Write the table's first rows, all or none. There are about `count` of them.
+
+        A table that is partitioned `by_range` needs no count. Without one, the rows are computed only once,
+        and are shared among the writers by their measured size.
+        """
         if self.exists():
             raise FileExistsError(self.warehouse.path(self.name))
+        if count is None and (not self._partitioning or self._partitioning.block is None):
+            raise ValueError(f"{self.name} is not partitioned by range, so it needs the count of its rows")
         self._shards = self._shards_for(count)
         self._write(rows, count, self._shards, whole=True)
 
@@ -145,19 +158,31 @@ class KeyedTable:
             return no_rows(self.warehouse.spark, self._file_schema)
         return self.warehouse.spark.read.schema(self._file_schema).parquet(self.warehouse.path(self.name))
 
-    def _shards_for(self, count: int) -> int:
+    def _shards_for(self, count: int | None) -> int:
         return 1 if self._partitioning else 1 << (count // self._shard_rows).bit_length()
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
-    def _write(self, rows: DataFrame, count: int, partitions: int, whole: bool, batch_id: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, count: int | None, partitions: int, whole: bool, batch_id: int | None = None
+    ) -> None:
         rows = self._typed(rows).withColumns(
             {_MERGED_IN: F.lit(batch_id).cast("long"), self._column: self._partition()}
         )
+        dealt = self._dealt_by_size(rows) if count is None else self._dealt_in_ranges(rows, count, partitions)
+        self.warehouse.rewrite(self.name, dealt, self._column, keep_others=not whole)
+
+    def _dealt_by_size(self, rows: DataFrame) -> DataFrame:
+        # Spark splits a large group among writers, but never the part of it that one task has sent. Slices
+        # keep those parts small, and spread the copies of one key, which compress too well to look large.
+        place = F.xxhash64(self._partitioning.block, F.spark_partition_id())
+        sliced = rows.withColumn("_slice", F.pmod(place, F.lit(_SLICES_PER_PARTITION)))
+        return sliced.hint("rebalance", self._column, "_slice").drop("_slice")
+
+    def _dealt_in_ranges(self, rows: DataFrame, count: int, partitions: int) -> DataFrame:
         cores = self.warehouse.spark.sparkContext.defaultParallelism
         tasks = max(min(partitions + count // _ROWS_WORTH_A_TASK, cores), 1 + count // _MOST_ROWS_PER_TASK)
         # Ranges hold equally many rows, so a busy hour, or the copies of one key, are shared among the writers.
         dealt = rows.withColumn("_origin", F.spark_partition_id())
-        dealt = dealt.repartitionByRange(tasks, self._column, *self.keys, "_origin").drop("_origin")
-        self.warehouse.rewrite(self.name, dealt, self._column, keep_others=not whole)
+        return dealt.repartitionByRange(tasks, self._column, *self.keys, "_origin").drop("_origin")
