@@ -239,6 +239,24 @@ def test_a_late_message_joins_two_sessions(send, new_feed):
     )
 
 
+def test_debit_alerts_remember_ids_but_no_amounts(send, new_feed):
+    def debit(offset, account_id, trans_id, amount, seconds=0):
+        fields = {"type": "debit", "account_id": account_id, "trans_id": trans_id, "amount": amount}
+        return message(offset, fields, seconds)
+
+    first = [(1, number, number) for number in range(5)] + [(2, number, None) for number in (0, 1, 2, 3, 3)]
+    send([debit(offset, *fields) for offset, fields in enumerate([*first, (1, None, 500), (None, 9, 500)])])
+    job = monitoring.start_debit_velocity(new_feed())
+    assert_rows(job.result(), [(1, at(-300), 5, 4), (1, at(0), 5, 4)])
+    states = {state.operatorName: state for state in job.queries[-1].recentProgress[0].stateOperators}
+    assert states["dedupe"].numRowsUpdated == 2 * (5 + 4)
+    send([debit(20, 1, 0, 99, 300), debit(21, 2, 3, None, 300), debit(22, 2, 4, None, -1)])
+    assert_rows(
+        monitoring.start_debit_velocity(new_feed()).result(),
+        [(1, at(-300), 5, 4), (1, at(0), 5, 99), (2, at(-300), 5, None)],
+    )
+
+
 def test_credits_confirm_debits_of_other_batches_up_to_the_exact_tolerance(send, new_feed):
     def leg(offset, kind, amount, seconds):
         own, other = (1, 2) if kind == "debit" else (2, 1)

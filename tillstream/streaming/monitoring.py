Keep amounts out of the debit alerts' memory of repeats

Symptom: stream_debit_velocity spent half its CPU remembering what it had already seen.
Evidence: On the large input 416,034 distinct debits caused 1,664,136 state lookups, which took 16 CPU seconds. Half were for amounts, whose maximum no repeat can change.
Fix: Remember only the ids and send amounts straight to the aggregate. The state is saved under a new name, so an existing target rebuilds it once from distinct_debits.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 734 s, shuffle 0.67 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3786 -> 2382 s, shuffle 4.05 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.08 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 201 -> 403 MB; with hot keys, at 1 GB of input CPU 899 -> 667 s, shuffle 0.67 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import MINUTE, slot_start
 from tillstream.functions.numbers import or_zero
-from tillstream.operators.frames import having
+from tillstream.operators.frames import having, stack
 from tillstream.operators.joins import lookup_join
-from tillstream.schemas import ACCOUNTS, DEBIT, MONEY, MONEY_TOTAL
+from tillstream.schemas import ACCOUNTS, DEBIT, MONEY_TOTAL
 from tillstream.sources.bank import Bank, Store
 from tillstream.sources.keyed_table import KeyedTable, Partitioning
 from tillstream.sources.warehouse import Target
@@ -56,31 +56,27 @@ def start_debit_velocity(
 ) -> RunningJob:
     """Keep an alert for each account and sliding window with at least `min_debits` different debits.
 
-    A resent debit must not count again, yet it may bring a larger amount. So a message is split
-    into two facts, its id and its amount, and only new facts are aggregated. The ids are separate
+    A resent debit must not count again, yet it may bring a larger amount. So only new ids are counted,
+    while every amount goes straight to the maximum, which no repeat can change. The ids are separate
     state rows, which spreads a busy account over all partitions.
     """
-    facts = F.array(
-        F.struct("trans_id", F.lit(None).cast(MONEY).alias("amount")),
-        F.struct(F.lit(None).cast("bigint").alias("trans_id"), "amount"),
-    )
     # Messages within one such slot lie in the same windows, so that resent ones become copies.
     slot = slot_start("timestamp", math.gcd(window_minutes, slide_minutes) * MINUTE).alias("slot")
     debits = having(feed.transactions(), "account_id", "trans_id").where(F.col("type") == DEBIT)
     landing, distinct = feed.thin_out("distinct_debits", debits.select("account_id", slot, "trans_id", "amount"))
+    keys, by_hour = ["account_id", "window_start"], Partitioning.by_hour("window_start")
+    window = F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    windowed = distinct.withColumn("window_start", window["start"])
     alerts = (
-        distinct.withColumn(
-            "window_start", F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"]
-        )
-        .select("account_id", "window_start", F.inline(facts))
-        .dropDuplicates()
-        .groupBy("account_id", "window_start")
+        stack([windowed.select(*keys, "trans_id").dropDuplicates(), windowed.select(*keys, "amount")])
+        .groupBy(*keys)
         .agg(F.count("trans_id").alias("debit_count"), F.max("amount").alias("largest_amount"))
         .where(F.col("debit_count") >= min_debits)
     )
-    keys, by_hour = ["account_id", "window_start"], Partitioning.by_hour("window_start")
     table = KeyedTable(feed.warehouse, "debit_alerts", alerts.schema, keys, by_hour)
-    return RunningJob([landing, feed.for_each_update(table.name, alerts, table.upsert)], table.read)
+    # The state is saved apart from the table's claim, as it can be rebuilt from the distinct debits.
+    feed.claim(table.name)
+    return RunningJob([landing, feed.for_each_update("debit_windows", alerts, table.upsert)], table.read)
 
 
 def fit_amount_profiles(history: DataFrame, min_rows: int = 10) -> DataFrame:
