@@ -21,6 +21,7 @@ from tests.support import (
     message,
     rows_moved,
     rows_of,
+    session_settings,
     table_rows,
     write_rows,
 )
@@ -257,6 +258,16 @@ def test_debit_alerts_remember_ids_but_no_amounts(send, new_feed):
     )
 
 
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}])
+def test_debit_alerts_count_their_state_only_if_the_session_asks(spark, send, new_feed, settings):
+    send([message(0, {"type": "debit", "account_id": 1, "trans_id": 1})])
+    with session_settings(spark, settings):
+        job = monitoring.start_debit_velocity(new_feed())
+    job.wait()
+    states = job.queries[-1].recentProgress[0].stateOperators
+    assert [state.numRowsTotal > 0 for state in states] == [bool(settings)] * 2
+
+
 def test_credits_confirm_debits_of_other_batches_up_to_the_exact_tolerance(send, new_feed):
     def leg(offset, kind, amount, seconds):
         own, other = (1, 2) if kind == "debit" else (2, 1)

Stop counting the debit alerts' state rows on every write

Symptom: stream_debit_velocity still spent most of its CPU in its two stateful stages.
Evidence: On the large input they took 9 CPU seconds each. RocksDB looks each key up again before writing it, only to report the total of state rows.
Fix: This query no longer keeps that total unless the session asks for it. Other streams keep theirs. The notes record the figures of this and the preceding changes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 734 s, shuffle 0.67 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3786 -> 2382 s, shuffle 4.05 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.08 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 201 -> 403 MB; with hot keys, at 1 GB of input CPU 899 -> 667 s, shuffle 0.67 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -40,6 +40,7 @@ _LOCAL_DISK_DEFAULTS = {
     f"{_STREAMING}.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
     f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
+_UNCOUNTED_STATE_DEFAULTS = {f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 _starting = threading.Lock()
 
 
@@ -167,19 +168,33 @@ class Feed:
         return self._start(table, rows.writeStream.foreachBatch(sink), refresh_seconds)
 
     def for_each_update(
-        self, table: str, aggregate: DataFrame, sink: Sink, refresh_seconds: float = 0, few_groups: bool = False
+        self,
+        table: str,
+        aggregate: DataFrame,
+        sink: Sink,
+        refresh_seconds: float = 0,
+        few_groups: bool = False,
+        count_state: bool = True,
     ) -> StreamingQuery:
         """Hand the groups that each batch changes, with their running values, to such a sink.
 
         `few_groups` promises a small bound on the groups, such as the months of the year, whose
         state is then kept in one partition. Tasks reduce their own rows first, so it gets one row
         per task and group, and a batch commits one state file instead of one per shuffle partition.
+
+        To report the total of its state rows, a query looks up each key once more before it writes it.
+        Without `count_state` it saves that lookup and gives no total, unless the session asks for one.
         """
         writer = aggregate.writeStream.outputMode("update").foreachBatch(sink)
-        return self._start(table, writer, refresh_seconds, 1 if few_groups else self.state_partitions)
+        return self._start(table, writer, refresh_seconds, 1 if few_groups else self.state_partitions, count_state)
 
     def _start(
-        self, table: str, writer: DataStreamWriter, refresh_seconds: float, state_partitions: int | None = None
+        self,
+        table: str,
+        writer: DataStreamWriter,
+        refresh_seconds: float,
+        state_partitions: int | None = None,
+        count_state: bool = True,
     ) -> StreamingQuery:
         spark, checkpoint = self.warehouse.spark, self.claim(table)
         seconds = refresh_seconds if self.refresh_seconds is None else self.refresh_seconds
@@ -189,6 +204,7 @@ class Feed:
             writer = writer.trigger(processingTime=f"{seconds} seconds")
         writer = writer.queryName(self.warehouse.path(table)).option("checkpointLocation", str(checkpoint))
         defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if checkpoint.is_local() else {})
+        defaults |= {} if count_state else _UNCOUNTED_STATE_DEFAULTS
         overrides = {_STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
         with _settings_for_new_query(spark, defaults, overrides):
             return writer.start()

@@ -76,7 +76,8 @@ def start_debit_velocity(
     table = KeyedTable(feed.warehouse, "debit_alerts", alerts.schema, keys, by_hour)
     # The state is saved apart from the table's claim, as it can be rebuilt from the distinct debits.
     feed.claim(table.name)
-    return RunningJob([landing, feed.for_each_update("debit_windows", alerts, table.upsert)], table.read)
+    alerting = feed.for_each_update("debit_windows", alerts, table.upsert, count_state=False)
+    return RunningJob([landing, alerting], table.read)
 
 
 def fit_amount_profiles(history: DataFrame, min_rows: int = 10) -> DataFrame:
